@@ -43,9 +43,12 @@ class FeatureStore:
             merge=lambda rows: newest(rows, ["feature_id"], ["merge_no"]),
         )
 
+    def exists(self) -> bool:
+        return bool(self.table.batches())
+
     def initialise(self, observations: DataFrame) -> None:
         """Start the table with the newest version of each stored feature."""
-        if self.table.batches():
+        if self.exists():
             raise FileExistsError(f"{self.folder} already holds features")
         first = {"action": F.lit("untouched"), "merge_no": F.lit(0)}
         self.table.write(newest_stored(observations).withColumns(first), 0)
