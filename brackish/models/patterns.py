@@ -45,12 +45,14 @@ def cluster_profiles(
     K-means can settle in a poor local optimum, so the best of several starts is taken.
     """
     points = materialise(profiles, "profiles").withColumn("features", array_to_vector("profile"))
-    if points.isEmpty():
+    clusters = points.select("profile").distinct().limit(clusters).count()
+    if clusters < 2:
         return points.selectExpr("sample_id", "total_lipid", "0 AS cluster", "0D AS distance")
 
     def fit(start: int) -> KMeansModel:
-        kmeans = KMeans(k=clusters, seed=seed + start, maxIter=100, predictionCol="found")
-        return kmeans.fit(points)
+        # Where profiles repeat a lot, a seeding step may find only one that is new.
+        kmeans = KMeans(k=clusters, initSteps=clusters + 1, maxIter=100, predictionCol="found")
+        return kmeans.setSeed(seed + start).fit(points)
 
     with ThreadPoolExecutor(restarts) as pool:
         models = list(pool.map(inheritable_thread_target(points.sparkSession)(fit), range(restarts)))

@@ -37,9 +37,9 @@ def in_scope(scope: Scope) -> Column:
 
 
 def is_regional(scope: Scope) -> Column:
-    """Whether the sampling purpose is not an excluded one; null if none is stated."""
+    """Whether a sampling purpose is stated, and is not an excluded one."""
     purpose = F.col("provtagningssyfte")
-    return F.when(F.isnotnull(purpose), ~purpose.isin(*scope.excluded_purposes))
+    return F.isnotnull(purpose) & ~purpose.isin(*scope.excluded_purposes)
 
 
 def restrict_to_scope(observations: DataFrame, scope: Scope = Scope()) -> DataFrame:
