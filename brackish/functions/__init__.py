@@ -1,5 +1,7 @@
 """Column builders. Each takes columns or column names and uses built-in functions only."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,14 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def constant(values: list | tuple | dict, kind: str = "array<string>") -> Column:
+    """A list or mapping as one literal of type ``kind``.
+
+    ``lit`` calls the JVM once per element. This takes one call, and Spark folds it while planning.
+    """
+    return F.from_json(F.lit(json.dumps(values)), kind)
+
+
 def quote(name: str) -> str:
     """A column name as an identifier, so that dots, spaces and other signs lose their meaning."""
     return "`" + name.replace("`", "``") + "`"

@@ -5,7 +5,16 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from brackish.functions import ColumnOrName, as_column
+from brackish.functions import ColumnOrName, as_column, constant
+
+# The month and day on which each season starts. Early July has none.
+_SEASON_STARTS = {
+    (1, 1): "Winter",
+    (3, 1): "Spring",
+    (7, 1): None,
+    (7, 10): "Spring",
+    (7, 16): "Autumn",
+}
 
 # Spreadsheets count days from this date. The count is only right from March 1900 (day 61) on,
 # and ends with the year 9999.
@@ -25,14 +34,18 @@ def season(day: ColumnOrName, *, fix_early_july: bool = False) -> Column:
 
     July 1 to 9 have no season in the published tables, unless ``fix_early_july`` is set.
     """
-    month_and_day = F.month(day) * 100 + F.dayofmonth(day)
-    last_spring_day = 715 if fix_early_july else 630
-    return (
-        F.when(month_and_day < 301, "Winter")
-        .when(month_and_day <= last_spring_day, "Spring")
-        .when(month_and_day > 715, "Autumn")
-        .when(month_and_day >= 710, "Spring")
-    )
+    starts = {**_SEASON_STARTS, (7, 1): "Spring"} if fix_early_july else _SEASON_STARTS
+    calendar = [
+        starts[max(start for start in starts if start <= (month, day_of_month))]
+        for month in range(1, 13)
+        for day_of_month in range(1, 32)
+    ]
+    return F.element_at(constant(calendar), (F.month(day) - 1) * 31 + F.dayofmonth(day))
+
+
+def two_digits(number: ColumnOrName) -> Column:
+    """A month or a day of the month as text with a leading zero."""
+    return F.get(constant([f"{n:02d}" for n in range(32)]), number)
 
 
 def serial_date(days: ColumnOrName) -> Column:

@@ -5,13 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from brackish.functions import ColumnOrName
+from brackish.functions import ColumnOrName, constant
 
 
 def recode(
     code: ColumnOrName, terms: Mapping[str, str | None], *, keep_unknown: bool = False
 ) -> Column:
     """The term for ``code``, matched exactly. A code without one gives null, or itself."""
-    table = F.create_map(*[F.lit(text) for entry in terms.items() for text in entry])
-    term = F.try_element_at(table, code)
+    term = F.try_element_at(constant(dict(terms), "map<string, string>"), code)
     return F.coalesce(term, code) if keep_unknown else term

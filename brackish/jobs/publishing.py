@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from brackish import schemas
+from brackish.operators.selection import restrict_to_scope
 from brackish.plans.observations import harmonise_observations
 from brackish.plans.sheet import harmonise_sheet
 from brackish.runtime import materialise
@@ -65,7 +66,7 @@ def publish_feature_pages(
     """Publish the features of all complete downloads among stored service responses."""
     features = assemble_downloads(read_pages(spark, pages), report=f"{output}/failed_downloads")
     # The plan reads its input three times, and the JSON should be decoded once.
-    decoded = materialise(features.select(*schemas.FEATURES.names), "features")
+    decoded = materialise(restrict_to_scope(features, scope), "features")
     rows = harmonise_observations(
         decoded,
         read_lookup(spark, lookup),

@@ -38,7 +38,7 @@ def congener_profiles(weight_bases: DataFrame, congeners: Sequence[str] = INDICA
 
 
 def cluster_profiles(
-    profiles: DataFrame, clusters: int = 4, restarts: int = 8, seed: int = 1
+    profiles: DataFrame, clusters: int = 4, restarts: int = 5, seed: int = 1
 ) -> DataFrame:
     """Group samples by k-means on their profiles, with each one's distance to its cluster's mean.
 

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brackish.functions.measures import needs_lipid_basis, needs_tissue_factor, per_lipid_weight
-from brackish.functions.numbers import percentage_or_null
+from brackish.functions.numbers import is_finite, percentage_or_null
+from brackish.schemas import FRACTION_COLUMNS
 from brackish.vocabulary import LIVER, NG_G_LIPID
 
 
@@ -37,29 +38,20 @@ def express_on_weight_bases(measurements: DataFrame) -> DataFrame:
     The reported basis is only rescaled. The other two need the sample's own fat or dry-weight
     percentage, and are null where that is missing or impossible.
     """
-    scaled = measurements.where("unit IS NOT NULL AND abs(value) < double('inf')").withColumns(
+    ng_g = F.expr("value * IF(unit LIKE 'ug%', 1000, 1) / IF(unit LIKE 'pg%', 1000, 1)")
+    fat, dry = (
+        F.when(F.isnotnull("sample_id"), percentage_or_null(percentage) / 100)
+        for percentage in FRACTION_COLUMNS
+    )
+    is_lipid, is_dry = F.expr("unit LIKE '%lw-1'"), F.expr("unit LIKE '%dw-1'")
+    to_wet = F.when(is_lipid, fat).when(is_dry, dry).otherwise(1.0)
+    return measurements.where(F.isnotnull("unit") & is_finite("value")).withColumns(
         {
-            "_ng_g": F.expr(
-                "CASE left(unit, 2) WHEN 'ug' THEN value * 1000 WHEN 'pg' THEN value / 1000 "
-                "ELSE value END"
-            ),
-            "_basis": F.expr("substring(unit, -4, 2)"),
-            "_fat": F.when(F.isnotnull("sample_id"), percentage_or_null("fat_percentage")),
-            "_dry": F.when(F.isnotnull("sample_id"), percentage_or_null("dry_weight_percentage")),
+            "ng_g_wet": ng_g * to_wet,
+            "ng_g_lipid": ng_g * F.when(is_lipid, 1.0).otherwise(F.try_divide(to_wet, fat)),
+            "ng_g_dry": ng_g * F.when(is_dry, 1.0).otherwise(F.try_divide(to_wet, dry)),
         }
     )
-    wet = "CASE _basis WHEN 'ww' THEN _ng_g WHEN 'lw' THEN _ng_g * _fat / 100 "
-    wet += "WHEN 'dw' THEN _ng_g * _dry / 100 END"
-    return (
-        scaled.withColumn("ng_g_wet", F.expr(wet))
-        .withColumns(
-            {
-                "ng_g_lipid": F.expr("IF(_basis = 'lw', _ng_g, ng_g_wet * 100 / _fat)"),
-                "ng_g_dry": F.expr("IF(_basis = 'dw', _ng_g, ng_g_wet * 100 / _dry)"),
-            }
-        )
-        .drop("_ng_g", "_basis", "_fat", "_dry")
-    )
 
 
 def _replace_where(rows: DataFrame, condition: Column, **replacements: Column) -> DataFrame:

@@ -10,10 +10,12 @@ from brackish import schemas
 from brackish.archive import Archive
 from brackish.functions import expressions, names
 from brackish.functions.dates import season
+from brackish.functions.measures import needs_tissue_factor
 from brackish.functions.numbers import has_number
 from brackish.operators import (
     columns,
     conversions,
+    detection,
     enrichment,
     reshape,
     samples,
@@ -194,6 +196,17 @@ def join_factor_by_species(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unpivot_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable factor as a row, with the number of results that it converts."""
+    archive = Archive(spark, data_dir)
+    keys = ["contaminant", "species_en"]
+    translated = translation.translate_vocabulary(archive.results)
+    converted = translated.where(needs_tissue_factor("substance_group", "organ"))
+    usage = converted.groupBy(*keys).agg(F.count("*").alias("results"))
+    factors = enrichment.unpivot_factors(archive.tissue_factors)
+    return factors.join(usage, keys, "left").fillna(0, ["results"])
+
+
 def convert_tissue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every identified result after PFAS in muscle have become liver concentrations, or null."""
     return conversions.convert_tissue(join_factor_by_species(spark, data_dir))
@@ -225,7 +238,7 @@ def select_column_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_detection_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each of the sheet's columns, text or number, holds anything usable at any station."""
     archive = Archive(spark, data_dir)
-    return columns.detection_profile(archive.fish_sheet, archive.sheet_layout.names)
+    return detection.detection_profile(archive.fish_sheet, archive.sheet_layout.names)
 
 
 def prune_undetected_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,7 +246,7 @@ def prune_undetected_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     analytes = archive.sheet_layout.analyte_columns(SheetScope())
     chosen = archive.fish_sheet.where(at_chosen_station()).select("row_id", *analytes)
-    return columns.prune_undetected(chosen, analytes)
+    return detection.prune_undetected(chosen, analytes)
 
 
 def sort_by_station(spark: SparkSession, data_dir: str) -> DataFrame:

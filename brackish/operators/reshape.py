@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brackish.functions import quote
+from brackish.functions import constant, quote
 from brackish.functions.numbers import has_number
 
 
@@ -19,12 +19,11 @@ def unpivot_numbers(
     array, so the generated code stays small however wide the table is.
     """
     cells = F.expr(f"CAST(array({', '.join(map(quote, columns))}) AS array<double>)")
-    names = F.lit(list(columns)).cast("array<string>")
     kept = [quote(column) for column in keep]
     return (
         rows.select(*kept, F.posexplode(cells).alias("_place", value))
         .where(has_number(value))
-        .select(*kept, F.get(names, "_place").alias(name), value)
+        .select(*kept, F.get(constant(list(columns)), "_place").alias(name), value)
     )
 
 

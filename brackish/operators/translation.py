@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brackish import vocabulary
-from brackish.functions.dates import season
+from brackish.functions.dates import season, two_digits
 from brackish.functions.measures import heading_unit, is_censored, limit_label
 from brackish.functions.names import heading_parts, lookup_spelling
 from brackish.functions.recode import recode
@@ -14,8 +14,8 @@ def add_calendar(results: DataFrame, *, fix_early_july: bool = False) -> DataFra
     """Add ``month`` and ``day`` as two-digit text, and the ``season``, from ``date``."""
     return results.withColumns(
         {
-            "month": F.expr("lpad(string(month(date)), 2, '0')"),
-            "day": F.expr("lpad(string(day(date)), 2, '0')"),
+            "month": two_digits(F.month("date")),
+            "day": two_digits(F.dayofmonth("date")),
             "season": season("date", fix_early_july=fix_early_july),
         }
     )

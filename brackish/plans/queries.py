@@ -7,7 +7,7 @@ from brackish.archive import Archive
 from brackish.functions.dates import serial_date
 from brackish.functions.names import specimen_key
 from brackish.operators import samples, stations, translation
-from brackish.operators.columns import detection_profile
+from brackish.operators.detection import detection_profile
 from brackish.operators.joins import broadcast_if_small
 from brackish.operators.ordering import number_rows
 from brackish.operators.projection import EPSG_3011, add_degrees

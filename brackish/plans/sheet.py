@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 from brackish import schemas
 from brackish.functions.names import specimen_key
 from brackish.functions.numbers import has_number, whole_number
-from brackish.operators.columns import conform, detected_columns, require_columns
+from brackish.operators.columns import conform, require_columns
 from brackish.operators.conversions import censor_from_sign, convert_tissue, normalise_to_lipid
+from brackish.operators.detection import detected_columns
 from brackish.operators.enrichment import join_lookup, join_perch_factors
 from brackish.operators.joins import broadcast_if_small
 from brackish.operators.reshape import unpivot_numbers
@@ -42,15 +43,22 @@ def detected_readings(
     headings: SheetLayout,
     scope: SheetScope = SheetScope(),
     keys: Sequence[str] = ("row_id",),
+    *,
+    in_ranges: bool = False,
 ) -> DataFrame:
     """The readings at the chosen stations of every analyte that was ever detected there.
 
     Pruning comes first, in a pass of its own, so that the other columns are never unpivoted.
+    ``in_ranges`` partitions the samples by station and ``keys`` while they are still wide. A later
+    sort of the readings in that order then needs no shuffle of its own.
     """
     analytes = headings.analyte_columns(scope)
     needed = schemas.struct(schemas.SHEET_SAMPLE, **dict.fromkeys(analytes, schemas.NUMBER))
     samples = require_columns(sheet, needed, "sheet").where(at_chosen_station(scope))
-    return unpivot_readings(samples, detected_columns(samples, analytes), keys)
+    detected = detected_columns(samples, analytes)
+    if in_ranges:
+        samples = samples.repartitionByRange("lokal", *keys)
+    return unpivot_readings(samples, detected, keys)
 
 
 def identify_readings(readings: DataFrame, headings: SheetLayout, lookup: DataFrame) -> DataFrame:
@@ -97,7 +105,7 @@ def harmonise_sheet(
     ``order_by`` names the columns that give the sheet's own row order. With them the result is
     sorted by station and then in sheet order; they also let the sort split a large station.
     """
-    readings = detected_readings(sheet, headings, scope, order_by)
+    readings = detected_readings(sheet, headings, scope, order_by, in_ranges=bool(order_by))
     rows = harmonise_readings(readings, headings, lookup, tissue_factors)
     if order_by:
         rows = rows.orderBy("station_name", *order_by, "col_no")

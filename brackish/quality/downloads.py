@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brackish import schemas
-from brackish.functions import expressions
+from brackish.functions import constant, expressions
 from brackish.functions.recode import recode
 from brackish.jobs.feature_store import newest_downloaded, newest_stored
 from brackish.operators.joins import attach
@@ -44,7 +44,7 @@ def property_drift(pages: DataFrame) -> DataFrame:
         )
         .count()
     )
-    expected = F.lit(schemas.SOURCE_FIELDS.names)
+    expected = constant(schemas.SOURCE_FIELDS.names)
     present = F.zip_with(
         "names",
         "kinds",

@@ -11,7 +11,7 @@ from brackish.functions.dates import sampling_date
 from brackish.functions.measures import needs_lipid_basis, needs_tissue_factor, per_lipid_weight
 from brackish.functions.numbers import has_number
 from brackish.functions.recode import recode
-from brackish.operators.columns import detected_columns
+from brackish.operators.detection import detected_columns
 from brackish.operators.enrichment import (
     join_lookup,
     join_perch_factors,

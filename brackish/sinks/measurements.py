@@ -30,9 +30,7 @@ class MeasurementTable:
     def write(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return it."""
         require_layout(rows, self.layout, self.path)
-        if not self.is_yearly:
-            return write_parquet(rows, self.path)
-        return write_parquet(_in_yearly_files(rows), self.path, ["year"])
+        return write_parquet(rows, self.path, ["year"] if self.is_yearly else [])
 
     def replace_years(self, rows: DataFrame, years: Collection[int]) -> None:
         """Make ``rows`` the content of ``years``, and leave the files of other years alone.
@@ -45,7 +43,7 @@ class MeasurementTable:
         require_replaceable(self.spark, self.path)
         written = Observation()
         (
-            _in_yearly_files(rows.where(F.col("year").isin(*years)))
+            rows.where(F.col("year").isin(*years))
             .observe(written, F.collect_set("year").alias("years"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -76,8 +74,3 @@ class ResearchTable:
     def read(self) -> DataFrame:
         layout = schemas.struct(schemas.struct(source=schemas.TEXT), schemas.MEASUREMENTS)
         return read_parquet(self.spark, self.path, layout)
-
-
-def _in_yearly_files(rows: DataFrame) -> DataFrame:
-    """Gather rows into files of even size. Unlike a repartition, this splits a large year."""
-    return rows.hint("rebalance", "year")

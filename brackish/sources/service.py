@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from brackish import schemas
-from brackish.runtime import literal_rows
+from brackish.runtime import literal_rows, materialise
 from brackish.settings import Scope
 from brackish.sinks.batches import BatchTable
 from brackish.sinks.files import write_parquet
@@ -125,7 +125,7 @@ def download_features(
     runs_per_filter = 1
     while True:
         pages = store.read().where(F.col("download_id").isin(*filters))
-        walk = walk_downloads(pages, paging.page_size)
+        walk = materialise(walk_downloads(pages, paging.page_size), "downloads")
         unfinished = _resume_points(walk, filters, paging)
         if not unfinished:
             break

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from brackish import schemas
-from brackish.functions import expressions, quote
+from brackish.functions import constant, expressions, quote
 from brackish.functions.numbers import parse_number
 from brackish.operators.joins import attach
 from brackish.runtime import materialise, spread
@@ -69,7 +69,7 @@ def check_headings(sheet_rows: DataFrame, layout: SheetLayout) -> DataFrame:
     expected = [heading.strip(" \t") or None for heading in layout.headings]
     while expected and expected[-1] is None:
         expected.pop()
-    differs = F.expr("status = 'ok'") & (F.col("headings") != F.lit(expected).cast("array<string>"))
+    differs = F.expr("status = 'ok'") & (F.col("headings") != constant(expected))
     status = F.when(differs, "bad_header").otherwise(F.col("status"))
     return sheet_rows.withColumn("status", status).drop("sheet_name", "headings")
 

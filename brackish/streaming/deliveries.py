@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brackish import schemas
-from brackish.operators.columns import detection_profile
+from brackish.operators.detection import detection_profile
 from brackish.operators.versions import newest
 from brackish.plans.sheet import at_chosen_station, unpivot_readings
 from brackish.runtime import cached, spread

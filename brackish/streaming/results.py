@@ -54,7 +54,7 @@ class CurrentResults(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self.history = BatchTable(spark, f"{folder}/history", schemas.OBSERVATIONS)
+        self.versions = BatchTable(spark, f"{folder}/versions", _VERSION)
         self.current = KeyedTable(spark, f"{folder}/current", _CURRENT, ["feature_id"], self._merge)
 
     @staticmethod
@@ -62,8 +62,12 @@ class CurrentResults(StreamJob):
         return newest(rows, ["feature_id"], ["reported_at"], versions="sum(versions)")
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
-        unseen = self.history.write_unseen(rows.dropDuplicates(_VERSION.names), _VERSION.names, batch)
-        self.current.upsert(unseen.withColumn("versions", F.expr("1L")), batch)
+        versions = rows.select(*_VERSION.names).distinct()
+        unseen = self.versions.write_unseen(versions, _VERSION.names, batch)
+        added = unseen.groupBy("feature_id").agg(F.count("*").alias("versions"))
+        # A feature of which only copies have arrived drops out of this join.
+        latest = newest(rows, ["feature_id"], ["reported_at"]).join(added, "feature_id")
+        self.current.write(latest, batch)
 
     def read(self) -> DataFrame:
         return self.current.read()

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from brackish import schemas
 from brackish.operators import columns
+from brackish.operators.detection import detected_columns, prune_undetected
 from brackish.operators.projection import EPSG_3011, add_degrees
 from brackish.operators.reshape import append_by_name, unpivot_numbers
 from brackish.runtime import literal_rows
@@ -67,9 +68,9 @@ def test_ranges_keep_each_column_at_its_first_mention(spark):
 def test_a_single_zero_keeps_a_column(spark):
     names = ["empty", "below limit", "one zero", "only NaN", "not judged"]
     rows = numbers(spark, names, (None, -1.0, -1.0, nan, None), (None, None, 0.0, nan, None))
-    assert columns.prune_undetected(rows, names[:4]).columns == ["one zero", "not judged"]
-    assert columns.detected_columns(rows.limit(0), names) == []
-    assert columns.detected_columns(rows, []) == []
+    assert prune_undetected(rows, names[:4]).columns == ["one zero", "not judged"]
+    assert detected_columns(rows.limit(0), names) == []
+    assert detected_columns(rows, []) == []
 
 
 def test_unpivot_skips_null_and_nan(spark):
