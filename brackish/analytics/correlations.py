@@ -48,7 +48,9 @@ def _merge_moments(moments: DataFrame) -> DataFrame:
     """Pool centred moments: what varies within the batches, plus how their means differ."""
     pair = f"OVER (PARTITION BY {', '.join(_PAIR)})"
     shifts = {
-        f"shift_{side}": F.expr(f"mean_{side} - sum(samples * mean_{side}) {pair} / sum(samples) {pair}")
+        f"shift_{side}": F.expr(
+            f"mean_{side} - sum(samples * mean_{side}) {pair} / sum(samples) {pair}"
+        )
         for side in "ab"
     }
     varies = " AND ".join(f"max(high_{side}) - min(low_{side}) >= {_MIN_SPAN}" for side in "ab")

@@ -33,7 +33,9 @@ def specimen_biology(spark: SparkSession, data_dir: str) -> DataFrame:
 def specimen_exposure_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per specimen with its biology and main contaminants, for studies of effects."""
     archive = Archive(spark, data_dir)
-    return summaries.exposure_matrix(archive.weight_bases, samples.specimen_biology(archive.results))
+    return summaries.exposure_matrix(
+        archive.weight_bases, samples.specimen_biology(archive.results)
+    )
 
 
 def substance_group_sums(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 -- uses: comparable_measurements, harmonise_wide_sheet
 WITH sheet AS (
-    SELECT station_name, year, contaminant, organ, unit, count(*) AS results, median(value) AS median
+    SELECT
+        station_name, year, contaminant, organ, unit, count(*) AS results, median(value) AS median
     FROM harmonise_wide_sheet
     WHERE value > 0 AND isfinite(value) AND year IS NOT NULL AND organ IS NOT NULL
         AND unit IS NOT NULL

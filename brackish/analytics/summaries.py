@@ -51,7 +51,7 @@ def station_year_summary(measurements: DataFrame) -> DataFrame:
 def substance_group_sums(
     measurements: DataFrame, groups: Sequence[str] = (*LIPOPHILIC_GROUPS, PFAS)
 ) -> DataFrame:
-    """Each sample's sum over a group. Censored results count as zero below, as their limit above."""
+    """Each sample's sum over a group, with censored results as zero and as their limit."""
     keys = ["sample_id", "organ", "substance_group", "unit"]
     return (
         comparable(measurements, "sample_id")

@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -23,9 +24,14 @@ from brackish.sources.pages import assemble_downloads, read_pages
 from brackish.sources.service import HttpService, Paging, download_features
 from brackish.sources.tables import read_table
 from brackish.sources.workbooks import read_layout, read_workbooks
+from brackish.streaming.base import StreamJob, read_stream
+from brackish.streaming.deliveries import FeatureSightings, WorkbookReadings
+from brackish.streaming.measurements import PublishedMeasurements, StationCoordinates
+from brackish.streaming.results import CurrentResults, LipidNormalisation, WeeklyIntake
 
 Arguments = argparse.Namespace
 
+_DEFAULT = "default: %(default)s"
 _PATH_HELP = {
     "base-url": "root of the feature service, above /collections",
     "observations": "Parquet table of raw observations, such as a download's snapshot",
@@ -39,9 +45,21 @@ _PATH_HELP = {
     "old-factors": "the tissue factors that the table was published with",
     "data": "folder that holds the input tables as <name>.parquet",
     "table": "the published measurement table",
+    "landing": "folder in which new Parquet files arrive",
     "output": "folder to write to",
 }
 
+# Each streaming job, followed by the fixed inputs that it is created with.
+_STREAM_JOBS = {
+    "measurements": (PublishedMeasurements, "lookup", "factors"),
+    "stations": (StationCoordinates,),
+    "current-results": (CurrentResults,),
+    "weekly-intake": (WeeklyIntake, "lookup"),
+    "lipid-results": (LipidNormalisation, "lookup"),
+    "sightings": (FeatureSightings,),
+    "workbook-readings": (WorkbookReadings, "headings"),
+}
+
 
 def download(spark: SparkSession, given: Arguments) -> None:
     """Download all features in scope from the service, or resume a stopped download."""
@@ -103,6 +121,16 @@ def load_workbooks(spark: SparkSession, given: Arguments) -> None:
     loader.load(read_workbooks(spark, given.workbooks))
 
 
+def stream(spark: SparkSession, given: Arguments) -> None:
+    """Run a streaming job on the Parquet files that land in a folder, from its checkpoint on."""
+    job = _stream_job(spark, given)
+    arrivals = read_stream(spark, given.landing, job.input_schema)
+    if given.once:
+        job.catch_up(arrivals)
+    else:
+        job.start(arrivals).awaitTermination()
+
+
 def query(spark: SparkSession, given: Arguments) -> None:
     """Run a named query, and show its first rows or write all of them."""
     rows = catalogue.queries()[given.name](spark, given.data)
@@ -115,51 +143,33 @@ def query(spark: SparkSession, given: Arguments) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    scope, sheet, layout, conventions, csv = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    scope.add_argument("--species", nargs="+", default=Scope.species)
-    scope.add_argument("--habitat", default=Scope.habitat)
-    scope.add_argument("--medium", default=Scope.medium)
-    scope.add_argument("--first-year", type=int, default=Scope.first_year)
-    scope.add_argument("--last-year", type=int, default=Scope.last_year)
-    sheet.add_argument("--sheet-name", default=SheetScope.sheet_name)
-    layout.add_argument("--layout", help="target columns, such as 'station_name string, value double'")
-    conventions.add_argument("--fix-early-july", action="store_true", help="July 1-9 are spring")
-    conventions.add_argument(
-        "--keep-null-keys-apart",
-        dest="match_null_keys",
-        action="store_false",
-        help="results without a sample id or station name share no fractions or position",
-    )
-    csv.add_argument("--csv", action="store_true", help="write CSV")
-
     parser = argparse.ArgumentParser(prog="brackish", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(run: Callable, paths: str, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(run: Callable, paths: str, *option_groups: Callable) -> argparse.ArgumentParser:
         name = run.__name__.replace("_", "-")
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=options)
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         for path in paths.split():
             command.add_argument(f"--{path}", required=True, help=_PATH_HELP[path])
+        for add_options in option_groups:
+            add_options(command)
         command.set_defaults(run=run)
         return command
 
-    downloading = add(download, "base-url output", scope)
-    downloading.add_argument("--collection", default=HttpService.collection)
-    downloading.add_argument("--connections", type=int, default=Paging.connections)
-    add(publish_observations, "observations lookup factors output", scope, layout, conventions, csv)
-    add(publish_pages, "pages lookup factors output", scope, layout, conventions, csv)
-    for run, source in ((publish_sheet, "sheet"), (publish_workbooks, "workbooks")):
-        wide = add(run, f"{source} headings lookup factors output", sheet, layout)
-        wide.add_argument("--stations", nargs="+", default=SheetScope.stations)
-    upkeep = "table observations lookup factors"
-    add(refresh, upkeep, scope, layout, conventions)
-    add(restate_table, f"{upkeep} old-lookup old-factors", scope, layout, conventions)
-    add(backfill_table, upkeep, scope, layout, conventions)
+    long_plan = (_add_scope, _add_layout, _add_conventions)
+    wide_plan = (_add_sheet_name, _add_stations, _add_layout)
+    add(download, "base-url output", _add_scope, _add_service)
+    add(publish_observations, "observations lookup factors output", *long_plan, _add_csv)
+    add(publish_pages, "pages lookup factors output", *long_plan, _add_csv).set_defaults(csv=True)
+    add(publish_sheet, "sheet headings lookup factors output", *wide_plan)
+    add(publish_workbooks, "workbooks headings lookup factors output", *wide_plan)
+    add(refresh, "table observations lookup factors", *long_plan)
+    add(restate_table, "table observations old-lookup old-factors lookup factors", *long_plan)
+    add(backfill_table, "table observations lookup factors", *long_plan)
     add(merge_downloads, "observations pages output")
-    add(load_workbooks, "workbooks headings output", sheet)
-    querying = add(query, "data", csv)
-    querying.add_argument("name", type=_query_name)
-    querying.add_argument("--output", help=_PATH_HELP["output"])
+    add(load_workbooks, "workbooks headings output", _add_sheet_name)
+    add(stream, "landing output", _add_stream_job)
+    add(query, "data", _add_query, _add_csv)
     commands.add_parser("queries", help="List the named queries.").set_defaults(run=None)
     return parser
 
@@ -174,6 +184,57 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given.run(build_session(), given)
 
 
+def _add_scope(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--species", nargs="+", default=Scope.species, help=_DEFAULT)
+    command.add_argument("--habitat", default=Scope.habitat, help=_DEFAULT)
+    command.add_argument("--medium", default=Scope.medium, help=_DEFAULT)
+    command.add_argument("--first-year", type=int, default=Scope.first_year, help=_DEFAULT)
+    command.add_argument("--last-year", type=int, default=Scope.last_year, help=_DEFAULT)
+
+
+def _add_service(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--collection", default=HttpService.collection, help=_DEFAULT)
+    command.add_argument("--connections", type=int, default=Paging.connections, help=_DEFAULT)
+
+
+def _add_sheet_name(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--sheet-name", default=SheetScope.sheet_name, help=_DEFAULT)
+
+
+def _add_stations(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--stations", nargs="+", default=SheetScope.stations, help=_DEFAULT)
+
+
+def _add_layout(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--layout", help="target columns, such as 'year int, value double'")
+
+
+def _add_conventions(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--fix-early-july", action="store_true", help="July 1 to 9 are spring")
+    command.add_argument(
+        "--keep-null-keys-apart",
+        dest="match_null_keys",
+        action="store_false",
+        help="results without a sample id or station name share no fractions or position",
+    )
+
+
+def _add_csv(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--csv", action=argparse.BooleanOptionalAction, help="write CSV")
+
+
+def _add_stream_job(command: argparse.ArgumentParser) -> None:
+    command.add_argument("job", choices=_STREAM_JOBS)
+    for path in ("lookup", "factors", "headings"):
+        command.add_argument(f"--{path}", help=_PATH_HELP[path])
+    command.add_argument("--once", action="store_true", help="stop when all files are processed")
+
+
+def _add_query(command: argparse.ArgumentParser) -> None:
+    command.add_argument("name", type=_query_name)
+    command.add_argument("--output", help=_PATH_HELP["output"])
+
+
 def _list_queries() -> None:
     for package in catalogue.PACKAGES:
         print(f"{package}:")
@@ -183,13 +244,17 @@ def _list_queries() -> None:
 
 def _query_name(name: str) -> str:
     if name not in catalogue.queries():
-        raise argparse.ArgumentTypeError(f"no query is called {name}; the command 'queries' lists them")
+        raise argparse.ArgumentTypeError(
+            f"no query is called {name}; the command 'queries' lists them"
+        )
     return name
 
 
 def _settings[T](kind: type[T], given: Arguments) -> T:
     """Fill a settings class from the arguments that are named like its fields."""
-    named = {field.name: getattr(given, field.name) for field in fields(kind) if field.name in given}
+    named = {
+        field.name: getattr(given, field.name) for field in fields(kind) if field.name in given
+    }
     return kind(**{name: tuple(v) if isinstance(v, list) else v for name, v in named.items()})
 
 
@@ -201,6 +266,19 @@ def _edition(spark: SparkSession, lookup: str, factors: str) -> Edition:
     return Edition(read_lookup(spark, lookup), read_tissue_factors(spark, factors))
 
 
+def _stream_job(spark: SparkSession, given: Arguments) -> StreamJob:
+    kind, *needed = _STREAM_JOBS[given.job]
+    if missing := [f"--{name}" for name in needed if getattr(given, name) is None]:
+        raise SystemExit(f"the job {given.job} needs {' and '.join(missing)}")
+    readers = {
+        "lookup": read_lookup,
+        "factors": read_tissue_factors,
+        "headings": partial(read_layout, sheet_name=SheetScope.sheet_name),
+    }
+    inputs = [readers[name](spark, getattr(given, name)) for name in needed]
+    return kind(spark, given.output, *inputs)
+
+
 def _publishing_options(given: Arguments) -> dict:
     paths = {name: getattr(given, name) for name in ("lookup", "factors", "output")}
     return paths | {"layout": _layout(given)}

@@ -25,7 +25,7 @@ _LAST_SERIAL = 2958465
 
 def sampling_date(text: ColumnOrName) -> Column:
     """The yyyy-MM-dd date that ``text`` starts with. A time or zone after it is ignored."""
-    starts_with_date = F.rlike(text, F.lit(r"^\d{4}-\d\d-\d\d"))
+    starts_with_date = F.rlike(text, F.lit(r"^(?!0000)\d{4}-\d\d-\d\d"))
     return F.when(starts_with_date, F.substring(text, 1, 10)).try_cast("date")
 
 

@@ -64,7 +64,7 @@ class FeatureStore:
         )
         stored = (
             self.table.read()
-            .join(features.select("feature_id"), "feature_id", "semi")
+            .join(features.select("feature_id").distinct(), "feature_id", "semi")
             .select("feature_id", F.struct(*_FIELDS).alias("stored"))
         )
         action = (

@@ -57,7 +57,8 @@ def list_changes(old: Edition, new: Edition) -> DataFrame:
         "factor": entries.join(factors, "contaminant", "semi"),
     }
     fraction_codes = [
-        fraction_readings(lookup).select("contaminant_code").distinct() for lookup in (before, after)
+        fraction_readings(lookup).select("contaminant_code").distinct()
+        for lookup in (before, after)
     ]
     if not _differences(*fraction_codes).isEmpty():
         causes["fractions"] = entries

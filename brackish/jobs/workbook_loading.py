@@ -26,7 +26,9 @@ class WorkbookLoader:
         self.layout = layout
         self.sheet_name = sheet_name
         cell = schemas.struct(workbook_id=schemas.LONG, sheet_row=schemas.INT)
-        self.sample_table = BatchTable(spark, f"{folder}/samples", schemas.struct(cell, layout.schema))
+        self.sample_table = BatchTable(
+            spark, f"{folder}/samples", schemas.struct(cell, layout.schema)
+        )
         self.ledger = BatchTable(spark, f"{folder}/ledger", _LEDGER)
 
     def load(self, workbooks: DataFrame) -> int:

@@ -79,16 +79,15 @@ def apportion_sources(
         profiles.withColumn("fit", mixture("profile"))
         .selectExpr("*", "posexplode(fit.shares) AS (source, share)")
         .withColumn("marker", F.get(F.lit(markers), "source"))
-        .selectExpr(
-            "sample_id", "source", "marker", "share", "share * total_lipid AS ng_g_lipid", "fit.misfit"
-        )
+        .withColumn("ng_g_lipid", F.expr("share * total_lipid"))
+        .select("sample_id", "source", "marker", "share", "ng_g_lipid", "fit.misfit")
     )
 
 
 def _non_negative_solutions(gram: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Non-negative least squares for many right-hand sides, one per row of ``targets``.
 
-    There are few unknowns, so every choice of which ones are non-zero is tried for all rows at once.
+    There are few unknowns, so every choice of non-zero ones is tried, for all rows at once.
     """
     best, best_gain = np.zeros_like(targets), np.zeros(len(targets))
     for active in itertools.product((0.0, 1.0), repeat=len(gram)):
@@ -105,7 +104,9 @@ def _fit_samples(profile: pd.Series, sources: np.ndarray) -> tuple[np.ndarray, n
     return amounts, np.linalg.norm(observed - amounts @ sources, axis=1)
 
 
-def _normal_equations(batches: Iterator[pd.DataFrame], sources: np.ndarray) -> Iterator[pd.DataFrame]:
+def _normal_equations(
+    batches: Iterator[pd.DataFrame], sources: np.ndarray
+) -> Iterator[pd.DataFrame]:
     """Each batch's Cauchy loss, followed by its part of the weighted equations for the sources."""
     for batch in batches:
         amounts, misfit = _fit_samples(batch["profile"], sources)

@@ -15,6 +15,8 @@ from brackish.operators.joins import attach
 # bin keeps its mean and variance, which leaves an error of about 1e-10 in the estimates.
 _BINS_PER_DEVIATION = 1024
 _MAX_NEWTON_STEPS = 200
+# A step that promises less than this share of the log-likelihood is the last one.
+_LAST_GAIN = 1e-13
 _FAR_TAIL = -30.0
 
 
@@ -75,40 +77,57 @@ def _solve_each(quantified: pd.Series, bins: pd.Series) -> pd.DataFrame:
         mean = total / weight
         deviation = np.sqrt(np.maximum(squares / weight - mean**2, 0))
         limits = np.concatenate([mean - deviation, mean + deviation])
-        fits.append(_maximise(count, limits, np.tile(weight / 2, 2)))
+        fits.append(maximise_likelihood(count, limits, np.tile(weight / 2, 2)))
     return pd.DataFrame(fits, columns=["mu", "sigma"])
 
 
-def _hazard(t: np.ndarray) -> np.ndarray:
-    """The normal density over the distribution function; far down, by its continued fraction."""
-    near, far = np.maximum(t, _FAR_TAIL), -np.minimum(t, _FAR_TAIL)
-    below = np.fromiter(map(math.erfc, -near / math.sqrt(2)), float, len(t)) / 2
-    direct = np.exp(-(near**2) / 2) / math.sqrt(2 * math.pi) / below
-    return np.where(t > _FAR_TAIL, direct, far + 1 / (far + 2 / (far + 3 / (far + 4 / far))))
+def _normal_tail(t: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log probability of lying below ``t``, and the density at ``t`` over that probability.
 
+    Far down the probability underflows, and the ratio comes from its continued fraction instead.
+    """
+    near, far = np.clip(t, _FAR_TAIL, -_FAR_TAIL), -np.minimum(t, _FAR_TAIL)
+    log_density = -(t**2 + math.log(2 * math.pi)) / 2
+    outside = np.fromiter(map(math.erfc, np.abs(near) / math.sqrt(2)), float, len(t)) / 2
+    near_log = np.where(near > 0, np.log1p(-outside), np.log(outside))
+    far_ratio = far + 1 / (far + 2 / (far + 3 / (far + 4 / far)))
+    return (
+        np.where(t > _FAR_TAIL, near_log, log_density - np.log(far_ratio)),
+        np.where(t > _FAR_TAIL, np.exp(log_density - near_log), far_ratio),
+    )
 
-def _maximise(count: int, limits: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """Fit ``count`` values of mean 0 and variance 1, and ``weights`` values below ``limits``.
+
+def maximise_likelihood(count: int, limits: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+    """Mu and sigma for ``count`` values of mean 0 and variance 1, and ``weights`` below ``limits``.
 
     Newton's method works on mu / sigma and 1 / sigma, in which the log-likelihood is concave
-    (Olsen 1978). It starts from the moments of all values as they stand.
+    (Olsen 1978). It starts from the moments of all values as they stand, and halves a step until
+    it leads upwards.
     """
     total = count + weights.sum()
     mean = weights @ limits / total
     deviation = math.sqrt((count * (1 + mean**2) + weights @ (limits - mean) ** 2) / total)
-    shift, precision = mean / deviation, 1 / deviation
+    point = np.array([mean, 1]) / max(deviation, 1)
     design = np.stack([-np.ones_like(limits), limits])
 
+    def height(at: np.ndarray) -> float:
+        if at[1] <= 0:
+            return -math.inf
+        return count * (math.log(at[1]) - at @ at / 2) + weights @ _normal_tail(at @ design)[0]
+
     for _ in range(_MAX_NEWTON_STEPS):
-        t = precision * limits - shift
-        hazard = _hazard(t)
-        gradient = count * np.array([-shift, 1 / precision - precision]) + design @ (weights * hazard)
+        precision, t = point[1], point @ design
+        _, ratio = _normal_tail(t)
+        gradient = count * ((0, 1 / precision) - point) + design @ (weights * ratio)
         curvature = count * np.diag([1, 1 + precision**-2])
-        curvature += (design * weights * hazard * (t + hazard)) @ design.T
+        curvature += (design * weights * ratio * (t + ratio)) @ design.T
         step = np.linalg.solve(curvature, gradient)
-        # Damping by the Newton decrement keeps the precision positive and vanishes near the top.
-        decrement = math.sqrt(abs(step @ gradient) / count)
-        shift, precision = np.array([shift, precision]) + step / (1 + decrement)
-        if decrement < 1e-9:
+
+        reached = height(point)
+        if step @ gradient <= _LAST_GAIN * abs(reached):
+            shift, precision = point + step
             return shift / precision, 1 / precision
+        while height(point + step) < reached:
+            step /= 2
+        point += step
     raise ArithmeticError("the censored lognormal fit does not converge")

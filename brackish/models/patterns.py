@@ -21,7 +21,9 @@ from brackish.runtime import materialise
 INDICATOR_PCBS = ("CB28", "CB33", "CB61", "CB94", "CB122", "CB147", "CB180")
 
 
-def congener_profiles(weight_bases: DataFrame, congeners: Sequence[str] = INDICATOR_PCBS) -> DataFrame:
+def congener_profiles(
+    weight_bases: DataFrame, congeners: Sequence[str] = INDICATOR_PCBS
+) -> DataFrame:
     """For each sample with all ``congeners``: their ``total_lipid``, and each one's share of it."""
     contaminant = F.col("contaminant")
     levels = [F.avg(F.when(contaminant == name, F.expr("ng_g_lipid"))) for name in congeners]
@@ -33,7 +35,9 @@ def congener_profiles(weight_bases: DataFrame, congeners: Sequence[str] = INDICA
         .agg(F.array(*levels).alias("levels"))
         .withColumn("total_lipid", F.expr("aggregate(levels, 0D, (total, level) -> total + level)"))
         .where("total_lipid < double('inf')")
-        .selectExpr("sample_id", "total_lipid", "transform(levels, x -> x / total_lipid) AS profile")
+        .selectExpr(
+            "sample_id", "total_lipid", "transform(levels, x -> x / total_lipid) AS profile"
+        )
     )
 
 
@@ -55,8 +59,12 @@ def cluster_profiles(
         return kmeans.setSeed(seed + start).fit(points)
 
     with ThreadPoolExecutor(restarts) as pool:
-        models = list(pool.map(inheritable_thread_target(points.sparkSession)(fit), range(restarts)))
-    best = min(models, key=lambda model: (-len(_filled_clusters(model)), model.summary.trainingCost))
+        models = list(
+            pool.map(inheritable_thread_target(points.sparkSession)(fit), range(restarts))
+        )
+    best = min(
+        models, key=lambda model: (-len(_filled_clusters(model)), model.summary.trainingCost)
+    )
 
     number = F.array_position(F.lit(_filled_clusters(best)), F.col("found")).cast("int") - 1
     assigned = best.transform(points).withColumn("cluster", number)

@@ -89,7 +89,8 @@ def impute_fat(results: DataFrame, first_held_out_year: int = FIRST_HELD_OUT_YEA
     trained_on, overall = samples.agg(F.count("target"), F.avg("target")).first()
 
     typical = {f"typical_{name}": f"avg({name})" for name in ["target", *traits]}
-    tissues = samples.where("target IS NOT NULL").groupBy("art", "organ").agg(*expressions(**typical))
+    examples = samples.where("target IS NOT NULL")
+    tissues = examples.groupBy("art", "organ").agg(*expressions(**typical))
     deviations = [_clip(f"{name} - typical_{name}", _MAX_TRAIT_DEVIATION) for name in traits]
     described = attach(samples, tissues, ["art", "organ"]).withColumns(
         {
@@ -134,7 +135,9 @@ def classify_impacted(
 
     log_odds = "excesses[0]"
     if len(training) == 2:
-        examples = labelled.where("NOT held_out").withColumn("features", array_to_vector("excesses"))
+        examples = labelled.where("NOT held_out").withColumn(
+            "features", array_to_vector("excesses")
+        )
         regression = LogisticRegression(regParam=1 / sum(training), standardization=False, tol=1e-4)
         log_odds = _linear_term(regression.fit(examples), "excesses")
     scored = samples.withColumn("score", F.expr(f"1 / (1 + exp(-{log_odds}))"))
@@ -167,10 +170,8 @@ def _clip(deviation: str, bound: float) -> str:
 
 def _sample_excesses(measurements: DataFrame, first_held_out_year: int) -> DataFrame:
     rows = comparable(measurements, "sample_id", positive=True)
-    series = materialise(
-        rows.groupBy(*SERIES).agg(*expressions(typical="avg(ln(value))", kind="min(substance_group)")),
-        "series",
-    )
+    summary = expressions(typical="avg(ln(value))", kind="min(substance_group)")
+    series = materialise(rows.groupBy(*SERIES).agg(*summary), "series")
     groups = sorted(series.agg(F.collect_set("kind")).first()[0])
 
     excess = F.expr(_clip("ln(value) - typical", _MAX_LEVEL_DEVIATION))

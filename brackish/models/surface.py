@@ -103,16 +103,17 @@ def _cell_blocks(measurements: DataFrame, surface: Surface) -> DataFrame:
 
 
 def _variance_components(blocks: DataFrame, surface: Surface) -> DataFrame:
-    """Split the variance between a series' stations into a regional ``sill`` and a local ``nugget``.
+    """Split the variance between stations into a regional ``sill`` and a local ``nugget``.
 
     The nugget is what stations in the same cell still differ by. It starts from half the total,
     with the weight of one pair of stations, because a sparse series may have no such pair.
     """
-    between = "sum(stations * log_level * log_level) - pow(sum(stations * log_level), 2) / sum(stations)"
+    mean = "sum(stations * log_level) / sum(stations)"
+    between = f"sum(stations * log_level * log_level) - sum(stations) * pow({mean}, 2)"
     moments = blocks.groupBy(*SERIES).agg(
         *expressions(
             all_stations="sum(stations)",
-            mean="sum(stations * log_level) / sum(stations)",
+            mean=mean,
             total=f"greatest(try_divide({between} + sum(scatter), sum(stations) - 1), 1e-12)",
             within="sum(scatter)",
             pairs="sum(stations - 1)",

@@ -66,8 +66,11 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Where a node points at several, point it and all the others at the smallest of them."""
-    rewired = attach(edges, _smallest_roots(edges), ["node"])
-    return rewired.selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root").distinct()
+    return (
+        attach(edges, _smallest_roots(edges), ["node"])
+        .selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root")
+        .distinct()
+    )
 
 
 def _forms_stars(edges: DataFrame) -> bool:

@@ -145,5 +145,9 @@ def _closest(candidates: DataFrame, keys: Sequence[str], tolerance: float) -> Da
         candidates.withColumn("reach", least + tolerance)
         .where("distance <= reach")
         .groupBy(*keys, "name")
-        .agg(*expressions(nearest_name="min(nearest_name)", distance="min_by(distance, nearest_name)"))
+        .agg(
+            *expressions(
+                nearest_name="min(nearest_name)", distance="min_by(distance, nearest_name)"
+            )
+        )
     )

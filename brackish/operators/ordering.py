@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brackish.functions import expressions
+from brackish.functions import constant
 from brackish.operators.joins import attach
 from brackish.runtime import materialise
 
@@ -20,10 +20,14 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
         {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     )
     sliced = materialise(ordered, "ordered")
-    slices = sliced.groupBy("_slice").agg(*expressions(size="count(*)", last="max(_serial)"))
-    shifts = slices.selectExpr("_slice", "sum(size) OVER (ORDER BY _slice) - last AS _shift")
-    numbered = attach(sliced, shifts, ["_slice"]).withColumn(name, F.expr("_serial + _shift"))
-    return numbered.drop("_slice", "_serial", "_shift")
+    extents = sliced.groupBy("_slice").agg(F.count("*"), F.max("_serial"))
+    # Serial numbers are consecutive within a slice, so one shift per slice makes them positions.
+    shifts, reached = [], 0
+    for slice_no, size, last_serial in sorted(extents.collect()):
+        reached += size
+        shifts += [None] * (slice_no - len(shifts)) + [reached - last_serial]
+    shift = F.get(constant(shifts, "array<bigint>"), "_slice")
+    return sliced.withColumn(name, F.col("_serial") + shift).drop("_slice", "_serial")
 
 
 def slice_groups(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

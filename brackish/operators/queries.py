@@ -177,13 +177,17 @@ def join_station_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every identified result with the mean position of its station."""
     archive = Archive(spark, data_dir)
     coordinates = stations.station_coordinates(archive.scoped_observations)
-    return attach(archive.results.select("feature_id", "station_name"), coordinates, ["station_name"])
+    return attach(
+        archive.results.select("feature_id", "station_name"), coordinates, ["station_name"]
+    )
 
 
 def join_lookup_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations whose code the lookup knows, with the substance that it stands for."""
     archive = Archive(spark, data_dir)
-    codes = selection.map_source_columns(archive.observations).select("contaminant_code", "feature_id")
+    codes = selection.map_source_columns(archive.observations).select(
+        "contaminant_code", "feature_id"
+    )
     return enrichment.join_lookup(codes, archive.lookup, "contaminant_code")
 
 
@@ -336,7 +340,9 @@ def _translated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cells(archive: Archive) -> DataFrame:
     readings = archive.sheet_layout.reading_columns()
-    return reshape.unpivot_numbers(archive.fish_sheet, ["row_id"], readings, "sheet_column", "reading")
+    return reshape.unpivot_numbers(
+        archive.fish_sheet, ["row_id"], readings, "sheet_column", "reading"
+    )
 
 
 def _cells_with_heading(spark: SparkSession, data_dir: str, **derived: Column) -> DataFrame:

@@ -21,7 +21,9 @@ def distinct_positions(observations: DataFrame) -> DataFrame:
 
 def station_centroids(positions: DataFrame) -> DataFrame:
     """The mean ``latitude`` and ``longitude`` of each station, and its number of ``positions``."""
-    summary = expressions(latitude="avg(latitude)", longitude="avg(longitude)", positions="count(*)")
+    summary = expressions(
+        latitude="avg(latitude)", longitude="avg(longitude)", positions="count(*)"
+    )
     return add_degrees(positions).groupBy("station_name").agg(*summary)
 
 

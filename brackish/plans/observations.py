@@ -45,6 +45,22 @@ def identify_results(
     )
 
 
+def standardise_results(
+    results: DataFrame, tissue_factors: DataFrame, conventions: Conventions = Conventions()
+) -> DataFrame:
+    """The concentrations among identified results, translated and with PFAS as in liver."""
+    require_columns(tissue_factors, schemas.TISSUE_FACTORS, "tissue factors")
+    return (
+        exclude_biological(results)
+        .transform(add_calendar, fix_early_july=conventions.fix_early_july)
+        .transform(translate_vocabulary)
+        .transform(standardise_units_and_limits)
+        .transform(join_factors, tissue_factors)
+        .transform(convert_tissue)
+        .where(has_number("value"))
+    )
+
+
 def harmonise_results(
     results: DataFrame,
     tissue_factors: DataFrame,
@@ -58,20 +74,10 @@ def harmonise_results(
     The two joins that may shuffle come first, while rows still hold short codes. Stations must
     be joined then in any case, because they are known by their untranslated name.
     """
-    require_columns(tissue_factors, schemas.TISSUE_FACTORS, "tissue factors")
-    rows = exclude_biological(results)
     for attributes, key in ((fractions, "sample_id"), (coordinates, "station_name")):
         if attributes is not None:
-            rows = attach(rows, attributes, [key], match_nulls=conventions.match_null_keys)
-    return (
-        rows.transform(add_calendar, fix_early_july=conventions.fix_early_july)
-        .transform(translate_vocabulary)
-        .transform(standardise_units_and_limits)
-        .transform(join_factors, tissue_factors)
-        .transform(convert_tissue)
-        .where(has_number("value"))
-        .transform(conform, layout)
-    )
+            results = attach(results, attributes, [key], match_nulls=conventions.match_null_keys)
+    return conform(standardise_results(results, tissue_factors, conventions), layout)
 
 
 def harmonise_observations(

@@ -124,4 +124,6 @@ def sort_sheet_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
 def recover_sheet_dates_and_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sheet sample's catch date and position, which its published rows do not carry."""
     placed = add_degrees(Archive(spark, data_dir).fish_sheet, "sweref_e", "sweref_n", EPSG_3011)
-    return placed.select("row_id", serial_date("fangstdatum").alias("date"), "latitude", "longitude")
+    return placed.select(
+        "row_id", serial_date("fangstdatum").alias("date"), "latitude", "longitude"
+    )

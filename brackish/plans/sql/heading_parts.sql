@@ -5,7 +5,8 @@ WITH split AS (
         regexp_replace(heading, '^[\s\pZ]+|[\s\pZ]+$', '', 'g') AS text,
         regexp_extract_all(heading, '[^\s\pZ]+') AS words,
         CASE
-            WHEN len(words) > 3 AND words[-3] IN ('mg/kg', 'µg/kg', 'ug/kg', 'ng/g', 'pg/g', 'ng/kg')
+            WHEN len(words) > 3
+                AND words[-3] IN ('mg/kg', 'µg/kg', 'ug/kg', 'ng/g', 'pg/g', 'ng/kg')
             THEN words[-3]
         END AS source_unit,
         words[-2] AS basis,

@@ -45,7 +45,9 @@ def wet_lipid_agreement(traced_readings: DataFrame) -> DataFrame:
     keys = ["station_name", "year", "contaminant"]
     ratio = "avg(IF(basis = 'vv', value, NULL)) / avg(IF(basis = 'lipid', value, NULL))"
     return (
-        traced_readings.where(F.expr(f"unit = '{NG_G_LIPID}' AND NOT is_censored") & is_positive("value"))
+        traced_readings.where(
+            F.expr(f"unit = '{NG_G_LIPID}' AND NOT is_censored") & is_positive("value")
+        )
         .groupBy(*keys, "row_id")
         .agg(*expressions(ratio=ratio))
         .where("ratio IS NOT NULL")

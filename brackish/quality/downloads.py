@@ -70,12 +70,12 @@ def changed_fields(observations: DataFrame, features: DataFrame) -> DataFrame:
     both = newest_stored(versions).select("feature_id", fields.alias("stored"))
     both = both.join(downloaded.select("feature_id", fields.alias("downloaded")), "feature_id")
 
-    cells = [
-        f"'{name}', stored.{name}, downloaded.{name}, double(NULL), double(NULL)"
-        if schemas.SOURCE_FIELDS[name].dataType == schemas.TEXT
-        else f"'{name}', string(NULL), string(NULL), double(stored.{name}), double(downloaded.{name})"
-        for name in schemas.SOURCE_FIELDS.names
-    ]
+    def both_values(name: str) -> str:
+        if schemas.SOURCE_FIELDS[name].dataType == schemas.TEXT:
+            return f"'{name}', stored.{name}, downloaded.{name}, NULL, NULL"
+        return f"'{name}', NULL, NULL, double(stored.{name}), double(downloaded.{name})"
+
+    cells = [both_values(name) for name in schemas.SOURCE_FIELDS.names]
     columns = "field, stored_text, downloaded_text, stored_number, downloaded_number"
     return (
         both.where("stored IS DISTINCT FROM downloaded")

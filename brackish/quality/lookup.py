@@ -1,6 +1,6 @@
 """Faults and changes in the hand-kept tables, weighed by the results that they touch."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from brackish.functions import expressions
@@ -36,8 +36,10 @@ def validate_lookup(lookup: DataFrame, observations: DataFrame) -> DataFrame:
     )
 
 
-def lookup_change_impact(lookup: DataFrame, edition: DataFrame, observations: DataFrame) -> DataFrame:
-    """The codes that a new ``edition`` would change, with the results and stations that use them."""
+def lookup_change_impact(
+    lookup: DataFrame, edition: DataFrame, observations: DataFrame
+) -> DataFrame:
+    """The codes that a new ``edition`` would change, with the results and stations of each."""
 
     def entries(table: DataFrame, name: str) -> DataFrame:
         fields = ", ".join(f"min(nullif({field}, '')) AS {field}" for field in _FIELD_CHANGES)
@@ -86,5 +88,5 @@ def tissue_factor_coverage(results: DataFrame, **factor_tables: DataFrame) -> Da
     return coverage.fillna(0, list(factor_tables))
 
 
-def _by_code(observations: DataFrame):
+def _by_code(observations: DataFrame) -> GroupedData:
     return observations.groupBy(*expressions(contaminant_code="ntlkemiparameterid"))

@@ -63,7 +63,8 @@ def dropped_observations(
 
     def is_published(entry: Column) -> Column:
         converts = (entry.species_en == species) & has_number(entry.tc * F.col("matvardetal"))
-        return is_concentration(entry) & (~needs_tissue_factor(entry.substance_group, organ) | converts)
+        needs_factor = needs_tissue_factor(entry.substance_group, organ)
+        return is_concentration(entry) & (~needs_factor | converts)
 
     tests = (
         F.isnotnull(sampling_date("provtagningsdatum")),
@@ -74,7 +75,9 @@ def dropped_observations(
         F.exists("entries", is_concentration),
         F.exists("entries", is_published),
     )
-    failures = [F.when(test, None).otherwise(why) for why, test in zip(DROP_REASONS, tests, strict=True)]
+    failures = [
+        F.when(test, None).otherwise(why) for why, test in zip(DROP_REASONS, tests, strict=True)
+    ]
     known = broadcast_if_small(materialise(by_code, "codes"))
     return (
         observations.join(known, "ntlkemiparameterid", "left")

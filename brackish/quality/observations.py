@@ -126,7 +126,7 @@ def stray_positions(observations: DataFrame, distance_m: float = STRAY_DISTANCE_
 
 
 def profile_fields(observations: DataFrame) -> DataFrame:
-    """Per sampling year and source field, how many values are missing, blank, negative, distinct."""
+    """Per sampling year and source field, count missing, blank, negative and distinct values."""
     cells = [
         f"'{field.name}', {field.name}, double(NULL)"
         if field.dataType == schemas.TEXT

@@ -19,10 +19,16 @@ class BatchTable:
     its own earlier attempt instead of adding to it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, rows_per_group: int | None = None
+    ):
+        """For large rows, ``rows_per_group`` limits how many a reader has to hold at once."""
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        if rows_per_group is not None:
+            self._options["parquet.block.row.count.limit"] = str(rows_per_group)
 
     def batches(self) -> list[int]:
         return self._finished("batch")
@@ -74,8 +80,7 @@ class BatchTable:
 
     def _store(self, rows: DataFrame, folder: str) -> DataFrame:
         stored = conform(require_columns(rows, self.schema, self.path), self.schema)
-        writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{folder}", mode="overwrite")
+        stored.write.options(**self._options).parquet(f"{self.path}/{folder}", mode="overwrite")
         return self._scan([folder])
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:

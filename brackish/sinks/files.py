@@ -27,7 +27,9 @@ logger = logging.getLogger(__name__)
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse an output path that holds anything other than an earlier output."""
-    foreign = [name for name in Folder(spark, path).names() if not _WRITTEN_BY_SPARK.fullmatch(name)]
+    foreign = [
+        name for name in Folder(spark, path).names() if not _WRITTEN_BY_SPARK.fullmatch(name)
+    ]
     if foreign:
         raise FileExistsError(f"{path} is not an earlier output: it holds {foreign[0]}")
 

@@ -76,7 +76,7 @@ def factor_records(factor_workbooks: DataFrame, sheet_name: str = FACTOR_SHEET)
 
 
 def read_lookup(spark: SparkSession, path: str) -> DataFrame:
-    """The lookup from a CSV file, from a stored table, or from a table of editions (the newest)."""
+    """The lookup from a CSV file, a stored table, or the newest file in a table of editions."""
     if path.endswith(".csv"):
         reader = spark.read.schema(schemas.LOOKUP_RECORD).options(**_CSV_DIALECT)
         return reader.csv(path, header=True, multiLine=True)
@@ -88,7 +88,7 @@ def read_lookup(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_tissue_factors(spark: SparkSession, path: str) -> DataFrame:
-    """The factors from a workbook, from a stored table, or from a table of editions (the newest)."""
+    """The factors from a workbook, a stored table, or the newest file in a table of editions."""
     if path.endswith(".xlsx"):
         return factor_records(read_files(spark, path).withColumn("edition", F.expr("1L")))
     table = spark.read.parquet(path)

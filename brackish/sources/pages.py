@@ -14,6 +14,9 @@ from brackish.sources.tables import read_files, read_table
 
 PAGE_SIZE = 1000
 
+# A full page is most of a megabyte, and Spark reads up to 4096 rows of a row group at once.
+PAGES_PER_ROW_GROUP = 64
+
 # Of two sightings of a feature, the one that is greater in these columns is the newer.
 SIGHTING_ORDER = ("fetched_at", "page_id", "feature_no")
 
@@ -131,7 +134,7 @@ def complete_features(pages: DataFrame, walk: DataFrame) -> DataFrame:
 
 
 def assemble_downloads(pages: DataFrame, report: str | None = None) -> DataFrame:
-    """The features of every complete download. The failed ones are listed at the path ``report``."""
+    """The features of every complete download. Failed ones are listed at the path ``report``."""
     walk = materialise(walk_downloads(count_features(pages)), "downloads")
     if report is not None:
         failed = audit_downloads(walk.where("NOT complete"))

@@ -35,7 +35,7 @@ def scan_paged_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_filtered_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features of complete downloads that have the default species, habitat, medium and years."""
+    """The features of complete downloads that lie in the default scope."""
     return restrict_to_scope(Archive(spark, data_dir).downloaded_features)
 
 

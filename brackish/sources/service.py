@@ -30,7 +30,13 @@ from brackish.runtime import literal_rows, materialise
 from brackish.settings import Scope
 from brackish.sinks.batches import BatchTable
 from brackish.sinks.files import write_parquet
-from brackish.sources.pages import PAGE_SIZE, audit_downloads, complete_features, walk_downloads
+from brackish.sources.pages import (
+    PAGE_SIZE,
+    PAGES_PER_ROW_GROUP,
+    audit_downloads,
+    complete_features,
+    walk_downloads,
+)
 
 # Takes a CQL2 filter, a limit and a zero-based offset; returns the HTTP status and the body.
 # It runs on the executors, so it has to be picklable.
@@ -120,7 +126,7 @@ def download_features(
     the download continues where it stopped. The snapshot is only written once it is whole.
     """
     filters = _split_scope(scope)
-    store = BatchTable(spark, f"{folder}/pages", _STORED_PAGES)
+    store = BatchTable(spark, f"{folder}/pages", _STORED_PAGES, PAGES_PER_ROW_GROUP)
     asked_up_to: dict[int, int] = {}
     runs_per_filter = 1
     while True:
@@ -182,7 +188,9 @@ def _fetch_runs(
 ) -> Iterator[pa.RecordBatch]:
     for run in (run for batch in batches for run in batch.to_pylist()):
         for step in range(paging.pages_per_run):
-            page = _fetch_page(fetch, run["cql"], run["start_index"] + step * paging.page_size, paging)
+            page = _fetch_page(
+                fetch, run["cql"], run["start_index"] + step * paging.page_size, paging
+            )
             page.update(page_id=run["page_id"] + step, download_id=run["download_id"])
             yield pa.RecordBatch.from_pylist([page], schema)
             if (page["feature_count"] or 0) < paging.page_size:

@@ -21,7 +21,8 @@ SELECT
     try_cast((p -> 'e')::varchar AS double) AS e,
     try_cast((p -> 'n')::varchar AS double) AS n,
     p ->> 'kon' AS kon,
-    CASE WHEN json_type(p -> 'antal') LIKE '%BIGINT' THEN try_cast(p ->> 'antal' AS int) END AS antal,
+    CASE WHEN json_type(p -> 'antal') LIKE '%BIGINT' THEN try_cast(p ->> 'antal' AS int) END
+        AS antal,
     p ->> 'organ' AS organ,
     p ->> 'ntlkemiparameterid' AS ntlkemiparameterid,
     try_cast((p -> 'matvardetal')::varchar AS double) AS matvardetal,

@@ -53,7 +53,9 @@ def read_layout(spark: SparkSession, path: str, sheet_name: str) -> SheetLayout:
     return SheetLayout.from_headings([heading or "" for heading in template.headings])
 
 
-def unpack_sheets(files: DataFrame, keep: Sequence[str], sheet_name: str | None = None) -> DataFrame:
+def unpack_sheets(
+    files: DataFrame, keep: Sequence[str], sheet_name: str | None = None
+) -> DataFrame:
     """One row per non-blank row of the named sheet, or of all sheets, of each ``file_bytes``.
 
     Row 1 is always there. For a file that is ``unreadable`` or has ``no_sheet`` it is the only
@@ -86,11 +88,11 @@ def read_sheet_rows(
 
 def cell_numbers() -> Column:
     """The ``cells`` of a row read as numbers. Text counts if it is a plain decimal number."""
-    return F.zip_with(
-        "cells",
-        "is_text",
-        lambda cell, is_text: F.when(is_text, parse_number(cell)).otherwise(cell.try_cast("double")),
-    )
+
+    def number(cell: Column, is_text: Column) -> Column:
+        return F.when(is_text, parse_number(cell)).otherwise(cell.try_cast("double"))
+
+    return F.zip_with("cells", "is_text", number)
 
 
 def typed_samples(

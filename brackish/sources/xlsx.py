@@ -6,7 +6,7 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
-from xml.etree import ElementTree
+from xml.etree.ElementTree import Element, ParseError, iterparse
 
 MAX_COLUMNS = 16384
 
@@ -14,7 +14,7 @@ MAX_COLUMNS = 16384
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
-    ElementTree.ParseError,
+    ParseError,
     EOFError,
     LookupError,
     OSError,
@@ -55,13 +55,13 @@ def _local_name(qualified: str) -> str:
     return qualified.rpartition("}")[2]
 
 
-def _elements(package: zipfile.ZipFile, part: str | None, tag: str) -> Iterator[ElementTree.Element]:
+def _elements(package: zipfile.ZipFile, part: str | None, tag: str) -> Iterator[Element]:
     """Stream the ``tag`` elements of a part, freeing each one after use."""
     if part is None:
         return
     suffix = "}" + tag
     with package.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
+        for _, element in iterparse(stream):
             if element.tag.endswith(suffix):
                 yield element
                 element.clear()
@@ -87,7 +87,7 @@ def _locate_parts(package: zipfile.ZipFile) -> tuple[dict[str, str], str | None]
     return sheet_parts, related.get("sharedStrings")
 
 
-def _rich_text(item: ElementTree.Element) -> str:
+def _rich_text(item: Element) -> str:
     """The text of a string item, joined from its runs and without phonetic hints."""
     runs = [child for child in item if _local_name(child.tag) in ("t", "r")]
     text = "".join(t.text or "" for run in runs for t in run.iter() if t.tag.endswith("}t"))

@@ -14,6 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from brackish.folders import escape_glob
+from brackish.schemas import OBSERVATIONS
+from brackish.sinks.batches import BatchTable
 
 MAX_FILES_PER_BATCH = 1000
 
@@ -31,6 +33,7 @@ def read_stream(
 class StreamJob(ABC):
     """A streaming job whose checkpoint and tables all lie in one ``folder``."""
 
+    input_schema = OBSERVATIONS
     output_mode = "append"
 
     def __init__(self, folder: str):
@@ -63,3 +66,8 @@ class StreamJob(ABC):
         """Process everything that has arrived, stop, and return the result."""
         self.start(stream, availableNow=True).awaitTermination()
         return self.read()
+
+    def compact(self) -> list[str]:
+        """Compact the job's tables, and return the folders that are no longer needed."""
+        tables = [part for part in vars(self).values() if isinstance(part, BatchTable)]
+        return [folder for table in tables for folder in table.compact()]

@@ -10,7 +10,7 @@ from brackish.plans.sheet import at_chosen_station, unpivot_readings
 from brackish.runtime import cached, spread
 from brackish.settings import SheetScope
 from brackish.sinks.batches import BatchTable, KeyedTable
-from brackish.sources.pages import bad_pages, flatten_pages
+from brackish.sources.pages import PAGES_PER_ROW_GROUP, bad_pages, flatten_pages
 from brackish.sources.sheet_layout import SheetLayout
 from brackish.sources.workbooks import (
     REJECTED_WORKBOOKS,
@@ -50,9 +50,11 @@ _COLUMNS = schemas.struct(sheet_column=schemas.TEXT)
 class FeatureSightings(StreamJob):
     """The newest sighting of every feature on any good page, and how often it has been seen."""
 
+    input_schema = schemas.FEATURE_PAGES
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self.quarantine = BatchTable(spark, f"{folder}/quarantine", _BAD_PAGES)
+        self.quarantine = BatchTable(spark, f"{folder}/quarantine", _BAD_PAGES, PAGES_PER_ROW_GROUP)
         self.features = KeyedTable(
             spark, f"{folder}/features", _SIGHTINGS, ["feature_id"], self._merge
         )
@@ -89,6 +91,8 @@ class WorkbookReadings(StreamJob):
     that happens publishes everything that was held for it.
     """
 
+    input_schema = schemas.WORKBOOKS
+
     def __init__(
         self,
         spark: SparkSession,

@@ -1,15 +1,17 @@
 """Keeping the station table and the published measurements current."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from brackish import schemas
 from brackish.functions import expressions
+from brackish.operators.columns import conform
+from brackish.operators.joins import attach
 from brackish.operators.projection import add_degrees
 from brackish.operators.samples import fraction_readings
-from brackish.operators.selection import exclude_biological, restrict_to_scope
+from brackish.operators.selection import restrict_to_scope
 from brackish.operators.stations import distinct_positions
-from brackish.plans.observations import harmonise_results, identify_results
+from brackish.plans.observations import identify_results, standardise_results
 from brackish.settings import Conventions, Scope
 from brackish.sinks.batches import BatchTable, summing_table
 from brackish.streaming.base import StreamJob
@@ -29,6 +31,10 @@ _SAMPLE_SUMS = schemas.struct(
     dry_weight=schemas.NUMBER,
     dry_weight_readings=schemas.LONG,
 )
+_STORED_ROWS = schemas.struct(
+    schemas.without(schemas.MEASUREMENTS, *schemas.FRACTION_COLUMNS, *schemas.POSITION_COLUMNS),
+    source_station=schemas.TEXT,
+)
 
 
 class StationCoordinates(StreamJob):
@@ -64,7 +70,7 @@ class PublishedMeasurements(StreamJob):
 
     A late fat reading changes every row of its sample, and a new position every row of its
     station, which may be a third of the table. So the table stores each of these once, beside
-    its results, and joins them in when it is read. A correction then writes one row.
+    its rows, and joins them in when it is read. A correction then writes one row.
     """
 
     def __init__(
@@ -74,18 +80,16 @@ class PublishedMeasurements(StreamJob):
         lookup: DataFrame,
         tissue_factors: DataFrame,
         scope: Scope = Scope(),
-        layout: StructType = schemas.MEASUREMENTS,
         conventions: Conventions = Conventions(),
     ):
         super().__init__(folder)
         self.lookup = lookup
         self.tissue_factors = tissue_factors
         self.scope = scope
-        self.layout = layout
         self.conventions = conventions
         self.stations = StationCoordinates(spark, folder, scope)
         self.samples = summing_table(spark, f"{folder}/samples", _SAMPLE_SUMS, ["sample_id"])
-        self.results = BatchTable(spark, f"{folder}/results", schemas.RESULTS)
+        self.rows = BatchTable(spark, f"{folder}/measurements", _STORED_ROWS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return restrict_to_scope(stream, self.scope)
@@ -94,24 +98,25 @@ class PublishedMeasurements(StreamJob):
         results = identify_results(rows, self.lookup, self.scope)
         self.stations.absorb(rows, batch)
         self.samples.upsert(_fraction_amounts(results), batch)
-        # The results come last, and so mark the batch as whole for readers.
-        self.results.write(exclude_biological(results), batch)
+        keyed = results.withColumn("source_station", F.col("station_name"))
+        # The rows come last, and so mark the batch as whole for readers.
+        self.rows.write(standardise_results(keyed, self.tissue_factors, self.conventions), batch)
 
     def read(self) -> DataFrame:
-        end = self.results.next_batch()
+        end = self.rows.next_batch()
         fractions = self.samples.read(end).selectExpr(
             "sample_id",
             "try_divide(fat, fat_readings) AS fat_percentage",
             "try_divide(dry_weight, dry_weight_readings) AS dry_weight_percentage",
         )
-        return harmonise_results(
-            self.results.read(end),
-            self.tissue_factors,
-            fractions,
-            self.stations.read(end).drop("positions"),
-            self.layout,
-            self.conventions,
-        )
+        positions = self.stations.read(end).withColumnRenamed("station_name", "source_station")
+        rows = self.rows.read(end)
+        for attributes, key in ((fractions, "sample_id"), (positions, "source_station")):
+            rows = attach(rows, attributes, [key], match_nulls=self.conventions.match_null_keys)
+        return conform(rows, schemas.MEASUREMENTS)
+
+    def compact(self) -> list[str]:
+        return super().compact() + self.stations.compact()
 
 
 def _fraction_amounts(results: DataFrame) -> DataFrame:

@@ -6,10 +6,9 @@ the job with a folder of its own.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brackish import schemas
 from brackish.archive import Archive
 from brackish.runtime import scratch_path
-from brackish.streaming.base import read_stream
+from brackish.streaming.base import StreamJob, read_stream
 from brackish.streaming.deliveries import FeatureSightings, WorkbookReadings
 from brackish.streaming.measurements import PublishedMeasurements, StationCoordinates
 from brackish.streaming.results import CurrentResults, LipidNormalisation, WeeklyIntake
@@ -20,47 +19,47 @@ def stream_harmonise_observations(spark: SparkSession, data_dir: str) -> DataFra
     archive = Archive(spark, data_dir)
     folder = scratch_path(spark, "published")
     job = PublishedMeasurements(spark, folder, archive.lookup, archive.tissue_factors)
-    return job.catch_up(_observations(archive))
+    return _run(job, archive)
 
 
 def stream_station_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station table, moved by each new position and by no repeated one."""
     job = StationCoordinates(spark, scratch_path(spark, "stations"))
-    return job.catch_up(_observations(Archive(spark, data_dir)))
+    return _run(job, Archive(spark, data_dir))
 
 
 def stream_current_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every result, whatever the order of copies and corrections."""
     job = CurrentResults(spark, scratch_path(spark, "current-results"))
-    return job.catch_up(_observations(Archive(spark, data_dir)))
+    return _run(job, Archive(spark, data_dir))
 
 
 def stream_weekly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of incoming, censored, empty and overdue results per week and group."""
     archive = Archive(spark, data_dir)
     job = WeeklyIntake(spark, scratch_path(spark, "intake"), archive.lookup)
-    return job.catch_up(_observations(archive))
+    return _run(job, archive)
 
 
 def stream_lipid_normalisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wet-weight PCBs and BFRs per lipid weight, once their sample's fat reading has come in."""
     archive = Archive(spark, data_dir)
     job = LipidNormalisation(spark, scratch_path(spark, "lipid-results"), archive.lookup)
-    return job.catch_up(_observations(archive))
+    return _run(job, archive)
 
 
 def stream_feature_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest sighting of every feature on the pages that have landed."""
-    pages = read_stream(spark, Archive(spark, data_dir).path("feature_pages"), schemas.FEATURE_PAGES)
-    return FeatureSightings(spark, scratch_path(spark, "sightings")).catch_up(pages)
+    job = FeatureSightings(spark, scratch_path(spark, "sightings"))
+    return _run(job, Archive(spark, data_dir), "feature_pages")
 
 
 def stream_workbook_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings of arriving workbooks, each analyte from its first detection on and before."""
+    """The readings of arriving workbooks, for each analyte that some workbook has detected."""
     archive = Archive(spark, data_dir)
     job = WorkbookReadings(spark, scratch_path(spark, "readings"), archive.sheet_layout)
-    return job.catch_up(read_stream(spark, archive.path("workbooks"), schemas.WORKBOOKS))
+    return _run(job, archive, "workbooks")
 
 
-def _observations(archive: Archive) -> DataFrame:
-    return read_stream(archive.spark, archive.path("observations"), schemas.OBSERVATIONS)
+def _run(job: StreamJob, archive: Archive, table: str = "observations") -> DataFrame:
+    return job.catch_up(read_stream(archive.spark, archive.path(table), job.input_schema))

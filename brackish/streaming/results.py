@@ -153,9 +153,8 @@ class LipidNormalisation(StreamJob):
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
         unseen = self.arrivals.write_unseen(rows.distinct(), _VERSION.names, batch)
-        earlier = attach(
-            self.arrivals.read(before=batch), unseen.select("sample_id").distinct(), ["sample_id"], "semi"
-        )
+        samples = unseen.select("sample_id").distinct()
+        earlier = attach(self.arrivals.read(before=batch), samples, ["sample_id"], "semi")
         pairs = self._pair(unseen, unseen.union(earlier)).union(self._pair(earlier, unseen))
         self.converted.write(pairs, batch)
 

@@ -59,7 +59,9 @@ _MEASUREMENT = {
 
 
 def table(spark: SparkSession, schema: StructType, records: Iterable[Mapping]) -> DataFrame:
-    return literal_rows(spark, [[row.get(name) for name in schema.names] for row in records], schema)
+    return literal_rows(
+        spark, [[row.get(name) for name in schema.names] for row in records], schema
+    )
 
 
 def observation_records(*changes: Mapping) -> list[dict]:
@@ -85,7 +87,9 @@ def factors(spark: SparkSession, rows: Sequence[tuple] = FACTORS) -> DataFrame:
 
 def body(count: int, prefix: str = "f") -> str:
     """A page body with ``count`` features that have only an id."""
-    return json.dumps({"features": [{"id": f"{prefix}{i}", "properties": {}} for i in range(count)]})
+    return json.dumps(
+        {"features": [{"id": f"{prefix}{i}", "properties": {}} for i in range(count)]}
+    )
 
 
 def page_records(*requests: tuple[int, int, int, str | None], first_id: int = 1) -> list[dict]:
@@ -159,8 +163,11 @@ def xlsx(sheets: Mapping[str, Sequence[Sequence]], *, addresses: bool = True) ->
     parts = {}
     for number, rows in enumerate(sheets.values()):
         content = "".join(row(values, row_no) for row_no, values in enumerate(rows, 1))
-        parts[f"xl/tab{number}.xml"] = f"<worksheet {main}><sheetData>{content}</sheetData></worksheet>"
-    targets = [("worksheet", f"/{name}") for name in parts] + [("sharedStrings", "sharedStrings.xml")]
+        sheet = f"<worksheet {main}><sheetData>{content}</sheetData></worksheet>"
+        parts[f"xl/tab{number}.xml"] = sheet
+    targets = [("worksheet", f"/{name}") for name in parts] + [
+        ("sharedStrings", "sharedStrings.xml")
+    ]
     tabs = "".join(f'<sheet name={quoteattr(name)} r:id="id{i}"/>' for i, name in enumerate(sheets))
     items = "".join(f'<si><t xml:space="preserve">{escape(text)}</t></si>' for text in strings)
     parts |= {

@@ -37,7 +37,9 @@ def run_statement(name: str, folder: Path | str, **tables: pa.Table) -> pa.Table
     return run_sql(statement(name), folder, **tables)
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, rtol=1e-9) -> None:
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, rtol=1e-9
+) -> None:
     """Both must have the same columns, types and rows, each row equally often."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"

@@ -26,6 +26,7 @@ _ODD_OBSERVATION = {
     "provtagningsdatum": [
         *(None, "", "2019-02-29", "2020-02-29x", "2019-8-5", " 2019-08-05", "2019-08-5T"),
         *("2013-12-31T23:59:59Z", "2014-01-01", "2023-12-31T23:59:59Z", "2023-12-32", "2024-01-01"),
+        *("0000-01-01", "0001-01-01", "9999-12-31"),
     ],
     "art": [None, "ABBORRE ", ""],
     "organ": [None, "Muscle", "Liver", ""],
@@ -83,7 +84,9 @@ def write_odd_archive(source: Path, target: Path) -> None:
 
 
 def _spoil(row: dict, odd_values: dict[str, list], rate: float, chance: random.Random) -> dict:
-    odd = {name: chance.choice(values) for name, values in odd_values.items() if chance.random() < rate}
+    odd = {
+        name: chance.choice(values) for name, values in odd_values.items() if chance.random() < rate
+    }
     return row | odd
 
 

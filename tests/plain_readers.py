@@ -1,4 +1,4 @@
-"""Plain single-machine readings of the CSV and XLSX tables, which share no code with the library."""
+"""Plain readings of the CSV and XLSX tables, which share no code with the library."""
 
 import csv
 import io
@@ -68,7 +68,8 @@ def sheets(content: bytes) -> dict[str, Cells] | None:
             letters, digits = re.fullmatch(r"(\D+)(\d+)", cell.getAttribute("r")).groups()
             column = sum((ord(c) - 64) * 26**power for power, c in enumerate(reversed(letters)))
             kind = cell.getAttribute("t")
-            value = strings[int(text(cell, "v"))] if kind == "s" else text(cell, "v") + text(cell, "t")
+            stored = text(cell, "v") + text(cell, "t")
+            value = strings[int(stored)] if kind == "s" else stored
             if kind != "e" and value.strip(" \t"):
                 found[int(digits), column] = (value.strip(" \t"), kind != "")
         return found
@@ -119,7 +120,9 @@ def sheet_fields(folder: str) -> dict[int, pa.Field]:
 
 
 def workbook_status(folder: str, content: bytes) -> str:
-    expected = {row["col_no"]: row["heading"].strip(" \t") for row in records(folder, "sheet_headers")}
+    expected = {
+        row["col_no"]: row["heading"].strip(" \t") for row in records(folder, "sheet_headers")
+    }
     if sheets(content) is None:
         return "unreadable"
     if SHEET not in sheets(content):

@@ -31,7 +31,9 @@ def test_delivered_files_are_published_in_station_order(spark, data_root, tmp_pa
     (tmp_path / "inbox").mkdir()
     for book in books:
         (tmp_path / f"inbox/{book['workbook_id']}.xlsx").write_bytes(book["file_bytes"])
-    template = next(b for b in books if plain_readers.workbook_status(data, b["file_bytes"]) == "ok")
+    template = next(
+        b for b in books if plain_readers.workbook_status(data, b["file_bytes"]) == "ok"
+    )
     lookup, factors = (
         max(plain_readers.records(data, table), key=lambda file: file["edition"])
         for table in ("lookup_files", "factor_workbooks")
@@ -69,7 +71,10 @@ def test_a_rerun_with_other_options_replaces_the_output(spark, data, tmp_path):
     published = spark.read.parquet(f"{tmp_path}/measurements")
     assert set(tuples(published, "species_EN", "basin")) == {("perch", None)}
     exported = spark.read.csv(f"{tmp_path}/csv", header=True)
-    assert (exported.columns, exported.count()) == (["species_EN", "year", "basin"], published.count())
+    assert (exported.columns, exported.count()) == (
+        ["species_EN", "year", "basin"],
+        published.count(),
+    )
 
 
 def test_a_heading_that_the_sheet_lacks_is_reported(spark, data, tmp_path, caplog):
@@ -78,7 +83,8 @@ def test_a_heading_that_the_sheet_lacks_is_reported(spark, data, tmp_path, caplo
     options = stored_inputs(data, sheet="fish_sheet") | {"headings": tmp_path / "headings"}
     run("publish-sheet", stations="Strömmen", output=tmp_path / "out", **options)
     assert "no heading 'HBCD µg/kg vv muskel'" in caplog.text
-    assert set(pq.read_table(tmp_path / "out/measurements")["station_name"].to_pylist()) == {"Strömmen"}
+    published = pq.read_table(tmp_path / "out/measurements")
+    assert set(published["station_name"].to_pylist()) == {"Strömmen"}
 
 
 def test_the_upkeep_commands_work_on_one_table(spark, data, tmp_path):
@@ -92,10 +98,29 @@ def test_the_upkeep_commands_work_on_one_table(spark, data, tmp_path):
 
 def test_the_loading_commands(spark, data, tmp_path):
     tables = {name: data / f"{name}.parquet" for name in ("observations", "workbooks")}
-    run("merge-downloads", observations=tables["observations"], pages=data / "feature_pages.parquet", output=tmp_path)
-    run("load-workbooks", workbooks=tables["workbooks"], headings=data / "sheet_headers.parquet", output=tmp_path)
+    run(
+        "merge-downloads",
+        observations=tables["observations"],
+        pages=data / "feature_pages.parquet",
+        output=tmp_path,
+    )
+    run(
+        "load-workbooks",
+        workbooks=tables["workbooks"],
+        headings=data / "sheet_headers.parquet",
+        output=tmp_path,
+    )
     assert (tmp_path / "features/batch=1/_SUCCESS").exists()
-    assert pq.read_table(tmp_path / "samples").num_rows == plain_readers.workbook_samples(data).num_rows
+    assert len(pq.read_table(tmp_path / "samples")) == len(plain_readers.workbook_samples(data))
+
+
+def test_a_stream_asks_for_its_inputs_and_catches_up(data, tmp_path):
+    options = {"landing": data / "observations.parquet", "output": tmp_path}
+    with pytest.raises(SystemExit, match="needs --lookup"):
+        run("stream", "weekly-intake", "--once", **options)
+    run("stream", "weekly-intake", "--once", lookup=data / "contaminants.parquet", **options)
+    stored = pq.read_table(tmp_path / "weeks").drop_columns("batch")
+    assert_same_rows(stored, run_statement("stream_weekly_intake", data))
 
 
 def test_named_queries_are_listed_and_run(data, tmp_path, capsys):

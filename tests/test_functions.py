@@ -52,7 +52,9 @@ def test_season_has_a_gap_in_early_july_unless_fixed(check):
 
 def test_serial_date_covers_the_range_of_spreadsheets(check):
     cases = {61.0: date(1900, 3, 1), 43831.9: date(2020, 1, 1), 2958465.0: date(9999, 12, 31)}
-    check(dates.serial_date, cases | dict.fromkeys([60.9, 2958465.5, nan, inf, None]), schemas.NUMBER)
+    check(
+        dates.serial_date, cases | dict.fromkeys([60.9, 2958465.5, nan, inf, None]), schemas.NUMBER
+    )
 
 
 def test_whole_number_drops_the_fraction_and_what_does_not_fit(check):
@@ -74,7 +76,9 @@ def test_only_plain_decimal_text_is_a_number(check):
 def test_zero_fat_gives_infinity_or_nan(spark):
     cases = [(2.0, 0.5), (2.0, 0.0), (2.0, -0.0), (2.0, None), (0.0, 0.0)]
     rows = literal_rows(spark, cases, schemas.struct(value=schemas.NUMBER, fat=schemas.NUMBER))
-    *others, last = (row[0] for row in rows.select(measures.per_lipid_weight("value", "fat")).collect())
+    *others, last = (
+        row[0] for row in rows.select(measures.per_lipid_weight("value", "fat")).collect()
+    )
     assert others == [400.0, inf, inf, None]
     assert isnan(last)
 
@@ -82,7 +86,9 @@ def test_zero_fat_gives_infinity_or_nan(spark):
 def test_recode_matches_exactly_whatever_the_text(check):
     terms = {"it's": 'a "term" \\', "U": None, "${x}": "kept"}
     check(lambda code: recode(code, terms), terms | {"IT'S": None, None: None})
-    check(lambda code: recode(code, {"a": "b"}, keep_unknown=True), {"a": "b", "a ": "a ", None: None})
+    check(
+        lambda code: recode(code, {"a": "b"}, keep_unknown=True), {"a": "b", "a ": "a ", None: None}
+    )
 
 
 def test_qualifiers(check):

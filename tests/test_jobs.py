@@ -39,7 +39,9 @@ def newest_editions(odd_dir):
 
 def test_the_download_job_on_the_odd_tables(spark, odd_dir, newest_editions):
     features = run_statement("scan_paged_features", odd_dir)
-    expected = run_statement("harmonise_observations", odd_dir, observations=features, **newest_editions)
+    expected = run_statement(
+        "harmonise_observations", odd_dir, observations=features, **newest_editions
+    )
     assert_same_rows(queries.harmonise_feature_pages(spark, odd_dir), expected)
 
 
@@ -108,7 +110,9 @@ def afresh(observations, edition):
 
 
 def test_restating_inserts_updates_and_deletes_once(spark, tmp_path, history, edition):
-    entries = [row for row in builders.LOOKUP if row[1] != "CB28"] + [("CH/new", "Cd", "Metals", "")]
+    entries = [row for row in builders.LOOKUP if row[1] != "CB28"] + [
+        ("CH/new", "Cd", "Metals", "")
+    ]
     factors = [("PFOS", 10.0, 8.0), *builders.FACTORS[1:]]
     new = Edition(builders.lookup(spark, entries), builders.factors(spark, factors))
     table = MeasurementTable(spark, str(tmp_path))

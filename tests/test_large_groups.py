@@ -93,7 +93,10 @@ def test_nearest_target_with_dense_spots_outliers_and_ties(spark, fan_out):
 
     def scatter(prefix: str, count: int) -> list[tuple]:
         widths = [chance.choice([5, 1e5]) for _ in range(count)]
-        return [("a", f"{prefix}{i}", chance.gauss(0, w), chance.gauss(0, w)) for i, w in enumerate(widths)]
+        return [
+            ("a", f"{prefix}{i}", chance.gauss(0, w), chance.gauss(0, w))
+            for i, w in enumerate(widths)
+        ]
 
     targets = scatter("t", 150) + [("a", "far", 7e6, -7e6)]
     targets += [("b", "z", 10.0, 0.0), ("b", "y", 10.0, 0.0), ("b", "x", -10.0005, 0.0)]

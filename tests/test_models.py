@@ -5,10 +5,13 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 
 from brackish.models import queries
 from brackish.models.apportionment import apportion_sources
-from brackish.models.lognormal import fit_censored_lognormal
+from brackish.models.lognormal import fit_censored_lognormal, maximise_likelihood
 from brackish.models.patterns import (
     INDICATOR_PCBS,
     cluster_profiles,
@@ -37,6 +40,10 @@ def pcb_levels(odd_dir) -> pd.DataFrame:
     return rows.pivot_table("ng_g_lipid", "sample_id", "contaminant")[list(INDICATOR_PCBS)].dropna()
 
 
+def by_sample(rows: DataFrame) -> pd.DataFrame:
+    return rows.toPandas().set_index("sample_id").sort_index()
+
+
 def profiles_of(spark, levels):
     rows = [
         {"sample_id": f"{sample:04d}", "contaminant": name, "value": level, "unit": "ng.g-1.lw-1"}
@@ -90,6 +97,18 @@ def test_lognormal_fits_under_awkward_censoring(spark):
         assert_most_likely(fit, logs, np.arange(len(logs)) >= len(found))
 
 
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(
+    st.integers(10, 10**12),
+    st.lists(st.tuples(st.floats(-1e6, 1e6), st.integers(1, 10**12)), min_size=1, max_size=5),
+)
+def test_the_solver_converges_for_any_number_of_censored_results(count, censored):
+    limits, weights = np.array(censored).T
+    mu, sigma = maximise_likelihood(count, limits, weights)
+    assert 0 < sigma < math.inf
+    assert mu <= 1e-6 * sigma
+
+
 def test_the_year_index_equals_a_full_ridge_regression(spark, odd_dir, positive):
     points = positive.groupby([*SERIES, "station_name", "year"])["log"].mean().reset_index()
     expected = {}
@@ -100,7 +119,10 @@ def test_the_year_index_equals_a_full_ridge_regression(spark, odd_dir, positive)
         penalised = design.T @ design + np.eye(design.shape[1])
         effects = np.linalg.solve(penalised, design.T @ (rows["log"] - mean))
         for year, effect in zip(years, effects):
-            expected[(*key, year)] = (years[year].sum(), pytest.approx(math.exp(mean + effect), 1e-9))
+            expected[(*key, year)] = (
+                years[year].sum(),
+                pytest.approx(math.exp(mean + effect), 1e-9),
+            )
     found = queries.station_adjusted_year_index(spark, odd_dir).collect()
     assert {row[:5]: row[5:] for row in found} == expected
 
@@ -133,7 +155,9 @@ def test_clusters_are_stable_and_nearly_the_best(spark, odd_dir, pcb_levels):
 
     labels = found["cluster"].values
     assert set(labels) == {0, 1, 2, 3}
-    np.testing.assert_allclose(found["distance"], distances(labels)[np.arange(len(labels)), labels], atol=1e-12)
+    np.testing.assert_allclose(
+        found["distance"], distances(labels)[np.arange(len(labels)), labels], atol=1e-12
+    )
     assert (distances(labels).argmin(axis=1) == labels).mean() >= 0.98
 
     chance, costs = np.random.default_rng(2), []
@@ -147,7 +171,9 @@ def test_clusters_are_stable_and_nearly_the_best(spark, odd_dir, pcb_levels):
 
 def test_fewer_distinct_profiles_give_fewer_clusters(spark):
     flat, rising = np.ones(7), np.arange(1.0, 8)
-    found = tuples(cluster_profiles(profiles_of(spark, [flat, 2 * flat, rising])), "sample_id", "cluster")
+    found = tuples(
+        cluster_profiles(profiles_of(spark, [flat, 2 * flat, rising])), "sample_id", "cluster"
+    )
     assert [cluster for _, cluster in found] in ([0, 0, 1], [1, 1, 0])
 
 
@@ -192,11 +218,15 @@ def test_the_surface_predicts_stations_that_it_has_not_seen(spark):
 
 
 def test_imputed_fat_beats_the_tissue_mean_on_later_years(spark, odd_dir):
-    found = queries.impute_fat_percentage(spark, odd_dir).toPandas().set_index("sample_id").sort_index()
+    found = by_sample(queries.impute_fat_percentage(spark, odd_dir))
     results = run_statement("identify_results", odd_dir).to_pandas()
-    fat = run_statement("sample_fractions", odd_dir).to_pandas().set_index("sample_id")["fat_percentage"]
-    assert found["held_out"].to_dict() == (results.groupby("sample_id")["year"].min() >= 2022).to_dict()
-    np.testing.assert_allclose(found["measured"], fat[(fat > 0) & (fat <= 100)].reindex(found.index))
+    fractions = run_statement("sample_fractions", odd_dir).to_pandas()
+    fat = fractions.set_index("sample_id")["fat_percentage"]
+    first_years = results.groupby("sample_id")["year"].min()
+    assert found["held_out"].to_dict() == (first_years >= 2022).to_dict()
+    np.testing.assert_allclose(
+        found["measured"], fat[(fat > 0) & (fat <= 100)].reindex(found.index)
+    )
     assert found["predicted"].between(0, 100, inclusive="right").all()
 
     logs = np.log(found["measured"])
@@ -211,10 +241,17 @@ def test_imputed_fat_beats_the_tissue_mean_on_later_years(spark, odd_dir):
 def test_held_out_fat_readings_do_not_leak_into_predictions(spark):
     def predict(*readings):
         fat = [
-            {"ntlkemiparameterid": "CH12/68", "rapportkodlabb": day, "provtagningsdatum": day, "matvardetal": value}
+            {
+                "ntlkemiparameterid": "CH12/68",
+                "rapportkodlabb": day,
+                "provtagningsdatum": day,
+                "matvardetal": value,
+            }
             for day, value in readings
         ]
-        return impute_fat(identify_results(builders.observations(spark, *fat), builders.lookup(spark)))
+        return impute_fat(
+            identify_results(builders.observations(spark, *fat), builders.lookup(spark))
+        )
 
     outcome = predict(("2015-01-01", 2.0), ("2022-01-01", 8.0))
     assert tuples(outcome.rows, "predicted") == [(pytest.approx(2.0),)] * 2
@@ -223,10 +260,12 @@ def test_held_out_fat_readings_do_not_leak_into_predictions(spark):
 
 
 def test_scores_separate_impacted_sites_in_later_years(spark, odd_dir, positive):
-    found = queries.classify_impacted_samples(spark, odd_dir).toPandas().set_index("sample_id").sort_index()
+    found = by_sample(queries.classify_impacted_samples(spark, odd_dir))
     rows = positive.dropna(subset="sample_id")
     labels = {"Impacted": 1, "Point source": 1, "Industrial harbour": 1, "Reference": 0}
-    np.testing.assert_array_equal(found["label"], rows["laboratory"].map(labels).groupby(rows["sample_id"]).max())
+    np.testing.assert_array_equal(
+        found["label"], rows["laboratory"].map(labels).groupby(rows["sample_id"]).max()
+    )
     assert found["score"].between(0, 1).all()
 
     excess = rows["log"] - rows.groupby(SERIES)["log"].transform("mean")
@@ -241,7 +280,9 @@ def test_scores_separate_impacted_sites_in_later_years(spark, odd_dir, positive)
 
 
 def test_one_class_of_examples_still_gives_scores(spark):
-    rows = [{"sample_id": str(value), "value": value, "laboratory": "Reference"} for value in (1, 4)]
+    rows = [
+        {"sample_id": str(value), "value": value, "laboratory": "Reference"} for value in (1, 4)
+    ]
     outcome = classify_impacted(builders.measurements(spark, rows))
     assert tuples(outcome.rows, "score") == [(pytest.approx(1 / 3),), (pytest.approx(2 / 3),)]
     assert (outcome.model, outcome.baseline) == (None, None)

@@ -20,7 +20,8 @@ def test_only_one_whole_object_makes_a_good_page(spark):
     bodies = [*WELL_FORMED, whole, *MALFORMED, *cut_off, None]
     stored = builders.pages(spark, *[(1, 0, 200, text) for text in bodies], (1, 0, 503, whole))
 
-    assert {row.body for row in stored.where(pages.is_good_page()).collect()} == {*WELL_FORMED, whole}
+    good = stored.where(pages.is_good_page())
+    assert {row.body for row in good.collect()} == {*WELL_FORMED, whole}
     assert tuples(pages.flatten_pages(stored), "feature_no", "feature_id") == [(0, "f0"), (1, "f1")]
     assert tuples(pages.bad_pages(stored).groupBy("reason").count()) == [
         ("http_error", 1),

@@ -32,14 +32,19 @@ def archive(spark, data_root, configure):
     return Archive(spark, data_root / "sf0.01")
 
 
-def test_measurements_without_fractions_or_positions_need_one_scan_and_no_shuffle(archive, configure):
+def test_without_fractions_or_positions_the_long_plan_is_one_scan(archive, configure):
     configure(NO_AUTOMATIC_BROADCAST)
     plan = final_plan(archive.measurements().select("contaminant", "value"))
     assert "ShuffleQueryStage" not in plan and "Python" not in plan
 
     (scan,) = [line for line in plan.splitlines() if "observations.parquet" in line]
     pushed = scan.partition("PushedFilters")[2]
-    for term in ("In(art", "EqualTo(media", "GreaterThanOrEqual(provtagningsdatum", "In(provtagningssyfte"):
+    for term in (
+        "In(art",
+        "EqualTo(media",
+        "GreaterThanOrEqual(provtagningsdatum",
+        "In(provtagningssyfte",
+    ):
         assert term in pushed
     assert "analysmetod" not in scan and "provplatsnamn" not in scan
 
@@ -63,7 +68,9 @@ def test_a_sample_and_a_station_with_a_third_of_all_rows_are_split(archive, conf
 
 def test_a_join_between_two_aggregates_on_its_key_is_still_split(spark, configure):
     configure(AS_IF_LARGE)
-    facts = spark.range(30_000).selectExpr("IF(id % 3 = 0, 0, nullif(id, 1)) AS key", "rand(1) AS x")
+    facts = spark.range(30_000).selectExpr(
+        "IF(id % 3 = 0, 0, nullif(id, 1)) AS key", "rand(1) AS x"
+    )
     means = facts.groupBy("key").agg(F.avg("x").alias("mean"))
     spread = attach(facts, means, ["key"]).groupBy("key").agg(F.expr("max(x - mean)"))
     assert "Join(skew=true)" in final_plan(spread)

@@ -47,11 +47,21 @@ def wide(spark):
 
 def test_a_whole_observation(long):
     rows = long({"kon": "F", "antal": 12, "matvstd": "q", "matosakerhet": 0.5}, FAT)
-    assert rows.dtypes == [(field.name, field.dataType.simpleString()) for field in schemas.MEASUREMENTS]
+    assert rows.dtypes == [
+        (field.name, field.dataType.simpleString()) for field in schemas.MEASUREMENTS
+    ]
     (row,) = rows.collect()
     assert row[:7] == ("fish", "sample", 2019, "08", "05", row.date, "Autumn")
     assert row[7:11] == ("Viken", None, pytest.approx(59.33023123), pytest.approx(18.05918974))
-    assert row[11:18] == ("Point source", "Perca fluviatilis", "perch", "Fish", "Female", "Muscle", 12)
+    assert row[11:18] == (
+        "Point source",
+        "Perca fluviatilis",
+        "perch",
+        "Fish",
+        "Female",
+        "Muscle",
+        12,
+    )
     assert row[18:24] == ("Hg", "CH/hg", "Metals", "7439-97-6", 2.0, "ng.g-1.ww-1")
     assert row[24:] == (0.5, "<LOQ", True, 2.0, None)
 

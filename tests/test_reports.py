@@ -74,15 +74,21 @@ def test_the_sample_is_fair_and_depends_only_on_the_seed(spark):
     records = [{"year": year, "feature_id": name} for year in range(500) for name in ids]
     results = builders.table(spark, schemas.RESULTS, records)
     drawn = stratified_sample(results, size=2)
-    assert tuples(drawn) == tuples(stratified_sample(results.orderBy(F.rand(1)).coalesce(1), size=2))
+    assert tuples(drawn) == tuples(
+        stratified_sample(results.orderBy(F.rand(1)).coalesce(1), size=2)
+    )
     assert tuples(drawn) != tuples(stratified_sample(results, size=2, seed=2))
     assert all(70 < count < 130 for _, count in tuples(drawn.groupBy("feature_id").count()))
 
 
 def test_lookup_changes_against_a_plain_comparison(spark, odd_dir):
-    stored = {row["unik_parameterkod"]: row for row in plain_readers.records(odd_dir, "contaminants")}
+    stored = {
+        row["unik_parameterkod"]: row for row in plain_readers.records(odd_dir, "contaminants")
+    }
     edition = plain_readers.newest(plain_readers.lookup_editions(odd_dir)).to_pylist()
-    uses = run_sql("SELECT ntlkemiparameterid AS code, provplatsnamn FROM observations", odd_dir).to_pandas()
+    uses = run_sql(
+        "SELECT ntlkemiparameterid AS code, provplatsnamn FROM observations", odd_dir
+    ).to_pandas()
     labels = {"contaminant": "renamed", "substance_group": "regrouped", "cas_number": "cas_changed"}
 
     expected = []

@@ -46,7 +46,9 @@ def scope_of(totals: dict[int, int]) -> Scope:
 
 
 def all_ids(totals: dict[int, int]) -> list[tuple]:
-    return sorted((f"{year}-{number}",) for year, total in totals.items() for number in range(total))
+    return sorted(
+        (f"{year}-{number}",) for year, total in totals.items() for number in range(total)
+    )
 
 
 def test_the_filter_names_the_whole_scope_and_escapes_quotes():
@@ -59,12 +61,15 @@ def test_the_filter_names_the_whole_scope_and_escapes_quotes():
 def test_any_total_ends_cleanly_with_few_wasted_requests(spark, tmp_path):
     totals = {2014: 0, 2015: 9, 2016: 10, 2017: 11, 2018: 30, 2019: 265}
     log = tmp_path / "requests"
-    features = download_features(spark, service(totals, log), str(tmp_path), scope_of(totals), PAGING)
+    features = download_features(
+        spark, service(totals, log), str(tmp_path), scope_of(totals), PAGING
+    )
     assert tuples(features, "feature_id") == all_ids(totals)
 
     requests = log.read_text().split()
     assert len(requests) == len(set(requests))
-    assert [sum(r.startswith(str(year)) for r in requests) for year in totals] == [1, 1, 2, 2, 11, 27]
+    per_year = [sum(request.startswith(str(year)) for request in requests) for year in totals]
+    assert per_year == [1, 1, 2, 2, 11, 27]
 
 
 def test_passing_faults_and_errors_past_the_end_do_no_harm(spark, tmp_path):
@@ -83,7 +88,9 @@ def test_a_lasting_error_publishes_nothing_and_a_restart_resumes(spark, tmp_path
     assert not (tmp_path / "snapshot").exists()
 
     log = tmp_path / "second"
-    features = download_features(spark, service(totals, log), str(tmp_path), scope_of(totals), PAGING)
+    features = download_features(
+        spark, service(totals, log), str(tmp_path), scope_of(totals), PAGING
+    )
     assert tuples(features, "feature_id") == all_ids(totals)
     assert log.read_text().split() == ["2015:10", "2015:20"]
 

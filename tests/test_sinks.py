@@ -26,10 +26,27 @@ def files_in(folder: Path) -> set[Path]:
 
 
 def test_csv_keeps_everything_but_empty_text(spark, tmp_path):
-    texts = ["NADONA ", " 08", "a,b", 'say "å"', '"', "a\nb", "a\r\nb", "a\rb", "\n", "\\", "#", "NA"]
+    texts = [
+        "NADONA ",
+        " 08",
+        "a,b",
+        'say "å"',
+        '"',
+        "a\nb",
+        "a\r\nb",
+        "a\rb",
+        "\n",
+        "\\",
+        "#",
+        "NA",
+    ]
     numbers = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, -0.0, inf, -inf, nan, *[None] * 5]
-    schema = schemas.struct(text=schemas.TEXT, number=schemas.NUMBER, day=schemas.DATE, last=schemas.TEXT)
-    rows = [(text, number, date(2019, 8, 5), text) for text, number in zip(texts, numbers, strict=True)]
+    schema = schemas.struct(
+        text=schemas.TEXT, number=schemas.NUMBER, day=schemas.DATE, last=schemas.TEXT
+    )
+    rows = [
+        (text, number, date(2019, 8, 5), text) for text, number in zip(texts, numbers, strict=True)
+    ]
 
     write_csv(literal_rows(spark, rows * 3, schema), str(tmp_path))
     stored = write_csv(literal_rows(spark, [*rows, ("", None, None, None)], schema), str(tmp_path))
@@ -88,7 +105,9 @@ def test_a_batch_counts_once_and_only_when_whole(spark, tmp_path):
     assert (table.read().count(), table.next_batch()) == (0, 0)
     for _ in range(2):
         table.write(literal_rows(spark, [("a", 1)], COUNTS), 0)
-    failing = spark.range(8).selectExpr("'b' AS key", "IF(id = 7, raise_error('stop'), id) AS amount")
+    failing = spark.range(8).selectExpr(
+        "'b' AS key", "IF(id = 7, raise_error('stop'), id) AS amount"
+    )
     with pytest.raises(SparkRuntimeException):
         table.write(failing, 1)
     assert (tuples(table.read()), table.next_batch()) == ([("a", 1)], 1)

@@ -67,7 +67,10 @@ def feed(spark, archive, tmp_path):
 
 def test_published_measurements(spark, archive, folder, feed):
     job = feed(lambda: PublishedMeasurements(spark, folder, archive.lookup, archive.tissue_factors))
-    assert_same_rows(job.read(), run_statement("harmonise_observations", archive.folder))
+    expected = run_statement("harmonise_observations", archive.folder)
+    assert_same_rows(job.read(), expected)
+    assert len(job.compact()) == 4 * (BATCHES - 1)
+    assert_same_rows(job.read(), expected)
 
 
 def test_station_coordinates(spark, archive, folder, feed):
@@ -100,12 +103,17 @@ def test_feature_sightings(spark, archive, folder, feed):
 def test_workbook_readings(spark, archive, folder, feed):
     sheet = plain_readers.workbooks_as_sheet(archive.folder)
     expected = run_sql(
-        "SELECT workbook_id, sheet_row, readings.* EXCLUDE row_id FROM readings JOIN sheet USING (row_id)",
+        "SELECT workbook_id, sheet_row, readings.* EXCLUDE row_id "
+        "FROM readings JOIN sheet USING (row_id)",
         archive.folder,
         readings=run_statement("unpivot_sheet_readings", archive.folder, fish_sheet=sheet),
         sheet=sheet,
     )
-    job = feed(lambda: WorkbookReadings(spark, folder, archive.sheet_layout), "workbooks", schemas.WORKBOOKS)
+    job = feed(
+        lambda: WorkbookReadings(spark, folder, archive.sheet_layout),
+        "workbooks",
+        schemas.WORKBOOKS,
+    )
     assert_same_rows(job.read(), expected)
     assert_same_rows(queries.stream_workbook_readings(spark, archive.folder), expected)
     reasons = {reason for (reason,) in tuples(job.rejected.read(), "reason")}
@@ -137,5 +145,7 @@ def test_a_fat_reading_counts_up_to_exactly_ninety_days_away(spark, folder, conf
         for gap in (limit, -limit, limit + tick, -limit - tick)
     ]
     job = LipidNormalisation(spark, folder, builders.lookup(spark))
-    job.absorb(job.prepare(builders.observations(spark, {"ntlkemiparameterid": "CH/cb28"}, *fat)), 0)
+    job.absorb(
+        job.prepare(builders.observations(spark, {"ntlkemiparameterid": "CH/cb28"}, *fat)), 0
+    )
     assert tuples(job.read(), "fat_feature_id", "ng_g_lipid") == [("f1", 100.0), ("f2", 100.0)]

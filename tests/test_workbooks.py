@@ -67,7 +67,12 @@ def test_typed_samples_and_their_validation(spark):
     layout = SheetLayout(("name", "level"), ("Name ", "Level"), text_positions=(1,))
     rows = [["Name", "\tLevel"], [7, " 1.5"], ["b", "<0,05"], [], [None, "n/a", "x"], [None, -2]]
     good = xlsx({"data": rows})
-    others = [good[:-9], xlsx({"Data": rows}), xlsx({"data": [["Level", "Name"]]}), xlsx({"data": []})]
+    others = [
+        good[:-9],
+        xlsx({"Data": rows}),
+        xlsx({"data": [["Level", "Name"]]}),
+        xlsx({"data": []}),
+    ]
     files = builders.workbooks(spark, good, *others, xlsx({"data": rows[:1]}), good, good[:-9])
 
     sheet_rows = workbooks.read_sheet_rows(files, layout, "data")
@@ -97,7 +102,9 @@ def test_headings_mean_their_first_column_and_missing_ones_are_named():
 
 
 def test_typed_scan_agrees_with_a_plain_reading(spark, odd_dir):
-    assert_same_rows(queries.scan_workbooks_typed(spark, odd_dir), plain_readers.workbook_samples(odd_dir))
+    assert_same_rows(
+        queries.scan_workbooks_typed(spark, odd_dir), plain_readers.workbook_samples(odd_dir)
+    )
 
 
 def test_validation_agrees_with_a_plain_reading(spark, odd_dir):
@@ -110,8 +117,9 @@ def test_validation_agrees_with_a_plain_reading(spark, odd_dir):
         if status == "ok":
             cells = plain_readers.sheets(content)[plain_readers.SHEET]
             unparsed = sum(
-                row_no > 1 and columns[col_no].type == "double" and plain_readers.number(text) is None
+                plain_readers.number(text) is None
                 for (row_no, col_no), (text, _) in cells.items()
+                if row_no > 1 and columns[col_no].type == "double"
             )
             counts = (len(plain_readers.typed_rows(cells, columns)), unparsed)
         first = min(other["workbook_id"] for other in books if other["file_bytes"] == content)
@@ -127,7 +135,9 @@ def test_inference_agrees_with_a_plain_reading(spark, odd_dir):
             headings = plain_readers.heading_row(cells)
             repeats = Counter(headings.values())
             for col_no, text in headings.items():
-                below = {row: cell for (row, col), cell in cells.items() if col == col_no and row > 1}
+                below = {
+                    row: cell for (row, col), cell in cells.items() if col == col_no and row > 1
+                }
                 has_text = any(is_text for _, is_text in below.values())
                 kind = "text" if has_text else "numeric" if below else "empty"
                 heading = f"{text}...{col_no}" if repeats[text] > 1 else text
@@ -142,8 +152,12 @@ def test_inference_agrees_with_a_plain_reading(spark, odd_dir):
 
 
 def test_editions_agree_with_a_plain_reading(spark, odd_dir):
-    assert_same_rows(queries.scan_lookup_csv(spark, odd_dir), plain_readers.lookup_editions(odd_dir))
-    assert_same_rows(queries.scan_factor_workbooks(spark, odd_dir), plain_readers.factor_editions(odd_dir))
+    assert_same_rows(
+        queries.scan_lookup_csv(spark, odd_dir), plain_readers.lookup_editions(odd_dir)
+    )
+    assert_same_rows(
+        queries.scan_factor_workbooks(spark, odd_dir), plain_readers.factor_editions(odd_dir)
+    )
 
 
 @settings(max_examples=25, deadline=None, database=None)
@@ -170,9 +184,20 @@ def test_a_lookup_file_on_disk(spark, tmp_path):
 
 
 def test_factor_columns_are_found_by_heading_and_unusable_files_are_named(spark, caplog):
-    rows = [["eelpout", "note", "perch", "contaminant", "perch"], [1, "x", " 2", "PFOS", 9], [None, "y", "?"]]
-    contents = [xlsx({"Draft": rows, "HELCOM": rows}), xlsx({"HELCOM": [["perch"], [3]]}), xlsx({"a": []}), b"?"]
-    records = [(f"v{edition}.xlsx", edition, content) for edition, content in enumerate(contents, 1)]
+    rows = [
+        ["eelpout", "note", "perch", "contaminant", "perch"],
+        [1, "x", " 2", "PFOS", 9],
+        [None, "y", "?"],
+    ]
+    contents = [
+        xlsx({"Draft": rows, "HELCOM": rows}),
+        xlsx({"HELCOM": [["perch"], [3]]}),
+        xlsx({"a": []}),
+        b"?",
+    ]
+    records = [
+        (f"v{edition}.xlsx", edition, content) for edition, content in enumerate(contents, 1)
+    ]
     files = literal_rows(spark, records, schemas.FACTOR_WORKBOOKS)
 
     assert tuples(editions.factor_records(files)) == [(1, 2, "PFOS", 2.0, 1.0)]
