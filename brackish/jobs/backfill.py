@@ -6,7 +6,6 @@ from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from brackish.folders import Folder
 from brackish.jobs.revisions import Edition
@@ -68,7 +67,7 @@ def backfill(
         rows = harmonise_results(
             results, edition.tissue_factors, fractions, stations, table.layout, conventions
         )
-        staging.write(rows.where(F.col("year").isin(*years)))
+        staging.write(rows)
         for year in years:
             if should_stop(year):
                 logger.warning("run %d of the backfill stops before %d", run_no, year)

@@ -4,28 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brackish import schemas
-from brackish.functions.numbers import nan_to_null
-from brackish.operators.versions import newest
+from brackish.operators.versions import newest, newest_downloaded, newest_stored
 from brackish.runtime import materialise
 from brackish.sinks.batches import KeyedTable
 from brackish.sinks.files import set_aside
-from brackish.sources.pages import SIGHTING_ORDER
 
 _FIELDS = schemas.SOURCE_FIELDS.names
 _STORED = schemas.struct(schemas.FEATURES, action=schemas.TEXT, merge_no=schemas.INT)
 
 
-def newest_stored(observations: DataFrame) -> DataFrame:
-    """The last reported version of each feature, with NaN as null."""
-    return _source_form(newest(observations, ["feature_id"], ["reported_at"]))
-
-
-def newest_downloaded(features: DataFrame) -> DataFrame:
-    """The last sighting of each feature that has an id, with NaN as null."""
-    identified = features.where("feature_id IS NOT NULL")
-    return _source_form(newest(identified, ["feature_id"], SIGHTING_ORDER))
-
-
 class FeatureStore:
     """Stored observations into which later downloads are merged.
 
@@ -79,10 +66,3 @@ class FeatureStore:
     def read(self) -> DataFrame:
         """Every feature, with the ``action`` of the last merge that has named it."""
         return self.table.read().select("feature_id", "action", *_FIELDS)
-
-
-def _source_form(features: DataFrame) -> DataFrame:
-    numbers = [field.name for field in schemas.SOURCE_FIELDS if field.dataType == schemas.NUMBER]
-    return features.select("feature_id", *_FIELDS).withColumns(
-        {name: nan_to_null(name) for name in numbers}
-    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brackish.functions import quote
+from brackish.runtime import planned_bytes
 
 BROADCAST_BYTES = 8 * 1024 * 1024
 
@@ -15,8 +16,7 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
 
     Larger tables, and those of unknown size, are returned as they are and joined by a shuffle.
     """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(rows) if size <= max_bytes else rows
+    return F.broadcast(rows) if planned_bytes(rows) <= max_bytes else rows
 
 
 def attach(

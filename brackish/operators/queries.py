@@ -25,7 +25,7 @@ from brackish.operators import (
 )
 from brackish.operators.joins import attach, broadcast_if_small
 from brackish.operators.ordering import number_rows
-from brackish.plans.sheet import at_chosen_station, identify_readings, label_as_perch
+from brackish.plans import sheet
 from brackish.settings import Scope, SheetScope
 from brackish.sources.pages import flatten_pages
 
@@ -221,7 +221,7 @@ def convert_tissue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheet's samples from the chosen stations."""
-    chosen = Archive(spark, data_dir).fish_sheet.where(at_chosen_station())
+    chosen = Archive(spark, data_dir).fish_sheet.where(sheet.at_chosen_station())
     return chosen.select("row_id", *schemas.SHEET_SAMPLE.names)
 
 
@@ -249,7 +249,7 @@ def prune_undetected_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chosen stations' samples in just those analyte columns that show a detection there."""
     archive = Archive(spark, data_dir)
     analytes = archive.sheet_layout.analyte_columns(SheetScope())
-    chosen = archive.fish_sheet.where(at_chosen_station()).select("row_id", *analytes)
+    chosen = archive.fish_sheet.where(sheet.at_chosen_station()).select("row_id", *analytes)
     return detection.prune_undetected(chosen, analytes)
 
 
@@ -277,7 +277,7 @@ def censor_from_sign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def add_constants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detected readings with the species and class that the sheet takes for granted."""
-    return label_as_perch(Archive(spark, data_dir).sheet_readings.select(*_CELL, "value"))
+    return sheet.label_as_perch(Archive(spark, data_dir).sheet_readings.select(*_CELL, "value"))
 
 
 # What the headings say about each reading
@@ -339,7 +339,7 @@ def _translated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cells(archive: Archive) -> DataFrame:
-    readings = archive.sheet_layout.reading_columns()
+    readings = sheet.reading_columns(archive.fish_sheet)
     return reshape.unpivot_numbers(
         archive.fish_sheet, ["row_id"], readings, "sheet_column", "reading"
     )
@@ -353,4 +353,4 @@ def _cells_with_heading(spark: SparkSession, data_dir: str, **derived: Column) -
 
 
 def _identified_readings(archive: Archive) -> DataFrame:
-    return identify_readings(archive.sheet_readings, archive.sheet_layout, archive.lookup)
+    return sheet.identify_readings(archive.sheet_readings, archive.sheet_layout, archive.lookup)

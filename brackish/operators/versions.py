@@ -4,7 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from brackish import schemas
 from brackish.functions import expressions, quote
+from brackish.functions.numbers import nan_to_null
 
 
 def newest(
@@ -22,5 +24,23 @@ def newest(
     return grouped.select(*keys, *aggregates, "_newest.*")
 
 
+def newest_stored(observations: DataFrame) -> DataFrame:
+    """The last reported version of each feature, with NaN as null."""
+    return _source_form(newest(observations, ["feature_id"], ["reported_at"]))
+
+
+def newest_downloaded(features: DataFrame) -> DataFrame:
+    """The last sighting of each feature that has an id, with NaN as null."""
+    identified = features.where("feature_id IS NOT NULL")
+    return _source_form(newest(identified, ["feature_id"], ["fetched_at", "page_id", "feature_no"]))
+
+
+def _source_form(features: DataFrame) -> DataFrame:
+    numbers = [field.name for field in schemas.SOURCE_FIELDS if field.dataType == schemas.NUMBER]
+    return features.select(*schemas.FEATURES.names).withColumns(
+        {name: nan_to_null(name) for name in numbers}
+    )
+
+
 def _struct(names: Sequence[str]) -> str:
     return f"struct({', '.join(map(quote, names))})"

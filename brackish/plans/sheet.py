@@ -21,9 +21,16 @@ from brackish.sources.sheet_layout import SheetLayout
 
 
 def at_chosen_station(scope: SheetScope = SheetScope()) -> Column:
+    """Whether a sample is from one of the scope's stations, spelt exactly so."""
     return F.col("lokal").isin(*scope.stations)
 
 
+def reading_columns(sheet: DataFrame) -> list[str]:
+    """All columns after the last one that describes the sample."""
+    last = max(map(sheet.columns.index, schemas.SHEET_SAMPLE.names))
+    return sheet.columns[last + 1 :]
+
+
 def unpivot_readings(samples: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """One row per filled cell of ``columns``, with its sample and its censoring."""
     sample = {

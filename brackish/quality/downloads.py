@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from brackish import schemas
 from brackish.functions import constant, expressions
 from brackish.functions.recode import recode
-from brackish.jobs.feature_store import newest_downloaded, newest_stored
 from brackish.operators.joins import attach
+from brackish.operators.versions import newest_downloaded, newest_stored
 from brackish.runtime import materialise, spread
 from brackish.sources.pages import is_good_page, page_features
 

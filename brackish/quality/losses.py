@@ -22,7 +22,7 @@ from brackish.operators.joins import broadcast_if_small
 from brackish.operators.reshape import unpivot_numbers
 from brackish.operators.selection import in_scope, is_regional
 from brackish.operators.translation import parse_headings
-from brackish.plans.sheet import at_chosen_station
+from brackish.plans.sheet import at_chosen_station, reading_columns
 from brackish.runtime import materialise
 from brackish.settings import Scope, SheetScope
 from brackish.sinks.files import write_parquet
@@ -139,7 +139,7 @@ def sheet_reading_losses(
     cells = unpivot_numbers(
         sheet.withColumn("chosen", at_chosen_station(scope)),
         ["chosen", "fetthalt_muskel"],
-        headings.reading_columns(),
+        reading_columns(sheet),
         "sheet_column",
         "reading",
     )

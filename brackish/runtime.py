@@ -14,6 +14,9 @@ from brackish.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Spark cuts files into pieces of at least 4 MB, so below this more than half of the cores idle.
+_BYTES_PER_CORE = 2 * 1024 * 1024
+
 _scratch_roots: dict[tuple[str, str], str] = {}
 
 
@@ -76,13 +79,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def planned_bytes(rows: DataFrame) -> int:
+    """The size that Spark derives for ``rows`` from their files; huge if it cannot tell."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of rows that are small on disk but costly to decode.
 
-    A scan that already has a partition per core is returned as it is, without a shuffle.
+    An input that is large enough to be split over the cores anyway is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
+    if rows.isStreaming or planned_bytes(rows) >= cores * _BYTES_PER_CORE:
         return rows
     return rows.repartition(cores)
 

@@ -17,9 +17,6 @@ PAGE_SIZE = 1000
 # A full page is most of a megabyte, and Spark reads up to 4096 rows of a row group at once.
 PAGES_PER_ROW_GROUP = 64
 
-# Of two sightings of a feature, the one that is greater in these columns is the newer.
-SIGHTING_ORDER = ("fetched_at", "page_id", "feature_no")
-
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _FEATURE = f"struct<id: string, properties: {SOURCE_FIELDS.simpleString()}>"
 

@@ -68,11 +68,6 @@ class SheetLayout:
         """The first column under each of ``headings`` that the sheet has."""
         return [self.names[self.headings.index(text)] for text in headings if text in self.headings]
 
-    def reading_columns(self) -> list[str]:
-        """All columns after the last one that describes the sample."""
-        last = max(self.names.index(name) for name in schemas.SHEET_SAMPLE.names)
-        return list(self.names[last + 1 :])
-
     def analyte_columns(self, scope: SheetScope) -> list[str]:
         """The columns that the ranges of ``scope`` select, in sheet order."""
         places = sorted(range_positions(self.headings, scope.analyte_ranges))

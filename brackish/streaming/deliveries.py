@@ -7,7 +7,7 @@ from brackish import schemas
 from brackish.operators.detection import detection_profile
 from brackish.operators.versions import newest
 from brackish.plans.sheet import at_chosen_station, unpivot_readings
-from brackish.runtime import cached, spread
+from brackish.runtime import cached
 from brackish.settings import SheetScope
 from brackish.sinks.batches import BatchTable, KeyedTable
 from brackish.sources.pages import PAGES_PER_ROW_GROUP, bad_pages, flatten_pages
@@ -70,15 +70,14 @@ class FeatureSightings(StreamJob):
         )
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
-        with cached(spread(rows)) as pages:
-            self.quarantine.write(bad_pages(pages), batch)
-            sightings = (
-                flatten_pages(pages, ["page_id", "fetched_at"])
-                .where("feature_id IS NOT NULL")
-                .withColumns({"sightings": F.expr("1L"), "first_fetched": F.col("fetched_at")})
-                .withColumnRenamed("fetched_at", "last_fetched")
-            )
-            self.features.upsert(sightings, batch)
+        self.quarantine.write(bad_pages(rows), batch)
+        sightings = (
+            flatten_pages(rows, ["page_id", "fetched_at"])
+            .where("feature_id IS NOT NULL")
+            .withColumns({"sightings": F.expr("1L"), "first_fetched": F.col("fetched_at")})
+            .withColumnRenamed("fetched_at", "last_fetched")
+        )
+        self.features.upsert(sightings, batch)
 
     def read(self) -> DataFrame:
         return self.features.read().drop("page_id", "feature_no")

@@ -10,18 +10,20 @@ from pyspark.sql import SparkSession
 from brackish.runtime import CHECKPOINT_SETTING, build_session
 from tests.odd_archive import write_odd_archive
 
+# The tests are many short jobs, which gain nothing from the JVM's optimising compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC -Xms2g"
+SETTINGS = {
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": JVM_OPTIONS,
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    session = build_session(
-        "brackish-tests",
-        "local[*]",
-        **{
-            "spark.driver.memory": "3g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    session = build_session("brackish-tests", "local[*]", **SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get(CHECKPOINT_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

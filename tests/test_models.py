@@ -217,6 +217,20 @@ def test_the_surface_predicts_stations_that_it_has_not_seen(spark):
     assert judged["value"].between(judged["lower"], judged["upper"]).mean() >= 0.9
 
 
+def test_sources_and_surface_hold_up_on_the_odd_tables(spark, odd_dir, pcb_levels):
+    parts = queries.apportion_contaminant_sources(spark, odd_dir).toPandas()
+    totals = parts.groupby("sample_id")["ng_g_lipid"].sum()
+    np.testing.assert_allclose(totals, pcb_levels.sum(axis=1))
+    shares = pcb_levels.div(totals, axis=0)
+    assert parts["misfit"].median() < 0.5 * np.median(
+        np.linalg.norm(shares - shares.mean(), axis=1)
+    )
+
+    cells = queries.interpolate_concentration_surface(spark, odd_dir).toPandas()
+    assert len(cells) > 0 and np.isfinite(cells["upper"]).all()
+    assert cells.eval("0 < lower < predicted < upper").all()
+
+
 def test_imputed_fat_beats_the_tissue_mean_on_later_years(spark, odd_dir):
     found = by_sample(queries.impute_fat_percentage(spark, odd_dir))
     results = run_statement("identify_results", odd_dir).to_pandas()
