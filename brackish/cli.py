@@ -143,6 +143,7 @@ def query(spark: SparkSession, given: Arguments) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser for all commands. Each is named after the function that runs it."""
     parser = argparse.ArgumentParser(prog="brackish", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -175,6 +176,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, in the active session if there is one."""
     given = build_parser().parse_args(arguments)
     if given.run is None:
         _list_queries()

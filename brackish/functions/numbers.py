@@ -11,12 +11,13 @@ _DECIMAL_NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def nan_to_null(number: ColumnOrName) -> Column:
+    """The number, with NaN counted as missing."""
     return F.nanvl(number, F.lit(None))
 
 
 def has_number(number: ColumnOrName) -> Column:
     """True unless null or NaN. Infinity counts as a number."""
-    return F.isnotnull(number) & ~F.isnan(number)
+    return F.isnotnull(nan_to_null(number))
 
 
 def is_finite(number: ColumnOrName) -> Column:

@@ -28,6 +28,7 @@ class FeatureStore:
             _STORED,
             keys=["feature_id"],
             merge=lambda rows: newest(rows, ["feature_id"], ["merge_no"]),
+            later_wins=True,
         )
 
     def exists(self) -> bool:

@@ -41,7 +41,7 @@ def identify_results(
         observations.where(in_scope(scope) & is_regional(scope) & has_number("matvardetal"))
         .transform(map_source_columns)
         .transform(join_lookup, lookup, "contaminant_code")
-        .select(*schemas.RESULTS.names, *keep)
+        .selectExpr(*schemas.RESULTS.names, *keep)
     )
 
 

@@ -79,6 +79,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a session setting another value within the block."""
+    earlier = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, earlier)
+
+
 def planned_bytes(rows: DataFrame) -> int:
     """The size that Spark derives for ``rows`` from their files; huge if it cannot tell."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

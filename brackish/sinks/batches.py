@@ -31,9 +31,11 @@ class BatchTable:
             self._options["parquet.block.row.count.limit"] = str(rows_per_group)
 
     def batches(self) -> list[int]:
+        """The numbers of the finished batches, in ascending order."""
         return self._finished("batch")
 
     def next_batch(self, first: int = 0) -> int:
+        """The number after that of the last finished batch, or ``first`` if there is none."""
         return max(self.batches(), default=first - 1) + 1
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
@@ -96,6 +98,7 @@ class KeyedTable(BatchTable):
     ``merge`` reduces any rows of the table's schema to one per key. It must give the same result
     however the rows are grouped beforehand, as sums and "newest wins" do. An upsert stores only
     its own merged rows, and reading merges those keys that a later batch has touched.
+    With ``later_wins``, a later row always replaces the earlier one, which saves looking it up.
     """
 
     def __init__(
@@ -105,23 +108,29 @@ class KeyedTable(BatchTable):
         schema: StructType,
         keys: Sequence[str],
         merge: Callable[[DataFrame], DataFrame],
+        *,
+        later_wins: bool = False,
     ):
         super().__init__(spark, path, schema)
         self.keys = keys
         self.merge = merge
+        self.later_wins = later_wins
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Merge ``rows`` into the table as the given batch."""
         return self.write(self.merge(rows), batch)
 
     def read(self, before: int | None = None) -> DataFrame:
+        """One row per key. Only the keys of later batches pass through ``merge`` again."""
         folders = self._folders(before)
         oldest = self._scan(folders[:1])
         if len(folders) < 2:
             return oldest
         changes = self._scan(folders[1:])
         touched = changes.select(*self.keys)
-        merged = self.merge(attach(oldest, touched, self.keys, "semi").unionByName(changes))
-        return attach(oldest, touched, self.keys, "anti").unionByName(merged)
+        if not self.later_wins:
+            changes = changes.unionByName(attach(oldest, touched, self.keys, "semi"))
+        return attach(oldest, touched, self.keys, "anti").unionByName(self.merge(changes))
 
 
 def summing_table(

@@ -88,7 +88,7 @@ def walk_downloads(counted_pages: DataFrame, page_size: int = PAGE_SIZE) -> Data
     One row per download and offset: the ``page_id`` and ``feature_count`` of its newest good
     attempt, whether the walk has ``used`` it, and whether the download is ``complete``. Offsets
     that no walk can reach share one row. The windows thus see no bodies and no retries, only one
-    narrow row for each multiple of the page size.
+    narrow row for each multiple of the page size that fits an int: about two million at most.
     """
     on_path = f"IF(start_index >= 0 AND start_index % {page_size} = 0, start_index, NULL)"
     offsets = counted_pages.groupBy("download_id", *expressions(offset=on_path)).agg(

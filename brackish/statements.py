@@ -19,6 +19,7 @@ def _statements() -> dict[str, str]:
 
 
 def has_statement(name: str) -> bool:
+    """Whether there is a statement of that name."""
     return name in _statements()
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from brackish import schemas
 from brackish.functions import expressions
@@ -13,6 +14,7 @@ from brackish.operators.joins import attach
 from brackish.operators.selection import WORKING_NAMES
 from brackish.operators.versions import newest
 from brackish.plans.observations import identify_results
+from brackish.runtime import setting
 from brackish.settings import Scope
 from brackish.sinks.batches import BatchTable, KeyedTable
 from brackish.streaming.base import StreamJob
@@ -81,6 +83,7 @@ class WeeklyIntake(StreamJob):
 
     output_mode = "update"
     _KEYS = ("week_start", "substance_group")
+    _STATE_PARTITIONS = "4"
 
     def __init__(self, spark: SparkSession, folder: str, lookup: DataFrame):
         super().__init__(folder)
@@ -92,6 +95,7 @@ class WeeklyIntake(StreamJob):
             _INTAKE,
             self._KEYS,
             merge=lambda rows: newest(rows, self._KEYS, ["results"]),
+            later_wins=True,
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -109,6 +113,11 @@ class WeeklyIntake(StreamJob):
             )
         )
 
+    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        # Every state partition writes a file per batch. A query keeps the number it starts with.
+        with setting(stream.sparkSession, "spark.sql.shuffle.partitions", self._STATE_PARTITIONS):
+            return super().start(stream, **trigger)
+
     def absorb(self, rows: DataFrame, batch: int) -> None:
         self.weeks.write(rows, batch)
 

@@ -1,5 +1,7 @@
 """Every query that SQL can state is compared with its statement, on tables full of odd rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from brackish import catalogue
@@ -16,8 +18,25 @@ SAME_RESULT = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, odd_dir):
+    """The selected queries' results as futures. One small query leaves most cores idle."""
+    names = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run_query, spark, odd_dir, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+def run_query(spark, folder, name):
+    return QUERIES[name](spark, folder).toArrow()
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)] + [*SAME_RESULT])
-def test_query_agrees_with_its_statement(spark, odd_dir, name):
+def test_query_agrees_with_its_statement(odd_dir, results, name):
     expected = run_statement(SAME_RESULT.get(name, name), odd_dir)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, odd_dir), expected)
+    assert_same_rows(results[name].result(), expected)
