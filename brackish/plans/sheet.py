@@ -40,7 +40,7 @@ def unpivot_readings(samples: DataFrame, columns: Sequence[str], keys: Sequence[
         "number_individuals": whole_number("antal_fiskar"),
         "fat_percentage": F.col("fetthalt_muskel"),
     }
-    described = samples.withColumns(sample)
+    described = require_columns(samples, schemas.SHEET_SAMPLE, "sheet").withColumns(sample)
     readings = unpivot_numbers(described, [*keys, *sample], columns, "sheet_column", "reading")
     return censor_from_sign(readings).select(*keys, "sheet_column", *sample, "value", "is_censored")
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from brackish import vocabulary
-from brackish.functions import expressions
+from brackish.functions import constant, expressions
 from brackish.functions.dates import sampling_date
 from brackish.functions.measures import needs_lipid_basis, needs_tissue_factor, per_lipid_weight
 from brackish.functions.numbers import has_number
@@ -50,38 +50,23 @@ def dropped_observations(
     What the lookup and the factors know about a code is folded into one row first, so that no
     observation is multiplied and the plan needs no shuffle.
     """
-    factors = unpivot_factors(tissue_factors)
-    entries = substances(lookup).join(broadcast_if_small(factors), "contaminant", "left")
-    by_code = entries.groupBy(F.col("contaminant_code").alias("ntlkemiparameterid")).agg(
-        F.collect_set(F.struct("substance_group", "species_en", "tc")).alias("entries")
-    )
-    species = recode("art", vocabulary.ENGLISH_SPECIES)
+    codes = broadcast_if_small(materialise(_describe_codes(lookup, tissue_factors), "codes"))
     organ = recode("organ", vocabulary.SERVICE_ORGANS, keep_unknown=True)
-
-    def is_concentration(entry: Column) -> Column:
-        return entry.substance_group != vocabulary.BIOLOGICAL
-
-    def is_published(entry: Column) -> Column:
-        converts = (entry.species_en == species) & has_number(entry.tc * F.col("matvardetal"))
-        needs_factor = needs_tissue_factor(entry.substance_group, organ)
-        return is_concentration(entry) & (~needs_factor | converts)
-
-    tests = (
-        F.isnotnull(sampling_date("provtagningsdatum")),
-        in_scope(scope),
-        is_regional(scope),
-        F.isnotnull("entries"),
-        has_number("matvardetal"),
-        F.exists("entries", is_concentration),
-        F.exists("entries", is_published),
-    )
-    failures = [
-        F.when(test, None).otherwise(why) for why, test in zip(DROP_REASONS, tests, strict=True)
-    ]
-    known = broadcast_if_small(materialise(by_code, "codes"))
+    needs_factor = F.col("only_pfas") & F.equal_null(organ, F.lit(vocabulary.MUSCLE))
+    factors = F.try_element_at("factors", "art")
+    passes = {
+        "bad_date": F.isnotnull(sampling_date("provtagningsdatum")),
+        "out_of_scope": in_scope(scope),
+        "excluded_purpose": is_regional(scope),
+        "unknown_code": F.isnotnull("factors"),
+        "no_value": has_number("matvardetal"),
+        "biological": F.col("is_concentration"),
+        "no_factor": ~needs_factor | _can_convert(F.col("matvardetal"), factors),
+    }
+    reason = F.coalesce(*[F.when(passes[why], None).otherwise(why) for why in DROP_REASONS])
     return (
-        observations.join(known, "ntlkemiparameterid", "left")
-        .select(*observations.columns, F.coalesce(*failures).alias("reason"))
+        observations.join(codes, "ntlkemiparameterid", "left")
+        .select(*observations.columns, reason.alias("reason"))
         .where("reason IS NOT NULL")
     )
 
@@ -105,35 +90,29 @@ def sheet_reading_losses(
     """Count the filled cells of each reading column by ``outcome``: published, or why not."""
     analytes = headings.analyte_columns(scope)
     detected = detected_columns(sheet.where(at_chosen_station(scope)), analytes)
+    to_liver = needs_tissue_factor("substance_group", "organ")
+    to_lipid = needs_lipid_basis("substance_group", "unit")
     by_column = (
         parse_headings(headings.to_table(sheet.sparkSession))
         .transform(join_lookup, lookup.where("substance_group IS NOT NULL"), "contaminant")
         .transform(join_perch_factors, tissue_factors)
-        .withColumns(
-            {
-                "to_liver": needs_tissue_factor("substance_group", "organ"),
-                "to_lipid": needs_lipid_basis("substance_group", "unit"),
-            }
-        )
         .groupBy("sheet_column")
-        .agg(F.collect_set(F.struct("to_liver", "to_lipid", "tc")).alias("conversions"))
+        .agg(
+            F.bool_or(~to_liver & ~to_lipid).alias("unconverted"),
+            F.bool_or(to_liver).alias("to_liver"),
+            F.bool_or(to_lipid).alias("to_lipid"),
+            _factor_range(to_liver).alias("factors"),
+        )
     )
     value = F.abs("reading")
-
-    def gives_value(conversion: Column) -> Column:
-        return has_number(
-            F.when(conversion.to_liver, value * conversion.tc)
-            .when(conversion.to_lipid, per_lipid_weight(value, "fetthalt_muskel"))
-            .otherwise(value)
-        )
-
+    has_fat = F.col("to_lipid") & has_number(per_lipid_weight(value, "fetthalt_muskel"))
     outcome = (
         F.when(F.expr("chosen IS NOT TRUE"), "other_station")
         .when(~F.col("sheet_column").isin(analytes), "not_selected")
         .when(~F.col("sheet_column").isin(detected), "pruned")
-        .when(F.isnull("conversions"), "unknown_name")
-        .when(F.exists("conversions", gives_value), "published")
-        .when(F.expr("array_contains(conversions.to_liver, true)"), "no_factor")
+        .when(F.isnull("factors"), "unknown_name")
+        .when(F.col("unconverted") | has_fat | _can_convert(value, F.col("factors")), "published")
+        .when(F.col("to_liver"), "no_factor")
         .otherwise("no_fat")
     )
     cells = unpivot_numbers(
@@ -148,3 +127,35 @@ def sheet_reading_losses(
         .groupBy("sheet_column", outcome.alias("outcome"))
         .agg(F.count("*").alias("readings"))
     )
+
+
+def _describe_codes(lookup: DataFrame, tissue_factors: DataFrame) -> DataFrame:
+    """Per known code: whether it is a concentration, only of PFAS, and its factors by species."""
+    group = F.col("substance_group")
+    is_concentration, is_pfas = group != vocabulary.BIOLOGICAL, group == vocabulary.PFAS
+    ranges = [
+        _factor_range(is_pfas & (F.col("species_en") == species))
+        for species in vocabulary.ENGLISH_SPECIES.values()
+    ]
+    by_species = F.map_from_arrays(constant(list(vocabulary.ENGLISH_SPECIES)), F.array(*ranges))
+    return (
+        substances(lookup)
+        .join(broadcast_if_small(unpivot_factors(tissue_factors)), "contaminant", "left")
+        .groupBy(*expressions(ntlkemiparameterid="contaminant_code"))
+        .agg(
+            F.bool_or(is_concentration).alias("is_concentration"),
+            F.bool_and(F.when(is_concentration, is_pfas)).alias("only_pfas"),
+            by_species.alias("factors"),
+        )
+    )
+
+
+def _factor_range(applies: Column) -> Column:
+    """Aggregate the factors that apply to the smallest and the largest in magnitude."""
+    magnitude = F.when(applies, F.abs("tc"))
+    return F.array(F.min(magnitude), F.max(magnitude))
+
+
+def _can_convert(value: Column, factor_range: Column) -> Column:
+    """Whether any factor gives a number. Only zero times infinity fails, so the extremes decide."""
+    return has_number(value * factor_range[0]) | has_number(value * factor_range[1])

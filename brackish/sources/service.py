@@ -123,7 +123,8 @@ def download_features(
     """Download all features in scope, store them in ``folder/snapshot`` and return that table.
 
     The raw responses go to ``folder/pages``. Called again with the same folder and page size,
-    the download continues where it stopped. The snapshot is only written once it is whole.
+    the download continues where it stopped, so a later snapshot needs a folder of its own. The
+    snapshot is only written once it is whole.
     """
     filters = _split_scope(scope)
     store = BatchTable(spark, f"{folder}/pages", _STORED_PAGES, PAGES_PER_ROW_GROUP)
@@ -188,9 +189,8 @@ def _fetch_runs(
 ) -> Iterator[pa.RecordBatch]:
     for run in (run for batch in batches for run in batch.to_pylist()):
         for step in range(paging.pages_per_run):
-            page = _fetch_page(
-                fetch, run["cql"], run["start_index"] + step * paging.page_size, paging
-            )
+            start_index = run["start_index"] + step * paging.page_size
+            page = _fetch_page(fetch, run["cql"], start_index, paging)
             page.update(page_id=run["page_id"] + step, download_id=run["download_id"])
             yield pa.RecordBatch.from_pylist([page], schema)
             if (page["feature_count"] or 0) < paging.page_size:
