@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from brackish.folders import Folder
@@ -42,15 +42,21 @@ class BatchTable:
         """Store ``rows`` as the given batch, and return them as stored."""
         return self._store(rows, f"batch={batch}")
 
-    def write_unseen(self, rows: DataFrame, keys: Sequence[str], batch: int) -> DataFrame:
+    def write_unseen(
+        self, rows: DataFrame, keys: Sequence[str], batch: int, among: Column | None = None
+    ) -> DataFrame:
         """Store and return those of ``rows`` whose ``keys`` no earlier batch has.
 
-        The history is first cut down to the keys of this batch. A small batch is broadcast for
-        that, so the history is scanned for its key columns but not shuffled.
+        ``among`` is a filter that all earlier copies are known to pass; it lets the scan skip
+        files. What is read is then cut down to the keys of this batch. A small batch is
+        broadcast for that, so the history is not shuffled.
         """
         if not self._folders(before=batch):
             return self.write(rows, batch)
-        seen = attach(self.read(before=batch).select(*keys), rows.select(*keys), keys, "semi")
+        history = self.read(before=batch)
+        if among is not None:
+            history = history.where(among)
+        seen = attach(history.select(*keys), rows.select(*keys), keys, "semi")
         return self.write(attach(rows, seen, keys, "anti"), batch)
 
     def read(self, before: int | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Streaming jobs over raw observations: current versions, weekly intake and lipid conversion."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,6 +24,8 @@ OVERDUE_DAYS = 365
 FAT_READING_DAYS = 90
 
 _VERSION = schemas.struct(feature_id=schemas.TEXT, reported_at=schemas.INSTANT)
+# Parquet scans can skip files by a date, but not by a timestamp without a zone.
+_DATED_VERSION = schemas.struct(_VERSION, reported_on=schemas.DATE)
 _CURRENT = schemas.struct(
     schemas.struct(feature_id=schemas.TEXT, versions=schemas.LONG, reported_at=schemas.INSTANT),
     schemas.SOURCE_FIELDS,
@@ -34,7 +36,7 @@ _INTAKE = schemas.struct(
     **dict.fromkeys(["results", "censored", "no_value", "overdue"], schemas.LONG),
 )
 _ARRIVAL = schemas.struct(
-    _VERSION,
+    _DATED_VERSION,
     sample_id=schemas.TEXT,
     contaminant=schemas.TEXT,
     value=schemas.NUMBER,
@@ -56,7 +58,7 @@ class CurrentResults(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self.versions = BatchTable(spark, f"{folder}/versions", _VERSION)
+        self.versions = BatchTable(spark, f"{folder}/versions", _DATED_VERSION)
         self.current = KeyedTable(spark, f"{folder}/current", _CURRENT, ["feature_id"], self._merge)
 
     @staticmethod
@@ -64,8 +66,9 @@ class CurrentResults(StreamJob):
         return newest(rows, ["feature_id"], ["reported_at"], versions="sum(versions)")
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
-        versions = rows.select(*_VERSION.names).distinct()
-        unseen = self.versions.write_unseen(versions, _VERSION.names, batch)
+        versions = _with_day(rows.select(*_VERSION.names).distinct())
+        nearby = _reported_around(rows, batch)
+        unseen = self.versions.write_unseen(versions, _VERSION.names, batch, among=nearby)
         added = unseen.groupBy("feature_id").agg(F.count("*").alias("versions"))
         # A feature of which only copies have arrived drops out of this join.
         latest = newest(rows, ["feature_id"], ["reported_at"]).join(added, "feature_id")
@@ -157,13 +160,16 @@ class LipidNormalisation(StreamJob):
             identify_results(stream, self.lookup, self.scope, keep=["reported_at"])
             .withColumns(roles)
             .where("sample_id IS NOT NULL AND (is_wet OR is_fat)")
+            .transform(_with_day)
             .select(*_ARRIVAL.names)
         )
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
-        unseen = self.arrivals.write_unseen(rows.distinct(), _VERSION.names, batch)
+        nearby = _reported_around(rows, batch, self.max_days)
+        unseen = self.arrivals.write_unseen(rows.distinct(), _VERSION.names, batch, among=nearby)
         samples = unseen.select("sample_id").distinct()
-        earlier = attach(self.arrivals.read(before=batch), samples, ["sample_id"], "semi")
+        history = self.arrivals.read(before=batch).where(nearby)
+        earlier = attach(history, samples, ["sample_id"], "semi")
         pairs = self._pair(unseen, unseen.union(earlier)).union(self._pair(earlier, unseen))
         self.converted.write(pairs, batch)
 
@@ -172,7 +178,7 @@ class LipidNormalisation(StreamJob):
 
     def _pair(self, results: DataFrame, fat_readings: DataFrame) -> DataFrame:
         """Join by sample and period, so that a reused sample id is not matched across years."""
-        period = f"floor(unix_date(date(reported_at)) / {self.max_days})"
+        period = f"floor(unix_date(reported_on) / {self.max_days})"
         wet = results.where("is_wet").withColumn("period", F.expr(period))
         fat = fat_readings.where("is_fat").select(
             "sample_id",
@@ -188,3 +194,21 @@ class LipidNormalisation(StreamJob):
             .where(f"abs(reported_at - fat_reported_at) <= INTERVAL {self.max_days} DAYS")
             .withColumn("ng_g_lipid", per_lipid_weight("value", "fat_percentage"))
         )
+
+
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("reported_on", F.expr("date(reported_at)"))
+
+
+def _reported_around(rows: DataFrame, batch: int, margin_days: int = 0) -> Column:
+    """A filter for the stretch of history that a batch can concern. The first has no history.
+
+    Rows arrive roughly in the order of reporting, so this leaves out most earlier files. A very
+    late row only widens the stretch.
+    """
+    if batch == 0:
+        return F.lit(False)
+    first, last = rows.selectExpr("date(min(reported_at))", "date(max(reported_at))").first()
+    return F.col("reported_on").between(
+        F.date_sub(F.lit(first), margin_days), F.date_add(F.lit(last), margin_days)
+    )

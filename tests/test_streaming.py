@@ -137,6 +137,19 @@ def test_an_analyte_is_held_back_until_it_is_detected(spark, tmp_path, folder):
     assert deliver("Brunnsviken", -5, 0) == [("a", 1.0), ("a", 5.0), ("b", 0.0), ("b", 2.0)]
 
 
+def test_batches_find_their_copies_and_partners_in_the_history(spark, tmp_path):
+    later = builders.NOON + timedelta(days=90)
+    result = {"feature_id": "result", "ntlkemiparameterid": "CH/cb28"}
+    fat = {"feature_id": "fat", "ntlkemiparameterid": "CH12/68", "reported_at": later}
+    current = CurrentResults(spark, f"{tmp_path}/current")
+    lipid = LipidNormalisation(spark, f"{tmp_path}/lipid", builders.lookup(spark))
+    for batch, arrivals in enumerate([[result], [], [fat], [result]]):
+        for job in (current, lipid):
+            job.absorb(job.prepare(builders.observations(spark, *arrivals)), batch)
+    assert tuples(current.read(), "feature_id", "versions") == [("fat", 1), ("result", 1)]
+    assert tuples(lipid.read(), "feature_id", "fat_feature_id") == [("result", "fat")]
+
+
 def test_a_fat_reading_counts_up_to_exactly_ninety_days_away(spark, folder, configure):
     configure({"spark.sql.session.timeZone": "Europe/Stockholm"})
     limit, tick = timedelta(days=90), timedelta(microseconds=1)
