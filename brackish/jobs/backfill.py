@@ -51,7 +51,9 @@ def backfill(
     if not table.is_yearly:
         raise ValueError(f"{table.path} is not divided by year")
     done = completed_years(table)
-    pending = [year for year in scope.years if year not in done]
+    # Another job, such as a refresh, may have published a year without recording it here.
+    published = Folder(table.spark, table.path).names()
+    pending = [year for year in scope.years if year not in done and f"year={year}" not in published]
     if not pending:
         return []
     run_no = max(done.values(), default=0) + 1

@@ -83,6 +83,8 @@ def restate(
     value is converted twice and a second call changes nothing. Only years with such rows are
     rewritten.
     """
+    if not {"year", "contaminant_code"}.issubset(table.layout.names):
+        raise ValueError(f"{table.path} needs a year and a contaminant_code to be restated")
     changes = materialise(list_changes(old, new), "changes")
     changed = broadcast_if_small(changes.select("contaminant_code"))
     published = table.read()

@@ -31,8 +31,8 @@ class WorkbookLoader:
         )
         self.ledger = BatchTable(spark, f"{folder}/ledger", _LEDGER)
 
-    def load(self, workbooks: DataFrame) -> int:
-        """Handle the workbooks that the ledger lacks, if any, and return the number of this run."""
+    def load(self, workbooks: DataFrame) -> None:
+        """Handle the workbooks that the ledger lacks. Without any, a later run stores nothing."""
         run_no = self.ledger.next_batch(first=1)
         handled = self.ledger.read()
         fresh = spread(workbooks).join(handled.select("workbook_id"), "workbook_id", "anti")
@@ -40,12 +40,14 @@ class WorkbookLoader:
             fresh.withColumn("digest", file_digest()), _DELIVERY.names, self.sheet_name
         )
         sheet_rows = materialise(check_headings(unpacked, self.layout), "sheets")
+        if run_no > 1 and sheet_rows.isEmpty():
+            return
+
         entries = materialise(_decide(sheet_rows, handled, run_no), "ledger-entries")
         loaded = entries.where("outcome = 'loaded'").select("workbook_id")
         accepted = attach(sheet_rows, loaded, ["workbook_id"], "semi")
         self.sample_table.write(typed_samples(accepted, self.layout), run_no)
         self.ledger.write(entries, run_no)
-        return run_no
 
     def samples(self) -> DataFrame:
         """The samples of all recorded runs."""

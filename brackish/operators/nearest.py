@@ -28,7 +28,7 @@ _BOX = {
     "north": "max(n)",
 }
 _TO_NEAR_EDGE = "hypot(greatest(b.west - e, e - b.east, 0), greatest(b.south - n, n - b.north, 0))"
-_TO_FAR_CORNER = "hypot(greatest(e - b.west, b.east - e), greatest(n - b.south, b.north - n))"
+_TO_FIRST_POINT = "hypot(b.e - e, b.n - n)"
 
 
 def nearest(
@@ -113,15 +113,15 @@ def _descend(
     children = (
         level.where("name = first_name")
         .groupBy(*keys, "parent")
-        .agg(F.collect_list(F.struct("box", *_BOX)).alias("children"))
+        .agg(F.collect_list(F.struct("box", "e", "n", *_BOX)).alias("children"))
         .withColumnRenamed("parent", "box")
     )
-    # Every box holds a target, so nothing beyond any box's far corner can be the nearest.
-    far_corner = f"array_min(transform(children, b -> {_TO_FAR_CORNER}))"
+    # Each box shows one of its targets, and nothing further away than that can be the nearest.
+    best_shown = f"array_min(transform(children, b -> {_TO_FIRST_POINT}))"
     search = [*keys, "name", "e", "n", "reach"]
     return (
         attach(searches, children, [*keys, "box"], "inner")
-        .withColumn("reach", F.expr(f"least(reach, {far_corner} + {tolerance!r}D)"))
+        .withColumn("reach", F.expr(f"least(reach, {best_shown} + {tolerance!r}D)"))
         .selectExpr(*search, f"explode(filter(children, b -> {_TO_NEAR_EDGE} <= reach)) AS b")
         .selectExpr(
             *search,

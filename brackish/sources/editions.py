@@ -14,7 +14,11 @@ from brackish.sources.workbooks import cell_numbers, unpack_sheets
 FACTOR_SHEET = "HELCOM"
 
 # A quote is escaped by doubling it, and one inside an unquoted field is an ordinary character.
-_CSV_DIALECT = {"escape": '"', "unescapedQuoteHandling": "STOP_AT_DELIMITER"}
+_CSV_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "unescapedQuoteHandling": "STOP_AT_DELIMITER",
+}
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+")?(?:[^,\r\n]++|\r(?!\n))*+'
 _CSV_RECORD = f"{_CSV_FIELD}(?:,{_CSV_FIELD})*+"
 

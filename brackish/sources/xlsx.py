@@ -8,6 +8,7 @@ import zlib
 from collections.abc import Iterator
 from xml.etree.ElementTree import Element, ParseError, iterparse
 
+MAX_ROWS = 1048576
 MAX_COLUMNS = 16384
 
 # What a cut-off, damaged or foreign file raises on its way through zipfile and ElementTree.
@@ -108,6 +109,8 @@ def _rows(package: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[t
     row_no = 0
     for row in _elements(package, part, "row"):
         row_no = int(row.get("r", row_no + 1))
+        if not 1 <= row_no <= MAX_ROWS:
+            raise ValueError(f"no such row: {row_no}")
         namespace = row.tag.removesuffix("row")
         filled, index = {}, -1
         for cell in row.findall(namespace + "c"):

@@ -45,7 +45,7 @@ def test_conform_fills_drops_orders_casts_and_renames(spark):
     assert tuples(conformed) == tuples(columns.conform(conformed, layout)) == [(None, 2, "1.5")]
 
 
-@settings(max_examples=20, deadline=None, database=None)
+@settings(max_examples=20, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text("aö .`*%/()'", min_size=1), min_size=1, max_size=4, unique=True))
 def test_conform_is_idempotent_for_any_names(spark, names):
     layout = schemas.struct(**dict.fromkeys(names, schemas.TEXT))

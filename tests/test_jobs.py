@@ -153,6 +153,9 @@ def test_a_backfill_shows_only_whole_years_and_resumes(spark, tmp_path, history,
     assert_same_rows(table.read(), afresh(history, edition))
     assert backfill(table, history, edition, scope) == []
 
+    table.replace_years(table.read(), [2017])
+    assert backfill(table, history, edition, scope) == []
+
 
 def test_the_feature_store_survives_a_failed_and_a_repeated_merge(spark, tmp_path, monkeypatch):
     store = FeatureStore(spark, str(tmp_path))
@@ -207,4 +210,5 @@ def test_a_stop_between_appending_and_recording_doubles_no_samples(spark, tmp_pa
             (3, 2, "loaded", 1),
             (4, 2, "duplicate", 0),
         ]
+    assert loader.ledger.batches() == loader.sample_table.batches() == [1, 2]
     assert tuples(loader.rejected()) == [(2, "delivery-2.xlsx", "unreadable")]

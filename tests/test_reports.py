@@ -15,7 +15,6 @@ from brackish.operators import queries as operators
 from brackish.operators.conversions import express_on_weight_bases
 from brackish.quality import queries as quality
 from brackish.quality.concentrations import stratified_sample
-from brackish.statements import with_dependencies
 from tests import builders, plain_readers
 from tests.compare import assert_same_rows, run_sql, run_statement, tuples
 
@@ -36,19 +35,7 @@ def test_approximate_quantiles_are_close_in_rank(spark, odd_dir):
 
 
 def test_approximate_coverage_is_close(spark, odd_dir):
-    exact = run_sql(
-        with_dependencies(
-            """
-            -- uses: translated_observations
-            SELECT contaminant_code, year, count(*) AS results,
-                count(DISTINCT sample_id) AS samples, count(DISTINCT provplatsnamn) AS stations
-            FROM translated_observations
-            WHERE in_scope AND contaminant_code IS NOT NULL
-            GROUP BY contaminant_code, ROLLUP (year)
-            """
-        ),
-        odd_dir,
-    )
+    exact = run_statement("exact_coverage_counts", odd_dir)
     expected = {
         (code, year): (results, pytest.approx(samples, 0.05, 2), pytest.approx(stations, 0.05, 2))
         for code, year, results, samples, stations in zip(*exact.to_pydict().values())
@@ -107,18 +94,10 @@ def test_lookup_changes_against_a_plain_comparison(spark, odd_dir):
 
 def test_factor_coverage_against_a_plain_reading(spark, odd_dir):
     newest = plain_readers.newest(plain_readers.factor_editions(odd_dir))
-    matching = "WHERE contaminant = result.contaminant AND species_en = result.species_en"
-    sql = f"""
-        -- uses: identified_observations, species_factors
-        SELECT contaminant, species_en, count(*) AS results, count(DISTINCT sample_id) AS samples,
-            (SELECT count(*) FROM species_factors {matching}) AS stored_factors,
-            (SELECT count(*) FROM newest {matching}) AS newest_factors
-        FROM identified_observations AS result
-        WHERE substance_group = 'PFAS' AND organ = 'Muscle'
-        GROUP BY contaminant, species_en
-    """
-    usable = run_statement("species_factors", odd_dir, tissue_factors=newest)
-    expected = run_sql(with_dependencies(sql), odd_dir, newest=usable)
+    keys = ["contaminant", "species_en"]
+    revised = run_statement("stored_factor_coverage", odd_dir, tissue_factors=newest)
+    revised = revised.select([*keys, "stored_factors"]).rename_columns([*keys, "newest_factors"])
+    expected = run_statement("stored_factor_coverage", odd_dir).join(revised, keys)
     assert_same_rows(quality.tissue_factor_coverage(spark, odd_dir), expected)
 
 

@@ -40,7 +40,8 @@ def test_csv_keeps_everything_but_empty_text(spark, tmp_path):
         "#",
         "NA",
     ]
-    numbers = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, -0.0, inf, -inf, nan, *[None] * 5]
+    texts += ['\0"', "\ufeffa"]
+    numbers = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, -0.0, inf, -inf, nan, *[None] * 7]
     schema = schemas.struct(
         text=schemas.TEXT, number=schemas.NUMBER, day=schemas.DATE, last=schemas.TEXT
     )

@@ -151,7 +151,7 @@ def test_batches_find_their_copies_and_partners_in_the_history(spark, tmp_path):
 
 
 def test_a_fat_reading_counts_up_to_exactly_ninety_days_away(spark, folder, configure):
-    configure({"spark.sql.session.timeZone": "Europe/Stockholm"})
+    configure({"spark.sql.session.timeZone": "Europe/Helsinki"})
     limit, tick = timedelta(days=90), timedelta(microseconds=1)
     fat = [
         {"ntlkemiparameterid": "CH12/68", "reported_at": builders.NOON + gap}

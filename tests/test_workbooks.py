@@ -48,6 +48,8 @@ def test_damage_anywhere_makes_a_file_unreadable():
     damaged += [builders.zipped({n: p for n, p in parts.items() if n != lost}) for lost in parts]
     damaged += [builders.zipped(parts | {"xl/tab1.xml": parts["xl/tab1.xml"][:-5]})]
     damaged += [xlsx({"data": [[RawCell("s", "<v>99</v>")]]})]
+    endless = parts["xl/tab1.xml"].replace(b'row r="2"', b'row r="9999999999"')
+    damaged += [builders.zipped(parts | {"xl/tab1.xml": endless})]
     for file in damaged:
         with pytest.raises(UnreadableWorkbook):
             read_sheets(file, "data")
@@ -160,9 +162,9 @@ def test_editions_agree_with_a_plain_reading(spark, odd_dir):
     )
 
 
-@settings(max_examples=25, deadline=None, database=None)
+@settings(max_examples=25, deadline=None, database=None, derandomize=True)
 @given(
-    st.lists(st.lists(st.text('aå ,"\r\n\\#-', max_size=5), min_size=2, max_size=10), max_size=20),
+    st.lists(st.lists(st.text('aå ,"\r\n\\#-\0', max_size=5), min_size=2, max_size=10), max_size=20),
     st.sampled_from(["\n", "\r\n"]),
 )
 def test_lookup_text_survives_any_quoting(spark, records, line_end):
