@@ -19,6 +19,8 @@ from tests import builders, plain_readers
 from tests.builders import RawCell, xlsx
 from tests.compare import assert_same_rows, tuples
 
+AWKWARD_FIELDS = st.text('aå ,"\r\n\\#-\0', max_size=5)
+
 
 @pytest.mark.parametrize("addresses", [True, False])
 def test_every_way_of_storing_a_cell(addresses):
@@ -164,7 +166,7 @@ def test_editions_agree_with_a_plain_reading(spark, odd_dir):
 
 @settings(max_examples=25, deadline=None, database=None, derandomize=True)
 @given(
-    st.lists(st.lists(st.text('aå ,"\r\n\\#-\0', max_size=5), min_size=2, max_size=10), max_size=20),
+    st.lists(st.lists(AWKWARD_FIELDS, min_size=2, max_size=10), max_size=20),
     st.sampled_from(["\n", "\r\n"]),
 )
 def test_lookup_text_survives_any_quoting(spark, records, line_end):
