@@ -35,6 +35,7 @@ def attach(
     reuses. A plain join next to an aggregate on the same key is not one of those; a null-safe
     join is, because Spark partitions it by derived expressions. So the comparison is null-safe
     even where ``match_nulls`` is off and the attributes' null keys are left out instead.
+    Do not attach twice in a row on the same keys: the second join would reuse the partitioning.
     """
     if not match_nulls:
         attributes = attributes.where(" AND ".join(f"{quote(key)} IS NOT NULL" for key in on))

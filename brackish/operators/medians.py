@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from brackish.functions import expressions
 from brackish.functions.numbers import is_finite
-from brackish.operators.joins import attach
+from brackish.operators.joins import attach, broadcast_if_small
 from brackish.operators.reshape import append_by_name
 from brackish.runtime import materialise
 
@@ -43,9 +43,9 @@ def medians(
     tally = materialise(counted.agg(F.count("*").alias("weight")), "tally")
     short_tallies = []
     while not (crowded := _crowded_groups(tally, keys, max_sorted)).isEmpty():
-        crowded = materialise(crowded, "crowded-groups")
+        crowded = broadcast_if_small(materialise(crowded, "crowded-groups"))
         short_tallies.append(attach(tally, crowded, keys, "anti"))
-        tally = materialise(_narrow(attach(tally, crowded, keys, "inner"), keys), "tally")
+        tally = materialise(_narrow(tally, crowded, keys), "tally")
 
     low = f"min(IF({_REACHES_LOWER_MIDDLE}, value, NULL))"
     high = f"min(IF({_REACHES_UPPER_MIDDLE}, value, NULL))"
@@ -67,12 +67,14 @@ def _accumulate(weights: DataFrame, keys: Sequence[str], order: str) -> DataFram
     return weights.withColumns({"reached": weight.over(so_far), "total": weight.over(whole)})
 
 
-def _narrow(tally: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Clamp each group's values to the histogram bin that holds its middle."""
+def _narrow(tally: DataFrame, crowded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The crowded groups' tallies, each clamped to the histogram bin that holds its middle."""
     # Halving first keeps the difference of two extreme values finite.
     share = "(value / 2 - smallest / 2) / (largest / 2 - smallest / 2)"
-    histogram = tally.groupBy(*keys, *expressions(bin=f"floor({share} * {_HISTOGRAM_BINS})")).agg(
-        *expressions(weight="sum(weight)", smallest="min(value)", largest="max(value)")
+    histogram = (
+        attach(tally, crowded, keys, "inner")
+        .groupBy(*keys, *expressions(bin=f"floor({share} * {_HISTOGRAM_BINS})"))
+        .agg(*expressions(weight="sum(weight)", smallest="min(value)", largest="max(value)"))
     )
     # Both middle values lie between these two edges. If they fall into different bins, the edges
     # are the middle values themselves, in reverse order.
@@ -83,7 +85,7 @@ def _narrow(tally: DataFrame, keys: Sequence[str]) -> DataFrame:
     brackets = _accumulate(histogram, keys, "bin").groupBy(*keys).agg(*edges)
     clamped = "least(greatest(value, least(edge_a, edge_b)), greatest(edge_a, edge_b))"
     return (
-        attach(tally, materialise(brackets, "brackets"), keys, "inner")
+        attach(tally, broadcast_if_small(materialise(brackets, "brackets")), keys, "inner")
         .groupBy(*keys, *expressions(value=clamped))
         .agg(F.sum("weight").alias("weight"))
     )

@@ -67,15 +67,18 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 
 def _sorted(table: pa.Table) -> pa.Table:
-    """Sort by the exact columns first, then by the others at a precision that both sides share."""
-    exact, inexact = {}, {}
-    for field in table.schema:
-        column = table[field.name]
-        if pa.types.is_floating(field.type):
-            inexact[field.name] = column.cast(pa.float32(), safe=False)
+    """Sort by the exact columns, then by the others at a precision that both sides share.
+
+    Their last digits only decide between rows that are still tied after that.
+    """
+    exact, coarse, fine = [], [], []
+    for column in table.columns:
+        if pa.types.is_floating(column.type):
+            coarse.append(column.cast(pa.float32(), safe=False))
+            fine.append(column)
         else:
-            exact[field.name] = column
-    keys = pa.table(exact | inexact)
+            exact.append(column)
+    keys = pa.table({str(place): key for place, key in enumerate(exact + coarse + fine)})
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 
 
