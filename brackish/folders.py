@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -51,7 +53,19 @@ class Folder:
 
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
+        self._create_new()
+        self._files.deleteOnExit(self._location)
+
+    @contextmanager
+    def temporarily(self) -> Iterator[str]:
+        """Create the folder, which must be new, and remove it at the end of the block."""
+        self._create_new()
+        try:
+            yield self.path
+        finally:
+            self._files.delete(self._location, True)
+
+    def _create_new(self) -> None:
         if self._files.exists(self._location):
             raise FileExistsError(self.path)
         self.create()
-        self._files.deleteOnExit(self._location)
