@@ -206,18 +206,16 @@ def _settle(compared: DataFrame) -> DataFrame:
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
     """Per document, the ``starts`` and ``ends`` of the union of its spans."""
-    starts, ends = F.col("starts"), F.col("ends")
     gathered = spans.groupBy("doc_id", "text_hash").agg(
-        F.sort_array(F.collect_list("start")).alias("starts"),
-        F.sort_array(F.collect_list("end")).alias("ends"),
+        F.sort_array(F.collect_list("start")).alias("all_starts"),
+        F.sort_array(F.collect_list("end")).alias("all_ends"),
     )
-    return gathered.withColumns(
-        {
-            "starts": F.filter(starts, lambda start, i: (i == 0) | (start > F.get(ends, i - 1))),
-            "ends": F.filter(
-                ends, lambda end, i: (i == F.size(ends) - 1) | (end < F.get(starts, i + 1))
-            ),
-        }
+    starts, ends, last = F.col("all_starts"), F.col("all_ends"), F.size("all_ends") - 1
+    return gathered.select(
+        "doc_id",
+        "text_hash",
+        F.filter(starts, lambda start, i: (i == 0) | (start > F.get(ends, i - 1))).alias("starts"),
+        F.filter(ends, lambda end, i: (i == last) | (end < F.get(starts, i + 1))).alias("ends"),
     )
 
 
