@@ -168,5 +168,5 @@ def _render(part: dict, repair: RoleRepair, template: ChatTemplate) -> dict:
         "n_merged": sum(move.merged for move in moves),
         "n_relabelled": sum(move.role != role for move, role in zip(moves, part["roles"])),
         "n_inserted": len(messages) - len(moves),
-        "cost": sum(move.cost for move in moves) + (repair.closing_costs[state] if is_last else 0),
+        "cost": sum(move.cost for move in moves) + is_last * repair.closing_costs[moves[-1].role],
     }
