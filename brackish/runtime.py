@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -16,6 +16,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Spark cuts files into pieces of at least 4 MB, so below this more than half of the cores idle.
 _BYTES_PER_CORE = 2 * 1024 * 1024
+_LARGE_ROWS_PER_BATCH = 16
 
 _scratch_roots: dict[tuple[str, str], str] = {}
 
@@ -106,6 +107,18 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def with_small_batches(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """What ``read`` opens, with its Parquet files decoded a few rows at a time.
+
+    Spark's 4096 rows of megabyte values would not fit a task. A scan takes that number from the
+    session that opened its files, so a copy of ``spark`` opens these and other scans stay fast.
+    """
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    copy.conf.set("spark.sql.parquet.columnarReaderBatchSize", _LARGE_ROWS_PER_BATCH)
+    dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(dataset.ofRows(spark._jsparkSession, read(copy)._jdf.logicalPlan()), spark)
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows of configuration as a local relation, which needs no Python worker to be read."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -59,6 +59,11 @@ FEATURE_PAGES = struct(
 
 WORKBOOKS = struct(workbook_id=LONG, file_name=TEXT, received_at=INSTANT, file_bytes=BYTES)
 
+# The columns whose values are whole files.
+PAYLOAD_COLUMNS = frozenset({"body", "file_bytes"})
+
+COAST_CELLS = struct(cell_row=INT, cell_col=INT)
+
 SHEET_HEADERS = struct(sheet_column=TEXT, col_no=LONG, heading=TEXT)
 
 # The columns of a wide sheet that describe the sample and go into every published reading.

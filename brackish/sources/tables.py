@@ -1,9 +1,13 @@
 """Stored Parquet tables and plain files."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from brackish.operators.columns import require_columns
+from brackish.runtime import with_small_batches
+from brackish.schemas import PAYLOAD_COLUMNS
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -12,7 +16,17 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     The stored schema is checked and not imposed: imposing it would turn a missing column into
     nulls without a word.
     """
-    return require_columns(spark.read.parquet(path), schema, path)
+    rows = open_files(spark, schema, lambda session: session.read.parquet(path))
+    return require_columns(rows, schema, path)
+
+
+def open_files(
+    spark: SparkSession, schema: StructType, read: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """Call ``read`` so that a task holds only a few rows at once if these carry whole files."""
+    if PAYLOAD_COLUMNS.isdisjoint(schema.names):
+        return read(spark)
+    return with_small_batches(spark, read)
 
 
 def read_files(spark: SparkSession, pattern: str) -> DataFrame:
