@@ -24,9 +24,12 @@ class Folder:
         self._location = self._path_class(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        return self._files.exists(self._location)
+
     def names(self) -> list[str]:
         """The entries of the folder; none if it does not exist."""
-        if not self._files.exists(self._location):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
@@ -66,6 +69,6 @@ class Folder:
             self._files.delete(self._location, True)
 
     def _create_new(self) -> None:
-        if self._files.exists(self._location):
+        if self.exists():
             raise FileExistsError(self.path)
         self.create()

@@ -1,8 +1,11 @@
-"""Whole-table outputs as Parquet and CSV. Writing one again replaces it."""
+"""Whole-table outputs as Parquet and CSV. Writing one again replaces it, once the new one is whole."""
 
 import logging
+import posixpath
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,28 +23,52 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# Part files, partition folders, markers and checksums.
-_WRITTEN_BY_SPARK = re.compile(r"part-.*|\w+=.*|_.*|\..*\.crc|\.spark-staging-.*")
+# Part files, partition folders, markers, checksums, and what a replacement leaves.
+_PART_OF_OUTPUT = re.compile(
+    r"part-.*|\w+=.*|_.*|\..*\.crc|\.spark-staging-.*|\..+\.(incoming|replaced)-\w+"
+)
 
 logger = logging.getLogger(__name__)
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse an output path that holds anything other than an earlier output."""
-    foreign = [
-        name for name in Folder(spark, path).names() if not _WRITTEN_BY_SPARK.fullmatch(name)
-    ]
+    foreign = [name for name in Folder(spark, path).names() if not _PART_OF_OUTPUT.fullmatch(name)]
     if foreign:
         raise FileExistsError(f"{path} is not an earlier output: it holds {foreign[0]}")
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden folder beside ``path`` to write to, which takes its place if the block succeeds.
+
+    A failure leaves ``path`` as it was. The earlier output is not destroyed either: it stays
+    beside the new one as ``.<name>.replaced-<id>``, and removing it is left to its owner.
+    """
+    require_replaceable(spark, path)
+    target = Folder(spark, path)
+    parent, name = posixpath.split(target.path)
+    hidden, attempt = posixpath.join(parent, f".{name}"), uuid.uuid4().hex[:12]
+    incoming, replaced = f"{hidden}.incoming-{attempt}", f"{hidden}.replaced-{attempt}"
+    yield incoming
+    had_output = target.exists()
+    if had_output:
+        target.move_to(replaced)
+        logger.info("the earlier content of %s is now in %s", path, replaced)
+    try:
+        Folder(spark, incoming).move_to(target.path)
+    except Exception:
+        if had_output and not target.exists():
+            Folder(spark, replaced).move_to(target.path)
+        raise
+    spark.catalog.refreshByPath(target.path)
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a typed table and return it as stored."""
-    spark = rows.sparkSession
-    require_replaceable(spark, path)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=list(partition_by))
-    return read_parquet(spark, path, rows.schema)
+    with replacing(rows.sparkSession, path) as incoming:
+        rows.write.parquet(incoming, partitionBy=list(partition_by))
+    return read_parquet(rows.sparkSession, path, rows.schema)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -56,8 +83,8 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     Nulls and empty text are empty fields. All other text survives as it is, spaces and line
     breaks included, and numbers keep their full precision.
     """
-    require_replaceable(rows.sparkSession, path)
-    rows.write.mode("overwrite").options(**_CSV_DIALECT, nullValue="", emptyValue="").csv(path)
+    with replacing(rows.sparkSession, path) as incoming:
+        rows.write.options(**_CSV_DIALECT, nullValue="", emptyValue="").csv(incoming)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 

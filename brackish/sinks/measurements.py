@@ -30,7 +30,9 @@ class MeasurementTable:
     def write(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return it."""
         require_layout(rows, self.layout, self.path)
-        return write_parquet(rows, self.path, ["year"] if self.is_yearly else [])
+        if not self.is_yearly:
+            return write_parquet(rows, self.path)
+        return write_parquet(_in_full_files(rows), self.path, ["year"])
 
     def replace_years(self, rows: DataFrame, years: Collection[int]) -> None:
         """Make ``rows`` the content of ``years``, and leave the files of other years alone.
@@ -43,7 +45,7 @@ class MeasurementTable:
         require_replaceable(self.spark, self.path)
         written = Observation()
         (
-            rows.where(F.col("year").isin(*years))
+            _in_full_files(rows.where(F.col("year").isin(*years)))
             .observe(written, F.collect_set("year").alias("years"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -74,3 +76,8 @@ class ResearchTable:
     def read(self) -> DataFrame:
         layout = schemas.struct(schemas.struct(source=schemas.TEXT), schemas.MEASUREMENTS)
         return read_parquet(self.spark, self.path, layout)
+
+
+def _in_full_files(rows: DataFrame) -> DataFrame:
+    """Gather each year's rows into as many tasks as their size calls for, and so into few files."""
+    return rows.hint("rebalance", "year")
