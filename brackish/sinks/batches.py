@@ -1,6 +1,8 @@
 """Tables that grow by numbered batches, so that a batch can be written again without harm."""
 
+import re
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,6 +13,25 @@ from brackish.operators.columns import conform, require_columns
 from brackish.operators.joins import attach
 from brackish.runtime import literal_rows
 
+# So many folders of one size are merged into one of the next size.
+FAN_IN = 8
+
+_FOLDER_NAME = re.compile(r"batch=(?P<batch>\d+)|before=(?P<end>\d+)(?:-from-(?P<start>\d+))?")
+
+
+class _Span(NamedTuple):
+    """A folder that holds the batches from ``start`` up to ``end``."""
+
+    start: int
+    end: int
+    name: str
+
+    @classmethod
+    def named(cls, match: re.Match) -> "_Span":
+        if match["batch"]:
+            return cls(int(match["batch"]), int(match["batch"]) + 1, match[0])
+        return cls(int(match["start"] or 0), int(match["end"]), match[0])
+
 
 class BatchTable:
     """One Parquet folder per batch. A batch counts once Spark has marked its write a success.
@@ -32,11 +53,11 @@ class BatchTable:
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, in ascending order."""
-        return self._finished("batch")
+        return [batch for span in self._spans(None) for batch in range(span.start, span.end)]
 
     def next_batch(self, first: int = 0) -> int:
         """The number after that of the last finished batch, or ``first`` if there is none."""
-        return max(self.batches(), default=first - 1) + 1
+        return max((span.end for span in self._spans(None)), default=first)
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store ``rows`` as the given batch, and return them as stored."""
@@ -61,7 +82,20 @@ class BatchTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all finished batches, or of those numbered below ``before``."""
-        return self._scan(self._folders(before))
+        return self._combine(self._folders(before))
+
+    def tidy(self, before: int) -> None:
+        """Merge the newest folders below batch ``before`` whenever ``FAN_IN`` have the same size.
+
+        Called after every batch, this keeps both the folders that a reader opens and the times
+        that a row is rewritten to the logarithm of the number of batches.
+        """
+        while len(newest := self._spans(before)[-FAN_IN:]) == FAN_IN:
+            oldest, latest = newest[0], newest[-1]
+            if oldest.end - oldest.start > latest.end - latest.start:
+                return
+            merged = self._combine([span.name for span in newest])
+            self._store(merged, f"before={latest.end}-from-{oldest.start}")
 
     def compact(self) -> list[str]:
         """Rewrite all batches but the last, which may yet be repeated, as one folder.
@@ -69,22 +103,35 @@ class BatchTable:
         Returns the folders that no reader needs any more. Removing them is left to the caller.
         """
         last = self.next_batch() - 1
-        superseded = self._folders(before=last)
-        if len(superseded) < 2:
+        if len(self._folders(before=last)) < 2:
             return []
         self._store(self.read(before=last), f"before={last}")
-        return [f"{self.path}/{folder}" for folder in superseded]
-
-    def _finished(self, kind: str) -> list[int]:
-        markers = Folder(self.spark, self.path).find(f"{kind}=*", "_SUCCESS")
-        return sorted(int(folder.partition("=")[2]) for folder, _ in markers)
+        needed = self._folders(None)
+        stale = (span for span in self._listed() if span.end <= last and span.name not in needed)
+        return [f"{self.path}/{span.name}" for span in stale]
+
+    def _listed(self) -> list[_Span]:
+        """All folders, finished or not, by their start and then the widest first."""
+        matches = map(_FOLDER_NAME.fullmatch, Folder(self.spark, self.path).names())
+        spans = map(_Span.named, filter(None, matches))
+        return sorted(spans, key=lambda span: (span.start, -span.end))
+
+    def _spans(self, before: int | None) -> list[_Span]:
+        """The fewest finished folders that hold all batches below ``before``, in their order."""
+        chosen, reached = [], 0
+        for span in self._listed():
+            wanted = span.start >= reached and (before is None or span.end <= before)
+            if wanted and Folder(self.spark, f"{self.path}/{span.name}/_SUCCESS").exists():
+                chosen.append(span)
+                reached = span.end
+        return chosen
 
     def _folders(self, before: int | None) -> list[str]:
-        """The newest compacted folder that applies, followed by the batches after it."""
-        end = float("inf") if before is None else before
-        start = max((bound for bound in self._finished("before") if bound <= end), default=None)
-        later = [f"batch={batch}" for batch in self.batches() if (start or 0) <= batch < end]
-        return later if start is None else [f"before={start}", *later]
+        return [span.name for span in self._spans(before)]
+
+    def _combine(self, folders: Sequence[str]) -> DataFrame:
+        """What consecutive folders hold together."""
+        return self._scan(folders)
 
     def _store(self, rows: DataFrame, folder: str) -> DataFrame:
         stored = conform(require_columns(rows, self.schema, self.path), self.schema)
@@ -126,9 +173,8 @@ class KeyedTable(BatchTable):
         """Merge ``rows`` into the table as the given batch."""
         return self.write(self.merge(rows), batch)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """One row per key. Only the keys of later batches pass through ``merge`` again."""
-        folders = self._folders(before)
+    def _combine(self, folders: Sequence[str]) -> DataFrame:
+        """One row per key. Only the keys of later folders pass through ``merge`` again."""
         oldest = self._scan(folders[:1])
         if len(folders) < 2:
             return oldest

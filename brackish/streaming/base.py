@@ -3,7 +3,7 @@
 Laboratories report months or years after the catch, so no job here has a watermark and no row is
 ever too late. What has to be remembered without limit is kept in tables and not in the state
 store, unless it is small. Every table is written under the number of the micro-batch, which makes
-a batch that Spark repeats after a stop harmless.
+a batch that Spark repeats after a stop harmless. Older batches are merged as the job goes.
 """
 
 import posixpath
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from brackish.folders import escape_glob
 from brackish.schemas import OBSERVATIONS
 from brackish.sinks.batches import BatchTable
+from brackish.sources.tables import open_files
 
 MAX_FILES_PER_BATCH = 1000
 
@@ -27,7 +28,12 @@ def read_stream(
     parent, name = posixpath.split(escape_glob(path.rstrip("/")))
     # Spark takes a plain path for a folder. A pattern may match either.
     pattern = posixpath.join(parent, "{" + name + "}")
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(pattern)
+
+    def read(session: SparkSession) -> DataFrame:
+        reader = session.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+        return reader.parquet(pattern)
+
+    return open_files(spark, schema, read)
 
 
 class StreamJob(ABC):
@@ -57,7 +63,7 @@ class StreamJob(ABC):
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.absorb)
+            .foreachBatch(self._process)
             .trigger(**(trigger or {"processingTime": "1 minute"}))
             .start()
         )
@@ -67,7 +73,15 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.read()
 
+    def tables(self) -> list[BatchTable]:
+        """The tables that the job keeps."""
+        return [part for part in vars(self).values() if isinstance(part, BatchTable)]
+
     def compact(self) -> list[str]:
-        """Compact the job's tables, and return the folders that are no longer needed."""
-        tables = [part for part in vars(self).values() if isinstance(part, BatchTable)]
-        return [folder for table in tables for folder in table.compact()]
+        """Compact the job's tables fully, and return the folders that are no longer needed."""
+        return [folder for table in self.tables() for folder in table.compact()]
+
+    def _process(self, rows: DataFrame, batch: int) -> None:
+        self.absorb(rows, batch)
+        for table in self.tables():
+            table.tidy(before=batch)

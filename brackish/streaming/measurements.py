@@ -115,8 +115,8 @@ class PublishedMeasurements(StreamJob):
             rows = attach(rows, attributes, [key], match_nulls=self.conventions.match_null_keys)
         return conform(rows, schemas.MEASUREMENTS)
 
-    def compact(self) -> list[str]:
-        return super().compact() + self.stations.compact()
+    def tables(self) -> list[BatchTable]:
+        return super().tables() + self.stations.tables()
 
 
 def _fraction_amounts(results: DataFrame) -> DataFrame:

@@ -66,6 +66,34 @@ def test_a_folder_with_other_content_is_not_overwritten(spark, tmp_path, write):
     assert (tmp_path / "thesis.txt").read_text() == "keep me"
 
 
+@pytest.mark.parametrize("write", [write_csv, write_parquet])
+def test_a_rerun_that_fails_midway_leaves_every_old_row(spark, tmp_path, write):
+    path = str(tmp_path / "table")
+    published = write(spark.range(100), path)
+    with pytest.raises(SparkRuntimeException):
+        write(spark.range(8).selectExpr("IF(id = 7, raise_error('stop'), id) AS id"), path)
+    assert tuples(published) == tuples(spark.range(100))
+    assert tuples(write(published.where("id = 3"), path)) == [(3,)]
+
+
+def test_a_small_year_is_one_file_however_many_tasks_hold_it(spark, tmp_path):
+    rows = builders.measurements(spark, [{"year": 2020 + i % 2} for i in range(64)])
+    MeasurementTable(spark, str(tmp_path)).write(rows.repartition(16))
+    assert len(files_in(tmp_path)) == 2
+
+
+def test_tidying_bounds_the_folders_that_a_read_opens(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("brackish.sinks.batches.FAN_IN", 3)
+    table = summing_table(spark, str(tmp_path), COUNTS, ["key"])
+    for batch in [*range(13), 12]:
+        table.write(literal_rows(spark, [("ab"[batch % 2], batch)], COUNTS), batch)
+        table.tidy(before=batch)
+    assert tuples(table.read()) == [("a", 42), ("b", 36)]
+    assert tuples(table.read(before=4)) == [("a", 2), ("b", 4)]
+    opened = {file.split("/")[-2] for file in table.read().inputFiles()}
+    assert opened == {"before=9-from-0", "before=12-from-9", "batch=12"}
+
+
 def test_replacing_years_clears_empty_ones_and_leaves_others(spark, tmp_path):
     table = MeasurementTable(spark, str(tmp_path))
     table.write(builders.measurements(spark, [{"year": year} for year in (None, 2021, 2022, 2023)]))

@@ -73,8 +73,12 @@ def test_published_measurements(spark, archive, folder, feed):
     assert_same_rows(job.read(), expected)
 
 
-def test_station_coordinates(spark, archive, folder, feed):
+def test_station_coordinates(spark, archive, folder, feed, monkeypatch):
+    monkeypatch.setattr("brackish.sinks.batches.FAN_IN", 2)
     job = feed(lambda: StationCoordinates(spark, folder))
+    for table in job.tables():
+        opened = {file.split("/")[-2] for file in table.read().inputFiles()}
+        assert opened == {"before=2-from-0", "batch=2"}
     assert_same_rows(job.read(), run_statement("stream_station_coordinates", archive.folder))
 
 
