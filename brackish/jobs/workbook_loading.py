@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from brackish import schemas
 from brackish.functions import expressions
-from brackish.operators.joins import attach
-from brackish.runtime import materialise, spread
+from brackish.operators.joins import BROADCAST_BYTES, attach
+from brackish.runtime import materialise, planned_bytes, spread
 from brackish.sinks.batches import BatchTable
 from brackish.sources.sheet_layout import SheetLayout
 from brackish.sources.workbooks import check_headings, file_digest, typed_samples, unpack_sheets
@@ -35,10 +35,7 @@ class WorkbookLoader:
         """Handle the workbooks that the ledger lacks. Without any, a later run stores nothing."""
         run_no = self.ledger.next_batch(first=1)
         handled = self.ledger.read()
-        fresh = spread(workbooks).join(handled.select("workbook_id"), "workbook_id", "anti")
-        unpacked = unpack_sheets(
-            fresh.withColumn("digest", file_digest()), _DELIVERY.names, self.sheet_name
-        )
+        unpacked = self._unpack_new(workbooks, handled)
         sheet_rows = materialise(check_headings(unpacked, self.layout), "sheets")
         if run_no > 1 and sheet_rows.isEmpty():
             return
@@ -67,6 +64,23 @@ class WorkbookLoader:
             .selectExpr("workbook_id", "run_no", "outcome", "coalesce(count, 0) AS rows_loaded")
         )
 
+    def _unpack_new(self, workbooks: DataFrame, handled: DataFrame) -> DataFrame:
+        """The sheet rows of the unhandled workbooks. Only ids are compared, so no file is shuffled.
+
+        Files outside the range of the new ids are not read. If those ids are too many to broadcast,
+        the handled files within that range are unpacked too and dropped afterwards.
+        """
+        ids = workbooks.select("workbook_id").join(handled, "workbook_id", "anti")
+        ids = materialise(ids, "new-workbooks")
+        first, last = ids.agg(F.min("workbook_id"), F.max("workbook_id")).first()
+        files = spread(workbooks.where(F.col("workbook_id").between(first, last)))
+        few = planned_bytes(ids) <= BROADCAST_BYTES
+        if few:
+            files = files.join(F.broadcast(ids), "workbook_id", "semi")
+        files = files.withColumn("digest", file_digest())
+        rows = unpack_sheets(files, _DELIVERY.names, self.sheet_name)
+        return rows if few else attach(rows, ids, ["workbook_id"], "inner")
+
 
 def _decide(sheet_rows: DataFrame, handled: DataFrame, run_no: int) -> DataFrame:
     """The ledger entries of a run. Of identical files, the first to be received is loaded."""

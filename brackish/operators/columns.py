@@ -1,6 +1,6 @@
 """Checking, choosing and arranging columns."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
@@ -55,6 +55,21 @@ def conform(rows: DataFrame, layout: StructType) -> DataFrame:
     return rows.selectExpr(*map(fill, layout))
 
 
+def flatten_structs(rows: DataFrame) -> DataFrame:
+    """Replace every struct column, at any depth, by its fields under names like ``outer.inner``."""
+
+    def leaves(schema: StructType, *path: str) -> Iterator[tuple[str, ...]]:
+        for field in schema:
+            if isinstance(field.dataType, StructType):
+                yield from leaves(field.dataType, *path, field.name)
+            else:
+                yield *path, field.name
+
+    return rows.selectExpr(
+        *(f"{'.'.join(map(quote, path))} AS {quote('.'.join(path))}" for path in leaves(rows.schema))
+    )
+
+
 def strip_prefix(rows: DataFrame, prefix: str) -> DataFrame:
     """Remove ``prefix`` from the column names that start with it."""
     return rows.toDF(*[name.removeprefix(prefix) for name in rows.columns])
@@ -63,12 +78,15 @@ def strip_prefix(rows: DataFrame, prefix: str) -> DataFrame:
 def range_positions(labels: Sequence[str], ranges: Iterable[tuple[str, str]]) -> list[int]:
     """The positions that inclusive ranges of ``labels`` cover, each once, as first mentioned.
 
-    A repeated label means its first occurrence. A range that lacks an end is empty.
+    A repeated label means its first occurrence. A range that lacks an end is empty, and one whose
+    last label stands before its first runs backwards.
     """
     covered = []
     for first, last in ranges:
         if first in labels and last in labels:
-            covered.extend(range(labels.index(first), labels.index(last) + 1))
+            start, end = labels.index(first), labels.index(last)
+            step = 1 if start <= end else -1
+            covered.extend(range(start, end + step, step))
     return list(dict.fromkeys(covered))
 
 

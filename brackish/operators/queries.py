@@ -27,7 +27,7 @@ from brackish.operators.joins import attach, broadcast_if_small
 from brackish.operators.ordering import number_rows
 from brackish.plans import sheet
 from brackish.settings import Scope, SheetScope
-from brackish.sources.pages import flatten_pages
+from brackish.sources.pages import PROPERTY_PREFIX, flatten_pages, page_features
 
 _CELL = ("row_id", "sheet_column")
 
@@ -78,6 +78,12 @@ def flatten_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_pages(Archive(spark, data_dir).feature_pages, ["download_id", "start_index"])
 
 
+def strip_column_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flattened features of all good pages, without the path before their properties' names."""
+    features = page_features(Archive(spark, data_dir).feature_pages)
+    return columns.strip_prefix(features, PROPERTY_PREFIX)
+
+
 def union_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored and downloaded features in one table, with nulls in the columns that a side lacks."""
     archive = Archive(spark, data_dir)

@@ -10,7 +10,8 @@ WITH ranges (first_heading, last_heading) AS (
 ),
 places AS (SELECT heading, min(col_no) AS place FROM sheet_headers GROUP BY heading),
 analytes AS (
-    SELECT unnest(generate_series(low.place, high.place)) AS col_no
+    SELECT unnest(generate_series(least(low.place, high.place), greatest(low.place, high.place)))
+        AS col_no
     FROM ranges
     JOIN places AS low ON low.heading = first_heading
     JOIN places AS high ON high.heading = last_heading

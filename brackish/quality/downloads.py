@@ -1,6 +1,6 @@
 """What the service has changed: in the shape of its features, and in results already stored."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brackish import schemas
@@ -9,18 +9,16 @@ from brackish.functions.recode import recode
 from brackish.operators.joins import attach
 from brackish.operators.versions import newest_downloaded, newest_stored
 from brackish.runtime import materialise, spread
-from brackish.sources.pages import is_good_page, page_features
+from brackish.sources.page_json import feature_outlines, is_good_page
 
-# The first word of a variant's schema, and the JSON type that it stands for.
+# How the text of a value begins once strings have been emptied. Anything else is a number.
 _JSON_TYPES = {
-    "STRING": "string",
-    "BIGINT": "number",
-    "DECIMAL": "number",
-    "DOUBLE": "number",
-    "BOOLEAN": "boolean",
-    "ARRAY": "array",
-    "OBJECT": "object",
-    "VOID": "null",
+    "": "string",
+    "t": "boolean",
+    "f": "boolean",
+    "[": "array",
+    "{": "object",
+    "n": "null",
 }
 
 
@@ -28,9 +26,10 @@ def property_drift(pages: DataFrame) -> DataFrame:
     """How often each property has each JSON type, or is ``absent`` although it is a source field.
 
     The features of a page have few different shapes, so they are counted by shape first and only
-    the shapes are taken apart.
+    the shapes are taken apart. Of a member that a feature has twice, the last counts.
     """
-    features = F.when(is_good_page(), page_features("struct<properties: map<string, variant>>"))
+    features = F.when(is_good_page(), feature_outlines("struct<properties: map<string, string>>"))
+    initial = "translate(coalesce(left(value, 1), 'n'), '123456789-', '0000000000')"
     shapes = (
         spread(pages)
         .select("page_id", F.explode(features).alias("feature"))
@@ -39,17 +38,19 @@ def property_drift(pages: DataFrame) -> DataFrame:
             "page_id",
             *expressions(
                 names="map_keys(members)",
-                kinds="transform(map_values(members), v -> coalesce(schema_of_variant(v), 'VOID'))",
+                initials=f"transform(map_values(members), value -> {initial})",
             ),
         )
         .count()
     )
+
+    def with_type(name: Column) -> Column:
+        from_end = F.array_position(F.reverse("names"), name).cast("int")
+        kind = recode(F.element_at("initials", -from_end), _JSON_TYPES)
+        return F.array(name, F.coalesce(kind, F.lit("number")))
+
     expected = constant(schemas.SOURCE_FIELDS.names)
-    present = F.zip_with(
-        "names",
-        "kinds",
-        lambda name, kind: F.array(name, recode(F.regexp_extract(kind, "^[A-Z]+", 0), _JSON_TYPES)),
-    )
+    present = F.transform("names", with_type)
     absent = F.transform(F.array_except(expected, "names"), lambda n: F.array(n, F.lit("absent")))
     return (
         shapes.select("page_id", "count", F.explode(F.array_union(present, absent)).alias("member"))

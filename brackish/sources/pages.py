@@ -2,24 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brackish.functions import expressions
-from brackish.operators.joins import attach
+from brackish.operators.columns import flatten_structs, strip_prefix
+from brackish.operators.joins import attach, broadcast_if_small
 from brackish.runtime import materialise, spread
-from brackish.schemas import FEATURE_PAGES, SOURCE_FIELDS
+from brackish.schemas import FEATURE_PAGES
 from brackish.sinks.files import set_aside
+from brackish.sources.page_json import decode_pages, feature_count, is_good_page
 from brackish.sources.tables import read_files, read_table
 
 PAGE_SIZE = 1000
+PROPERTY_PREFIX = "properties."
 
 # A full page is most of a megabyte, and Spark reads up to 4096 rows of a row group at once.
 PAGES_PER_ROW_GROUP = 64
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_FEATURE = f"struct<id: string, properties: {SOURCE_FIELDS.simpleString()}>"
-
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """Read a table of responses, or bodies saved as ``<download>/<start index>.json``."""
@@ -35,30 +35,9 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def is_good_page() -> Column:
-    """Whether the status is 200 and the body is exactly one well-formed JSON object.
-
-    Spark's parser stops after the first value and salvages what it can from broken text. So the
-    body is read inside an envelope, whose end is only reached if nothing is missing or left over.
-    """
-    envelope = F.concat(F.lit('{"bodies":['), "body", F.lit('],"closed":true}'))
-    shape = "bodies array<struct<>>, closed boolean"
-    intact = F.from_json(F.lit('{"bodies":[{}],"closed":true}'), shape)
-    return F.expr("http_status = 200") & F.equal_null(
-        F.from_json(envelope, shape, _STRICT_JSON), intact
-    )
-
-
-def page_features(element: str) -> Column:
-    """The ``features`` array of a body, each element read as the struct type ``element``.
-
-    One element that is not an object voids the whole array. Only then are the elements read one
-    by one, which is slower.
-    """
-    at_once = F.from_json("body", f"features array<{element}>", _STRICT_JSON)["features"]
-    as_text = F.from_json("body", "features array<string>", _STRICT_JSON)["features"]
-    one_by_one = F.transform(as_text, lambda text: F.from_json(text, element, _STRICT_JSON))
-    return F.coalesce(at_once, one_by_one)
+def page_features(pages: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFrame:
+    """One row per feature of every good page, its members named by their path in the JSON."""
+    return _one_row_per_feature(decode_pages(spread(pages)), keep).where("feature_no IS NOT NULL")
 
 
 def flatten_pages(pages: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFrame:
@@ -66,7 +45,7 @@ def flatten_pages(pages: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataF
 
     A property that is absent, or has text where a number belongs, gives null and keeps the row.
     """
-    return _flatten(spread(pages), keep, F.when(is_good_page(), page_features(_FEATURE)))
+    return _as_source_fields(page_features(pages, keep))
 
 
 def bad_pages(pages: DataFrame) -> DataFrame:
@@ -78,8 +57,7 @@ def bad_pages(pages: DataFrame) -> DataFrame:
 
 def count_features(pages: DataFrame) -> DataFrame:
     """Replace each body by its ``feature_count``, which is null unless the page is good."""
-    count = F.coalesce(F.array_size(page_features("struct<id: string>")), F.lit(0))
-    return spread(pages).withColumn("feature_count", F.when(is_good_page(), count)).drop("body")
+    return spread(pages).withColumn("feature_count", feature_count()).drop("body")
 
 
 def walk_downloads(counted_pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -123,24 +101,37 @@ def audit_downloads(walk: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     )
 
 
-def complete_features(pages: DataFrame, walk: DataFrame) -> DataFrame:
-    """The features on the pages that complete downloads have used, and on no others."""
+def complete_features(features: DataFrame, walk: DataFrame) -> DataFrame:
+    """Those ``features`` that stand on the pages that complete downloads have used.
+
+    Spark would move a semi-join to before the decoding, and then shuffle the raw bodies.
+    """
     used = walk.where("used AND complete").select("page_id")
-    chosen = attach(spread(pages), used, ["page_id"], "semi")
-    return _flatten(chosen, ("download_id", "page_id", "fetched_at"), page_features(_FEATURE))
+    return attach(features, broadcast_if_small(used), ["page_id"], "inner")
 
 
 def assemble_downloads(pages: DataFrame, report: str | None = None) -> DataFrame:
-    """The features of every complete download. Failed ones are listed at the path ``report``."""
-    walk = materialise(walk_downloads(count_features(pages)), "downloads")
+    """The features of every complete download. Failed ones are listed at the path ``report``.
+
+    The bodies are decoded once, into a stored table on which the walk and the join both run.
+    """
+    request = ["download_id", "page_id", "fetched_at", "start_index", "feature_count"]
+    decoded = decode_pages(spread(pages)).withColumn("feature_count", F.array_size("features"))
+    rows = materialise(_as_source_fields(_one_row_per_feature(decoded, request)), "features")
+    counted = rows.where("feature_no IS NULL OR feature_no = 0").select(*request)
+    walk = materialise(walk_downloads(counted), "downloads")
     if report is not None:
         failed = audit_downloads(walk.where("NOT complete"))
         set_aside(failed, report, "downloads are incomplete and give no rows")
-    return complete_features(pages, walk)
+    features = rows.where("feature_no IS NOT NULL").drop("start_index", "feature_count")
+    return complete_features(features, walk)
 
 
-def _flatten(pages: DataFrame, keep: Sequence[str], features: Column) -> DataFrame:
-    exploded = pages.select(*keep, F.posexplode(features).alias("feature_no", "feature"))
-    return exploded.selectExpr(
-        *keep, "feature_no", "feature.id AS feature_id", "feature.properties.*"
-    )
+def _one_row_per_feature(decoded: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """A page without features keeps one row, whose ``feature_no`` is null."""
+    exploded = decoded.select(*keep, F.posexplode_outer("features").alias("feature_no", "feature"))
+    return flatten_structs(exploded.select(*keep, "feature_no", "feature.*"))
+
+
+def _as_source_fields(features: DataFrame) -> DataFrame:
+    return strip_prefix(features, PROPERTY_PREFIX).withColumnRenamed("id", "feature_id")

@@ -35,6 +35,7 @@ from brackish.sources.pages import (
     PAGES_PER_ROW_GROUP,
     audit_downloads,
     complete_features,
+    flatten_pages,
     walk_downloads,
 )
 
@@ -151,7 +152,7 @@ def download_features(
         _fetch_wave(store, runs, fetch, paging)
         runs_per_filter *= _WAVE_GROWTH
 
-    features = complete_features(pages, walk).select(*schemas.FEATURES.names)
+    features = complete_features(flatten_pages(pages), walk).select(*schemas.FEATURES.names)
     return write_parquet(features, f"{folder}/snapshot")
 
 

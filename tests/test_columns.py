@@ -65,6 +65,15 @@ def test_ranges_keep_each_column_at_its_first_mention(spark):
     assert columns.select_ranges(rows, ("c", "d"), ("a", "c"), ("e", "z")).columns == list("cdab")
 
 
+def test_a_range_may_run_backwards(spark):
+    assert columns.select_ranges(numbers(spark, "abcde"), ("d", "b")).columns == list("dcb")
+
+
+def test_structs_flatten_to_dotted_names(spark):
+    nested = spark.sql("SELECT 1 AS id, named_struct('a.b', 2, 'c', named_struct('d', 3)) AS s")
+    assert columns.flatten_structs(nested).first().asDict() == {"id": 1, "s.a.b": 2, "s.c.d": 3}
+
+
 def test_a_single_zero_keeps_a_column(spark):
     names = ["empty", "below limit", "one zero", "only NaN", "not judged"]
     rows = numbers(spark, names, (None, -1.0, -1.0, nan, None), (None, None, 0.0, nan, None))

@@ -2,7 +2,9 @@
 
 import pytest
 
+from brackish.quality.downloads import property_drift
 from brackish.sources import pages
+from brackish.sources.page_json import decode_pages
 from tests import builders
 from tests.builders import body
 from tests.compare import tuples
@@ -11,6 +13,10 @@ WELL_FORMED = ["{}", ' {"features": []}\n', '{"features": {"a": 1}}', '{"a": 1,
 MALFORMED = [
     *("", " ", "null", "7", '"text"', "[]", "[{}]", "{},{}", "{}{}", "{} x", "{}}", "{}]"),
     *("{'features': []}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a": "raw\ttab"}', "<html>"),
+    '{"features":[{"id":"a"}]}],"x":[',
+    '{"features":[{"id":"b"}]}],"closed":true} junk',
+    '{"features":[{"id":"c"}]},{"seal":"<0>"}]} junk',
+    '{"features":[{"id":"d","properties":{"e":01}},{"id":"e"}]}',
 ]
 
 
@@ -30,6 +36,54 @@ def test_only_one_whole_object_makes_a_good_page(spark):
     ]
 
 
+def test_counting_and_decoding_agree_on_which_pages_are_good(spark):
+    mixed = '{"features": [null, 5, "text", [], {"properties": {"e": "x"}}]}'
+    counts = {**dict.fromkeys(MALFORMED), **dict.fromkeys(WELL_FORMED, 0), body(3): 3, mixed: 5}
+    stored = builders.pages(spark, *[(1, 0, 200, text) for text in counts])
+    expected = list(enumerate(counts.values(), 1))
+    assert tuples(pages.count_features(stored), "page_id", "feature_count") == expected
+    assert tuples(decode_pages(stored).selectExpr("page_id", "array_size(features)")) == expected
+
+
+def test_numbers_in_text_columns_keep_their_spelling(spark):
+    text = r"""{"features": [
+        {"id": 1.50, "properties": {"rapportkodlabb": 20190805.10, "kon": 1e3, "e": 1.50, "antal": 3}},
+        {"id": -0, "properties": {"rapportkodlabb": {"e": [1.10, "2.20"]}, "e": "1.5", "antal": 3.0}},
+        {"id": "x\"kon\":1.50", "properties": {"kon": true, "e": -2E2, "antal": 99999999999}}
+    ]}"""
+    features = pages.flatten_pages(builders.pages(spark, (1, 0, 200, text)))
+    assert tuples(features, "feature_no", "feature_id", "rapportkodlabb", "kon", "e", "antal") == [
+        (0, "1.50", "20190805.10", "1e3", 1.5, 3),
+        (1, "-0", '{"e":[1.10,"2.20"]}', None, None, None),
+        (2, 'x"kon":1.50', None, "true", -200.0, None),
+    ]
+
+
+def test_a_string_that_looks_like_a_feature_is_none(spark):
+    text = r'{"features":["{\"id\":\"ghost\",\"properties\":{\"x\":1}}", {"id":"real"}]}'
+    stored = builders.pages(spark, (1, 0, 200, text))
+    assert tuples(pages.flatten_pages(stored), "feature_no", "feature_id") == [(0, None), (1, "real")]
+    assert property_drift(stored).where("json_type != 'absent'").isEmpty()
+
+
+def test_drift_tells_every_type_and_is_not_blinded_by_repeated_members(spark):
+    first = '{"x":{"a":1,"a":2},"kon":"M"}', '{"x":[],"kon":"true","kon":-1.5}', "null"
+    second = '{"x":false,"kon":"{"}', '{"x":null,"Kon":""}'
+    bodies = [
+        '{"features":[' + ",".join(f'{{"properties":{members}}}' for members in page) + "]}"
+        for page in (first, second)
+    ]
+    drift = property_drift(builders.pages(spark, *[(1, 0, 200, text) for text in bodies]))
+    assert tuples(drift.where("property IN ('x', 'kon', 'Kon', 'art')")) == [
+        ("Kon", "string", False, 1, 1),
+        ("art", "absent", True, 5, 2),
+        ("kon", "absent", True, 2, 2),
+        ("kon", "number", True, 1, 1),
+        ("kon", "string", True, 2, 2),
+        *(("x", kind, False, 1, 1) for kind in ("array", "boolean", "null", "object")),
+    ]
+
+
 def test_the_audit_walks_to_the_first_short_or_missing_page(spark):
     stored = builders.pages(
         spark,
