@@ -65,6 +65,10 @@ class Archive:
     def factor_workbooks(self) -> DataFrame:
         return self._read("factor_workbooks", schemas.FACTOR_WORKBOOKS)
 
+    @cached_property
+    def coast_cells(self) -> DataFrame:
+        return self._read("coast_cells", schemas.COAST_CELLS)
+
     @cached_property
     def sheet_layout(self) -> SheetLayout:
         return SheetLayout.from_table(self.sheet_headers)

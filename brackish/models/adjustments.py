@@ -1,7 +1,5 @@
 """Estimates that make levels comparable: across sampled stations, tissues and fish sizes."""
 
-from collections.abc import Sequence
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -9,31 +7,29 @@ from pyspark.sql import functions as F
 
 from brackish.analytics.series import SERIES
 from brackish.analytics.trends import STATION_SERIES, yearly_log_levels
-from brackish.functions import expressions
+from brackish.functions import constant, expressions
 from brackish.functions.numbers import is_positive
 from brackish.functions.recode import recode
 from brackish.operators.joins import attach, broadcast_if_small
 from brackish.runtime import materialise
-from brackish.settings import Scope
 from brackish.vocabulary import LIVER, MUSCLE, PFAS, SERVICE_NG_G_WET, SERVICE_ORGANS
 
 STANDARD_LENGTH_CM = 20.0
 
 
-def station_adjusted_year_index(
-    measurements: DataFrame, years: Sequence[int] = Scope().years
-) -> DataFrame:
-    """Each series' level in each of ``years``, free of which stations happened to be sampled.
+def station_adjusted_year_index(measurements: DataFrame) -> DataFrame:
+    """Each series' level in each of its years, free of which stations happened to be sampled.
 
     Log levels are modelled as a mean plus a station effect plus a year effect, with a unit ridge
     penalty on every effect. Given the year effects, a station's own follows in closed form. With
     that substituted, the normal equations have one row per year, and are sums over stations that
     Spark adds up in a single pass. No iteration is needed.
     """
-    overlaps = ", ".join(f"sum(IF(array_contains(visited, {year}), shrink, 0))" for year in years)
+    levels = materialise(yearly_log_levels(measurements), "levels")
+    years = sorted(levels.agg(F.collect_set("year")).first()[0])
+    overlaps = "".join(f", sum(IF(array_contains(visited, {year}), shrink, 0))" for year in years)
     equations = (
-        yearly_log_levels(measurements.where(F.col("year").isin(*years)))
-        .groupBy(*STATION_SERIES)
+        levels.groupBy(*STATION_SERIES)
         .agg(
             *expressions(
                 points="collect_list(struct(year, log_level))",
@@ -46,10 +42,10 @@ def station_adjusted_year_index(
         .agg(
             *expressions(
                 stations="count(*)",
-                terms=f"array(count(*), sum(log_level), sum(total * shrink), {overlaps})",
+                terms=f"array(count(*), sum(log_level), sum(total * shrink){overlaps})",
             )
         )
-        .withColumn("place", F.array_position(F.lit(list(years)), F.col("year")) - 1)
+        .withColumn("place", F.array_position(constant(years, "array<int>"), F.col("year")) - 1)
     )
     solve = F.pandas_udf(_year_levels, "array<double>")
     return (

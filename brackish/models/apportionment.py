@@ -1,13 +1,13 @@
 """Source apportionment: patterns as non-negative mixtures of a few learned source profiles.
 
-This is non-negative matrix factorisation by alternating least squares, with the down-weighting of
-badly fitting samples that Paatero (1997) calls the robust mode. In each pass the executors solve
-for their own samples' contributions and return only sums, from which the sources are updated.
+This is weighted non-negative matrix factorisation by alternating least squares, with the
+down-weighting of badly fitting samples that Paatero (1997) calls the robust mode. A substance that
+a sample was not analysed for has weight zero, so every sample takes part with what it has. In each
+pass the executors solve for their own samples and return only sums, which update the sources.
 """
 
 import itertools
-import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -15,102 +15,132 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brackish.models.patterns import INDICATOR_PCBS
+from brackish.functions import constant, expressions
+from brackish.functions.numbers import is_positive
+from brackish.models.fitting import as_matrix, converge, sum_over_rows
 from brackish.runtime import materialise
 
-# A sample further than this from its fitted profile counts less and less.
-_OUTLIER_MISFIT = 0.1
-
-logger = logging.getLogger(__name__)
-
-
-def learn_sources(
-    profiles: DataFrame,
-    width: int,
-    sources: int = 3,
-    seed: int = 1,
-    max_passes: int = 50,
-    tolerance: float = 1e-3,
-) -> np.ndarray:
-    """A matrix with one row per source, giving the shares of the ``width`` congeners in it."""
-    current = np.random.default_rng(seed).dirichlet(np.full(width, 5.0), sources)
-    previous_loss = np.inf
-    for _ in range(max_passes):
-        partial_sums = profiles.select("profile").mapInPandas(
-            partial(_normal_equations, sources=current), "place int, amount double"
-        )
-        totals = sorted(partial_sums.groupBy("place").sum("amount").collect())
-        if not totals:
-            break
-        loss, *terms = (amount for _, amount in totals)
-        gram, targets = np.hsplit(np.reshape(terms, (sources, -1)), [sources])
-        updated = _non_negative_solutions(gram, targets.T).T
-        # A source that no sample uses has no update, and keeps its profile.
-        updated = np.where(updated.any(axis=1, keepdims=True), updated, current)
-        current = updated / updated.sum(axis=1, keepdims=True)
-        if previous_loss - loss <= tolerance * loss:
-            break
-        previous_loss = loss
-    else:
-        logger.warning("the source profiles were still improving after %d passes", max_passes)
-    return current[np.argsort(current @ np.arange(width))]
-
-
-def apportion_sources(
-    profiles: DataFrame, congeners: Sequence[str] = INDICATOR_PCBS, sources: int = 3, seed: int = 1
-) -> DataFrame:
-    """One row per sample and source: its ``share`` of the sample, and that in ``ng_g_lipid``.
-
-    Sources are numbered from the lightest congeners to the heaviest. ``marker`` is the congener
-    that most sets a source apart, and ``misfit`` the distance of the sample's profile from the fit.
+# A sample whose relative misfit is beyond this counts less and less.
+_OUTLIER_MISFIT = 0.25
+# Settles the equations of a sample with fewer substances than sources, and of an unused source.
+_RIDGE = 1e-6
+_START_SAMPLES = 1000
+_STARTS = 4
+
+
+def contaminant_levels(weight_bases: DataFrame) -> DataFrame:
+    """Each sample's mean positive ``level`` of each ``contaminant``, in ng/g of wet weight.
+
+    A result that lacks the fat or dry weight to get there takes the typical one of all results.
     """
-    profiles = materialise(profiles, "profiles")
-    learned = learn_sources(profiles, len(congeners), sources, seed)
-    logger.info("source profiles over %s:\n%s", ", ".join(congeners), learned.round(3))
-    markers = [congeners[place] for place in (learned - learned.mean(axis=0)).argmax(axis=1)]
+    others = ("ng_g_lipid", "ng_g_dry")
+    rows = weight_bases.where("sample_id IS NOT NULL")
+    rows = materialise(rows.select("sample_id", "contaminant", "ng_g_wet", *others), "results")
+    ratios = [F.try_divide("ng_g_wet", basis) for basis in others]
+    typical = rows.agg(*(F.exp(F.avg(F.when(is_positive(r), F.log(r)))) for r in ratios)).first()
+    estimates = [F.col(basis) * (ratio or 1.0) for basis, ratio in zip(others, typical)]
+    return (
+        rows.withColumn("level", F.coalesce("ng_g_wet", *estimates))
+        .where(is_positive("level"))
+        .groupBy("sample_id", "contaminant")
+        .agg(*expressions(level="avg(level)"))
+    )
+
+
+def apportion_sources(levels: DataFrame, sources: int = 3, seed: int = 1) -> DataFrame:
+    """One row per sample and source: its ``share`` of the sample's total, and that in ``ng_g_wet``.
+
+    Substances count relative to their typical level. ``marker`` is the one that most sets a source
+    apart, and sources are numbered in the order of their markers. ``misfit`` is the relative
+    distance of the sample's pattern from the fit, and ``substances`` says how many it rests on.
+    """
+    levels = materialise(levels, "levels")
+    # The lookup bounds the number of substances.
+    typical = sorted(levels.groupBy("contaminant").agg(F.expr("exp(avg(ln(level)))")).collect())
+    names, scales = [name for name, _ in typical], np.array([scale for _, scale in typical])
+    by_name = F.map_from_entries(F.collect_list(F.struct("contaminant", "level"))).alias("by_name")
+    in_order = F.transform(constant(names), lambda name: F.try_element_at("by_name", name))
+    samples = levels.groupBy("sample_id").agg(
+        by_name, *expressions(total="sum(level)", substances="count(*)")
+    )
+    samples = materialise(samples.withColumn("levels", in_order).drop("by_name"), "patterns")
+
+    learned, markers = np.empty((sources, 0)), []
+    if names:
+        learned = _learn_sources(samples, scales, sources, seed)
+        places = (learned - learned.mean(axis=0)).argmax(axis=1)
+        learned, markers = learned[np.argsort(places)], [names[place] for place in sorted(places)]
 
     @F.pandas_udf("shares array<double>, misfit double")
-    def mixture(profile: pd.Series) -> pd.DataFrame:
-        amounts, misfit = _fit_samples(profile, learned)
-        shares = amounts / amounts.sum(axis=1, keepdims=True)
+    def mixture(sample_levels: pd.Series) -> pd.DataFrame:
+        observed = np.stack(sample_levels).astype(np.float64)
+        amounts, misfit = _fit_samples(_patterns(observed, scales), learned)
+        # Each measured level is split as the fit splits it, so the parts add up to the sample.
+        masses = amounts * (np.nan_to_num(observed) / (amounts @ learned) @ learned.T)
+        shares = masses / masses.sum(axis=1, keepdims=True)
         return pd.DataFrame({"shares": list(shares), "misfit": misfit})
 
     return (
-        profiles.withColumn("fit", mixture("profile"))
+        samples.withColumn("fit", mixture("levels"))
         .selectExpr("*", "posexplode(fit.shares) AS (source, share)")
-        .withColumn("marker", F.get(F.lit(markers), "source"))
-        .withColumn("ng_g_lipid", F.expr("share * total_lipid"))
-        .select("sample_id", "source", "marker", "share", "ng_g_lipid", "fit.misfit")
+        .withColumn("marker", F.get(constant(markers), "source"))
+        .withColumn("ng_g_wet", F.expr("share * total"))
+        .select("sample_id", "source", "marker", "share", "ng_g_wet", "substances", "fit.misfit")
     )
 
 
-def _non_negative_solutions(gram: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Non-negative least squares for many right-hand sides, one per row of ``targets``.
+def _learn_sources(samples: DataFrame, scales: np.ndarray, count: int, seed: int) -> np.ndarray:
+    """One row per source. The best of several fits to a few samples starts the fit to all."""
+
+    def step(total: Callable, sources: np.ndarray) -> tuple[float, np.ndarray]:
+        sums = total(partial(_normal_equations, scales=scales, sources=sources))
+        equations = sums[1:].reshape(len(scales), count, count + 1)
+        updated = _non_negative_solutions(equations[..., :count], equations[..., count]).T + _RIDGE
+        return sums[0], updated / np.linalg.norm(updated, axis=1, keepdims=True)
+
+    few = samples.orderBy(F.xxhash64("sample_id")).limit(_START_SAMPLES).toArrow()["levels"]
+    on_few = partial(step, lambda summarise: summarise(as_matrix(few)))
+    starts = np.random.default_rng(seed).dirichlet(np.ones(len(scales)), (_STARTS, count))
+    best = min((converge(start, on_few, 1e-3)[1] for start in starts), key=lambda s: on_few(s)[0])
+    return converge(best, partial(step, partial(sum_over_rows, samples, "levels")), 1e-3)[1]
+
+
+def _patterns(levels: np.ndarray, scales: np.ndarray) -> np.ndarray:
+    """Levels relative to the typical ones, as unit vectors. Zero stands for "not analysed"."""
+    relative = np.nan_to_num(levels / scales)
+    relative /= relative.max(axis=1, keepdims=True)
+    return relative / np.linalg.norm(relative, axis=1, keepdims=True)
+
+
+def _non_negative_solutions(grams: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Non-negative least squares for many small systems of normal equations at once.
 
-    There are few unknowns, so every choice of non-zero ones is tried, for all rows at once.
+    There are few unknowns, so every choice of non-zero ones is tried.
     """
     best, best_gain = np.zeros_like(targets), np.zeros(len(targets))
-    for active in itertools.product((0.0, 1.0), repeat=len(gram)):
-        solution = targets @ np.linalg.pinv(gram * np.outer(active, active)) * active
+    ridge = _RIDGE * (np.trace(grams, axis1=1, axis2=2)[:, None, None] + _RIDGE**2)
+    for active in itertools.product((0.0, 1.0), repeat=targets.shape[1]):
+        systems = grams * np.outer(active, active) + ridge * np.eye(len(active))
+        solution = np.linalg.solve(systems, (targets * active)[..., None])[..., 0]
         gain = np.where((solution >= 0).all(axis=1), (solution * targets).sum(axis=1), 0)
         better = gain > best_gain
         best[better], best_gain[better] = solution[better], gain[better]
     return best
 
 
-def _fit_samples(profile: pd.Series, sources: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    observed = np.stack(profile)
-    amounts = _non_negative_solutions(sources @ sources.T, observed @ sources.T)
-    return amounts, np.linalg.norm(observed - amounts @ sources, axis=1)
+def _fit_samples(patterns: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    analysed = (patterns > 0).astype(np.float64)
+    grams = np.tensordot(analysed, sources.T[:, :, None] * sources.T[:, None, :], 1)
+    amounts = _non_negative_solutions(grams, patterns @ sources.T)
+    return amounts, np.linalg.norm(patterns - amounts @ sources * analysed, axis=1)
 
 
-def _normal_equations(
-    batches: Iterator[pd.DataFrame], sources: np.ndarray
-) -> Iterator[pd.DataFrame]:
-    """Each batch's Cauchy loss, followed by its part of the weighted equations for the sources."""
-    for batch in batches:
-        amounts, misfit = _fit_samples(batch["profile"], sources)
-        excess = (misfit / _OUTLIER_MISFIT) ** 2
-        equations = amounts.T / (1 + excess) @ np.hstack([amounts, np.stack(batch["profile"])])
-        sums = np.append(np.log1p(excess).sum(), equations)
-        yield pd.DataFrame({"place": np.arange(len(sums)), "amount": sums})
+def _normal_equations(levels: np.ndarray, scales: np.ndarray, sources: np.ndarray) -> np.ndarray:
+    """A batch's Cauchy loss, followed by its part of each substance's weighted equations."""
+    patterns = _patterns(levels, scales)
+    amounts, misfit = _fit_samples(patterns, sources)
+    excess = (misfit / _OUTLIER_MISFIT) ** 2
+    weighted = amounts / (1 + excess[:, None])
+    grams = np.tensordot(patterns.T > 0, weighted[:, :, None] * amounts[:, None, :], 1)
+    equations = np.concatenate([grams, (patterns.T @ weighted)[..., None]], axis=2)
+    return np.append(np.log1p(excess + _RIDGE).sum(), equations)

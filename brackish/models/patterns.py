@@ -1,22 +1,20 @@
 """Congener patterns: how a sample's PCBs are made up, regardless of how much there is of them."""
 
-from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark import inheritable_thread_target
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brackish.functions import expressions
 from brackish.functions.numbers import is_positive
-from brackish.operators.joins import attach
+from brackish.models.fitting import as_matrix, converge, sum_over_rows
 from brackish.runtime import materialise
 
+_START_PROFILES = 2000
+
 # The congeners that a pattern is made of.
 INDICATOR_PCBS = ("CB28", "CB33", "CB61", "CB94", "CB122", "CB147", "CB180")
 
@@ -42,39 +40,41 @@ def congener_profiles(
 
 
 def cluster_profiles(
-    profiles: DataFrame, clusters: int = 4, restarts: int = 8, seed: int = 1
+    profiles: DataFrame, clusters: int = 4, restarts: int = 16, seed: int = 1
 ) -> DataFrame:
     """Group samples by k-means on their profiles, with each one's distance to its cluster's mean.
 
-    K-means can settle in a poor local optimum, so the best of several starts is taken.
+    K-means can settle in a poor local optimum, so the best of several starts is taken. The starts
+    are seeded from a few profiles, and then all advance in the same pass over all samples.
     """
-    points = materialise(profiles, "profiles").withColumn("features", array_to_vector("profile"))
-    clusters = points.select("profile").distinct().limit(clusters).count()
+    points = materialise(profiles, "profiles")
+    few = points.groupBy("profile").count().orderBy(F.xxhash64("profile")).limit(_START_PROFILES)
+    few = few.toArrow()
+    clusters = min(clusters, len(few))
     if clusters < 2:
         return points.selectExpr("sample_id", "total_lipid", "0 AS cluster", "0D AS distance")
+    seeds, copies = as_matrix(few["profile"]), few["count"].to_numpy()
 
-    def fit(start: int) -> KMeansModel:
-        # Where profiles repeat a lot, a seeding step may find only one that is new.
-        kmeans = KMeans(k=clusters, initSteps=clusters + 1, maxIter=100, predictionCol="found")
-        return kmeans.setSeed(seed + start).fit(points)
+    def on_few(centres: np.ndarray) -> np.ndarray:
+        return _cluster_sums(seeds, centres, copies)
 
-    with ThreadPoolExecutor(restarts) as pool:
-        models = list(
-            pool.map(inheritable_thread_target(points.sparkSession)(fit), range(restarts))
-        )
-    best = min(
-        models, key=lambda model: (-len(_filled_clusters(model)), model.summary.trainingCost)
-    )
+    def on_all(centres: np.ndarray) -> np.ndarray:
+        sums = sum_over_rows(points, "profile", partial(_cluster_sums, centres=centres))
+        return sums.reshape(restarts, clusters, -1)
 
-    number = F.array_position(F.lit(_filled_clusters(best)), F.col("found")).cast("int") - 1
-    assigned = best.transform(points).withColumn("cluster", number)
-    places = range(len(best.clusterCenters()[0]))
-    centres = assigned.groupBy("cluster").agg(
-        *expressions(**{f"centre_{i}": f"avg(profile[{i}])" for i in places})
-    )
-    squares = " + ".join(f"pow(profile[{i}] - centre_{i}, 2)" for i in places)
-    return attach(assigned, centres, ["cluster"]).selectExpr(
-        "sample_id", "total_lipid", "cluster", f"sqrt({squares}) AS distance"
+    chance = np.random.default_rng(seed)
+    centres = np.stack([_spread_seeds(seeds, copies, clusters, chance) for _ in range(restarts)])
+    _, centres = converge(centres, partial(_move_centres, on_few), tolerance=1e-6)
+    centres, means = converge(centres, partial(_move_centres, on_all), tolerance=1e-4)
+
+    sizes, costs = np.moveaxis(on_all(centres)[..., :2], 2, 0)
+    best = np.lexsort([costs.sum(axis=1), (sizes == 0).sum(axis=1)])[0]
+    centres, means = centres[best, sizes[best] > 0], means[best, sizes[best] > 0]
+    return (
+        points.withColumn("squares", F.expr(_squared_distances(centres)))
+        .withColumn("cluster", F.expr("int(array_position(squares, array_min(squares))) - 1"))
+        .withColumn("distance", F.expr(f"sqrt({_squared_distances(means)}[cluster])"))
+        .select("sample_id", "total_lipid", "cluster", "distance")
     )
 
 
@@ -99,8 +99,39 @@ def principal_components(
     )
 
 
-def _filled_clusters(model: KMeansModel) -> list[int]:
-    return [cluster for cluster, size in enumerate(model.summary.clusterSizes) if size]
+def _spread_seeds(
+    points: np.ndarray, copies: np.ndarray, count: int, chance: np.random.Generator
+) -> np.ndarray:
+    """K-means++: draw each seed in proportion to its squared distance from the earlier ones."""
+    seeds, squares = [], np.full(len(points), 2.0)
+    for _ in range(count):
+        seeds.append(chance.choice(points, p=copies * squares / (copies @ squares)))
+        squares = np.minimum(squares, ((points - seeds[-1]) ** 2).sum(axis=1))
+    return np.array(seeds)
+
+
+def _cluster_sums(points: np.ndarray, centres: np.ndarray, copies: np.ndarray | int = 1) -> np.ndarray:
+    """For every start and cluster: its size, its squared distances and the sum of its points."""
+    squares = ((points - centres[:, :, None]) ** 2).sum(axis=3)
+    members = (squares.argmin(axis=1)[:, None] == np.arange(centres.shape[1])[:, None]) * copies
+    return np.dstack([members.sum(axis=2), (members * squares).sum(axis=2), members @ points])
+
+
+def _move_centres(
+    add_up: Callable[[np.ndarray], np.ndarray], centres: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """The cost of the best start, and every centre moved to the mean of its cluster."""
+    sizes, costs, sums = np.split(add_up(centres), [1, 2], axis=2)
+    return costs.sum(axis=1).min(), np.where(sizes > 0, sums / np.maximum(sizes, 1), centres)
+
+
+def _squared_distances(centres: np.ndarray) -> str:
+    """SQL for the list of squared distances from ``profile`` to each of the centres."""
+    sums = (
+        " + ".join(f"pow(profile[{i}] - {float(value)!r}D, 2)" for i, value in enumerate(centre))
+        for centre in centres
+    )
+    return f"array({', '.join(sums)})"
 
 
 def _decompose(

@@ -10,12 +10,14 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brackish import schemas
 from brackish.analytics.series import SERIES, comparable
 from brackish.functions import expressions
 from brackish.functions.numbers import percentage_or_null
 from brackish.operators.joins import attach, broadcast_if_small
 from brackish.operators.samples import BODY_MEASURES
-from brackish.runtime import materialise
+from brackish.runtime import literal_rows, materialise
+from brackish.sinks.files import write_parquet
 from brackish.vocabulary import DRY_WEIGHT_CODE, FAT_CODE, IMPACTED_SITES, REFERENCE_SITE
 
 FIRST_HELD_OUT_YEAR = 2022
@@ -28,6 +30,13 @@ _MAX_LEVEL_DEVIATION = 3.0
 # A substance group's own excess is scaled down, and so has to earn its weight against the penalty.
 _GROUP_SCALE = 0.25
 
+_QUALITY = schemas.struct(
+    metric=schemas.TEXT,
+    held_out_samples=schemas.LONG,
+    model=schemas.NUMBER,
+    baseline=schemas.NUMBER,
+)
+
 logger = logging.getLogger(__name__)
 
 
@@ -41,16 +50,13 @@ class Predictions:
     model: float | None
     baseline: float | None
 
-    def report(self) -> DataFrame:
-        """Log the held-out quality and return the rows."""
-        logger.info(
-            "%s on %d held-out samples: %s, against %s for the baseline",
-            self.metric,
-            self.held_out_samples,
-            self.model,
-            self.baseline,
-        )
-        return self.rows
+    def write(self, folder: str) -> DataFrame:
+        """Store the ``predictions`` with their held-out ``quality`` beside them, and return them."""
+        stored = write_parquet(self.rows, f"{folder}/predictions")
+        figures = self.metric, self.held_out_samples, self.model, self.baseline
+        write_parquet(literal_rows(stored.sparkSession, [figures], _QUALITY), f"{folder}/quality")
+        logger.info("%s on %d held-out samples: %s, against %s for the baseline", *figures)
+        return stored
 
 
 def impute_fat(results: DataFrame, first_held_out_year: int = FIRST_HELD_OUT_YEAR) -> Predictions:
@@ -90,9 +96,9 @@ def impute_fat(results: DataFrame, first_held_out_year: int = FIRST_HELD_OUT_YEA
 
     typical = {f"typical_{name}": f"avg({name})" for name in ["target", *traits]}
     examples = samples.where("target IS NOT NULL")
-    tissues = examples.groupBy("art", "organ").agg(*expressions(**typical))
+    tissues = materialise(examples.groupBy("art", "organ").agg(*expressions(**typical)), "tissues")
     deviations = [_clip(f"{name} - typical_{name}", _MAX_TRAIT_DEVIATION) for name in traits]
-    described = attach(samples, tissues, ["art", "organ"]).withColumns(
+    described = attach(samples, broadcast_if_small(tissues), ["art", "organ"]).withColumns(
         {
             "baseline": F.coalesce("typical_target", F.lit(overall)),
             "inputs": F.expr(f"array({', '.join(deviations)})"),

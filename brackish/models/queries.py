@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brackish.archive import Archive
 from brackish.models import adjustments, apportionment, lognormal, patterns, predictions, surface
+from brackish.models.effects import condition_on_exposure
 from brackish.operators.samples import specimen_biology
+from brackish.runtime import scratch_path
 
 
 def fit_censored_lognormal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,12 +33,14 @@ def length_adjusted_mercury(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_fat_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted fat content for every sample, so that all results can go on lipid weight."""
-    return predictions.impute_fat(Archive(spark, data_dir).results).report()
+    predicted = predictions.impute_fat(Archive(spark, data_dir).results)
+    return predicted.write(scratch_path(spark, "fat"))
 
 
 def classify_impacted_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each sample looks like one from an impacted site, also where nobody has judged."""
-    return predictions.classify_impacted(Archive(spark, data_dir).measurements()).report()
+    scored = predictions.classify_impacted(Archive(spark, data_dir).measurements())
+    return scored.write(scratch_path(spark, "impact"))
 
 
 def cluster_congener_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,13 +54,21 @@ def congener_principal_components(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def apportion_contaminant_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sample's PCBs, split into contributions from three learned source profiles."""
-    return apportionment.apportion_sources(_pcb_profiles(spark, data_dir))
+    """Each sample's contaminants, split into contributions from three learned source profiles."""
+    levels = apportionment.contaminant_levels(Archive(spark, data_dir).weight_bases)
+    return apportionment.apportion_sources(levels)
 
 
 def interpolate_concentration_surface(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted concentrations, with intervals, for the map cells at and between the stations."""
-    return surface.interpolate_surface(Archive(spark, data_dir).measurements(positions=True))
+    """Predicted concentrations, with intervals, for every series along the whole coast."""
+    archive = Archive(spark, data_dir)
+    return surface.interpolate_surface(archive.measurements(positions=True), archive.coast_cells)
+
+
+def fit_condition_on_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How body condition goes with each contaminant, among fish of the same station and year."""
+    archive = Archive(spark, data_dir)
+    return condition_on_exposure(archive.weight_bases, specimen_biology(archive.results))
 
 
 def _pcb_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,15 @@
-"""Concentration maps between the stations, by local simple kriging of log levels.
+"""Concentration maps between the stations, by local kriging of log levels.
 
 Stations are averaged per map cell, and the map is cut into tiles that are solved on their own,
 each with a margin of cells around it. The size of a tile's system is thus fixed by the geometry,
-however many stations crowd into it.
+however many stations crowd into it. All series share one fitted correlation range, and a sparse
+series borrows its variances from the others, so even a single station gives a map.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brackish.analytics.series import SERIES, comparable
-from brackish.functions import expressions
-from brackish.functions.numbers import is_finite
-from brackish.operators.joins import attach
-from brackish.runtime import materialise
+from brackish.functions import constant, expressions
+from brackish.operators.joins import attach, broadcast_if_small
+from brackish.runtime import materialise, spread
 
 _EARTH_RADIUS_KM = 6371.0
 _Z_95 = 1.959964
 _TILE_CELLS = 8
-_MARGIN_CELLS = 4
+_MARGIN_CELLS = 8
+# The variances of all series together weigh as much as this many stations of a single one.
+_POOLED_STATIONS = 6
 
 _BLOCK = ("cell_row", "cell_col", "latitude", "longitude", "stations", "log_level")
 _ESTIMATE = ("cell_row", "cell_col", "stations", "log_level", "log_error")
@@ -31,41 +34,54 @@ _ESTIMATE = ("cell_row", "cell_col", "stations", "log_level", "log_error")
 
 @dataclass(frozen=True)
 class Surface:
-    """The map's cells, and how far a station's level is taken to carry.
-
-    Levels decorrelate exponentially over ``range_km``. Only cells within ``reach_cells`` of a
-    station are mapped, which keeps the map to the sampled coast.
-    """
+    """The map's cells, and the candidates for the distance over which levels decorrelate."""
 
     rows_per_degree: int = 4
     columns_per_degree: int = 2
-    range_km: float = 40.0
-    reach_cells: int = 1
-    min_stations: int = 10
+    ranges_km: tuple[float, ...] = (20.0, 40.0, 80.0, 160.0, 320.0, 640.0)
 
-    def __post_init__(self) -> None:
-        if not 0 <= self.reach_cells <= _MARGIN_CELLS:
-            raise ValueError(f"reach_cells must be from 0 to {_MARGIN_CELLS}")
+    def centres(self, cells: np.ndarray) -> np.ndarray:
+        return _on_globe((cells + 0.5) / (self.rows_per_degree, self.columns_per_degree))
 
 
-def interpolate_surface(measurements: DataFrame, surface: Surface = Surface()) -> DataFrame:
-    """For each series and cell: the level to expect at a new station, and a 95% interval for it."""
-    blocks = materialise(_cell_blocks(measurements, surface), "blocks")
+class _Tile(NamedTuple):
+    """One series on one tile: the blocks in and around it, and the series' moments."""
 
-    def tiles(cell: str) -> str:
-        ends = (f"floor(({cell} {sign} {_MARGIN_CELLS}) / {_TILE_CELLS})" for sign in "-+")
-        return f"explode(sequence({', '.join(ends)}))"
+    blocks: np.ndarray
+    tile_row: int
+    tile_col: int
+    mean: float
+    mean_variance: float
+    sill: float
+    nugget: float
 
-    neighbourhoods = (
-        attach(blocks, _variance_components(blocks, surface), SERIES, "inner")
-        .withColumn("tile_row", F.expr(tiles("cell_row")))
-        .withColumn("tile_col", F.expr(tiles("cell_col")))
-        .groupBy(*SERIES, "mean", "sill", "nugget", "tile_row", "tile_col")
-        .agg(*expressions(blocks=f"flatten(collect_list(array({', '.join(_BLOCK)})))"))
-    )
-    schema = [f"{name} string" for name in SERIES] + [f"{name} double" for name in _ESTIMATE]
-    estimates = neighbourhoods.mapInArrow(partial(_krige_tiles, surface=surface), ", ".join(schema))
-    return estimates.select(
+
+def interpolate_surface(
+    measurements: DataFrame, coast: DataFrame | None = None, surface: Surface = Surface()
+) -> DataFrame:
+    """For each series and cell: the level to expect at a new station, and a 95% interval for it.
+
+    Every series with a located station is mapped in its own cells and in all those of ``coast``,
+    which lists ``cell_row`` and ``cell_col``. Without a coast, the map reaches as far from the
+    stations as the fitted ``range_km``, within the tiles' margin.
+    """
+    blocks = materialise(_cell_blocks(measurements, surface), "blocks")
+    moments = materialise(_variance_components(blocks), "moments")
+    sampled = attach(_neighbourhoods(blocks), broadcast_if_small(moments), SERIES)
+    tiles = sampled = materialise(sampled, "tiles")
+    range_km = _fit_range(sampled, surface.ranges_km)
+
+    listed = None
+    if coast is not None:
+        listed = _cells_by_tile(coast, surface)
+        places = [dict(zip(("tile_row", "tile_col"), place)) for place in listed]
+        along_coast = F.inline(constant(places, "array<struct<tile_row: long, tile_col: long>>"))
+        keys = [*SERIES, "tile_row", "tile_col"]
+        unsampled = attach(moments.select("*", along_coast), sampled.select(*keys), keys, "anti")
+        tiles = materialise(sampled.unionByName(unsampled.withColumn("blocks", F.array())), "tiles")
+
+    krige = partial(_krige, surface=surface, range_km=range_km, listed=listed)
+    return _map_tiles(tiles, krige, _ESTIMATE).select(
         *SERIES,
         *expressions(
             latitude=f"(cell_row + 0.5D) / {surface.rows_per_degree}",
@@ -74,6 +90,7 @@ def interpolate_surface(measurements: DataFrame, surface: Surface = Surface()) -
             predicted="exp(log_level)",
             lower=f"exp(log_level - {_Z_95}D * log_error)",
             upper=f"exp(log_level + {_Z_95}D * log_error)",
+            range_km=f"{range_km}D",
         ),
     )
 
@@ -87,7 +104,7 @@ def _cell_blocks(measurements: DataFrame, surface: Surface) -> DataFrame:
     )
     return (
         comparable(measurements, "station_name", positive=True)
-        .where(is_finite("latitude") & is_finite("longitude"))
+        .where("abs(latitude) <= 90 AND abs(longitude) <= 180")
         .groupBy(*SERIES, "station_name")
         .agg(*expressions(**position, level="avg(ln(value))"))
         .groupBy(*SERIES, *cell)
@@ -102,71 +119,126 @@ def _cell_blocks(measurements: DataFrame, surface: Surface) -> DataFrame:
     )
 
 
-def _variance_components(blocks: DataFrame, surface: Surface) -> DataFrame:
+def _variance_components(blocks: DataFrame) -> DataFrame:
     """Split the variance between stations into a regional ``sill`` and a local ``nugget``.
 
-    The nugget is what stations in the same cell still differ by. It starts from half the total,
-    with the weight of one pair of stations, because a sparse series may have no such pair.
+    The nugget is what stations in the same cell still differ by. The pooled figures themselves
+    start from a variance of one, half of it local, with the weight of one station.
     """
     mean = "sum(stations * log_level) / sum(stations)"
     between = f"sum(stations * log_level * log_level) - sum(stations) * pow({mean}, 2)"
-    moments = blocks.groupBy(*SERIES).agg(
+    sums = blocks.groupBy(*SERIES).agg(
         *expressions(
-            all_stations="sum(stations)",
+            n="sum(stations)",
+            cells="count(*)",
             mean=mean,
-            total=f"greatest(try_divide({between} + sum(scatter), sum(stations) - 1), 1e-12)",
+            squares=f"greatest({between} + sum(scatter), 0)",
             within="sum(scatter)",
-            pairs="sum(stations - 1)",
         )
     )
+    total, nugget = sums.selectExpr(
+        "coalesce((sum(squares) + 1) / (sum(n - 1) + 1), 1)",
+        "coalesce((sum(within) + 0.5D) / (sum(n - cells) + 1), 0.5D)",
+    ).first()
+    prior = _POOLED_STATIONS
+    local = f"(within + {prior} * total * {nugget / total!r}D) / (n - cells + {prior})"
     return (
-        moments.where(f"all_stations >= {surface.min_stations}")
-        .withColumn("nugget", F.expr("least((within + total / 2) / (pairs + 1), total)"))
-        .selectExpr(*SERIES, "mean", "total - nugget AS sill", "nugget")
+        sums.withColumn("total", F.expr(f"(squares + {prior * total!r}D) / (n - 1 + {prior})"))
+        .withColumn("nugget", F.expr(f"least({local}, total)"))
+        .withColumn("sill", F.expr("total - nugget"))
+        .selectExpr(*SERIES, "mean", "sill / cells + nugget / n AS mean_variance", "sill", "nugget")
+    )
+
+
+def _neighbourhoods(blocks: DataFrame) -> DataFrame:
+    def tiles(cell: str) -> str:
+        ends = (f"floor(({cell} {sign} {_MARGIN_CELLS}) / {_TILE_CELLS})" for sign in "-+")
+        return f"explode(sequence({', '.join(ends)}))"
+
+    return (
+        blocks.withColumn("tile_row", F.expr(tiles("cell_row")))
+        .withColumn("tile_col", F.expr(tiles("cell_col")))
+        .groupBy(*SERIES, "tile_row", "tile_col")
+        .agg(*expressions(blocks=f"flatten(collect_list(array({', '.join(_BLOCK)})))"))
     )
 
 
-def _krige_tiles(batches: Iterator[pa.RecordBatch], surface: Surface) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        tiles = batch.drop_columns([*SERIES, "blocks"]).to_pylist()
-        estimates = [
-            _krige_tile(blocks.values.to_numpy().reshape(-1, len(_BLOCK)), surface, **tile)
-            for tile, blocks in zip(tiles, batch["blocks"])
-        ]
-        owners = np.repeat(np.arange(len(tiles)), [len(cells) for cells in estimates])
-        columns = [*batch.select(SERIES).take(owners).columns, *np.concatenate(estimates).T]
-        yield pa.record_batch(columns, names=[*SERIES, *_ESTIMATE])
-
-
-def _krige_tile(
-    blocks: np.ndarray,
-    surface: Surface,
-    tile_row: int,
-    tile_col: int,
-    mean: float,
-    sill: float,
-    nugget: float,
-) -> np.ndarray:
-    """The estimates for those cells of one tile that lie within reach of a block."""
-    known_cells, known_places, stations, levels = blocks[:, :2], blocks[:, 2:4], *blocks[:, 4:].T
-    cells = np.indices((_TILE_CELLS, _TILE_CELLS)).reshape(2, -1).T
-    cells += _TILE_CELLS * np.array([tile_row, tile_col])
-    steps = np.abs(cells[:, None] - known_cells).max(axis=2)
-    in_reach = steps.min(axis=1) <= surface.reach_cells
-    centres = (cells[in_reach] + 0.5) / (surface.rows_per_degree, surface.columns_per_degree)
-
-    points = _on_globe(np.concatenate([known_places, centres]))
-    distances = np.linalg.norm(points[: len(blocks), None] - points, axis=2)
-    among, towards = np.hsplit(sill * np.exp(-distances / surface.range_km), [len(blocks)])
-    weights = np.linalg.solve(among + np.diag(nugget / stations), towards)
-    return np.column_stack(
-        [
-            cells[in_reach],
-            (steps[in_reach] == 0) @ stations,
-            mean + (levels - mean) @ weights,
-            np.sqrt(nugget + sill - (weights * towards).sum(axis=0)),
-        ]
+def _cells_by_tile(coast: DataFrame, surface: Surface) -> dict[tuple[int, int], int]:
+    """For each tile, one bit per listed cell. The size of the globe bounds the number of tiles."""
+    place = f"pmod(cell_row, {_TILE_CELLS}) * {_TILE_CELLS} + pmod(cell_col, {_TILE_CELLS})"
+    masks = (
+        coast.where(F.abs("cell_row") <= 90 * surface.rows_per_degree)
+        .where(F.abs("cell_col") <= 180 * surface.columns_per_degree)
+        .groupBy(*(F.floor(F.col(name) / _TILE_CELLS) for name in ("cell_row", "cell_col")))
+        .agg(F.expr(f"bit_or(shiftleft(1L, {place}))"))
     )
+    return {(row, column): mask for row, column, mask in masks.collect()}
+
+
+def _map_tiles(
+    tiles: DataFrame, solve: Callable[[_Tile], np.ndarray], columns: tuple[str, ...]
+) -> DataFrame:
+    """The rows of numbers that ``solve`` gives for each tile, after the tile's series."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            figures = batch.drop_columns([*SERIES, "blocks"]).to_pylist()
+            results = [
+                solve(_Tile(blocks.values.to_numpy().reshape(-1, len(_BLOCK)), **tile))
+                for tile, blocks in zip(figures, batch["blocks"])
+            ]
+            owners = np.repeat(np.arange(len(results)), [len(rows) for rows in results])
+            values = [*batch.select(SERIES).take(owners).columns, *np.concatenate(results).T]
+            yield pa.record_batch(values, names=[*SERIES, *columns])
+
+    schema = [f"{name} string" for name in SERIES] + [f"{name} double" for name in columns]
+    return spread(tiles).mapInArrow(run, ", ".join(schema))
+
+
+def _fit_range(tiles: DataFrame, candidates: tuple[float, ...]) -> float:
+    """The range under which each cell's level is best foretold by all the other cells around it."""
+
+    def surprises(tile: _Tile) -> np.ndarray:
+        own = (tile.blocks[:, :2] // _TILE_CELLS == (tile.tile_row, tile.tile_col)).all(axis=1)
+        if not own.any():
+            return np.empty((0, 2))
+        precisions = np.linalg.inv(_covariances(tile, np.reshape(candidates, (-1, 1, 1))))
+        certainty = np.diagonal(precisions, axis1=1, axis2=2)
+        losses = (precisions @ (tile.blocks[:, 5] - tile.mean)) ** 2 / certainty - np.log(certainty)
+        return np.column_stack([candidates, losses[:, own].sum(axis=1)])
+
+    totals = _map_tiles(tiles, surprises, ("range_km", "loss")).groupBy("range_km").sum("loss")
+    losses = dict(totals.collect())
+    return min(candidates, key=lambda candidate: round(losses.get(candidate, 0.0), 6))
+
+
+def _covariances(tile: _Tile, range_km: float | np.ndarray) -> np.ndarray:
+    places = _on_globe(tile.blocks[:, 2:4])
+    regional = tile.sill * np.exp(-_distances(places, places) / range_km)
+    return regional + np.diag(tile.nugget / tile.blocks[:, 4])
+
+
+def _krige(tile: _Tile, surface: Surface, range_km: float, listed: dict | None) -> np.ndarray:
+    """The estimates for the mapped cells of one tile. Far from all blocks that is the mean."""
+    corner, (stations, levels) = (tile.tile_row, tile.tile_col), tile.blocks[:, 4:].T
+    cells = np.indices((_TILE_CELLS, _TILE_CELLS)).reshape(2, -1).T + _TILE_CELLS * np.array(corner)
+    within = (cells[:, None] == tile.blocks[:, :2]).all(axis=2) @ stations
+    distances = _distances(_on_globe(tile.blocks[:, 2:4]), surface.centres(cells))
+    if listed is None:
+        mapped = (within > 0) | (distances <= range_km).any(axis=0)
+    else:
+        mapped = (within > 0) | (listed.get(corner, 0) >> np.arange(len(cells)) & 1 == 1)
+
+    towards = tile.sill * np.exp(-distances[:, mapped] / range_km)
+    weights = np.linalg.solve(_covariances(tile, range_km), towards)
+    variance = tile.nugget + tile.sill - (weights * towards).sum(axis=0)
+    variance += tile.mean_variance * (1 - weights.sum(axis=0)) ** 2
+    predicted = tile.mean + (levels - tile.mean) @ weights
+    return np.column_stack([cells[mapped], within[mapped], predicted, np.sqrt(variance)])
+
+
+def _distances(origins: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    return np.linalg.norm(origins[:, None] - targets, axis=2)
 
 
 def _on_globe(degrees: np.ndarray) -> np.ndarray:

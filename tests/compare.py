@@ -20,6 +20,7 @@ INPUT_TABLES = (
     "tissue_factors",
     "lookup_files",
     "factor_workbooks",
+    "coast_cells",
 )
 
 

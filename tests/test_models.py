@@ -10,7 +10,9 @@ from hypothesis import strategies as st
 from pyspark.sql import DataFrame
 
 from brackish.models import queries
-from brackish.models.apportionment import apportion_sources
+from brackish.models.adjustments import station_adjusted_year_index
+from brackish.models.apportionment import apportion_sources, contaminant_levels
+from brackish.models.fitting import ConvergenceError, converge
 from brackish.models.lognormal import fit_censored_lognormal, maximise_likelihood
 from brackish.models.patterns import (
     INDICATOR_PCBS,
@@ -185,12 +187,58 @@ def test_planted_sources_are_recovered_despite_wrong_units(spark):
     levels = 100 * (shares @ sources + 1e-4) * chance.lognormal(0, 0.02, (300, 7))
     levels[:4, 2] *= 1000
 
-    found = apportion_sources(profiles_of(spark, levels)).toPandas()
-    assert dict(found[["source", "marker"]].values) == {0: "CB28", 1: "CB94", 2: "CB180"}
-    amounts = found.pivot(index="sample_id", columns="source", values="ng_g_lipid").values
-    assert (amounts >= 0).all()
-    np.testing.assert_allclose(amounts.sum(axis=1), levels.sum(axis=1))
-    assert np.abs(amounts / levels.sum(axis=1, keepdims=True) - shares)[4:].mean() < 0.03
+    levels[200:, 1::2] = np.nan
+
+    rows = [
+        {"sample_id": f"{sample:04d}", "contaminant": INDICATOR_PCBS[place], "value": level}
+        for (sample, place), level in np.ndenumerate(levels)
+    ]
+    measured = contaminant_levels(express_on_weight_bases(builders.measurements(spark, rows)))
+    found = apportion_sources(measured).toPandas()
+    planted = dict(zip(INDICATOR_PCBS, sources.argmax(axis=0)))
+    found["planted"] = found["marker"].map(planted)
+    amounts = found.pivot(index="sample_id", columns="planted", values="ng_g_wet").values
+    assert (amounts >= 0).all() and set(found["substances"]) == {4, 7}
+    np.testing.assert_allclose(amounts.sum(axis=1), np.nansum(levels, axis=1))
+    truth = 100 * shares * (np.isfinite(levels) @ sources.T)
+    assert np.abs(amounts - truth)[4:].mean() < 3
+
+
+def test_a_fit_that_does_not_converge_is_an_error():
+    with pytest.raises(ConvergenceError):
+        converge(1.0, lambda loss: (loss, 0.99 * loss), tolerance=1e-3)
+
+
+def test_the_year_index_covers_whatever_years_there_are(spark):
+    rows = builders.measurements(spark, [{"year": year} for year in range(2012, 2025)])
+    assert tuples(station_adjusted_year_index(rows), "year") == tuples(rows, "year")
+    assert station_adjusted_year_index(rows.limit(0)).isEmpty()
+
+
+def test_sparse_series_are_mapped_along_the_whole_coast_with_honest_intervals(spark):
+    chance = np.random.default_rng(5)
+    latitudes = (np.arange(224, 264) + 0.5) / 4
+
+    def levels(series: int) -> np.ndarray:
+        return np.exp(series % 7 + np.sin(latitudes + series) + chance.normal(0, 0.3, 40))
+
+    rows = [
+        {"contaminant": str(series), "station_name": str(at), "value": value}
+        | {"latitude": latitudes[at], "longitude": 18.25}
+        for series in range(90)
+        for at in chance.choice(40, 1 + series % 3 if series < 80 else 25, replace=False)
+        for value in [levels(series)[at]]
+    ]
+    coast = spark.range(224, 264).selectExpr("id AS cell_row", "36 AS cell_col")
+    cells = interpolate_surface(builders.measurements(spark, rows), coast).toPandas()
+    cells = cells.astype({"contaminant": int}).sort_values(["contaminant", "latitude"])
+    assert len(cells) == 90 * 40 and cells["range_km"].min() > 40
+
+    unseen = np.concatenate([levels(series) for series in range(90)])
+    covered = (cells["lower"] <= unseen) & (unseen <= cells["upper"])
+    width, sparse = np.log(cells["upper"] / cells["lower"]), cells["contaminant"] < 80
+    assert 0.9 <= covered[sparse].mean() < 0.995 and covered[~sparse].mean() >= 0.9
+    assert width[sparse].mean() > width[~sparse].mean()
 
 
 def test_the_surface_predicts_stations_that_it_has_not_seen(spark):
@@ -217,17 +265,26 @@ def test_the_surface_predicts_stations_that_it_has_not_seen(spark):
     assert judged["value"].between(judged["lower"], judged["upper"]).mean() >= 0.9
 
 
-def test_sources_and_surface_hold_up_on_the_odd_tables(spark, odd_dir, pcb_levels):
+def test_every_sample_is_apportioned_and_every_series_is_mapped(spark, odd_dir, positive):
     parts = queries.apportion_contaminant_sources(spark, odd_dir).toPandas()
-    totals = parts.groupby("sample_id")["ng_g_lipid"].sum()
-    np.testing.assert_allclose(totals, pcb_levels.sum(axis=1))
-    shares = pcb_levels.div(totals, axis=0)
-    assert parts["misfit"].median() < 0.5 * np.median(
-        np.linalg.norm(shares - shares.mean(), axis=1)
-    )
+    bases = run_statement("express_on_weight_bases", odd_dir).to_pandas()
+    usable = bases.query("ng_g_wet > 0 or ng_g_lipid > 0 or ng_g_dry > 0")
+    assert set(parts["sample_id"]) == set(usable["sample_id"].dropna())
+    np.testing.assert_allclose(parts.groupby("sample_id")["share"].sum(), 1)
+    wet = bases.groupby("sample_id").filter(lambda rows: (rows["ng_g_wet"] > 0).all())
+    levels = wet.pivot_table("ng_g_wet", "sample_id", "contaminant")
+    fits = parts.groupby("sample_id").agg({"ng_g_wet": "sum", "misfit": "max"}).loc[levels.index]
+    np.testing.assert_allclose(fits["ng_g_wet"], levels.sum(axis=1))
+    relative = levels / np.exp(np.log(levels).mean())
+    one_source = np.sqrt((1 - relative.mean(axis=1) ** 2 / (relative**2).mean(axis=1)).clip(0))
+    assert fits["misfit"].median() < one_source.median()
 
     cells = queries.interpolate_concentration_surface(spark, odd_dir).toPandas()
-    assert len(cells) > 0 and np.isfinite(cells["upper"]).all()
+    located = positive[np.isfinite(positive["latitude"]) & positive["station_name"].notna()]
+    sizes = cells.groupby(SERIES).size()
+    assert set(sizes.index) == set(located.groupby(SERIES).groups)
+    assert sizes.min() >= spark.read.parquet(f"{odd_dir}/coast_cells.parquet").count()
+    assert np.isfinite(cells["upper"]).all()
     assert cells.eval("0 < lower < predicted < upper").all()
 
 
@@ -252,7 +309,7 @@ def test_imputed_fat_beats_the_tissue_mean_on_later_years(spark, odd_dir):
     assert model_error.mean() < baseline_error.mean()
 
 
-def test_held_out_fat_readings_do_not_leak_into_predictions(spark):
+def test_held_out_fat_readings_do_not_leak_into_predictions(spark, tmp_path):
     def predict(*readings):
         fat = [
             {
@@ -270,6 +327,8 @@ def test_held_out_fat_readings_do_not_leak_into_predictions(spark):
     outcome = predict(("2015-01-01", 2.0), ("2022-01-01", 8.0))
     assert tuples(outcome.rows, "predicted") == [(pytest.approx(2.0),)] * 2
     assert (outcome.held_out_samples, outcome.baseline) == (1, pytest.approx(math.log(4)))
+    assert outcome.write(str(tmp_path)).count() == 2
+    assert spark.read.parquet(f"{tmp_path}/quality").first().baseline == outcome.baseline
     assert tuples(predict(("2022-01-01", 8.0)).rows, "measured", "predicted") == [(8.0, None)]
 
 
