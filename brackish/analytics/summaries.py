@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from brackish.analytics.series import GEOMETRIC_MEAN, SERIES, comparable
 from brackish.functions import expressions
-from brackish.operators.medians import medians
+from brackish.operators.joins import attach, broadcast_if_small
+from brackish.operators.medians import MAX_SORTED_VALUES, medians
 from brackish.operators.ordering import running_total, slice_groups
 from brackish.operators.selection import map_source_columns
+from brackish.runtime import materialise
 from brackish.vocabulary import LIPOPHILIC_GROUPS, LIVER, MUSCLE, PFAS
 
 # The columns of the exposure matrix: contaminant, organ and weight basis of each.
@@ -31,21 +33,37 @@ _SKETCH_BITS = 14
 _HALF = 0.5 - 1e-9
 
 
-def station_year_summary(measurements: DataFrame) -> DataFrame:
-    """Counts, extremes, median and geometric mean for each station, year and series."""
+def station_year_summary(measurements: DataFrame, max_rows: int = MAX_SORTED_VALUES) -> DataFrame:
+    """Counts, extremes, median and geometric mean for each station, year and series.
+
+    The input is read once. A group of up to ``max_rows`` gets all its figures in one aggregate;
+    a larger one is spread over many tasks. The results are exact either way.
+    """
     keys = ["station_name", "year", *SERIES]
-    rows = comparable(measurements, "station_name")
-    totals = rows.groupBy(*keys).agg(
-        *expressions(
-            censored="count_if(is_censored)",
-            samples="count(DISTINCT sample_id)",
-            lowest="min(value)",
-            highest="max(value)",
-            geometric_mean=GEOMETRIC_MEAN,
-        )
+    narrow = comparable(measurements, "station_name").select(
+        *keys, "sample_id", "value", "is_censored"
     )
-    figures = ["results", "censored", "samples", "lowest", "median", "highest", "geometric_mean"]
-    return totals.join(medians(rows, keys), keys).select(*keys, *figures)
+    rows = materialise(narrow, "comparable")
+    figures = {
+        "results": "count(*)",
+        "censored": "count_if(is_censored)",
+        "samples": "bigint(size(collect_set(sample_id)))",
+        "lowest": "min(value)",
+        "median": "median(value)",
+        "highest": "max(value)",
+        "geometric_mean": GEOMETRIC_MEAN,
+    }
+    crowded = rows.groupBy(*keys).count().where(F.col("count") > max_rows).drop("count")
+    if crowded.isEmpty():
+        return rows.groupBy(*keys).agg(*expressions(**figures))
+
+    crowded = broadcast_if_small(materialise(crowded, "crowded-groups"))
+    small, large = (attach(rows, crowded, keys, how) for how in ("anti", "semi"))
+    mergeable = {name: sql for name, sql in figures.items() if name not in ("results", "median")}
+    mergeable["samples"] = "count(DISTINCT sample_id)"
+    totals = large.groupBy(*keys).agg(*expressions(**mergeable))
+    narrowed = totals.join(medians(large, keys, max_sorted=max_rows), keys)
+    return small.groupBy(*keys).agg(*expressions(**figures)).unionByName(narrowed)
 
 
 def substance_group_sums(

@@ -3,13 +3,15 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from brackish import catalogue
+from brackish import catalogue, schemas
 from brackish.archive import Archive
 from brackish.operators.joins import attach, broadcast_if_small
 from brackish.plans.observations import harmonise_observations
+from brackish.sources import pages
+from brackish.streaming.base import read_stream
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -32,6 +34,69 @@ def archive(spark, data_root, configure):
     return Archive(spark, data_root / "sf0.01")
 
 
+@pytest.fixture
+def plans_of(spark, archive, configure, monkeypatch):
+    """The plans of everything that a query stores or returns, with no automatic broadcasts."""
+    configure(NO_AUTOMATIC_BROADCAST)
+    written, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        written.append(writer._df)
+        write(writer, *arguments, **options)
+
+    def run(name: str) -> list[DataFrame]:
+        monkeypatch.setattr(DataFrameWriter, "parquet", record)
+        result = catalogue.queries()[name](spark, archive.folder)
+        return [*written, result]
+
+    return run
+
+
+def exchanges(rows: DataFrame) -> list[str]:
+    """The columns and the partitioning of every shuffle."""
+    utilities = rows.sparkSession._jvm.PythonSQLUtils
+    plan = utilities.explainString(rows._jdf.queryExecution(), "formatted")
+    return re.findall(r"\) Exchange\n(.*\n.*)", plan)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+@pytest.mark.parametrize("name", ["scan_paged_features", "resume_workbook_loading"])
+def test_no_join_shuffles_a_body_or_a_file(plans_of, monkeypatch, name, broadcast_bytes):
+    monkeypatch.setattr("brackish.jobs.workbook_loading.BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(broadcast_if_small, "__defaults__", (broadcast_bytes,))
+    keyed = [text for rows in plans_of(name) for text in exchanges(rows) if "hashpart" in text]
+    assert keyed and not any(re.search(r"\b(body|file_bytes)#", text) for text in keyed)
+
+
+def test_a_download_joins_its_walk_after_decoding(archive, configure, monkeypatch):
+    configure(NO_AUTOMATIC_BROADCAST)
+    monkeypatch.setattr(broadcast_if_small, "__defaults__", (0,))
+    walk = pages.walk_downloads(pages.count_features(archive.feature_pages))
+    features = pages.complete_features(pages.flatten_pages(archive.feature_pages), walk)
+    assert not any("body#" in text and "hashpart" in text for text in exchanges(features))
+
+
+@pytest.mark.parametrize("name", ["cluster_congener_profiles", "impute_fat_percentage"])
+def test_samples_are_never_shuffled_on_a_handful_of_keys(plans_of, name):
+    moved = [text for rows in plans_of(name) for text in exchanges(rows) if "sample_id#" in text]
+    assert moved and not any(re.search(r"hashpart.*\b(cluster|art)#", text) for text in moved)
+
+
+def test_the_summary_reads_the_observations_once(plans_of):
+    plans = [rows._jdf.queryExecution().sparkPlan() for rows in plans_of("station_year_summary")]
+    assert sum(plan.toString().count("observations.parquet") for plan in plans) == 1
+
+
+def test_only_tables_of_whole_files_are_read_in_small_batches(spark, archive):
+    def batch_rows(rows: DataFrame) -> int:
+        scan = rows._jdf.queryExecution().sparkPlan().collectLeaves().head()
+        return scan.relation().sparkSession().sessionState().conf().parquetVectorizedReaderBatchSize()
+
+    assert batch_rows(archive.feature_pages) == batch_rows(archive.workbooks) == 16
+    assert batch_rows(archive.observations) == 4096
+    assert read_stream(spark, archive.path("workbooks"), schemas.WORKBOOKS).sparkSession is spark
+
+
 def test_without_fractions_or_positions_the_long_plan_is_one_scan(archive, configure):
     configure(NO_AUTOMATIC_BROADCAST)
     plan = final_plan(archive.measurements().select("contaminant", "value"))
