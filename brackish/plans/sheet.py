@@ -28,7 +28,7 @@ def at_chosen_station(scope: SheetScope = SheetScope()) -> Column:
 def reading_columns(sheet: DataFrame) -> list[str]:
     """All columns after the last one that describes the sample."""
     last = max(map(sheet.columns.index, schemas.SHEET_SAMPLE.names))
-    return sheet.columns[last + 1 :]
+    return [name for name in sheet.columns[last + 1 :] if name != "row_id"]
 
 
 def unpivot_readings(samples: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:

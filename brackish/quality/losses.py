@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from brackish import vocabulary
+from brackish import schemas, vocabulary
 from brackish.functions import constant, expressions
 from brackish.functions.dates import sampling_date
 from brackish.functions.measures import needs_lipid_basis, needs_tissue_factor, per_lipid_weight
@@ -23,7 +23,7 @@ from brackish.operators.reshape import unpivot_numbers
 from brackish.operators.selection import in_scope, is_regional
 from brackish.operators.translation import parse_headings
 from brackish.plans.sheet import at_chosen_station, reading_columns
-from brackish.runtime import materialise
+from brackish.runtime import literal_rows, materialise
 from brackish.settings import Scope, SheetScope
 from brackish.sinks.files import write_parquet
 from brackish.sources.sheet_layout import SheetLayout
@@ -71,13 +71,16 @@ def dropped_observations(
     )
 
 
-def write_quarantine(dropped: DataFrame, path: str) -> tuple[DataFrame, dict[str, int]]:
-    """Store dropped observations. Returns the table and the count per reason, taken on the way."""
+def write_quarantine(dropped: DataFrame, folder: str) -> DataFrame:
+    """Store and return the ``dropped`` observations. ``reasons`` beside them has their counts."""
     counted = Observation()
     tallies = expressions(**{why: f"count_if(reason = '{why}')" for why in DROP_REASONS})
-    stored = write_parquet(dropped.observe(counted, *tallies), path)
-    logger.info("quarantined in %s: %s", path, counted.get)
-    return stored, counted.get
+    stored = write_parquet(dropped.observe(counted, *tallies), f"{folder}/dropped")
+    layout = schemas.struct(reason=schemas.TEXT, results=schemas.LONG)
+    counts = literal_rows(stored.sparkSession, counted.get.items(), layout)
+    write_parquet(counts.coalesce(1), f"{folder}/reasons")
+    logger.info("quarantined in %s: %s", folder, counted.get)
+    return stored
 
 
 def sheet_reading_losses(

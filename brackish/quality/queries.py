@@ -14,7 +14,7 @@ def quarantine_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     dropped = losses.dropped_observations(
         archive.observations, archive.lookup, archive.tissue_factors
     )
-    quarantine, _ = losses.write_quarantine(dropped, scratch_path(spark, "quarantine"))
+    quarantine = losses.write_quarantine(dropped, scratch_path(spark, "quarantine"))
     return quarantine.select("feature_id", "reported_at", "ntlkemiparameterid", "reason")
 
 
