@@ -10,11 +10,15 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from brackish import catalogue, schemas
+from brackish.archive import Archive
 from brackish.jobs import publishing
 from brackish.jobs.backfill import backfill
 from brackish.jobs.feature_store import FeatureStore
+from brackish.jobs.releases import publish_update
 from brackish.jobs.revisions import Edition, refresh_years, restate
 from brackish.jobs.workbook_loading import WorkbookLoader
+from brackish.models.predictions import classify_impacted, impute_fat
+from brackish.quality.losses import dropped_observations, write_quarantine
 from brackish.runtime import build_session
 from brackish.settings import Conventions, Scope, SheetScope
 from brackish.sinks.files import write_csv, write_parquet
@@ -121,6 +125,43 @@ def load_workbooks(spark: SparkSession, given: Arguments) -> None:
     loader.load(read_workbooks(spark, given.workbooks))
 
 
+def load_sheet(spark: SparkSession, given: Arguments) -> None:
+    """Load a sheet of any layout from all workbooks into one table, matching columns by heading."""
+    publishing.load_named_sheet(
+        spark, workbooks=given.workbooks, sheet_name=given.sheet_name, output=given.output
+    )
+
+
+def release(spark: SparkSession, given: Arguments) -> None:
+    """Merge new downloads and publish a numbered release, with the list of what has changed."""
+    publish_update(
+        given.output,
+        read_table(spark, given.observations, schemas.OBSERVATIONS),
+        assemble_downloads(read_pages(spark, given.pages), f"{given.output}/failed_downloads"),
+        _edition(spark, given.lookup, given.factors),
+        _settings(Scope, given),
+        _settings(Conventions, given),
+    )
+
+
+def quarantine(spark: SparkSession, given: Arguments) -> None:
+    """Store the observations that are not published, with their reasons and a count of each."""
+    dropped = dropped_observations(
+        read_table(spark, given.observations, schemas.FEATURES),
+        read_lookup(spark, given.lookup),
+        read_tissue_factors(spark, given.factors),
+        _settings(Scope, given),
+    )
+    write_quarantine(dropped, given.output)
+
+
+def predict(spark: SparkSession, given: Arguments) -> None:
+    """Store every sample's predicted fat and impact score, each with its held-out quality."""
+    archive = Archive(spark, given.data)
+    impute_fat(archive.results).write(f"{given.output}/fat")
+    classify_impacted(archive.measurements()).write(f"{given.output}/impact")
+
+
 def stream(spark: SparkSession, given: Arguments) -> None:
     """Run a streaming job on the Parquet files that land in a folder, from its checkpoint on."""
     job = _stream_job(spark, given)
@@ -169,6 +210,10 @@ def build_parser() -> argparse.ArgumentParser:
     add(backfill_table, "table observations lookup factors", *long_plan)
     add(merge_downloads, "observations pages output")
     add(load_workbooks, "workbooks headings output", _add_sheet_name)
+    add(load_sheet, "workbooks output", _add_sheet_name)
+    add(release, "observations pages lookup factors output", _add_scope, _add_conventions)
+    add(quarantine, "observations lookup factors output", _add_scope)
+    add(predict, "data output")
     add(stream, "landing output", _add_stream_job)
     add(query, "data", _add_query, _add_csv)
     commands.add_parser("queries", help="List the named queries.").set_defaults(run=None)

@@ -32,7 +32,7 @@ class FeatureStore:
         )
 
     def exists(self) -> bool:
-        return bool(self.table.batches())
+        return self.table.next_batch() > 0
 
     def initialise(self, observations: DataFrame) -> None:
         """Start the table with the newest version of each stored feature."""
@@ -41,9 +41,12 @@ class FeatureStore:
         first = {"action": F.lit("untouched"), "merge_no": F.lit(0)}
         self.table.write(newest_stored(observations).withColumns(first), 0)
 
-    def merge(self, features: DataFrame) -> None:
-        """Let downloaded features replace the stored ones. Those without an id are set aside."""
-        merge_no = self.table.next_batch()
+    def merge(self, features: DataFrame, merge_no: int | None = None) -> DataFrame:
+        """Let downloaded features replace the stored ones, and return them with their ``action``.
+
+        Those without an id are set aside. The ``merge_no`` of the last merge does that one anew.
+        """
+        merge_no = self.table.next_batch() if merge_no is None else merge_no
         features = materialise(features, "downloaded")
         set_aside(
             features.where("feature_id IS NULL"),
@@ -51,7 +54,7 @@ class FeatureStore:
             "downloaded features have no id",
         )
         stored = (
-            self.table.read()
+            self.table.read(before=merge_no)
             .join(features.select("feature_id").distinct(), "feature_id", "semi")
             .select("feature_id", F.struct(*_FIELDS).alias("stored"))
         )
@@ -62,7 +65,7 @@ class FeatureStore:
         )
         compared = newest_downloaded(features).join(stored, "feature_id", "left")
         changes = compared.withColumns({"action": action, "merge_no": F.lit(merge_no)})
-        self.table.write(changes, merge_no)
+        return self.table.write(changes, merge_no)
 
     def read(self) -> DataFrame:
         """Every feature, with the ``action`` of the last merge that has named it."""

@@ -1,4 +1,4 @@
-"""The four publishing jobs, from input paths to a stored measurement table.
+"""The publishing jobs, from input paths to a stored table.
 
 Each job writes below its ``output`` folder: the table to ``measurements``, and next to it the
 CSV export and whatever had to be set aside. It returns the table as stored. Running a job again
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from brackish import schemas
-from brackish.operators.selection import restrict_to_scope
 from brackish.plans.observations import harmonise_observations
 from brackish.plans.sheet import harmonise_sheet
 from brackish.runtime import materialise
@@ -20,6 +19,7 @@ from brackish.sinks.files import set_aside, write_csv, write_parquet
 from brackish.sinks.measurements import MeasurementTable
 from brackish.sources import workbooks as delivered
 from brackish.sources.editions import read_lookup, read_tissue_factors
+from brackish.sources.named_sheet import read_named_sheet, typed_table
 from brackish.sources.pages import assemble_downloads, read_pages
 from brackish.sources.sheet_layout import SheetLayout
 from brackish.sources.tables import read_table
@@ -65,10 +65,8 @@ def publish_feature_pages(
 ) -> DataFrame:
     """Publish the features of all complete downloads among stored service responses."""
     features = assemble_downloads(read_pages(spark, pages), report=f"{output}/failed_downloads")
-    # The plan reads its input three times, and the JSON should be decoded once.
-    decoded = materialise(restrict_to_scope(features, scope), "features")
     rows = harmonise_observations(
-        decoded,
+        features,
         read_lookup(spark, lookup),
         read_tissue_factors(spark, factors),
         scope,
@@ -134,6 +132,19 @@ def publish_workbooks(
     return write_parquet(rows, f"{output}/measurements")
 
 
+def load_named_sheet(
+    spark: SparkSession, *, workbooks: str, sheet_name: str, output: str
+) -> DataFrame:
+    """Store a sheet of undeclared layout from all workbooks as ``table``, a column per heading."""
+    sheet_rows = read_named_sheet(delivered.read_workbooks(spark, workbooks), sheet_name)
+    set_aside(
+        delivered.rejected_workbooks(sheet_rows),
+        f"{output}/rejected_workbooks",
+        "workbooks are unreadable or lack the sheet",
+    )
+    return write_parquet(typed_table(sheet_rows), f"{output}/table")
+
+
 def _read_headings(spark: SparkSession, path: str, scope: SheetScope) -> SheetLayout:
     headings = delivered.read_layout(spark, path, scope.sheet_name)
     for heading in headings.missing_headings(scope):

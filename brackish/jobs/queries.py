@@ -10,6 +10,7 @@ from brackish.archive import Archive
 from brackish.jobs import publishing
 from brackish.jobs.backfill import backfill, completed_years
 from brackish.jobs.feature_store import FeatureStore
+from brackish.jobs.releases import publish_update
 from brackish.jobs.revisions import Edition, refresh_years, restate
 from brackish.jobs.workbook_loading import WorkbookLoader
 from brackish.operators.joins import broadcast_if_small
@@ -18,6 +19,7 @@ from brackish.runtime import literal_rows, scratch_path
 from brackish.settings import Scope, SheetScope
 from brackish.sinks.files import write_csv
 from brackish.sinks.measurements import MeasurementTable, ResearchTable
+from brackish.sources.named_sheet import pack_columns
 
 
 def harmonise_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,3 +144,25 @@ def resume_workbook_loading(spark: SparkSession, data_dir: str) -> DataFrame:
     loader.load(archive.workbooks.where("received_at < TIMESTAMP_NTZ '2025-01-01 00:00:00'"))
     loader.load(archive.workbooks)
     return loader.summary()
+
+
+def load_named_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the monitoring sheet of all workbooks by heading, and return its columns as lists."""
+    table = publishing.load_named_sheet(
+        spark,
+        workbooks=Archive(spark, data_dir).path("workbooks"),
+        sheet_name=SheetScope().sheet_name,
+        output=scratch_path(spark, "sheet"),
+    )
+    return pack_columns(table)
+
+
+def publish_release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release the stored results, then those with the downloads merged in; list what changed."""
+    archive = Archive(spark, data_dir)
+    return publish_update(
+        scratch_path(spark, "releases"),
+        archive.observations,
+        archive.downloaded_features,
+        Edition(archive.lookup, archive.tissue_factors),
+    )

@@ -2,17 +2,26 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brackish import schemas
-from brackish.operators.columns import require_columns
+from brackish.functions import constant
+from brackish.operators.columns import SchemaError, require_columns
 from brackish.runtime import materialise
 from brackish.sources.tables import read_files
 from brackish.sources.workbooks import cell_numbers, unpack_sheets
 
 FACTOR_SHEET = "HELCOM"
 
+# The headings of the lookup file's four needed columns, and the names that these get.
+LOOKUP_HEADINGS = {
+    "contaminant": "contaminant",
+    "substance_group": "substance_group",
+    "UNIK_PARAMETERKOD": "contaminant_code",
+    "CAS_number": "cas_number",
+}
+
 # A quote is escaped by doubling it, and one inside an unquoted field is an ordinary character.
 _CSV_DIALECT = {
     "escape": '"',
@@ -32,16 +41,44 @@ def newest_edition(files: DataFrame) -> DataFrame:
 
 def lookup_records(lookup_files: DataFrame) -> DataFrame:
     """The records of every ``file_text`` after its header, as text and untrimmed."""
-    lines = F.array_remove(F.regexp_extract_all("file_text", F.lit(_CSV_RECORD), 0), "")
     record = F.from_csv("line", F.lit(schemas.LOOKUP_RECORD.simpleString()), _CSV_DIALECT)
     return (
-        lookup_files.select("edition", F.posexplode(lines).alias("line_no", "line"))
+        lookup_files.select("edition", F.posexplode(_lines()).alias("line_no", "line"))
         .where("line_no > 0")
         .select("edition", record.alias("record"))
         .select("edition", "record.*")
     )
 
 
+def lookup_by_header(lookup_files: DataFrame) -> DataFrame:
+    """The numbered records of every ``file_text``, in the ``LOOKUP_HEADINGS`` wherever they stand.
+
+    A file that lacks any of them gives only a record 0, which lists its ``missing_headings``.
+    """
+    header = _raw_fields(F.coalesce(F.get("lines", 0), F.lit("")))
+    headings = F.transform(header, lambda raw: F.btrim(_unquoted(raw), F.lit(" \t")))
+    places = [F.array_position("headings", heading).cast("int") for heading in LOOKUP_HEADINGS]
+    missing = F.array_join(F.array_except(constant(list(LOOKUP_HEADINGS)), "headings"), ",")
+    lines = F.when(missing == "", F.col("lines")).otherwise(F.array(F.lit(None)))
+    values = [
+        _unquoted(F.get("fields", F.col("places")[i] - 1)).alias(name)
+        for i, name in enumerate(LOOKUP_HEADINGS.values())
+    ]
+    return (
+        lookup_files.select("edition", _lines().alias("lines"))
+        .withColumn("headings", headings)
+        .select(
+            "edition",
+            F.array(*places).alias("places"),
+            F.nullif(missing, F.lit("")).alias("missing_headings"),
+            F.posexplode(lines).alias("record_no", "line"),
+        )
+        .where("record_no > 0 OR missing_headings IS NOT NULL")
+        .withColumn("fields", _raw_fields(F.col("line")))
+        .select("edition", F.col("record_no").cast("long"), *values, "missing_headings")
+    )
+
+
 def factor_sheet_rows(factor_workbooks: DataFrame, sheet_name: str = FACTOR_SHEET) -> DataFrame:
     """The factor sheet of every file, its three columns found by heading wherever they stand.
 
@@ -80,10 +117,12 @@ def factor_records(factor_workbooks: DataFrame, sheet_name: str = FACTOR_SHEET)
 
 
 def read_lookup(spark: SparkSession, path: str) -> DataFrame:
-    """The lookup from a CSV file, a stored table, or the newest file in a table of editions."""
+    """The lookup from a CSV file, a stored table, or the newest file in a table of editions.
+
+    A CSV file is kept by hand, so it is read by its headings and refused if it lacks one.
+    """
     if path.endswith(".csv"):
-        reader = spark.read.schema(schemas.LOOKUP_RECORD).options(**_CSV_DIALECT)
-        return reader.csv(path, header=True, multiLine=True)
+        return _read_lookup_file(spark, path)
     table = spark.read.parquet(path)
     if "file_text" not in table.columns:
         return require_columns(table, schemas.LOOKUP, path)
@@ -99,3 +138,28 @@ def read_tissue_factors(spark: SparkSession, path: str) -> DataFrame:
     if "file_bytes" not in table.columns:
         return require_columns(table, schemas.TISSUE_FACTORS, path)
     return factor_records(newest_edition(require_columns(table, schemas.FACTOR_WORKBOOKS, path)))
+
+
+def _read_lookup_file(spark: SparkSession, path: str) -> DataFrame:
+    text = F.regexp_replace(F.col("file_bytes").cast("string"), "^\N{BYTE ORDER MARK}", "")
+    files = read_files(spark, path).select(F.lit(1).alias("edition"), text.alias("file_text"))
+    records = materialise(lookup_by_header(files), "lookup")
+    if refused := records.where("record_no = 0").first():
+        raise SchemaError(f"{path} lacks the headings {refused.missing_headings}")
+    renamed = records.withColumnRenamed("contaminant_code", "unik_parameterkod")
+    return renamed.select(*schemas.LOOKUP.names)
+
+
+def _lines() -> Column:
+    """The records of ``file_text`` as they are written, without blank lines."""
+    return F.array_remove(F.regexp_extract_all("file_text", F.lit(_CSV_RECORD), 0), "")
+
+
+def _raw_fields(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CSV_FIELD})"), 1)
+
+
+def _unquoted(field: Column) -> Column:
+    """The text of a field. The comma keeps one of only spaces from counting as a blank line."""
+    record = F.concat(field, F.lit(","))
+    return F.from_csv(record, F.lit("text string, rest string"), _CSV_DIALECT)["text"]

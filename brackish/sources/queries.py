@@ -7,7 +7,7 @@ from brackish.operators.selection import restrict_to_scope
 from brackish.runtime import scratch_path
 from brackish.settings import SheetScope
 from brackish.sinks.files import set_aside
-from brackish.sources import editions, pages, workbooks
+from brackish.sources import editions, named_sheet, pages, workbooks
 
 
 def scan_filtered_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,12 +44,23 @@ def scan_lookup_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return editions.lookup_records(Archive(spark, data_dir).lookup_files)
 
 
+def load_lookup_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four columns that the plans need from each lookup edition, or the headings it lacks."""
+    return editions.lookup_by_header(Archive(spark, data_dir).lookup_files)
+
+
 def scan_factor_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The muscle-to-liver factors of every edition."""
     return editions.factor_records(Archive(spark, data_dir).factor_workbooks)
 
 
 def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monitoring sheet of all workbooks, with a column of inferred type for each heading."""
+    files = Archive(spark, data_dir).workbooks
+    return named_sheet.typed_table(named_sheet.read_named_sheet(files, SheetScope().sheet_name))
+
+
+def scan_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data cells of every sheet of every workbook, typed as their columns suggest."""
     return workbooks.inferred_cells(Archive(spark, data_dir).workbooks)
 

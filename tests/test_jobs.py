@@ -10,6 +10,7 @@ from brackish import schemas
 from brackish.jobs import queries
 from brackish.jobs.backfill import backfill, completed_years
 from brackish.jobs.feature_store import FeatureStore
+from brackish.jobs.releases import Releases, publish_update
 from brackish.jobs.revisions import Edition, restate
 from brackish.jobs.workbook_loading import WorkbookLoader
 from brackish.plans.observations import harmonise_observations
@@ -212,3 +213,36 @@ def test_a_stop_between_appending_and_recording_doubles_no_samples(spark, tmp_pa
         ]
     assert loader.ledger.batches() == loader.sample_table.batches() == [1, 2]
     assert tuples(loader.rejected()) == [(2, "delivery-2.xlsx", "unreadable")]
+
+
+def test_a_release_lists_its_changes_and_appears_only_when_whole(
+    spark, tmp_path, edition, monkeypatch
+):
+    fat = {"ntlkemiparameterid": "CH12/68", "rapportkodlabb": "fatty"}
+    stored = builders.observations(spark, {}, {}, {}, {"rapportkodlabb": "fatty"}, fat)
+    sighting = schemas.struct(
+        schemas.FEATURES, fetched_at=schemas.INSTANT, page_id=schemas.LONG, feature_no=schemas.INT
+    )
+    downloaded = builders.observation_records(
+        {"matvardetal": float("inf"), "kon": "F"},
+        {"matvardetal": None},
+        {"matvardetal": 2.0 + 1e-12},
+        {"feature_id": "new"},
+        fat | {"matvardetal": 3.0},
+    )
+    update = str(tmp_path), stored, builders.table(spark, sighting, downloaded), edition
+    releases = Releases(spark, str(tmp_path))
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr("brackish.jobs.releases.release_changes", stop)
+        publish_update(*update)
+    assert releases.current() == 1
+
+    assert tuples(publish_update(*update)) == [
+        ("f0", "revised", 1, 1, "sex,value"),
+        ("f1", "withdrawn", 1, 0, None),
+        ("f3", "indirect", 1, 1, "fat_percentage"),
+        ("new", "added", 0, 1, None),
+    ]
+    assert releases.current() == 2
+    assert tuples(releases.read(1), "feature_id", "value") == [(f"f{i}", 2.0) for i in range(4)]

@@ -3,16 +3,20 @@
 import csv
 import io
 import zipfile
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from brackish import schemas
+from brackish.jobs import publishing
+from brackish.jobs.queries import load_named_sheet
+from brackish.operators.columns import SchemaError
 from brackish.runtime import literal_rows
 from brackish.settings import SheetScope
 from brackish.sources import editions, queries, workbooks
+from brackish.sources.named_sheet import pack_columns, read_named_sheet, typed_table
 from brackish.sources.sheet_layout import SheetLayout
 from brackish.sources.xlsx import UnreadableWorkbook, read_sheets
 from tests import builders, plain_readers
@@ -152,7 +156,36 @@ def test_inference_agrees_with_a_plain_reading(spark, odd_dir):
                     for row, (cell, _) in below.items()
                 ]
     assert tuples(queries.infer_workbook_schemas(spark, odd_dir)) == sorted(expected_columns)
-    assert tuples(queries.scan_workbooks(spark, odd_dir)) == sorted(expected_cells)
+    assert tuples(queries.scan_workbook_cells(spark, odd_dir)) == sorted(expected_cells)
+
+    name = SheetScope().sheet_name
+    kinds = [(heading, kind) for _, sheet, _, heading, kind, _ in expected_columns if sheet == name]
+    texts = sorted({heading for heading, kind in kinds if kind == "text"})
+    numbers = sorted({heading for heading, _ in kinds}.difference(texts))
+    files = {b["workbook_id"]: b["file_bytes"] for b in plain_readers.records(odd_dir, "workbooks")}
+    rows = defaultdict(dict)
+    for book_id, sheet, col_no, row, heading, *_ in expected_cells:
+        if sheet == name:
+            cell, _ = plain_readers.sheets(files[book_id])[name][row, col_no]
+            rows[book_id, row][heading] = cell if heading in texts else float(cell)
+    assert tuples(load_named_sheet(spark, odd_dir)) == [
+        (*key, [*map(rows[key].get, texts)], [*map(rows[key].get, numbers)]) for key in sorted(rows)
+    ]
+
+
+def test_a_named_sheet_is_matched_by_heading_and_typed_over_all_files(spark, tmp_path):
+    first = [["b.c", "x", "x", None, "A"], [1.5, 1, 2, "lost", 7], [None, None, None, "lost"]]
+    second = [["a", "b.c"], [], [3, "<0,05"]]
+    files = xlsx({"data": first}), xlsx({"other": first, "data": second}), xlsx({"other": []}), b""
+    builders.workbooks(spark, *files).write.parquet(f"{tmp_path}/in")
+    table = publishing.load_named_sheet(
+        spark, workbooks=f"{tmp_path}/in", sheet_name="data", output=f"{tmp_path}/out"
+    )
+    assert table.columns[2:] == ["A", "a (2)", "b.c", "x...2", "x...3"]
+    assert tuples(table) == [(1, 2, 7, None, "1.5", 1, 2), (2, 3, None, 3, "<0,05", None, None)]
+    rejected = spark.read.parquet(f"{tmp_path}/out/rejected_workbooks")
+    assert tuples(rejected, "workbook_id", "reason") == [(3, "no_sheet"), (4, "unreadable")]
+    assert pack_columns(typed_table(read_named_sheet(builders.workbooks(spark), "data"))).isEmpty()
 
 
 def test_editions_agree_with_a_plain_reading(spark, odd_dir):
@@ -171,19 +204,32 @@ def test_editions_agree_with_a_plain_reading(spark, odd_dir):
 )
 def test_lookup_text_survives_any_quoting(spark, records, line_end):
     text = io.StringIO(newline="")
-    csv.writer(text, lineterminator=line_end).writerows([["header"], [], *records])
+    csv.writer(text, lineterminator=line_end).writerows([editions.LOOKUP_HEADINGS, [], *records])
     files = literal_rows(spark, [("lookup.csv", 1, text.getvalue())], schemas.LOOKUP_FILES)
     expected = [(1, *[field or None for field in (record + [""] * 8)[:8]]) for record in records]
     assert list(map(tuple, editions.lookup_records(files).collect())) == expected
+    by_header = [(1, number, *row[1:5], None) for number, row in enumerate(expected, 1)]
+    assert tuples(editions.lookup_by_header(files)) == by_header
 
 
 def test_a_lookup_file_on_disk(spark, tmp_path):
     path = tmp_path / "lookup.csv"
-    header = ",".join(schemas.LOOKUP_RECORD.names)
-    path.write_text(f'{header}\nNADONA ,PFAS,"4,8-""di""\noxa",5" pipe,-,CH/1,,\n\nShort,Metals\n')
+    header = '\ufeffCAS_number,note," contaminant\t",substance_group,UNIK_PARAMETERKOD,contaminant'
+    path.write_text(f'{header}\n5" pipe,x,NADONA ,"4,8-""di""\noxa",CH/1,second\n\n,, \n')
     assert tuples(editions.read_lookup(spark, str(path))) == [
-        ("NADONA ", "PFAS", '4,8-"di"\noxa', '5" pipe', "-", "CH/1", None, None),
-        ("Short", "Metals", *[None] * 6),
+        (None, " ", None, None),
+        ("CH/1", "NADONA ", '4,8-"di"\noxa', '5" pipe'),
+    ]
+    path.write_text("contaminant,substance_group,code,CAS_number\nHg,Metals,CH/1,-\n")
+    with pytest.raises(SchemaError, match="lacks the headings UNIK_PARAMETERKOD"):
+        editions.read_lookup(spark, str(path))
+
+
+def test_a_lookup_file_without_its_headings_gives_one_row(spark):
+    texts = [("a", 1, ""), ("b", 2, "cas_number,UNIK_PARAMETERKOD,substance_group\n1,2,3")]
+    assert tuples(editions.lookup_by_header(literal_rows(spark, texts, schemas.LOOKUP_FILES))) == [
+        (1, 0, *[None] * 4, "contaminant,substance_group,UNIK_PARAMETERKOD,CAS_number"),
+        (2, 0, *[None] * 4, "contaminant,CAS_number"),
     ]
 
 
