@@ -6,11 +6,12 @@
 3. Each prefix shingle belongs to the group of the first document that has it. A set is sent once to
    each of its groups, which for near copies is mostly a single one, and not once per shingle.
 4. Within a tile of a group, pairs pass the length, positional and suffix filters. A pair is
-   verified only where its first common shingle belongs, and so exactly once.
+   verified only where its first common shingle belongs, and so once.
 
-Shingles are compared by 56 bits of their hash. Exact copies cost nothing further. A group of
-different texts that all resemble each other costs time in proportion to its links, spread over
-tiles of bounded size.
+A crowd of near copies would have links by the square of its size. So the sets of a group that is
+too large for one block are first verified against its most typical one. Those that link with this
+hub are connected already and need not meet each other, but still meet all the rest. Components are
+exact either way. Shingles are compared by 56 bits of their hash.
 """
 
 from dataclasses import dataclass
@@ -20,7 +21,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brackish.functions import quote
@@ -39,14 +40,14 @@ from brackish.llm.arrays import (
 )
 from brackish.llm.census import CHUNK_BYTES, Keys, LookUp, map_with_census
 from brackish.llm.documents import add_findings, identity, spare_name, text_bytes
-from brackish.llm.prefix_filter import SetJoin, index_prefix, probe_prefix
+from brackish.llm.prefix_filter import SetJoin, probe_prefix
 from brackish.llm.scratch import Store, store, working_tables
 from brackish.llm.words import hash_spans, lower_ascii, split_words
-from brackish.operators.joins import attach
+from brackish.operators.joins import attach, broadcast_if_small
 
 _SETS_SCHEMA = (
-    "doc_id long, text_hash long, n_shingles long, node binary,"
-    " prefix array<long>, n_indexed long, shingles binary"
+    "doc_id long, text_hash long, n_shingles long, n_shared long, node binary,"
+    " prefix array<long>, shingles binary"
 )
 
 
@@ -72,9 +73,22 @@ class Resemblance:
     def ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
+    def is_reached(self, overlap: Column, both_sizes: Column) -> Column:
+        """Whether two sets link if they have ``overlap`` in common."""
+        return overlap * self.ratio.denominator >= (both_sizes - overlap) * self.ratio.numerator
 
-def label_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
-    """Add ``n_shingles``, ``n_links`` and ``component_id``, the smallest id that links lead to.
+    def load(self) -> Column:
+        """The share of a block that a set takes."""
+        by_size = F.least(F.col("n_shingles") / self.block_shingles, F.lit(1.0))
+        return F.greatest(by_size, F.lit(1 / self.block_sets))
+
+
+def label_near_duplicates(
+    docs: DataFrame, rule: Resemblance = Resemblance(), *, count_links: bool = False
+) -> DataFrame:
+    """Add ``n_shingles`` and ``component_id``, the smallest id that links lead to.
+
+    ``count_links`` adds ``n_links`` too, for which every pair has to be verified even in a crowd.
 
     Every row is returned, and texts of any length are read whole. A similarity of exactly the
     threshold links. A null or wordless text links with nothing. Neither does a row without an id,
@@ -82,15 +96,13 @@ def label_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
     """
     with working_tables(docs.sparkSession) as keep:
         sets = keep(_ranked_sets(docs, rule), "sets")
-        summaries = links.map_tiles(
-            _candidate_blocks(sets, rule, keep),
-            lambda tile: links.summarise(tile, *_join_tile(tile, rule)[:2]),
-            links.SUMMARY_SCHEMA,
-        )
+        content = ("n_shingles", "n_shared", "prefix", "shingles")
+        nodes = links.distinct_nodes(sets.where("size(prefix) > 0"), "doc_id", *content)
+        summaries = _link_nodes(keep(nodes, "nodes"), rule, keep, use_hubs=not count_links)
         members = sets.select("doc_id", "text_hash", "n_shingles", "node")
-        labelled = links.label_members(members, "doc_id", keep(summaries, "links"), keep)
+        labelled = links.label_members(members, "doc_id", summaries, keep)
         classes = store(labelled.distinct(), "classes")
-    results = ("n_shingles", "n_links", "component_id")
+    results = ["n_shingles", "component_id", *["n_links"] * count_links]
     return add_findings(docs, classes, lambda found: {name: found[name] for name in results})
 
 
@@ -162,42 +174,91 @@ def _rank(chunk: pa.Table, look_up: LookUp, rule: Resemblance) -> pa.Table:
             "doc_id": chunk["doc_id"],
             "text_hash": chunk["text_hash"],
             "n_shingles": sizes,
+            "n_shared": n_shared,
             "node": pa.array(nodes, pa.binary(), mask=~linkable),
             "prefix": list_column(prefixes, offsets_of(n_probing)),
-            "n_indexed": index_prefix(sizes, n_shared, rule.ratio),
             "shingles": pack(ranked, offsets),
         }
     )
 
 
-def _candidate_blocks(sets: DataFrame, rule: Resemblance, keep: Store) -> DataFrame:
-    """Every distinct set once in each of its groups, with the shingles that bring it there."""
-    content = ("n_shingles", "prefix", "n_indexed", "shingles")
-    nodes = keep(links.distinct_nodes(sets.where("size(prefix) > 0"), "doc_id", *content), "nodes")
+def _link_nodes(nodes: DataFrame, rule: Resemblance, keep: Store, use_hubs: bool) -> DataFrame:
+    """What the hubs and the tiles of all groups report about their links."""
+    grouped, spokes = keep(_memberships(nodes, rule), "memberships"), None
+    if use_hubs:
+        hubs = grouped.groupBy("group").agg(
+            F.sum(rule.load()).alias("load"), F.expr("max(struct(typicality, node)).node AS root")
+        )
+        hubs = keep(hubs.where("load > 1").drop("load"), "hubs")
+        if not hubs.isEmpty():
+            spokes = keep(_links_with_hubs(grouped, hubs, nodes, rule), "spokes")
+            grouped = (
+                grouped.join(spokes, ["group", "node"], "left")
+                .where("NOT node <=> root")
+                .withColumn("settled", F.isnotnull("root"))
+            )
+    blocks = links.into_blocks(grouped.drop("root", "typicality"), rule.load(), keep)
+    filled = blocks.join(nodes.select("node", "copies", "shingles"), "node")
+    summaries = links.map_tiles(filled, lambda tile: _join_tile(tile, rule), links.SUMMARY_SCHEMA)
+    if spokes is not None:
+        summaries = summaries.union(spokes.selectExpr("node", "root", "1L AS links"))
+    return keep(summaries, "links")
+
+
+def _memberships(nodes: DataFrame, rule: Resemblance) -> DataFrame:
+    """Every set once in each of its groups, with the prefix shingles that bring it there.
+
+    A shingle is no meeting point for a set that has too little left after it to link even with the
+    smallest set there. A set is the more typical, the more common its rarest shingle is.
+    """
+    rarest = "shiftrightunsigned(prefix[0], 56)"
     entries = nodes.selectExpr(
-        "node", "first_id", "n_shingles", "n_indexed", "posexplode(prefix) AS (place, shingle)"
+        *("node", "first_id", "n_shingles", "n_shared"),
+        f"IF(n_shared = n_shingles, {rarest}, n_shared - n_shingles) AS typicality",
+        "posexplode(prefix) AS (place, shingle)",
     )
-    meeting_points = (
-        entries.groupBy("shingle")
-        .agg(
-            F.min("first_id").alias("group"),
-            F.expr("count(*) > 1 AND any(place < n_indexed)").alias("joins"),
-        )
-        .where("joins")
+    size, left = F.col("n_shingles"), F.col("n_shared") - F.col("place")
+    meeting_points = entries.groupBy("shingle").agg(
+        F.min("first_id").alias("group"),
+        F.min(size).alias("smallest"),
+        ((F.count("*") > 1) & F.bool_or(rule.is_reached(left, 2 * size))).alias("joins"),
     )
-    memberships = (
-        attach(entries, meeting_points, ["shingle"], "inner")
-        .groupBy("node", "n_shingles", "group")
+    return (
+        attach(entries, meeting_points.where("joins"), ["shingle"], "inner")
+        .where(rule.is_reached(left, size + F.col("smallest")))
+        .groupBy("node", "n_shingles", "typicality", "group")
         .agg(F.collect_list("shingle").alias("meeting_points"))
     )
-    load = F.greatest(F.count("*") / rule.block_sets, F.sum("n_shingles") / rule.block_shingles)
-    blocks = links.into_blocks(keep(memberships, "memberships"), F.least(load, F.count("*")), keep)
-    return blocks.join(nodes.select("node", "copies", "shingles"), "node")
 
 
-def _join_tile(tile: pa.RecordBatch, rule: Resemblance) -> tuple[np.ndarray, ...]:
-    sizes = tile["n_shingles"].to_numpy()
-    return SetJoin(*unpack(tile["shingles"], np.uint64), sizes, rule.ratio).similar_pairs(
+def _links_with_hubs(
+    grouped: DataFrame, hubs: DataFrame, nodes: DataFrame, rule: Resemblance
+) -> DataFrame:
+    """``group``, ``node`` and ``root`` for each set that links with the hub of its group."""
+
+    @F.arrow_udf("long")
+    def overlap(own: pa.Array, other: pa.Array) -> pa.Array:
+        def common(*sets: pa.Scalar) -> int:
+            elements = (np.frombuffer(packed.as_py(), np.uint64) for packed in sets)
+            return len(np.intersect1d(*elements, assume_unique=True))
+
+        return pa.array(map(common, own, other), pa.int64())
+
+    hub_sets = nodes.selectExpr("node AS root", "n_shingles AS hub_size", "shingles AS hub_set")
+    members = attach(grouped, broadcast_if_small(hubs), ["group"], "inner")
+    members = members.join(nodes.select("node", "shingles"), "node")
+    similar = rule.is_reached(overlap("shingles", "hub_set"), F.expr("n_shingles + hub_size"))
+    return (
+        attach(members, hub_sets.join(broadcast_if_small(hubs), "root", "semi"), ["root"], "inner")
+        .where(similar)
+        .select("group", "node", "root")
+    )
+
+
+def _join_tile(tile: pa.RecordBatch, rule: Resemblance) -> pa.RecordBatch:
+    join = SetJoin(*unpack(tile["shingles"], np.uint64), tile["n_shingles"].to_numpy(), rule.ratio)
+    larger, smaller, _ = join.similar_pairs(
         tile["meeting_points"].flatten().to_numpy().view(np.uint64),
         lambda left, right: links.belongs_to_tile(tile, left, right),
     )
+    return links.summarise(tile, larger, smaller)

@@ -38,19 +38,32 @@ def distinct_nodes(members: DataFrame, key: str, *content: str) -> DataFrame:
 
 
 def into_blocks(grouped: DataFrame, load: Column, keep: Store) -> DataFrame:
-    """Add each node's ``block`` and its group's ``n_blocks``, which is the aggregate ``load``."""
-    sizes = grouped.groupBy("group").agg(F.ceil(load).alias("n_blocks"))
-    crowded = broadcast_if_small(keep(sizes.where("n_blocks > 1"), "crowded"))
-    n_blocks = F.coalesce("n_blocks", F.lit(1))
-    return attach(grouped, crowded, ["group"]).withColumns(
-        {"n_blocks": n_blocks, "block": F.pmod(F.xxhash64("node", "group"), n_blocks)}
+    """Add each node's ``block``, and ``n_blocks``: it has to meet that many of its group's first.
+
+    ``load`` is the share of a block that a node takes. Nodes that are ``settled``, where there is
+    such a column, need not meet each other; they get the last blocks, and meet only those before.
+    """
+    settled = F.col("settled") if "settled" in grouped.columns else F.lit(False)
+    sizes = grouped.groupBy("group").agg(
+        F.ceil(F.sum(F.when(settled, 0.0).otherwise(load))).alias("n_open"),
+        F.ceil(F.sum(F.when(settled, load).otherwise(0.0))).alias("n_settled"),
+    )
+    crowded = broadcast_if_small(keep(sizes.where("n_open > 1 OR n_settled > 0"), "crowded"))
+    n_open, n_settled = F.coalesce("n_open", F.lit(1)), F.coalesce("n_settled", F.lit(0))
+    draw = F.xxhash64("node", "group")
+    block = F.when(settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open))
+    return (
+        attach(grouped, crowded, ["group"])
+        .withColumns({"block": block, "n_blocks": n_open + F.when(settled, 0).otherwise(n_settled)})
+        .where("n_blocks > 0")
+        .drop("n_open", "n_settled", "settled")
     )
 
 
 def map_tiles(
     blocks: DataFrame, compare: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
-    """Call ``compare`` on every tile: each block alone, and each two blocks of one group."""
+    """Call ``compare`` on every tile: a block alone, or two blocks that have to meet."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for results in batched(map(compare, sorted_groups(batches, _TILE)), _TILES_PER_BATCH):
@@ -74,7 +87,7 @@ def belongs_to_tile(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -
 def summarise(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     """Reduce the distinct links between rows of a tile to one row per linked node."""
     copies = tile["copies"].to_numpy()
-    links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
+    links = np.bincount(np.append(left, right), copies[np.append(right, left)], len(tile))
     roots = np.arange(len(tile))
     while len(left):
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))

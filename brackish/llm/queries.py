@@ -79,10 +79,10 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ngram_jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's component and links at a Jaccard similarity of 0.9 on three-word shingles."""
+    """Each document's component at a Jaccard similarity of 0.9 on three-word shingles."""
     rule = Resemblance(shingle_words=3, threshold=0.9)
     labelled = label_near_duplicates(corpus.table(spark, sf_dir, "documents"), rule)
-    return labelled.select("doc_id", "n_shingles", "component_id", "n_links")
+    return labelled.select("doc_id", "n_shingles", "component_id")
 
 
 def perplexity_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 import re
+from dataclasses import replace
 from fractions import Fraction
 from itertools import combinations
 
@@ -69,8 +70,10 @@ def test_components_and_links_agree_with_brute_force_also_in_tiles(spark, many_p
     numbered = [f"w{i}" for i in range(13)]
     rows += [(400 + n, " ".join(numbered[:n])) for n in (10, 11, 12)]
     rows += [(500, "Two WORDS"), (501, "two\twords"), (502, "É"), (503, "é"), *odd_rows()]
-    labelled = label_near_duplicates(with_clashing_columns(documents(spark, rows)), rule)
-    assert tuples(labelled, *RESULTS) == brute_force(rows, rule)
+    docs, expected = with_clashing_columns(documents(spark, rows)), brute_force(rows, rule)
+    assert tuples(label_near_duplicates(docs, rule, count_links=True), *RESULTS) == expected
+    with_hubs = label_near_duplicates(docs, replace(rule, block_sets=5))
+    assert tuples(with_hubs, *RESULTS[:3]) == [row[:3] for row in expected]
 
 
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
@@ -80,9 +83,8 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     docs = with_clashing_columns(documents(spark, [*rows, (None, text), (10, None), (11, None)]))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert tuples(kept, "doc_id", "lang", "component_id") == [
-        (doc_id, lang, "other") for doc_id, lang in [(None, "en"), (7, "de"), (10, "en"), (11, "en")]
-    ]
+    expected = [(None, "en"), (7, "de"), (10, "en"), (11, "en")]
+    assert tuples(kept, "doc_id", "lang", "component_id") == [(*row, "other") for row in expected]
 
 
 def test_no_documents_give_no_rows(spark):
@@ -92,4 +94,4 @@ def test_no_documents_give_no_rows(spark):
 def test_the_query_agrees_with_brute_force(spark, data_root):
     folder = str(data_root / "sf0.001")
     expected = brute_force(corpus.table(spark, folder, "documents").collect(), Resemblance(3, 0.9))
-    assert tuples(queries.ngram_jaccard_join(spark, folder), *RESULTS) == expected
+    assert tuples(queries.ngram_jaccard_join(spark, folder)) == [row[:3] for row in expected]
