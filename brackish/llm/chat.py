@@ -109,7 +109,7 @@ def _gather(turns: DataFrame) -> DataFrame:
 
 
 def _cut_into_parts(turns: DataFrame, repair: RoleRepair, part_turns: int) -> DataFrame:
-    """The parts of long conversations, each with its ``entry`` state and, but the last, its ``exit``."""
+    """The parts of long conversations with their ``entry`` state and, but the last, ``exit``."""
 
     @F.arrow_udf("array<array<double>>")
     def transfer(roles: pa.Array) -> pa.Array:
@@ -125,8 +125,9 @@ def _cut_into_parts(turns: DataFrame, repair: RoleRepair, part_turns: int) -> Da
             .append_column("exit", pa.array([*states[1:-1], None], pa.int32()))
         )
 
-    # The serial number lets the sort split even a run of identical rows.
-    told_apart = turns.withColumn("serial", F.monotonically_increasing_id())
+    # Serial numbers let the sort split even a run of identical rows. They are stored first, so
+    # that a task which is run again cannot number its rows differently.
+    told_apart = store(turns.withColumn("serial", F.monotonically_increasing_id()), "turns")
     numbered = number_rows(told_apart, ["conv_id", "turn", "role", "text", "serial"], "place")
     firsts = numbered.groupBy("conv_id").agg(F.min("place").alias("first"))
     part = F.expr(f"(place - first) DIV {part_turns}")
