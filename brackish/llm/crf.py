@@ -118,7 +118,7 @@ def gradients(
 
 
 def _by_position(offsets: np.ndarray) -> tuple[np.ndarray, list[int]]:
-    """The tokens in order of position, those of longer sequences first, and each position's bounds."""
+    """The tokens by position, those of longer sequences first, and the bounds of each position."""
     lengths = np.diff(offsets)
     starts = offsets[np.argsort(-lengths, kind="stable")]
     running = len(lengths) - np.cumsum(np.bincount(lengths, minlength=2))[:-1]

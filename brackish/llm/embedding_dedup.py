@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brackish.llm import links
-from brackish.llm.arrays import distinct_pairs, list_column, offsets_of, sorted_groups
+from brackish.llm.arrays import list_column, offsets_of, sorted_groups
 from brackish.llm.documents import add_findings, deal, named
 from brackish.llm.scratch import Store, store, working_tables
 from brackish.llm.vector_cells import Cells
@@ -213,7 +213,7 @@ def _search_tile(tile: pa.RecordBatch, threshold: float, index: GraphIndex) -> p
 
 
 def _count_true_links(audited: DataFrame, nodes: DataFrame, threshold: float) -> int:
-    """The links of the ``audited`` rows by brute force: each block of them meets each of all rows."""
+    """The links of the ``audited`` rows by brute force, block by block against all rows."""
 
     def count(queries: pa.Table, corpus: pa.Table) -> pa.Table:
         total = 0

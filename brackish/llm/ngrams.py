@@ -68,7 +68,7 @@ class Vocabulary:
         return tokens.astype(np.uint16), offsets
 
     def ngrams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's n-grams, ragged: one of ``BEGIN`` alone, one per word, and one for ``END``."""
+        """Each text's n-grams, ragged: one of ``BEGIN`` alone, one per word, one for ``END``."""
         tokens, offsets = self.tokens(texts)
         lengths = np.diff(offsets)
         framed_offsets = offsets_of(lengths + order + 1)

@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 
 class Span(NamedTuple):
-    """Code points ``start`` up to ``end`` of a text, and whether a pattern or the model found them."""
+    """Code points ``start`` up to ``end`` of a text, found by a pattern or by the model."""
 
     kind: str
     start: int

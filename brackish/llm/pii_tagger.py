@@ -103,7 +103,8 @@ def train_tagger(examples: DataFrame, max_examples: int = 20_000) -> Tagger:
     for base, (text, spans) in zip(offsets, rows):
         for span in spans or ():
             start, end = (base + len(text[:at].encode()) for at in (span.start, span.end))
-            inside = labels[tokens.ends.searchsorted(start, "right") : tokens.starts.searchsorted(end)]
+            first = tokens.ends.searchsorted(start, "right")
+            inside = labels[first : tokens.starts.searchsorted(end)]
             inside[:] = 2 * kinds.index(span.kind) + 2
             inside[:1] -= 1
 

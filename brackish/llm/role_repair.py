@@ -83,10 +83,12 @@ class RoleRepair:
         return [_forward([self._matrices[role] for role in roles], entry)[0] for entry in STATES]
 
     def states_between(self, transfers: Sequence[Sequence[Sequence[float]]]) -> list[int]:
-        """The states before, between and after the parts of a conversation on its cheapest repair."""
+        """The states around the parts of a conversation on its cheapest repair."""
         return _cheapest_path(transfers, START, self.closing_costs)
 
-    def moves(self, roles: Sequence[int], entry: int = START, exit_: int | None = None) -> list[Move]:
+    def moves(
+        self, roles: Sequence[int], entry: int = START, exit_: int | None = None
+    ) -> list[Move]:
         """The cheapest moves from ``entry`` to ``exit_``, or else to the conversation's end."""
         forced = [0 if state == exit_ else math.inf for state in STATES]
         matrices = [self._matrices[role] for role in roles]

@@ -25,7 +25,7 @@ def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
 
 
 def adjacent_prefixes(data: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
-    """How many bytes, up to ``depth``, each suffix shares with the one before it; 0 for the first."""
+    """How many bytes, up to ``depth``, each suffix shares with the one before it, if any."""
     cells = eight_bytes(data, ">", beyond=depth)
     common = np.full(len(suffixes), depth, np.int32)
     common[:1] = 0

@@ -12,6 +12,7 @@ import numpy as np
 from brackish.llm.arrays import owners_of, ranges
 
 _ITERATIONS = 8
+_MAX_WIDTH = 1024
 _ROWS_AT_ONCE = 2048
 
 
@@ -25,7 +26,7 @@ class Cells:
     @classmethod
     def fit(cls, values: np.ndarray, offsets: np.ndarray, per_half: int) -> "Cells":
         """Fit ``per_half`` centres to each half of a sample of ragged vectors."""
-        width = int(np.median(np.diff(offsets)) + 1) // 2 * 2
+        width = min(int(np.median(np.diff(offsets)) + 1) // 2 * 2, _MAX_WIDTH)
         rotation = np.linalg.qr(np.random.default_rng(0).normal(size=(width, width)))[0]
         halves = np.hsplit(_directions(values, offsets, rotation), 2)
         return cls(rotation, tuple(_k_means(half, per_half) for half in halves))

@@ -25,7 +25,7 @@ def table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """Rows of id and text, and optionally language and source."""
-    filled = [(*row, *("en", "web")[len(row) - 2 :], row[1] and len(row[1]) or None) for row in rows]
+    filled = [(*row, *("en", "web")[len(row) - 2 :], len(row[1] or "") or None) for row in rows]
     return table(spark, filled, DOCUMENTS)
 
 

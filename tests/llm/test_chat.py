@@ -25,7 +25,11 @@ def cheapest_by_search(given, costs):
             (roles + gap + new, cost + costs.insert * len(gap) + relabel * (new != role))
             for (roles, cost), gap, new in product(reached.items(), gaps, "sua")
         ]
-        options += [(r, c + costs.merge + relabel * (r[-1] != role)) for r, c in reached.items() if r]
+        options += [
+            (roles, cost + costs.merge + relabel * (roles[-1] != role))
+            for roles, cost in reached.items()
+            if roles
+        ]
         options.sort(key=lambda option: -option[1])
         reached = {roles: cost for roles, cost in options if re.fullmatch("s?(ua)*u?", roles)}
     endings = product(reached.items(), gaps)

@@ -4,8 +4,11 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
+
+from brackish.llm import queries
 from brackish.llm.line_frequency import LineLimits, apply_quality_rules
-from tests.compare import tuples
+from tests.compare import assert_same_rows, run_statement, tuples
 from tests.llm.corpora import documents, in_order, odd_rows, prose, with_clashing_columns
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -17,7 +20,7 @@ def measures(text):
     lines = [line for line in text.split("\n") if WORD.search(line)]
     windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
     counts = Counter(windows)
-    repeats = len({i + k for i, window in enumerate(windows) if counts[window] > 1 for k in range(5)})
+    repeats = len({i + k for i, five in enumerate(windows) if counts[five] > 1 for k in range(5)})
     failed = len(words) < 10 or 100 * repeats > 20 * len(words)
     symbols = sum(map(text.count, "#*$%&|<>"))
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
@@ -39,7 +42,8 @@ def test_frequent_lines_go_per_host_and_depleted_documents_fail(spark):
     bodies = [prose(chance, 20) for _ in range(12)]
     footer = "Copyright {} by the owner of this site, who reserves all and any rights"
     rows = [(i, f"{bodies[i]}\n\n{footer.format(1990 + i)}", "en", None) for i in range(3)]
-    rows += [(3, f"  {footer.format(7).upper().replace(' ', '  ')}\r\ntoo few left", "en", None)] * 2
+    shouted = footer.format(7).upper().replace(" ", "  ")
+    rows += [(3, f"  {shouted}\r\ntoo few left", "en", None)] * 2
     rows += [(i, f"{bodies[i]}\n{footer.format(1)}", "en", "at the limit") for i in range(4, 7)]
     rows += [(i, bodies[7], "en", "copies") for i in range(7, 12)]
     judged = apply_quality_rules(documents(spark, rows), limits=LineLimits(min_documents=3))
@@ -52,3 +56,10 @@ def test_frequent_lines_go_per_host_and_depleted_documents_fail(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert apply_quality_rules(documents(spark, [])).collect() == []
+
+
+def test_the_query_agrees_with_its_statement(spark, data_root):
+    folder = data_root / "sf0.01"
+    stored = pq.read_table(folder / "documents.parquet")
+    expected = run_statement("line_frequency_rules", folder, documents=stored)
+    assert_same_rows(queries.line_frequency_rules(spark, str(folder)), expected)

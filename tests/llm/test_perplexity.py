@@ -86,11 +86,13 @@ def test_odd_rows_get_their_defined_verdicts(spark):
     chance = random.Random(10)
     rows = [(i, prose(chance, 80)) for i in range(60)] + [(60, "BUY!! NOW!! " * 20)] + odd_rows()
     trusted = table(spark, [(i,) for i in [*range(40), 3, None]], "doc_id long")
-    judged = classify_by_perplexity(with_clashing_columns(documents(spark, rows)), trusted).collect()
+    docs = with_clashing_columns(documents(spark, rows))
+    judged = classify_by_perplexity(docs, trusted).collect()
     assert len(judged) == len(rows)
     assert all((row.perplexity is None) == (not (row.text or "").strip()) for row in judged)
     rejected = {row.doc_id for row in judged if not row.kept}
-    assert {None, 60, 1000, 1001, 1002} <= rejected <= {None, 60, *range(1000, 1003), 1006, 1007, -1000}
+    hardly_prose = {1006, 1007, -1000}
+    assert rejected - hardly_prose == {None, 60, 1000, 1001, 1002}
     assert all(row.kept for row in judged if row.doc_id is None and row.text)
 
 

@@ -24,7 +24,7 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = [*"a@.-_+ (é", "b.c", "x@y.z", "1", "1.", "0255.", "256", "4111 1111 ", "11111111", "+46"]
+FRAGMENTS = [*"a@.-_+ (é1", "b.c", "x@y.z", "1.", "0255.", "256", "4111 1111 ", "11111111", "+46"]
 
 
 def plain_spans(text):
