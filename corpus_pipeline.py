@@ -51,7 +51,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin each source to its share. Copies keep their id; null is a source of its own."""
+    """Repeat or thin each source to its share. Copies keep their id, and null is a source too."""
     return mix_sources(docs.select(*DOCUMENT_COLUMNS), corpus.TRAINING_MIX)
 
 
