@@ -1,4 +1,4 @@
-"""Iterative fits in which the executors sum over their rows and the driver updates a small model."""
+"""Iterative fits, in which sums over all rows update a small model."""
 
 from collections.abc import Callable, Iterator
 

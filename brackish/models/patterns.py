@@ -110,7 +110,9 @@ def _spread_seeds(
     return np.array(seeds)
 
 
-def _cluster_sums(points: np.ndarray, centres: np.ndarray, copies: np.ndarray | int = 1) -> np.ndarray:
+def _cluster_sums(
+    points: np.ndarray, centres: np.ndarray, copies: np.ndarray | int = 1
+) -> np.ndarray:
     """For every start and cluster: its size, its squared distances and the sum of its points."""
     squares = ((points - centres[:, :, None]) ** 2).sum(axis=3)
     members = (squares.argmin(axis=1)[:, None] == np.arange(centres.shape[1])[:, None]) * copies

@@ -51,7 +51,7 @@ class Predictions:
     baseline: float | None
 
     def write(self, folder: str) -> DataFrame:
-        """Store the ``predictions`` with their held-out ``quality`` beside them, and return them."""
+        """Store and return the ``predictions``, with their held-out ``quality`` beside them."""
         stored = write_parquet(self.rows, f"{folder}/predictions")
         figures = self.metric, self.held_out_samples, self.model, self.baseline
         write_parquet(literal_rows(stored.sparkSession, [figures], _QUALITY), f"{folder}/quality")

@@ -65,9 +65,8 @@ def flatten_structs(rows: DataFrame) -> DataFrame:
             else:
                 yield *path, field.name
 
-    return rows.selectExpr(
-        *(f"{'.'.join(map(quote, path))} AS {quote('.'.join(path))}" for path in leaves(rows.schema))
-    )
+    paths = list(leaves(rows.schema))
+    return rows.select(*(".".join(map(quote, path)) for path in paths)).toDF(*map(".".join, paths))
 
 
 def strip_prefix(rows: DataFrame, prefix: str) -> DataFrame:

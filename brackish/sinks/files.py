@@ -1,4 +1,4 @@
-"""Whole-table outputs as Parquet and CSV. Writing one again replaces it, once the new one is whole."""
+"""Whole-table outputs as Parquet and CSV. A new one replaces the old only once it is whole."""
 
 import logging
 import posixpath

@@ -20,7 +20,7 @@ KEYS = ("workbook_id", "sheet_row")
 
 
 def read_named_sheet(workbooks: DataFrame, sheet_name: str) -> DataFrame:
-    """The sheet's rows, unpacked once. Row 1 has the ``status`` of its file, and its ``headings``."""
+    """The sheet's rows, unpacked once. Row 1 has its file's ``status`` and ``headings``."""
     rows = unpack_sheets(spread(workbooks), ["workbook_id", "file_name"], sheet_name)
     identified = rows.withColumns(
         {
@@ -73,14 +73,14 @@ def pack_columns(table: DataFrame) -> DataFrame:
 def _heading_places(sheet_rows: DataFrame, data: DataFrame) -> DataFrame:
     """Per distinct heading row: each unique ``heading``, its ``place``, and if it ``has_text``."""
     text_places = "array_compact(transform(is_text, (text, i) -> IF(text, i, NULL)))"
-    texts = data.selectExpr("layout", f"explode({text_places}) AS place", "true AS found").distinct()
+    texts = data.selectExpr("layout", f"explode({text_places}) AS place", "true AS found")
     repeats = "count(*) OVER (PARTITION BY layout, text)"
     return (
         sheet_rows.where("sheet_row = 1")
         .selectExpr("layout", "posexplode(headings) AS (place, text)")
         .where("text IS NOT NULL")
         .distinct()
-        .join(texts, ["layout", "place"], "left")
+        .join(texts.distinct(), ["layout", "place"], "left")
         .selectExpr(
             "layout",
             "place",

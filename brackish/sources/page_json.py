@@ -58,7 +58,7 @@ def feature_count() -> Column:
 
 
 def feature_outlines(element: str) -> Column:
-    """The features of a good page as the struct type ``element``, with all string values emptied."""
+    """The features of a good page as the struct type ``element``, with string values emptied."""
     outlines = _elements(_without_strings())
     return F.transform(outlines, lambda text: F.from_json(text, element, _STRICT))
 

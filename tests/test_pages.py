@@ -47,8 +47,8 @@ def test_counting_and_decoding_agree_on_which_pages_are_good(spark):
 
 def test_numbers_in_text_columns_keep_their_spelling(spark):
     text = r"""{"features": [
-        {"id": 1.50, "properties": {"rapportkodlabb": 20190805.10, "kon": 1e3, "e": 1.50, "antal": 3}},
-        {"id": -0, "properties": {"rapportkodlabb": {"e": [1.10, "2.20"]}, "e": "1.5", "antal": 3.0}},
+        {"id": 1.50, "properties": {"rapportkodlabb":20190805.10,"kon":1e3,"e":1.50,"antal":3}},
+        {"id": -0, "properties": {"rapportkodlabb": {"e": [1.10, "2.20"]},"e":"1.5","antal":3.0}},
         {"id": "x\"kon\":1.50", "properties": {"kon": true, "e": -2E2, "antal": 99999999999}}
     ]}"""
     features = pages.flatten_pages(builders.pages(spark, (1, 0, 200, text)))
@@ -62,7 +62,8 @@ def test_numbers_in_text_columns_keep_their_spelling(spark):
 def test_a_string_that_looks_like_a_feature_is_none(spark):
     text = r'{"features":["{\"id\":\"ghost\",\"properties\":{\"x\":1}}", {"id":"real"}]}'
     stored = builders.pages(spark, (1, 0, 200, text))
-    assert tuples(pages.flatten_pages(stored), "feature_no", "feature_id") == [(0, None), (1, "real")]
+    features = pages.flatten_pages(stored)
+    assert tuples(features, "feature_no", "feature_id") == [(0, None), (1, "real")]
     assert property_drift(stored).where("json_type != 'absent'").isEmpty()
 
 

@@ -90,7 +90,8 @@ def test_the_summary_reads_the_observations_once(plans_of):
 def test_only_tables_of_whole_files_are_read_in_small_batches(spark, archive):
     def batch_rows(rows: DataFrame) -> int:
         scan = rows._jdf.queryExecution().sparkPlan().collectLeaves().head()
-        return scan.relation().sparkSession().sessionState().conf().parquetVectorizedReaderBatchSize()
+        settings = scan.relation().sparkSession().sessionState().conf()
+        return settings.parquetVectorizedReaderBatchSize()
 
     assert batch_rows(archive.feature_pages) == batch_rows(archive.workbooks) == 16
     assert batch_rows(archive.observations) == 4096

@@ -211,8 +211,8 @@ def test_a_ratio_of_exactly_a_hundred_to_the_lower_median_is_no_outlier(measured
         valued(1e9, is_censored=True),
         valued(*[1] * 8, 1e9, contaminant="only nine"),
     )
-    found = concentrations.concentration_outliers(rows)
-    assert tuples(found, "value", "series_median", "ratio") == [(0.5, 100, 0.005), (10_100, 100, 101)]
+    found = tuples(concentrations.concentration_outliers(rows), "value", "series_median", "ratio")
+    assert found == [(0.5, 100, 0.005), (10_100, 100, 101)]
 
 
 def test_weight_bases_need_a_sample_and_a_possible_percentage(measured):
@@ -332,7 +332,8 @@ def test_the_sheet_is_compared_with_reference_perch_of_its_year(measured):
     sheet = measured(valued(4, 8, 0), valued(5, year=2020))
     service = measured(
         valued(1, 2, laboratory="Reference"),
-        valued(50, laboratory="Impacted") + valued(50, laboratory="Reference", species_en="eelpout"),
+        valued(50, laboratory="Impacted"),
+        valued(50, laboratory="Reference", species_en="eelpout"),
     )
     compared = comparisons.compare_with_reference_sites(sheet, service)
     assert tuples(compared, "year", *compared.columns[5:]) == [
@@ -343,7 +344,8 @@ def test_the_sheet_is_compared_with_reference_perch_of_its_year(measured):
 
 def test_enrichment_weighs_all_stations_alike(measured):
     rows = measured(
-        valued(1, 1, 1, laboratory="Reference") + valued(4, laboratory="Reference", station_name="b"),
+        valued(1, 1, 1, laboratory="Reference"),
+        valued(4, laboratory="Reference", station_name="b"),
         valued(3, 12, laboratory="Impacted") + valued(7, laboratory="Impacted", organ="Liver"),
     )
     figures = ("organ", "site_type", "stations", "geometric_mean", "enrichment")
