@@ -25,7 +25,7 @@ from brackish.llm.arrays import (
 )
 from brackish.llm.documents import text_bytes
 from brackish.llm.scratch import store
-from brackish.llm.tokens import BATCH_BYTES, Encoder, id_type, ship_tokenizer
+from brackish.llm.tokens import BATCH_BYTES, ship_encoder
 from brackish.operators.joins import broadcast_if_small
 from brackish.runtime import spread
 
@@ -51,21 +51,19 @@ def pack_along_curve(
     """
     if sequence_length < 1 or not 2 <= dimensions <= 8:
         raise ValueError("sequences need a length, and the curve 2 to 8 dimensions")
-    definition = ship_tokenizer(docs.sparkSession, tokenizer)
-    stored_type = id_type(definition.value, end_id)
+    encoder = ship_encoder(docs.sparkSession, tokenizer, end_id)
+    stored_type = encoder.value.narrowest_type
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in bounded_batches(batches, "text", BATCH_BYTES):
-            encoder = encoder or Encoder(definition.value, end_id)
-            ids, offsets = encoder.encode(batch["text"])
+            ids, offsets = encoder.value.encode(batch["text"])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "text_hash": batch["text_hash"],
                     "curve_key": curve_keys(ids, offsets, dimensions),
                     "doc_tokens": np.diff(offsets),
-                    "ids": pack(ids.astype(stored_type), offsets),
+                    "ids": pack(ids, offsets),
                 }
             )
 
@@ -106,9 +104,10 @@ def assemble_sequences(
 
 def curve_keys(ids: np.ndarray, offsets: np.ndarray, dimensions: int) -> np.ndarray:
     """The place on the curve of each bag of ids. A token's hash is its random direction."""
-    directions = mix(np.arange(1, ids.max() + 2)).view(np.int8).reshape(-1, 8) + np.float32(0.5)
-    points = np.stack([item_sums(axis.take(ids), offsets) for axis in directions.T[:dimensions]])
-    points = points.astype(np.float64)
+    ids = ids.astype(np.intp)
+    hashes = mix(np.arange(1, ids.max() + 2))
+    axes = hashes.view(np.int8).reshape(-1, 8).T[:dimensions] + np.float32(0.5)
+    points = np.stack([item_sums(axis.take(ids), offsets) for axis in axes], dtype=np.float64)
     points /= np.maximum(np.linalg.norm(points, axis=0), 1)
     bits = _KEY_BITS // dimensions
     return hilbert_index(((points + 1) / 2 * ((1 << bits) - 1)).astype(np.int64), bits)

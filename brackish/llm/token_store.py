@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from itertools import pairwise
 from typing import Literal
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql.types import LongType
 
 from brackish.llm.arrays import bounded_batches, list_column
 from brackish.llm.documents import text_bytes, total_bytes
-from brackish.llm.tokens import BATCH_BYTES, Encoder, ship_tokenizer
+from brackish.llm.tokens import BATCH_BYTES, ship_encoder
 from brackish.operators.joins import broadcast_if_small
 
 
@@ -64,19 +65,18 @@ def write_tokens(
     empty store. An existing store is refused.
     """
     spark = docs.sparkSession
-    options, definition = layout.writer_options(), ship_tokenizer(spark, tokenizer)
+    options, encoder = layout.writer_options(), ship_encoder(spark, tokenizer, end_id)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = None, 0
+        written = 0
         for batch in bounded_batches(batches, "text", BATCH_BYTES):
-            encoder = encoder or Encoder(definition.value, end_id)
-            ids, offsets = encoder.encode(batch["text"])
+            ids, offsets = encoder.value.encode(batch["text"])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "shard_start": written + offsets[:-1],
                     "shard_end": written + offsets[1:],
-                    "ids": list_column(ids, offsets),
+                    "ids": list_column(ids.astype(np.int32), offsets),
                 }
             )
             written += len(ids)
@@ -100,7 +100,7 @@ def write_tokens(
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """Each document's ``doc_id``, ``ids``, their number ``n_tokens`` and the ``start`` of the first.
+    """Each document's ``doc_id``, ``ids``, their number ``n_tokens`` and their ``start``.
 
     Select without ``ids`` to read metadata only, or filter on ``doc_id`` to read a few pages.
     """

@@ -1,10 +1,14 @@
-"""Token ids for many texts at once, with each distinct word sent to the tokenizer only once.
+"""Token ids for many texts at once, with a frequent word sent to the tokenizer only once.
 
-Byte-level and word-level BPE never merge across the space before a word. A text's ids are
-therefore those of its words end to end, and most words have been seen before.
+Byte-level and word-level BPE never merge across the space before a word, or between its last letter
+and a punctuation mark. A text's ids are therefore those of its words and marks end to end, and most
+of these have been seen before.
 """
 
 import os
+import string
+from collections.abc import Callable
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -13,18 +17,22 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from brackish.llm.arrays import offsets_of, pack, ranges, unpack
+from brackish.llm.arrays import GOLDEN_GAMMA, mix, offsets_of, pack, ranges, unpack
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
+
+Ragged = tuple[np.ndarray, np.ndarray]
 
 _MAX_DEFINITION_BYTES = 64 << 20
-_WORDS_PER_CALL = 2048
-_CACHED_WORDS = 600_000
-_CACHED_IDS = 8_000_000
+_WORDS_PER_CALL = 256
+_CACHE_SLOTS = 1 << 21
+_CACHED_IDS = 12 << 20
+_KEY_BYTES = 24
+_BEFORE, _BETWEEN = 1, 2
 
 # The first bytes of all white space beyond ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_PROBE = "One of the 12 3.5 cases, isn't it ?  Two\n three \n\n Été ( a ) of the end ".encode()
+_PROBE = "One of the 12 3.5 cases, isn't it ?  Two\n e.g. \n\n Été (a)! x_y-z of the end. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -32,78 +40,136 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def ship_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Broadcast a tokenizer's definition, so that executors need no copy of the file."""
+def ship_encoder(spark: SparkSession, path: str, end_id: int) -> Broadcast:
+    """Broadcast an ``Encoder``. Executors need no copy of the file; workers keep their cache."""
     if os.path.getsize(path) > _MAX_DEFINITION_BYTES:
         raise ValueError(f"{path} is too large for a tokenizer definition")
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
-
-
-def id_type(definition: str, end_id: int) -> np.dtype:
-    """The narrowest little-endian type, of 16 or 32 bits, that holds every id."""
-    largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-    return np.dtype("<u2" if largest < 1 << 16 else "<u4")
+    return spark.sparkContext.broadcast(Encoder(Path(path).read_text(encoding="utf-8"), end_id))
 
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, then ``end_id``.
 
-    The cache of words is emptied when it is full. A tokenizer that treats a word differently in
-    company fails a probe and gets whole texts instead.
+    A tokenizer that treats a word differently in company fails a probe and gets whole texts.
     """
 
     def __init__(self, definition: str, end_id: int):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-
-        # White space is split by what follows it, so cut only where a plain word surely does.
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        self._starts_word = np.arange(256) > 0x20
-        self._starts_word[[*_WIDE_SPACE_LEADS, *(t.content.encode()[0] for t in added)]] = False
-        self._forget()
-        expected = self._tokenizer.encode(_PROBE.decode(), add_special_tokens=False).ids
-        if self.encode(pa.array([_PROBE]))[0][:-1].tolist() != expected:
-            self._starts_word[:] = False
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a column of UTF-8 bytes, as ragged 32-bit integers."""
-        if len(self._numbers) > _CACHED_WORDS or len(self._ids) > _CACHED_IDS:
-            self._forget()
+        largest = max(end_id, *self._tokenizer.get_vocab().values())
+        self.narrowest_type = np.dtype("<u2" if largest < 1 << 16 else "<u4")
+
+        added = self._tokenizer.get_added_tokens_decoder()
+        self._cuts = _safe_cuts([token.content.encode() for token in added.values()])
+        self._separators = [
+            (number, token.content.encode())
+            for number, token in added.items()
+            if not (token.lstrip or token.rstrip or token.single_word or token.normalized)
+        ][:1]
+        self._cache = None
+        in_pieces, _ = self.encode(pa.array([_PROBE]))
+        if not np.array_equal(in_pieces[:-1], self._ids_of(_PROBE.encode())):
+            self._cuts[:] = 0
+            self._separators = []
+        # The cache is not worth shipping.
+        self._cache = None
+
+    def encode(self, texts: pa.Array) -> Ragged:
+        """The ids of a column of UTF-8 bytes, as integers of the ``narrowest_type``."""
+        if self._cache is None or self._cache.is_full:
+            self._cache = _WordCache(self.narrowest_type)
         data, text_offsets = unpack(texts)
+        allowed = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         cuts = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == 0x20)
-        cuts[spaces] = self._starts_word[data[1:][spaces]]
+        cuts[: len(allowed)] = allowed == _BEFORE
+        cuts[1 : len(allowed) + 1] |= allowed == _BETWEEN
         cuts[text_offsets] = True
         word_offsets = np.flatnonzero(cuts)
 
         words = pack(data, word_offsets).dictionary_encode()
-        numbers, occurrences = self._learn(words.dictionary), words.indices.to_numpy()
-        starts = self._offsets[numbers]
-        lengths = (self._offsets[numbers + 1] - starts)[occurrences]
-        ids = self._ids[ranges(starts[occurrences], lengths)]
+        word_ids, bounds = self._cache.ids_of(words.dictionary, self._tokenize)
+        numbers = words.indices.to_numpy().astype(np.intp)
+        lengths = np.diff(bounds).take(numbers)
+        ids = word_ids.take(ranges(bounds.take(numbers), lengths))
         offsets = offsets_of(lengths)[np.searchsorted(word_offsets, text_offsets)]
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
-    def _forget(self) -> None:
-        self._numbers: dict[bytes, int] = {}
-        self._ids = np.empty(0, np.int32)
-        self._offsets = np.zeros(1, np.int64)
-
-    def _learn(self, distinct: pa.Array) -> np.ndarray:
-        """The number of each word in the cache, after tokenizing those that are new."""
-        words, known = distinct.to_numpy(zero_copy_only=False), self._numbers
-        n_known = len(known)
-        numbers = np.array([known.setdefault(word, len(known)) for word in words], np.int64)
-        new = [word.decode(errors="replace") for word in words[numbers >= n_known]]
-        ids, ends = [], []
-        for low in range(0, len(new), _WORDS_PER_CALL):
-            some = new[low : low + _WORDS_PER_CALL]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                ids += encoding.ids
-                ends.append(len(ids))
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + np.array(ends, np.int64)])
-        self._ids = np.concatenate([self._ids, np.array(ids, np.int32)])
-        return numbers
+    def _tokenize(self, words: tuple[bytes, ...]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words end to end, and how many each word has.
+
+        A tokenizer treats what lies between special tokens as separate texts, at far less cost per
+        word than separate calls have. That fails only if a word holds the special token itself.
+        """
+        for separator_id, separator in self._separators:
+            ids = self._ids_of(separator.join(words) + separator)
+            ends = np.flatnonzero(ids == separator_id)
+            if len(ends) == len(words):
+                return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        apart = [self._ids_of(word) for word in words]
+        return np.concatenate(apart), np.array([len(ids) for ids in apart])
+
+    def _ids_of(self, text: bytes) -> np.ndarray:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        texts = [text.decode(errors="replace")]
+        (encoding,) = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.array(encoding.ids, self.narrowest_type)
+
+
+class _WordCache:
+    """The ids of short words, in a table of fixed size. A word displaces the one in its slot."""
+
+    def __init__(self, id_type: np.dtype):
+        self._keys = np.zeros((_CACHE_SLOTS, _KEY_BYTES // 8), np.uint64)
+        self._spans = np.zeros((_CACHE_SLOTS, 2), np.int32)
+        self._ids = np.empty(0, id_type)
+
+    @property
+    def is_full(self) -> bool:
+        return len(self._ids) > _CACHED_IDS
+
+    def ids_of(self, words: pa.Array, tokenize: Callable) -> Ragged:
+        """The ids of distinct words; those that are not known go to ``tokenize``."""
+        keys, is_short = self._keys_of(words)
+        hashes = np.zeros(len(keys), np.uint64)
+        for part in keys.T:
+            hashes = mix(hashes * GOLDEN_GAMMA + part)
+        slots = (hashes % np.uint64(len(self._keys))).astype(np.intp)
+        spans = self._spans.take(slots, axis=0)
+        new = np.flatnonzero(~is_short | (self._keys.take(slots, axis=0) != keys).any(axis=1))
+        if len(new):
+            unknown = words.take(new).to_numpy(zero_copy_only=False)
+            ids, lengths = zip(*map(tokenize, batched(unknown, _WORDS_PER_CALL)))
+            lengths = np.concatenate(lengths)
+            spans[new] = np.column_stack([len(self._ids) + offsets_of(lengths)[:-1], lengths])
+            self._ids = np.concatenate([self._ids, *ids])
+            new = new[np.unique(slots[new], return_index=True)[1]]
+            self._keys[slots[new]], self._spans[slots[new]] = keys[new], spans[new]
+        return self._ids.take(ranges(*spans.T)), offsets_of(spans[:, 1])
+
+    @staticmethod
+    def _keys_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's bytes and length as a row of integers, and whether it is short enough."""
+        data, offsets = unpack(words)
+        is_short = np.diff(offsets) < _KEY_BYTES
+        lengths = np.diff(offsets) * is_short
+        keys = np.zeros((len(words), _KEY_BYTES), np.uint8)
+        keys[np.arange(_KEY_BYTES) < lengths[:, None]] = data[np.repeat(is_short, np.diff(offsets))]
+        keys[:, -1] = lengths
+        return keys.view(np.uint64), is_short
+
+
+def _safe_cuts(special_tokens: list[bytes]) -> np.ndarray:
+    """For any two bytes in a row, whether a text may be cut before or between them.
+
+    White space is split by what follows it, so it is cut only where a plain word surely does.
+    """
+    cuts = np.zeros((256, 256), np.uint8)
+    cuts[ord(" "), ord("!") :] = _BEFORE
+    cuts[ord(" "), [*_WIDE_SPACE_LEADS, *(token[0] for token in special_tokens)]] = 0
+    marks = string.punctuation.replace("'", "")
+    cuts[np.ix_(list(string.ascii_letters.encode()), list(marks.encode()))] = _BETWEEN
+    for token in special_tokens:
+        cuts[list(token[:-1]), list(token[1:])] = 0
+    return cuts

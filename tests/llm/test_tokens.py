@@ -24,7 +24,7 @@ from tests.compare import tuples
 from tests.llm.corpora import documents, in_order, odd_rows, prose, with_clashing_columns
 
 BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
-TRICKY = [*"  \n\t\x1c\x85\xa0 　aAΣé́'1.<—中😀", "'s", "the", "<|endoftext|>"]
+TRICKY = [*"  \n\t\x1c\x85\xa0 　aAΣé́'1.,_|<—中😀", "'s", "the", "<|endoftext|>"]
 
 
 @cache
@@ -53,6 +53,15 @@ def test_words_encode_as_whole_texts_do(name, texts):
     assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == [ids_of(t, name, 1) for t in texts]
 
 
+def test_a_full_cache_changes_no_id(monkeypatch):
+    monkeypatch.setattr("brackish.llm.tokens._CACHE_SLOTS", 32)
+    monkeypatch.setattr("brackish.llm.tokens._CACHED_IDS", 1000)
+    chance, cramped = random.Random(0), Encoder(tokenizer(BYTE_LEVEL).to_str(), 1)
+    for text in (prose(chance, 100) for _ in range(20)):
+        ids, _ = cramped.encode(pa.array([text]))
+        assert ids.tolist() == ids_of(text, BYTE_LEVEL, 1)
+
+
 def test_a_tokenizer_that_marks_the_start_of_a_text_gets_whole_texts():
     marking = Tokenizer.from_str(tokenizer(BYTE_LEVEL).to_str())
     marking.normalizer = normalizers.Prepend("#")
