@@ -143,7 +143,7 @@ def _search(nodes: DataFrame, threshold: float, index: GraphIndex, keep: Store)
 
     placed = keep(_with_clusters(nodes, n_nodes, index), "placed")
     grouped = placed.withColumns({"tag": F.xxhash64("node"), "group": F.explode("clusters")})
-    shards = links.into_blocks(grouped, F.count("*") / (2 * index.shard_rows), keep)
+    shards = links.into_blocks(grouped, F.lit(0.5 / index.shard_rows), keep)
     adjacency = (
         shards.select("group", "block", "node", "tag", "embedding")
         .repartition("group", "block")
