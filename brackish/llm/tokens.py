@@ -6,6 +6,7 @@ of these have been seen before.
 """
 
 import os
+import pickle
 import string
 from collections.abc import Callable
 from itertools import batched
@@ -13,7 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -44,7 +45,18 @@ def ship_encoder(spark: SparkSession, path: str, end_id: int) -> Broadcast:
     """Broadcast an ``Encoder``. Executors need no copy of the file; workers keep their cache."""
     if os.path.getsize(path) > _MAX_DEFINITION_BYTES:
         raise ValueError(f"{path} is too large for a tokenizer definition")
-    return spark.sparkContext.broadcast(Encoder(Path(path).read_text(encoding="utf-8"), end_id))
+    encoder = Encoder(Path(path).read_text(encoding="utf-8"), end_id)
+    return spark.sparkContext.broadcast(_WithCode(encoder))
+
+
+class _WithCode:
+    """Unpickles as ``value`` even where this package is not installed, as tasks' functions do."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
 
 
 class Encoder:
