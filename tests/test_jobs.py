@@ -246,3 +246,34 @@ def test_a_release_lists_its_changes_and_appears_only_when_whole(
     ]
     assert releases.current() == 2
     assert tuples(releases.read(1), "feature_id", "value") == [(f"f{i}", 2.0) for i in range(4)]
+
+
+def test_the_changes_between_releases_of_the_odd_tables(spark, odd_dir):
+    def extremes(features_sql: str) -> dict[str, dict]:
+        features = run_sql(with_dependencies(features_sql), odd_dir)
+        rows = run_statement("converted_observations", odd_dir, observations=features)
+        spans = ", ".join(f"[min({name}), max({name})] AS {name}" for name in columns)
+        sql = f"SELECT feature_id, count(*) AS n, {spans} FROM rows GROUP BY ALL"
+        return {row["feature_id"]: row for row in run_sql(sql, odd_dir, rows=rows).to_pylist()}
+
+    def is_same(old: list, new: list) -> bool:
+        numeric = isinstance(old[0], float) and isinstance(new[0], float)
+        return old == (pytest.approx(new, rel=1e-9, abs=0, nan_ok=True) if numeric else new)
+
+    columns = [name for name in schemas.MEASUREMENTS.names if name != "class"]
+    before = extremes("SELECT DISTINCT ON (feature_id) * FROM observations ORDER BY 1, 2 DESC")
+    after = extremes(
+        "-- uses: upsert_downloaded_features\n"
+        "SELECT *, NULL::timestamp AS reported_at FROM upsert_downloaded_features"
+    )
+    merged = run_statement("upsert_downloaded_features", odd_dir).to_pylist()
+    updated = {row["feature_id"] for row in merged if row["action"] == "updated"}
+
+    expected = [(key, "added", 0, after[key]["n"], None) for key in after.keys() - before]
+    expected += [(key, "withdrawn", before[key]["n"], 0, None) for key in before.keys() - after]
+    for key in before.keys() & after:
+        old, new = before[key], after[key]
+        if changed := [name for name in columns if not is_same(old[name], new[name])]:
+            change = "revised" if key in updated else "indirect"
+            expected.append((key, change, old["n"], new["n"], ",".join(changed)))
+    assert tuples(queries.publish_release_changes(spark, odd_dir)) == sorted(expected)
