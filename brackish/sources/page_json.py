@@ -7,27 +7,30 @@ whether all was in order, and only the pages where it was not are looked at agai
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from brackish.schemas import SOURCE_FIELDS, TEXT
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
+# A text that a body cannot be expected to contain, because it is derived from that body.
+_SEAL = "concat('<', xxhash64(body), '>')"
 
 _FEATURE = f"struct<id: string, properties: {SOURCE_FIELDS.simpleString()}>"
-_ALL_TEXT = ", ".join(f"{name}: string" for name in SOURCE_FIELDS.names)
-_FEATURE_AS_TEXT = f"struct<id: string, properties: struct<{_ALL_TEXT}>>"
+_TEXT_FIELDS = [field.name for field in SOURCE_FIELDS if field.dataType == TEXT]
 
 _CHARACTERS = r'(?:[^"\\]++|\\.)*+'
-_STRING_VALUE = rf'("{_CHARACTERS}"\s*+:)|("){_CHARACTERS}(")'
 _NEXT_NUMBER = rf'\G((?:"{_CHARACTERS}"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
-_TEXT_MEMBERS = "|".join(["id", *(f.name for f in SOURCE_FIELDS if f.dataType == TEXT)])
-# A text member that holds a container, or a number other than a plain integer.
-_WOULD_BE_RESPELT = rf'"(?=\s*+:\s*+(?:[\[{{]|-0|-?[0-9]++[.eE]))(?<="(?:{_TEXT_MEMBERS})")'
+_NAME_OR_STRING = rf'("{_CHARACTERS}"\s*+:)|("){_CHARACTERS}(")'
+_WITHOUT_STRINGS = f"regexp_replace(body, r'{_NAME_OR_STRING}', '$1$2$3')"
+# A container, or a number other than a plain integer, after what may be the name of a text member.
+_WOULD_BE_RESPELT = (
+    r":(?=\s*+(?:[\[{]|-0|-?[0-9]++[.eE]))"
+    rf'(?<="(?:id|{"|".join(_TEXT_FIELDS)})"\s?:|\s\s:)'
+)
 
 
 def is_good_page() -> Column:
     """Whether the status is 200 and the body is exactly one well-formed JSON object."""
-    return _is_intact(_parse_in_envelope(""))
+    return F.expr(_let("page", _parse_in_envelope(""), _is_intact("page")))
 
 
 def decode_pages(pages: DataFrame) -> DataFrame:
@@ -35,12 +38,11 @@ def decode_pages(pages: DataFrame) -> DataFrame:
 
     A text property keeps the JSON text of any other value, with its numbers spelt as they came.
     """
-    parsed = F.col("_parsed")
-    as_parsed = F.when(~F.col("body").rlike(_WOULD_BE_RESPELT), _features_of(parsed))
-    features = F.coalesce(as_parsed, _features_as_spelt(), F.array())
-    is_good = _is_intact(parsed) | is_good_page()
+    as_parsed = F.when(~F.col("body").rlike(_WOULD_BE_RESPELT), F.expr(_features_of("_parsed")))
+    features = F.coalesce(as_parsed, F.expr(_features_as_spelt()), F.array())
+    is_good = F.expr(_is_intact("_parsed")) | is_good_page()
     return (
-        pages.withColumn("_parsed", _parse_in_envelope(f"features: array<{_FEATURE}>, "))
+        pages.withColumn("_parsed", F.expr(_parse_in_envelope(f"features: array<{_FEATURE}>, ")))
         .withColumn("features", F.when(is_good, features))
         .drop("_parsed", "body")
     )
@@ -48,78 +50,70 @@ def decode_pages(pages: DataFrame) -> DataFrame:
 
 def feature_count() -> Column:
     """The number of features without decoding them; null unless the page is good."""
-    parsed = _parse_in_envelope("features: array<struct<>>, ")
-    recounted = F.when(is_good_page(), F.coalesce(F.array_size(_elements("body")), F.lit(0)))
-
-    def count(page: Column) -> Column:
-        return F.when(_is_intact(page), F.array_size(_features_of(page)))
-
-    return F.coalesce(F.transform(F.array(parsed), count)[0], recounted)
+    counted = _let(
+        "page",
+        _parse_in_envelope("features: array<struct<>>, "),
+        f"IF({_is_intact('page')}, array_size({_features_of('page')}), NULL)",
+    )
+    recounted = F.when(is_good_page(), F.expr(f"coalesce(array_size({_elements('body')}), 0)"))
+    return F.coalesce(F.expr(counted), recounted)
 
 
 def feature_outlines(element: str) -> Column:
     """The features of a good page as the struct type ``element``, with string values emptied."""
-    outlines = _elements(_without_strings())
-    return F.transform(outlines, lambda text: F.from_json(text, element, _STRICT))
+    outline = f"from_json(text, '{element}', map({_STRICT}))"
+    return F.expr(f"transform({_elements(_WITHOUT_STRINGS)}, text -> {outline})")
 
 
-def _seal() -> Column:
-    """A text that a body cannot be expected to contain, because it is derived from that body."""
-    return F.concat(F.lit("<"), F.xxhash64("body").cast("string"), F.lit(">"))
+def _let(name: str, value: str, expression: str) -> str:
+    """SQL for ``expression``, in which ``name`` stands for a ``value`` that is computed once."""
+    return f"transform(array({value}), {name} -> {expression})[0]"
 
 
-def _parse_in_envelope(members: str) -> Column:
-    text = F.concat(F.lit('{"values":['), "body", F.lit(',{"seal":"'), _seal(), F.lit('"}]}'))
-    shape = f"values array<struct<{members}seal: string>>, fault string"
-    return F.from_json(text, shape, _STRICT | {"columnNameOfCorruptRecord": "fault"})
+def _parse_in_envelope(members: str) -> str:
+    sealed = """concat('{"items":[{"seal":"', mark, '"},', body, ',{"seal":"', mark, '"}]}')"""
+    text = _let("mark", _SEAL, sealed)
+    shape = f"items array<struct<{members}seal: string>>, fault string"
+    return f"from_json({text}, '{shape}', map({_STRICT}, 'columnNameOfCorruptRecord', 'fault'))"
 
 
-def _features_of(parsed: Column) -> Column:
-    return F.get(parsed["values"], 0)["features"]
+def _features_of(parsed: str) -> str:
+    return f"get({parsed}.items, 1).features"
 
 
-def _is_intact(parsed: Column) -> Column:
-    """Whether the parser met no fault, and found the seal right after a single object."""
-    values = parsed["values"]
+def _is_intact(parsed: str) -> str:
+    """SQL for whether the parser met no fault, and found a single object between the seals."""
     return (
-        F.expr("http_status = 200")
-        & parsed["fault"].isNull()
-        & F.array_size(values).eqNullSafe(2)
-        & F.get(values, 0).isNotNull()
-        & F.get(values, 1)["seal"].eqNullSafe(_seal())
+        f"http_status = 200 AND {parsed}.fault IS NULL AND array_size({parsed}.items) <=> 3 "
+        f"AND get({parsed}.items, 1) IS NOT NULL AND get({parsed}.items, 0).seal <=> {_SEAL} "
+        f"AND get({parsed}.items, 2).seal <=> get({parsed}.items, 0).seal"
     )
 
 
-def _elements(body: Column | str) -> Column:
-    """The features as JSON text. An element that is a string loses its quotes on the way."""
-    return F.from_json(body, "features array<string>", _STRICT)["features"]
-
-
-def _without_strings() -> Column:
-    return F.regexp_replace("body", _STRING_VALUE, "$1$2$3")
+def _elements(body: str) -> str:
+    """SQL for the features as JSON text. An element that is a string loses its quotes."""
+    return f"from_json({body}, 'features array<string>', map({_STRICT})).features"
 
 
-def _features_as_spelt() -> Column:
+def _features_as_spelt() -> str:
     """The slow way: turn every number into a marked string, and read the elements one by one."""
-
-    def read(mark: Column) -> Column:
-        def value(text: Column, field: StructField) -> Column:
-            number = F.when(text.startswith(mark), F.substr(text, F.length(mark) + 1))
-            if field.dataType != TEXT:
-                return number.try_cast(field.dataType)
-            nested_number = F.concat(F.lit('"'), mark, F.lit('([^"]*)"'))
-            return F.coalesce(number, F.regexp_replace(text, nested_number, F.lit("$1")))
-
-        def typed(feature: Column) -> Column:
-            fields = [value(feature["properties"][f.name], f).alias(f.name) for f in SOURCE_FIELDS]
-            feature_id = value(feature["id"], StructField("id", TEXT))
-            return F.struct(feature_id.alias("id"), F.struct(*fields).alias("properties"))
-
-        def if_object(text: Column, outline: Column) -> Column:
-            return F.when(outline.startswith("{"), F.from_json(text, _FEATURE_AS_TEXT, _STRICT))
-
-        quoted = F.concat(F.lit('$1"'), mark, F.lit('$2"'))
-        marked = _elements(F.regexp_replace("body", F.lit(_NEXT_NUMBER), quoted))
-        return F.transform(F.zip_with(marked, _elements(_without_strings()), if_object), typed)
-
-    return F.transform(F.array(_seal()), read)[0]
+    marked = f"""regexp_replace(body, r'{_NEXT_NUMBER}', concat('$1"', mark, '$2"'))"""
+    all_text = ", ".join(f"{name}: string" for name in SOURCE_FIELDS.names)
+    read = f"from_json(text, 'id string, properties struct<{all_text}>', map({_STRICT}))"
+
+    number = "IF(startswith({0}, mark), substr({0}, length(mark) + 1), NULL)".format
+    unmarked = """regexp_replace(member, concat('"', mark, '([^"]*)"'), '$1')"""
+    members = ", ".join(["feature.id", *(f"feature.properties.{name}" for name in _TEXT_FIELDS)])
+    texts = f"transform(array({members}), member -> coalesce({number('member')}, {unmarked}))"
+
+    def value(name: str) -> str:
+        if name in _TEXT_FIELDS:
+            return f"texts[{_TEXT_FIELDS.index(name) + 1}]"
+        kind = SOURCE_FIELDS[name].dataType.simpleString()
+        return f"try_cast({number(f'feature.properties.{name}')} AS {kind})"
+
+    properties = ", ".join(f"'{name}', {value(name)}" for name in SOURCE_FIELDS.names)
+    typed = f"named_struct('id', texts[0], 'properties', named_struct({properties}))"
+    feature = _let("feature", f"IF(outline LIKE '{{%', {read}, NULL)", _let("texts", texts, typed))
+    both = f"{_elements(marked)}, {_elements(_WITHOUT_STRINGS)}"
+    return _let("mark", _SEAL, f"zip_with({both}, (text, outline) -> {feature})")

@@ -16,6 +16,7 @@ MALFORMED = [
     '{"features":[{"id":"a"}]}],"x":[',
     '{"features":[{"id":"b"}]}],"closed":true} junk',
     '{"features":[{"id":"c"}]},{"seal":"<0>"}]} junk',
+    '{}],"items":[{},{"features":[{"id":"c"}]}',
     '{"features":[{"id":"d","properties":{"e":01}},{"id":"e"}]}',
 ]
 
