@@ -8,7 +8,7 @@ A *window* is a string of ``min_bytes`` bytes. Equal windows must meet in one su
    copied passage have the same home, so they travel as one piece and the text is hardly inflated.
 3. Pieces are sharded by home. Each shard sorts its suffixes; neighbours with a common prefix of
    ``min_bytes`` are equal windows, and all but those of the smallest document are repeats.
-4. A home that is too large for one shard is split into lanes. Each lane reports the windows that
+4. A home that would fill over half a shard is split into lanes. Each lane reports the windows that
    it could not settle, and these are compared across lanes.
 
 Hashes only decide where bytes go. Every removal rests on a comparison of the bytes themselves.
@@ -29,6 +29,8 @@ from brackish.llm.suffix_array import adjacent_prefixes, sort_suffixes
 from brackish.operators.joins import attach, broadcast_if_small
 
 _HOME_BYTES = 1024
+# What a piece weighs in a shuffle besides its text.
+_ROW_BYTES = 64
 _WINDOWS_AT_ONCE = 1 << 15
 
 
@@ -153,9 +155,10 @@ def _substrings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int) -
 
 def _into_shards(pieces: DataFrame, shard_bytes: int, keep: Store) -> DataFrame:
     """Give each piece its ``shard``, and say whether its home is ``split`` over several."""
-    n_shards = (pieces.agg(F.sum("size")).first()[0] or 0) // shard_bytes + 1
-    loads = pieces.groupBy("home").agg(F.ceil(F.sum("size") / shard_bytes).alias("lanes"))
-    crowded = broadcast_if_small(keep(loads.where("lanes > 2"), "crowded"))
+    load = F.sum(F.col("size") + _ROW_BYTES)
+    n_shards = (pieces.agg(load).first()[0] or 0) // shard_bytes + 1
+    loads = pieces.groupBy("home").agg(F.ceil(2 * load / shard_bytes).alias("lanes"))
+    crowded = broadcast_if_small(keep(loads.where("lanes > 1"), "crowded"))
     lane = F.pmod(F.xxhash64("doc_id", "start"), "lanes")
     sharded = attach(pieces, crowded, ["home"]).select(
         F.pmod(F.xxhash64("home", lane), F.lit(n_shards)).alias("shard"),
