@@ -144,7 +144,7 @@ def _suffix(order: int) -> Column:
 
 
 def _weights(counts: list[DataFrame], uniform: float, keep: Store) -> DataFrame:
-    """``ngram`` and ``weight``: a row for each n-gram's gain, and one for each context's back-off."""
+    """``ngram`` and ``weight``: a row for each n-gram's gain and for each context's back-off."""
     context, count = F.shiftright("ngram", TOKEN_BITS), F.col("count")
     # A context has at most one n-gram per token of the vocabulary, and so has a suffix.
     siblings = Window.partitionBy(context)
@@ -215,7 +215,7 @@ def _shard_loads(texts: DataFrame, model: LanguageModel) -> DataFrame:
 def _join_shards(
     texts: DataFrame, model: LanguageModel, shards: range, lanes: DataFrame
 ) -> DataFrame:
-    """Per document and shard, the ``weight`` of its n-grams there and the ``tokens`` they predict."""
+    """Per document and shard, the ``weight`` of its n-grams and the ``tokens`` they predict."""
     vocabulary, order, n_shards = model.vocabulary, model.order, model.n_shards
     token_weights = model.token_weights
 
