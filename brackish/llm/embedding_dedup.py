@@ -39,6 +39,8 @@ log = logging.getLogger(__name__)
 _SAMPLE_PER_CENTRE = 8
 _AUDIT_BLOCK_ROWS = 4096
 _MAX_ATTEMPTS = 3
+# Neighbours go by a 32-bit tag. Where two share one, that only adds or moves an edge.
+_EDGES_SCHEMA = "node binary, group long, block long, n_blocks long, neighbours array<int>"
 
 
 @dataclass(frozen=True)
@@ -139,21 +141,26 @@ def _search(nodes: DataFrame, threshold: float, index: GraphIndex, keep: Store)
             sources, targets = robust_edges(_units(_matrix(shard)), index.degree, index.alpha)
             offsets = offsets_of(np.bincount(sources, minlength=len(shard)))
             neighbours = list_column(shard["tag"].to_numpy()[targets], offsets)
-            yield pa.record_batch({"node": shard["node"], "neighbours": neighbours})
+            yield shard.select(["node", *place]).append_column("neighbours", neighbours)
 
-    placed = keep(_with_clusters(nodes, n_nodes, index), "placed")
-    grouped = placed.withColumns({"tag": F.xxhash64("node"), "group": F.explode("clusters")})
-    shards = links.into_blocks(grouped, F.lit(0.5 / index.shard_rows), keep)
+    place = ("group", "block", "n_blocks")
+    placed = keep(_with_clusters(nodes, n_nodes, index).withColumn("tag", F.hash("node")), "placed")
+    grouped = placed.withColumn("group", F.explode("clusters"))
     adjacency = (
-        shards.select("group", "block", "node", "tag", "embedding")
+        links.into_blocks(grouped, F.lit(0.5 / index.shard_rows), keep)
+        .select(*place, "node", "tag", "embedding")
         .repartition("group", "block")
         .sortWithinPartitions("group", "block", "node")
-        .mapInArrow(build, "node binary, neighbours array<long>")
+        .mapInArrow(build, _EDGES_SCHEMA)
         .groupBy("node")
-        .agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
+        .agg(
+            F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"),
+            F.collect_list(F.struct(*place)).alias("shards"),
+        )
     )
+    graph = placed.join(keep(adjacency, "adjacency"), "node")
     return links.map_tiles(
-        shards.join(adjacency, "node"),
+        graph.select("*", F.inline("shards")).drop("shards"),
         lambda tile: _search_tile(tile, threshold, index),
         links.SUMMARY_SCHEMA,
     )
