@@ -8,8 +8,8 @@ A *window* is a string of ``min_bytes`` bytes. Equal windows must meet in one su
    copied passage have the same home, so they travel as one piece and the text is hardly inflated.
 3. Pieces are sharded by home. Each shard sorts its suffixes; neighbours with a common prefix of
    ``min_bytes`` are equal windows, and all but those of the smallest document are repeats.
-4. A home that would fill over half a shard is split into lanes. Each lane reports the windows that
-   it could not settle, and these are compared across lanes.
+4. A home that would fill over half a shard is split into lanes. Each lane sends on the first
+   occurrence of each of its windows, in packed blocks by hash, to be compared across lanes.
 
 Hashes only decide where bytes go. Every removal rests on a comparison of the bytes themselves.
 """
@@ -21,17 +21,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brackish.llm.arrays import GOLDEN_GAMMA, eight_bytes, mix, owners_of, run_offsets, unpack
+from brackish.llm.arrays import GOLDEN_GAMMA, eight_bytes, mix, owners_of, pack, run_offsets, unpack
 from brackish.llm.census import CHUNK_BYTES, Keys, LookUp, map_with_census
 from brackish.llm.documents import add_findings, deal, let, text_bytes, whole_text
 from brackish.llm.scratch import Store, store, working_tables
 from brackish.llm.suffix_array import adjacent_prefixes, sort_suffixes
+from brackish.llm.words import hash_spans
 from brackish.operators.joins import attach, broadcast_if_small
 
 _HOME_BYTES = 1024
 # What a piece weighs in a shuffle besides its text.
 _ROW_BYTES = 64
 _WINDOWS_AT_ONCE = 1 << 15
+_LANES_PER_BUCKET = 4
+_SPAN = "doc_id long, text_hash long, start long, end long"
 
 
 class _Runs(NamedTuple):
@@ -62,9 +65,6 @@ def remove_repeated_passages(
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
 
-    def compare(shard: pa.Table) -> pa.Table:
-        return _compare_windows(shard, min_bytes)
-
     with working_tables(docs.sparkSession) as keep:
         pieces = map_with_census(
             text_bytes(docs).where("doc_id IS NOT NULL"),
@@ -73,11 +73,8 @@ def remove_repeated_passages(
             "doc_id long, text_hash long, start long, home long, size long, piece binary",
             chunk_bytes,
         )
-        shards = _into_shards(keep(pieces, "pieces"), shard_bytes, keep).groupBy("shard")
-        compared = shards.applyInArrow(
-            compare, "doc_id long, text_hash long, start long, end long, unsettled binary"
-        )
-        removed = store(_merge_spans(_settle(keep(compared, "windows"))), "passages")
+        spans = _repeated_spans(keep(pieces, "pieces"), min_bytes, shard_bytes, keep)
+        removed = store(_merge_spans(spans), "passages")
     return add_findings(docs, removed, _cut)
 
 
@@ -147,29 +144,47 @@ def _shared_pieces(chunk: pa.Table, look_up: LookUp, min_bytes: int) -> pa.Table
     )
 
 
-def _substrings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int) -> pa.Array:
+def _substrings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
     text = data.tobytes()
     spans = zip(starts.tolist(), (starts + sizes).tolist())
     return pa.array([text[start:end] for start, end in spans], pa.binary())
 
 
-def _into_shards(pieces: DataFrame, shard_bytes: int, keep: Store) -> DataFrame:
-    """Give each piece its ``shard``, and say whether its home is ``split`` over several."""
+def _repeated_spans(pieces: DataFrame, min_bytes: int, shard_bytes: int, keep: Store) -> DataFrame:
+    """All repeated spans: those that a shard finds, and windows that another lane has earlier."""
     load = F.sum(F.col("size") + _ROW_BYTES)
     n_shards = (pieces.agg(load).first()[0] or 0) // shard_bytes + 1
     loads = pieces.groupBy("home").agg(F.ceil(2 * load / shard_bytes).alias("lanes"))
-    crowded = broadcast_if_small(keep(loads.where("lanes > 1"), "crowded"))
+    crowded = keep(loads.where("lanes > 1"), "crowded")
+    n_buckets = (crowded.agg(F.sum("lanes")).first()[0] or 0) // _LANES_PER_BUCKET + 1
+
+    def within_shard(shard: pa.Table) -> pa.Table:
+        return _compare_windows(shard, min_bytes, n_buckets)
+
+    def across_lanes(bucket: pa.Table) -> pa.Table:
+        return _later_windows(unpack(bucket["windows"], _window_type(min_bytes))[0], min_bytes)
+
     lane = F.pmod(F.xxhash64("doc_id", "start"), "lanes")
-    sharded = attach(pieces, crowded, ["home"]).select(
+    sharded = attach(pieces, broadcast_if_small(crowded), ["home"]).select(
         F.pmod(F.xxhash64("home", lane), F.lit(n_shards)).alias("shard"),
         F.col("lanes").isNotNull().alias("split"),
         *("doc_id", "text_hash", "start", "piece"),
     )
-    return deal(sharded, "shard", n_shards, per_task=8)
+    shards = deal(sharded, "shard", n_shards, per_task=8).groupBy("shard")
+    found = shards.applyInArrow(within_shard, f"{_SPAN}, bucket long, windows binary")
+    found = keep(found, "windows")
+    blocks = found.where("bucket IS NOT NULL").select("bucket", "windows")
+    later = deal(blocks, "bucket", n_buckets).groupBy("bucket").applyInArrow(across_lanes, _SPAN)
+    return found.where("bucket IS NULL").drop("bucket", "windows").unionByName(later)
+
+
+def _window_type(min_bytes: int) -> np.dtype:
+    place = [(name, np.int64) for name in ("doc_id", "text_hash", "start")]
+    return np.dtype([*place, ("bytes", np.uint8, min_bytes)])
 
 
-def _compare_windows(shard: pa.Table, min_bytes: int) -> pa.Table:
-    """The spans that repeat within the shard, and the windows that only other lanes can settle."""
+def _compare_windows(shard: pa.Table, min_bytes: int, n_buckets: int) -> pa.Table:
+    """The spans that repeat within the shard, and blocks of what only other lanes can settle."""
     data, offsets = unpack(shard["piece"])
     suffixes = sort_suffixes(data, min_bytes)
     strings = np.cumsum(adjacent_prefixes(data, suffixes, min_bytes) < min_bytes)
@@ -180,31 +195,37 @@ def _compare_windows(shard: pa.Table, min_bytes: int) -> pa.Table:
     ids = shard["doc_id"].to_numpy()[piece_at[windows]]
     later = ids > np.repeat(np.minimum.reduceat(ids, equal[:-1]), np.diff(equal))
 
-    repeats = np.sort(windows[later])
-    spans = run_offsets(repeats - np.arange(len(repeats)))
-    unsettled = windows[~later & shard["split"].to_numpy()[piece_at[windows]]]
-    first = np.concatenate([repeats[spans[:-1]], unsettled])
-    last = np.concatenate([repeats[spans[1:] - 1], unsettled])
-    pieces = piece_at[first]
-    shift = shard["start"].to_numpy()[pieces] - offsets[pieces]
-    settled = pa.nulls(len(spans) - 1, pa.binary())
-    return pa.table(
-        {
-            "doc_id": shard["doc_id"].take(pieces),
-            "text_hash": shard["text_hash"].take(pieces),
-            "start": first + shift,
-            "end": last + shift + min_bytes,
-            "unsettled": pa.concat_arrays([settled, _substrings(data, unsettled, min_bytes)]),
-        }
-    )
-
+    def locate(positions: np.ndarray) -> dict[str, np.ndarray]:
+        pieces = piece_at[positions]
+        place = {name: shard[name].to_numpy()[pieces] for name in ("doc_id", "text_hash", "start")}
+        return place | {"start": place["start"] + positions - offsets[pieces]}
 
-def _settle(compared: DataFrame) -> DataFrame:
-    """All repeated spans: those that a shard found, and windows that another lane has earlier."""
-    unsettled = compared.where("unsettled IS NOT NULL")
-    earliest = unsettled.groupBy("unsettled").agg(F.min("doc_id").alias("earliest"))
-    later = attach(unsettled, earliest, ["unsettled"], "inner").where("doc_id > earliest")
-    return compared.where("unsettled IS NULL").unionByName(later.drop("earliest"))
+    repeats = np.sort(windows[later])
+    runs = run_offsets(repeats - np.arange(len(repeats)))
+    spans = locate(repeats[runs[:-1]])
+    spans["end"] = spans["start"] + np.diff(runs) + min_bytes - 1
+
+    firsts = windows[~later & shard["split"].to_numpy()[piece_at[windows]]]
+    buckets = (hash_spans(data, firsts, firsts + min_bytes) % np.uint64(n_buckets)).view(np.int64)
+    firsts, buckets = firsts[np.argsort(buckets)], np.sort(buckets)
+    records = np.empty(len(firsts), _window_type(min_bytes))
+    for name, values in locate(firsts).items():
+        records[name] = values
+    records["bytes"] = np.lib.stride_tricks.sliding_window_view(data, min_bytes)[firsts]
+    bounds = run_offsets(buckets)
+    blocks = {"bucket": buckets[bounds[:-1]], "windows": pack(records, bounds)}
+    return pa.concat_tables([pa.table(spans), pa.table(blocks)], promote_options="default")
+
+
+def _later_windows(records: np.ndarray, min_bytes: int) -> pa.Table:
+    """The spans of the windows whose bytes a smaller document has among ``records``."""
+    texts = pack(records["bytes"].ravel(), np.arange(len(records) + 1) * min_bytes)
+    strings = texts.dictionary_encode().indices.to_numpy()
+    earliest = np.full(len(records), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, strings, records["doc_id"])
+    later = records["doc_id"] > earliest[strings]
+    place = {name: records[name][later] for name in ("doc_id", "text_hash", "start")}
+    return pa.table(place | {"end": place["start"] + min_bytes})
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
