@@ -1,17 +1,21 @@
 """An interpolated modified Kneser-Ney language model, estimated and applied as Spark jobs.
 
 The estimate follows Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language
-Modeling" (1998). It is stored as one *weight* per n-gram, in the manner of Heafield, Koehn and
-Lavie, "Language Model Rest Costs and Space-Efficient Storage" (2012): what the n-gram gains over
-backing off, plus the back-off that it imposes on the next token. A text's log-probability is then
-the sum of the weights of all its n-grams, so scoring is a single join, and unseen n-grams simply
-find no partner. The model is never gathered: it is sharded by the last two tokens of its n-grams.
+Modeling" (1998), and is stored as three numbers for each n-gram::
+
+    P(n-gram) = exp(inherited) * (ratio + P(n-gram without its first token))
+
+``inherited`` is the log back-off of its context, and ``imposed`` is its own as the context of the
+next token. Charging that one token early, as in Heafield, Koehn and Lavie, "Language Model Rest
+Costs and Space-Efficient Storage" (2012), lets each token be scored from the n-grams that end in
+it. So the model is sharded by the last two tokens of its n-grams and scoring is a single join, in
+which unseen n-grams simply find no partner. Only the entries of single tokens are gathered.
 """
 
-import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -29,78 +33,78 @@ from brackish.llm.arrays import (
     stable_order,
     unpack,
 )
-from brackish.llm.documents import deal, text_bytes
-from brackish.llm.ngrams import (
-    BATCH_BYTES,
-    BEGIN,
-    END,
-    TOKEN_BITS,
-    Vocabulary,
-    count_ngrams,
-    last_tokens,
-    learn_vocabulary,
-)
+from brackish.llm.documents import deal, named, text_bytes
+from brackish.llm.ngrams import BATCH_BYTES, BEGIN, END, Vocabulary, count_ngrams, learn_vocabulary
 from brackish.llm.scratch import Store, store, working_tables
 from brackish.llm.words import WORD_PATTERN
-from brackish.operators.joins import broadcast_if_small
+from brackish.operators.joins import attach, broadcast_if_small
 from brackish.runtime import spread
 
-# Weights are integers, so that their sums do not depend on the order of the rows.
+# A token's weight is its log-probability as an integer, so that sums do not depend on row order.
 _UNITS_PER_NAT = 1 << 24
+_CROWDED_FOLLOWERS = 1024
+_TOKEN_SHARD = -1
+_NUMBERS = ("ratio", "inherited", "imposed")
+_BLOCKS_SCHEMA = "shard long, ngrams binary, ratio binary, inherited binary, imposed binary"
 
 
 @dataclass(frozen=True)
 class Sharding:
     """How the work is cut up; none of this changes a score.
 
-    A shard holds about ``shard_weights`` weights. One that more than ``lane_ngrams`` n-grams of
+    A shard holds about ``shard_entries`` entries. One that more than ``lane_ngrams`` n-grams of
     the corpus ask for is copied to several lanes. The shards are joined in ``passes`` turns, each
     of which reads the whole corpus but needs only its part of the shuffle space.
     """
 
-    shard_weights: int = 1 << 21
+    shard_entries: int = 1 << 21
     min_shards: int = 12
     lane_ngrams: int = 1 << 22
-    passes: int = 3
+    passes: int = 6
+
+
+class Unigrams(NamedTuple):
+    """By token id: its probability without a context, and the back-off that it imposes as one."""
+
+    probabilities: np.ndarray
+    back_offs: np.ndarray
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The weights of single tokens by id, and those of longer n-grams in blocks by ``shard``."""
+    """The entries of single tokens, and those of longer n-grams in blocks by ``shard``."""
 
     order: int
     vocabulary: Vocabulary
-    token_weights: np.ndarray
+    unigrams: Unigrams
     blocks: DataFrame
     n_shards: int
 
 
 def train(
-    docs: DataFrame, order: int = 3, vocabulary_size: int = 16_384, sharding: Sharding = Sharding()
+    docs: DataFrame,
+    order: int = 3,
+    vocabulary_size: int | None = None,
+    sharding: Sharding = Sharding(),
 ) -> LanguageModel:
     """Estimate a model from every ``text`` that has a word. Without any, the model is uniform."""
     if not 2 <= order <= 4:
         raise ValueError("the order must be 2, 3 or 4")
     with working_tables(docs.sparkSession) as keep:
         texts = keep(_with_words(docs).select(F.col("text").cast("binary")), "training")
-        vocabulary = learn_vocabulary(texts, vocabulary_size)
+        vocabulary = learn_vocabulary(texts, order, vocabulary_size)
         counts = [keep(count_ngrams(texts, vocabulary, order), "counts")]
-        for lower in range(order - 1, 0, -1):
-            continuations = counts[0].groupBy(_suffix(lower).alias("ngram")).count()
-            counts.insert(0, keep(continuations, "counts"))
-
-        uniform = 1 / (vocabulary.n_ids - END)
-        weights = _weights(counts, uniform, keep)
-        token_weights = np.zeros(vocabulary.n_ids, np.int64)
-        for ngram, weight in weights.where(F.col("ngram") <= last_tokens(1)).collect():
-            token_weights[ngram] += weight
-        # The empty n-gram ends at every position, so every predicted token pays its back-off.
-        token_weights[END:] += token_weights[0] + round(math.log(uniform) * _UNITS_PER_NAT)
+        for length in range(order - 1, 0, -1):
+            suffix = F.col("ngram").bitwiseAND(vocabulary.last_tokens(length))
+            counts.append(keep(counts[-1].groupBy(suffix.alias("ngram")).count(), "counts"))
 
-        n_weights = sum(level.count() for level in counts)
-        n_shards = max(sharding.min_shards, n_weights // sharding.shard_weights + 1)
-        blocks = _into_blocks(weights.where(F.col("ngram") > last_tokens(1)), n_shards)
-        return LanguageModel(order, vocabulary, token_weights, store(blocks, "model"), n_shards)
+        # All but the longest n-grams have a second entry, as contexts.
+        n_entries = counts[0].count() + 2 * reduce(DataFrame.union, counts[1:]).count()
+        n_shards = max(sharding.min_shards, n_entries // sharding.shard_entries + 1)
+        levels = (_estimate(level, vocabulary, keep) for level in counts)
+        stored = (store(_into_blocks(level, vocabulary, n_shards), "model") for level in levels)
+        blocks = reduce(DataFrame.union, stored)
+    return LanguageModel(order, vocabulary, _unigrams(blocks, vocabulary.n_ids), blocks, n_shards)
 
 
 def perplexities(
@@ -139,73 +143,81 @@ def _with_words(docs: DataFrame) -> DataFrame:
     return docs.where(F.col("text").rlike(WORD_PATTERN))
 
 
-def _suffix(order: int) -> Column:
-    return F.col("ngram").bitwiseAND(last_tokens(order))
-
-
-def _weights(counts: list[DataFrame], uniform: float, keep: Store) -> DataFrame:
-    """``ngram`` and ``weight``: a row for each n-gram's gain and for each context's back-off."""
-    context, count = F.shiftright("ngram", TOKEN_BITS), F.col("count")
-    # A context has at most one n-gram per token of the vocabulary, and so has a suffix.
-    siblings = Window.partitionBy(context)
-    weights, lower = [], None
-    for order, level in enumerate(counts, 1):
-        rare = dict(level.where(count <= 4).groupBy(count.alias("times")).count().collect())
-        discount = F.lit(discounts(rare))[F.least(count, F.lit(3)).cast("int") - 1]
-        if lower is None:
-            level = level.withColumn("lower", F.lit(uniform))
-        else:
-            level = level.join(lower, _suffix(order - 1) == F.col("suffix"))
-        total = F.sum(count).over(siblings)
-        level = level.withColumns(
-            {
-                "own": (count - discount) / total,
-                "back_off": F.sum(discount).over(siblings) / total,
-                "eldest": F.min("ngram").over(siblings),
-            }
-        ).selectExpr(
-            "ngram",
-            f"int(rint(log1p(own / back_off / lower) * {_UNITS_PER_NAT})) AS gain",
-            f"IF(ngram = eldest, int(rint(ln(back_off) * {_UNITS_PER_NAT})), NULL) AS charge",
-            "own + back_off * lower AS probability",
-        )
-        level = keep(level if order < len(counts) else level.drop("probability"), "level")
-        if order < len(counts):
-            lower = level.selectExpr("ngram AS suffix", "probability AS lower")
-        weights.append(level.select("ngram", F.col("gain").alias("weight")))
-        weights.append(level.where("charge IS NOT NULL").select(context, "charge"))
-    return reduce(DataFrame.union, weights)
-
-
-def _shard_of(ngrams: np.ndarray, n_shards: int) -> np.ndarray:
-    return ((mix(ngrams & last_tokens(2)) >> 32) * np.uint64(n_shards) >> 32).view(np.int64)
-
-
-def _into_blocks(weights: DataFrame, n_shards: int) -> DataFrame:
+def _estimate(counts: DataFrame, vocabulary: Vocabulary, keep: Store) -> DataFrame:
+    """Each ``ngram`` of one order with ``ratio`` and ``inherited``; one of a context is ``eldest``.
+
+    A window sums over an ordinary context. The sums of a crowded one are aggregated and joined on.
+    """
+    count = F.col("count")
+    rare = dict(counts.where(count <= 4).groupBy(count.alias("times")).count().collect())
+    discount = F.lit(discounts(rare))[F.least(count, F.lit(3)).cast("int") - 1]
+    sums = {"total": F.sum(count), "spare": F.sum(discount), "first": F.min("ngram")}
+
+    ngrams = counts.withColumn("context", F.shiftright("ngram", vocabulary.token_bits))
+    contexts = ngrams.groupBy("context").agg(F.count("*").alias("followers"), *named(sums))
+    crowded = contexts.where(F.col("followers") > _CROWDED_FOLLOWERS).drop("followers")
+    crowded = broadcast_if_small(keep(crowded, "crowded"))
+    siblings = Window.partitionBy("context")
+    ordinary = attach(ngrams, crowded, ["context"], "anti").withColumns(
+        {name: value.over(siblings) for name, value in sums.items()}
+    )
+    return ordinary.unionByName(attach(ngrams, crowded, ["context"], "inner")).select(
+        "ngram",
+        ((count - discount) / F.col("spare")).cast("float").alias("ratio"),
+        F.log(F.col("spare") / F.col("total")).cast("float").alias("inherited"),
+        (F.col("ngram") == F.col("first")).alias("eldest"),
+    )
+
+
+def _shard_of(endings: np.ndarray, n_shards: int) -> np.ndarray:
+    return ((mix(endings) >> 32) * np.uint64(n_shards) >> 32).view(np.int64)
+
+
+def _into_blocks(estimates: DataFrame, vocabulary: Vocabulary, n_shards: int) -> DataFrame:
+    """Pack an entry for every n-gram, and one for every context, by shard."""
+    token_bits, last_one, last_two = vocabulary.token_bits, *map(vocabulary.last_tokens, (1, 2))
+
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ngrams = batch["ngram"].to_numpy()
-            shards = _shard_of(ngrams, n_shards)
-            order = stable_order(shards)
+            ngrams, ratio, inherited, eldest = (np.asarray(column) for column in batch.columns)
+            keys = np.append(ngrams, ngrams[eldest] >> token_bits)
+            numbers = np.zeros((len(_NUMBERS), len(keys)), np.float32)
+            numbers[:2, : len(ngrams)] = ratio, inherited
+            numbers[2, len(ngrams) :] = inherited[eldest]
+
+            shards = np.where(keys > last_one, _shard_of(keys & last_two, n_shards), _TOKEN_SHARD)
+            order = stable_order(shards - _TOKEN_SHARD)
             bounds = run_offsets(shards[order])
-            yield pa.record_batch(
-                {
-                    "shard": shards[order[bounds[:-1]]],
-                    "ngrams": pack(ngrams[order], bounds),
-                    "weights": pack(batch["weight"].to_numpy()[order], bounds),
-                }
-            )
+            packed = (pack(column[order], bounds) for column in (keys, *numbers))
+            names = ["shard", "ngrams", *_NUMBERS]
+            yield pa.record_batch([shards[order[bounds[:-1]]], *packed], names)
+
+    return estimates.mapInArrow(blocks, _BLOCKS_SCHEMA)
+
 
-    return weights.mapInArrow(blocks, "shard long, ngrams binary, weights binary")
+def _entries(blocks: pa.Table) -> tuple[np.ndarray, ...]:
+    """The distinct n-grams of some blocks, and each of their numbers with a spare zero last."""
+    ngrams, places = np.unique(unpack(blocks["ngrams"], np.int64)[0], return_inverse=True)
+    numbers = (unpack(blocks[name], np.float32)[0] for name in _NUMBERS)
+    return ngrams, *(np.bincount(places, values, len(ngrams) + 1) for values in numbers)
+
+
+def _unigrams(blocks: DataFrame, n_ids: int) -> Unigrams:
+    tokens, ratio, _, imposed = _entries(blocks.where(F.col("shard") == _TOKEN_SHARD).toArrow())
+    back_offs = np.exp(np.bincount(tokens, imposed[:-1], n_ids))
+    # Id zero is the empty context, which backs off to the uniform distribution.
+    probabilities = back_offs[0] * (np.bincount(tokens, ratio[:-1], n_ids) + 1 / (n_ids - END))
+    probabilities[BEGIN] = 1
+    return Unigrams(probabilities, back_offs)
 
 
 def _shard_loads(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    vocabulary, order, n_shards = model.vocabulary, model.order, model.n_shards
+    vocabulary, n_shards = model.vocabulary, model.n_shards
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loads = np.zeros(n_shards, np.int64)
         for batch in bounded_batches(batches, "text", BATCH_BYTES):
-            shards = _shard_of(vocabulary.ngrams(batch["text"], order)[0], n_shards)
+            shards = _shard_of(vocabulary.ngrams(batch["text"], 2)[0], n_shards)
             loads += np.bincount(shards, minlength=n_shards)
         yield pa.record_batch({"shard": np.flatnonzero(loads), "load": loads[loads > 0]})
 
@@ -217,12 +229,12 @@ def _join_shards(
 ) -> DataFrame:
     """Per document and shard, the ``weight`` of its n-grams and the ``tokens`` they predict."""
     vocabulary, order, n_shards = model.vocabulary, model.order, model.n_shards
-    token_weights = model.token_weights
+    unigrams, masks = model.unigrams, [vocabulary.last_tokens(n + 1) for n in range(order)]
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "text", BATCH_BYTES):
             ngrams, offsets = vocabulary.ngrams(batch["text"], order)
-            homes, rows = _shard_of(ngrams, n_shards), owners_of(offsets)
+            homes, rows = _shard_of(ngrams & masks[1], n_shards), owners_of(offsets)
             wanted = np.flatnonzero((homes >= shards.start) & (homes < shards.stop))
             wanted = wanted[stable_order(homes[wanted])]
             bounds = run_offsets(homes[wanted], rows[wanted])
@@ -237,7 +249,7 @@ def _join_shards(
             )
 
     def answer(questions: pa.Table, blocks: pa.Table) -> pa.Table:
-        return _sum_weights(questions, blocks, token_weights, order)
+        return _sum_weights(questions, blocks, unigrams, masks)
 
     lanes = lanes.where(F.col("shard").between(shards.start, shards.stop - 1))
     n_lanes, lanes = lanes.agg(F.sum("lanes")).first()[0] or 1, broadcast_if_small(lanes)
@@ -247,7 +259,7 @@ def _join_shards(
         .withColumn("lane", F.pmod(F.xxhash64("doc_id", "text_hash"), "lanes"))
     )
     copies = model.blocks.join(lanes, "shard").selectExpr(
-        "shard", "ngrams", "weights", "explode(sequence(0, lanes - 1)) AS lane"
+        "shard", "ngrams", *_NUMBERS, "explode(sequence(0, lanes - 1)) AS lane"
     )
     task = F.col("lane") * n_shards + F.col("shard")
     questions, copies = (
@@ -259,20 +271,24 @@ def _join_shards(
 
 
 def _sum_weights(
-    questions: pa.Table, blocks: pa.Table, token_weights: np.ndarray, order: int
+    questions: pa.Table, blocks: pa.Table, unigrams: Unigrams, masks: list[int]
 ) -> pa.Table:
-    known, entries = np.unique(unpack(blocks["ngrams"], np.int64)[0], return_inverse=True)
-    # An n-gram that is not found gets index -1, and so the spare zero at the end.
-    weights = np.bincount(entries, unpack(blocks["weights"], np.int32)[0], len(known) + 1)
-    index, weights = pd.Index(known), weights.astype(np.int64)
+    """Answer a shard's questions. ``masks`` keep the last token of an n-gram, its last two, ..."""
+    known, ratio, inherited, imposed = _entries(blocks)
+    index, inherited, imposed = pd.Index(known), np.exp(inherited), np.exp(imposed)
     sums, tokens = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for batch in bounded_batches(questions.to_batches(), "ngrams", BATCH_BYTES):
         ngrams, offsets = unpack(batch["ngrams"], np.int64)
-        predicted = ngrams & last_tokens(1)
-        found = token_weights[predicted]
-        for length in range(2, order + 1):
-            found += weights[index.get_indexer(ngrams & last_tokens(length))]
-        sums.append(item_sums(found, offsets))
+        predicted = ngrams & masks[0]
+        lower = unigrams.probabilities[predicted]
+        charged = lower * unigrams.back_offs[predicted]
+        for mask in masks[1:]:
+            # An n-gram that is not found gets index -1, and so the spare entry at the end.
+            found = index.get_indexer(ngrams & mask)
+            raised = lower + ratio[found]
+            charged *= raised / lower * imposed[found]
+            lower = raised * inherited[found]
+        sums.append(item_sums(np.rint(np.log(charged) * _UNITS_PER_NAT).astype(np.int64), offsets))
         tokens.append(item_sums((predicted != BEGIN).astype(np.int64), offsets))
     return (
         questions.select(["doc_id", "text_hash"])

@@ -1,14 +1,15 @@
 """The tokens and n-grams of the language model.
 
-The vocabulary is closed: the most frequent words stand for themselves, and every other word for
-its shape, that is its kinds of character, its capital and its last character. Rare words of good
-prose thus stay likely, while words in shapes that good prose never has do not. An n-gram is up to
-four tokens of 16 bits in one integer, the last token lowest. No token is zero, so n-grams of
-different orders never coincide.
+The vocabulary grows with the training text: every word that it has a few times stands for itself.
+A rarer word stands for its shape, that is its kinds of character, its capital and its last
+character. Unknown words of good prose thus stay likely, while words in shapes that good prose never
+has do not. An n-gram is its tokens in one integer, the last token lowest. No token is zero, so
+n-grams of different orders never coincide.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -17,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brackish.llm.arrays import bounded_batches, offsets_of, owners_of, ranges, run_offsets, unpack
+from brackish.llm.scratch import working_tables
 from brackish.llm.words import class_table, classes_within, hash_spans, split_words
 
-TOKEN_BITS = 16
 BATCH_BYTES = 2 << 20
 
 # Three tokens are no words: the two ends of a text, and a word said over and over.
@@ -41,19 +42,28 @@ _KINDS = class_table(
 _CAPITAL = 1
 _FIRST_SHAPE = STUTTER + 1
 _FIRST_WORD = _FIRST_SHAPE + (1 << 12)
-MAX_WORDS = (1 << TOKEN_BITS - 1) - _FIRST_WORD
+_MAX_TOKEN_BITS = 21
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashes of at most ``MAX_WORDS`` words, which is small enough to go with every task."""
+    """The hashes of words, commonest first. Ids have ``token_bits``, so it takes 16 MB at most."""
 
     words: np.ndarray
+    token_bits: int
 
     @property
     def n_ids(self) -> int:
         return _FIRST_WORD + len(self.words)
 
+    @cached_property
+    def _index(self) -> pd.Index:
+        return pd.Index(self.words)
+
+    def last_tokens(self, length: int) -> int:
+        """The mask that keeps the last ``length`` tokens of an n-gram."""
+        return (1 << self.token_bits * length) - 1
+
     def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """One token per word, ragged by text."""
         data, text_offsets = unpack(texts)
@@ -61,11 +71,11 @@ class Vocabulary:
         kinds, hashes = _KINDS.take(data), hash_spans(data, starts, ends)
         shapes = classes_within(kinds, starts, ends) << 4 | kinds[ends - 1] << 1
         shapes |= kinds[starts] == _CAPITAL
-        known = pd.Index(self.words).get_indexer(hashes.view(np.int64))
+        known = self._index.get_indexer(hashes.view(np.int64))
         tokens = np.where(known < 0, _FIRST_SHAPE + shapes, _FIRST_WORD + known)
         said_before = ranges(0, np.diff(run_offsets(hashes, owners_of(offsets))))
         tokens[said_before >= _STUTTER_AFTER] = STUTTER
-        return tokens.astype(np.uint16), offsets
+        return tokens, offsets
 
     def ngrams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
         """Each text's n-grams, ragged: one of ``BEGIN`` alone, one per word, one for ``END``."""
@@ -77,27 +87,37 @@ class Vocabulary:
         framed[framed_offsets[1:] - 1] = END
         ngrams = framed[: len(framed) - order + 1]
         for shift in range(1, order):
-            ngrams = ngrams << TOKEN_BITS | framed[shift : shift + len(ngrams)]
+            ngrams = ngrams << self.token_bits | framed[shift : shift + len(ngrams)]
         return ngrams[ranges(framed_offsets[:-1], lengths + 2)], offsets_of(lengths + 2)
 
 
-def last_tokens(order: int) -> int:
-    """The mask that keeps the last ``order`` tokens of an n-gram."""
-    return (1 << min(TOKEN_BITS * order, 63)) - 1
-
+def learn_vocabulary(
+    texts: DataFrame, order: int, size: int | None = None, min_count: int = 3
+) -> Vocabulary:
+    """All words that occur ``min_count`` times. Rarer ones stay out, so that shapes get trained.
 
-def learn_vocabulary(texts: DataFrame, size: int, min_count: int = 3) -> Vocabulary:
-    """The ``size`` most frequent words. Rare ones stay out, so that shapes get trained too."""
-    if not 0 <= size <= MAX_WORDS:
-        raise ValueError(f"a vocabulary holds at most {MAX_WORDS} words")
+    The ids have room for two million words, or for 28,000 at order 4. Where more words qualify
+    than that, or than a given ``size``, the count is raised until they fit.
+    """
+    token_bits = min(63 // order, _MAX_TOKEN_BITS)
+    room = (1 << token_bits) - _FIRST_WORD
+    size = room if size is None else size
+    if not 0 <= size <= room:
+        raise ValueError(f"a vocabulary of order {order} holds at most {room} words")
 
     def word_hashes(column: pa.Array) -> np.ndarray:
         data, offsets = unpack(column)
         return hash_spans(data, *split_words(data, offsets)[:2]).view(np.int64)
 
-    frequent = _count(texts, word_hashes).where(F.col("count") >= min_count)
-    top = frequent.orderBy(F.desc("count"), "key").limit(size)
-    return Vocabulary(np.array([row.key for row in top.collect()], np.int64))
+    count = F.col("count")
+    with working_tables(texts.sparkSession) as keep:
+        words = keep(_count(texts, word_hashes).where(count >= min_count), "words")
+        spectrum = words.groupBy(count.alias("times")).count().toPandas()
+        spectrum = spectrum.sort_values("times", ascending=False)
+        too_rare = max(spectrum["times"][spectrum["count"].cumsum() > size], default=0)
+        chosen = words.where(count > too_rare).toArrow()
+    chosen = chosen.sort_by([("count", "descending"), ("key", "ascending")])
+    return Vocabulary(chosen["key"].to_numpy(), token_bits)
 
 
 def count_ngrams(texts: DataFrame, vocabulary: Vocabulary, order: int) -> DataFrame:
@@ -105,7 +125,7 @@ def count_ngrams(texts: DataFrame, vocabulary: Vocabulary, order: int) -> DataFr
 
     def predictions(column: pa.Array) -> np.ndarray:
         ngrams = vocabulary.ngrams(column, order)[0]
-        return ngrams[ngrams & last_tokens(1) != BEGIN]
+        return ngrams[ngrams & vocabulary.last_tokens(1) != BEGIN]
 
     return _count(texts, predictions).withColumnRenamed("key", "ngram")
 

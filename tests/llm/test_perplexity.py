@@ -72,6 +72,20 @@ def test_perplexities_are_those_of_the_textbook_recursion(spark, order, sharding
     ]
 
 
+def test_a_large_vocabulary_is_kept_whole_and_crowded_contexts_are_exact(spark):
+    words = [f"w{i}" for i in range(40_000)]
+    training = [" of the ".join(words[i::40]) for i in range(40)] * 3
+    model = train(documents(spark, list(enumerate(training))))
+    assert len(model.vocabulary.words) == len(words) + 2
+
+    texts = ["w1 of the w41 of the w39999", "the w7 of of unheard"]
+    textbook = TextbookModel(training, model.vocabulary, 3)
+    scores = perplexities(documents(spark, list(enumerate(texts))), model, Sharding(passes=1))
+    assert tuples(scores, "doc_id", "perplexity") == [
+        (i, pytest.approx(textbook.perplexity(text), rel=1e-6)) for i, text in enumerate(texts)
+    ]
+
+
 def test_junk_goes_and_clean_text_stays_among_labels_that_it_has_not_seen(spark, data_root):
     folder = str(data_root / "sf0.01")
     shown = corpus.trusted_ids(spark, folder).where("doc_id % 2 = 0")
