@@ -7,6 +7,9 @@
    cluster has several shards, each two of them are searched together, so none is left out.
 5. What the search reaches is verified in double precision, in the first cluster that both share.
 6. An audit compares some vectors with all others. If recall falls short, the overlap is doubled.
+
+A crowd of near copies would have links by the square of its size. Its members are verified against
+its hub, which proves that they all link. They stay in the graph, but only for others to find.
 """
 
 import logging
@@ -25,6 +28,7 @@ from brackish.llm.arrays import list_column, offsets_of, sorted_groups
 from brackish.llm.documents import add_findings, deal, named
 from brackish.llm.scratch import Store, store, working_tables
 from brackish.llm.vector_cells import Cells
+from brackish.llm.vector_crowds import MAX_CROWDS, NO_CROWD, Crowds
 from brackish.llm.vector_graph import (
     ROWS_AT_ONCE,
     Graph,
@@ -33,6 +37,7 @@ from brackish.llm.vector_graph import (
     medoid,
     robust_edges,
 )
+from brackish.operators.joins import attach, broadcast_if_small
 
 log = logging.getLogger(__name__)
 
@@ -144,8 +149,11 @@ def _search(nodes: DataFrame, threshold: float, index: GraphIndex, keep: Store)
             yield shard.select(["node", *place]).append_column("neighbours", neighbours)
 
     place = ("group", "block", "n_blocks")
-    placed = keep(_with_clusters(nodes, n_nodes, index).withColumn("tag", F.hash("node")), "placed")
+    crowds, cells = _fit(nodes, n_nodes, threshold, index)
+    placed = keep(_place(nodes, crowds, cells, index.overlap), "placed")
     grouped = placed.withColumn("group", F.explode("clusters"))
+    if len(crowds.hubs):
+        grouped = _settle_crowds(grouped, keep)
     adjacency = (
         links.into_blocks(grouped, F.lit(0.5 / index.shard_rows), keep)
         .select(*place, "node", "tag", "embedding")
@@ -159,31 +167,64 @@ def _search(nodes: DataFrame, threshold: float, index: GraphIndex, keep: Store)
         )
     )
     graph = placed.join(keep(adjacency, "adjacency"), "node")
-    return links.map_tiles(
+    summaries = links.map_tiles(
         graph.select("*", F.inline("shards")).drop("shards"),
         lambda tile: _search_tile(tile, threshold, index),
         links.SUMMARY_SCHEMA,
     )
+    return summaries.union(_links_within_crowds(placed)) if len(crowds.hubs) else summaries
 
 
-def _with_clusters(nodes: DataFrame, n_nodes: int, index: GraphIndex) -> DataFrame:
-    """Add the ``clusters`` of each node. Vectors of different lengths never share one."""
+def _fit(
+    nodes: DataFrame, n_nodes: int, threshold: float, index: GraphIndex
+) -> tuple[Crowds, Cells]:
+    """From a sample, the crowds that outgrow a shard, and clusters in which each counts once."""
     sample = nodes.orderBy("node").limit(index.sample_rows).select("embedding").toArrow()
-    per_half = math.ceil(math.sqrt(n_nodes * index.overlap / index.shard_rows))
+    crowds = Crowds.fit(*_scaled(sample), threshold, index.shard_rows / n_nodes)
+    numbers = crowds.numbers(*_scaled(sample))
+    counted = numbers == NO_CROWD
+    counted[np.unique(numbers, return_index=True)[1]] = True
+    sample = sample.filter(counted)
+
+    per_half = math.ceil(math.sqrt(n_nodes * counted.mean() * index.overlap / index.shard_rows))
     per_half = min(per_half, len(sample) // _SAMPLE_PER_CENTRE)
-    cells = Cells.fit(*_scaled(sample), per_half if per_half**2 > index.overlap else 1)
+    return crowds, Cells.fit(*_scaled(sample), per_half if per_half**2 > index.overlap else 1)
+
+
+def _place(nodes: DataFrame, crowds: Crowds, cells: Cells, overlap: int) -> DataFrame:
+    """Add each node's ``tag``, ``crowd`` and ``clusters``. Different lengths never share one."""
 
-    @F.arrow_udf("array<long>")
-    def clusters(vectors: pa.Array) -> pa.Array:
-        parts = []
+    @F.arrow_udf("struct<crowd: long, clusters: array<long>>")
+    def locate(vectors: pa.Array) -> pa.Array:
+        numbers, nearest = [], []
         for low in range(0, len(vectors), ROWS_AT_ONCE):
             values, offsets = _scaled(pa.table({"embedding": vectors[low : low + ROWS_AT_ONCE]}))
-            nearest = cells.nearest(values, offsets, index.overlap)
-            parts.append(nearest + np.diff(offsets)[:, None] * cells.count)
-        found = np.concatenate(parts)
-        return list_column(found.ravel(), np.arange(len(found) + 1) * found.shape[1])
+            first_cells = np.diff(offsets)[:, None] * cells.count
+            numbers.append(crowds.numbers(values, offsets))
+            nearest.append(first_cells + cells.nearest(values, offsets, overlap))
+        found = np.concatenate(nearest)
+        clusters = list_column(found.ravel(), np.arange(len(found) + 1) * found.shape[1])
+        columns = np.concatenate(numbers), clusters
+        return pa.StructArray.from_arrays(columns, ["crowd", "clusters"])
+
+    located = nodes.withColumn("location", locate("embedding"))
+    return located.select(*nodes.columns, F.hash("node").alias("tag"), "location.*")
+
+
+def _settle_crowds(grouped: DataFrame, keep: Store) -> DataFrame:
+    """Mark the members of each cluster's first crowd as ``settled``, so that they do not meet."""
+    members = grouped.where(F.col("crowd") != NO_CROWD)
+    firsts = keep(members.groupBy("group").agg(F.min("crowd").alias("first_crowd")), "crowds")
+    marked = attach(grouped, broadcast_if_small(firsts), ["group"])
+    return marked.withColumn("settled", F.expr("crowd <=> first_crowd"))
+
 
-    return nodes.withColumn("clusters", clusters("embedding"))
+def _links_within_crowds(placed: DataFrame) -> DataFrame:
+    """What a tile would report about each crowd. There are at most ``MAX_CROWDS`` to broadcast."""
+    members = placed.where(F.col("crowd") != NO_CROWD)
+    sizes = members.groupBy("crowd").agg(F.min("node").alias("root"), F.sum("copies").alias("size"))
+    joined = members.join(F.broadcast(sizes), "crowd")
+    return joined.selectExpr("node", "root", "size - copies AS links")
 
 
 def _search_tile(tile: pa.RecordBatch, threshold: float, index: GraphIndex) -> pa.RecordBatch:
@@ -196,12 +237,13 @@ def _search_tile(tile: pa.RecordBatch, threshold: float, index: GraphIndex) -> p
     shards = [np.flatnonzero(blocks == block) for block in np.unique(blocks)]
     medoids = [shard[medoid(units[shard])] for shard in shards]
 
+    crowd = tile["crowd"].to_numpy()
+    seekers = np.flatnonzero(crowd != crowd[crowd != NO_CROWD].min(initial=MAX_CROWDS))
     reached = np.zeros((len(tile), len(tile)), bool)
-    batches = np.array_split(np.arange(len(tile)), len(tile) // ROWS_AT_ONCE + 1)
-    for queries in batches:
-        search = RangeSearch(units, graph, queries)
+    for low in range(0, len(seekers), ROWS_AT_ONCE):
+        search = RangeSearch(units, graph, seekers[low : low + ROWS_AT_ONCE])
         reached[search.run(medoids, index.beam, threshold - index.slack)] = True
-    reached = np.triu(reached | reached.T, 1)
+    reached = np.triu(reached | reached.T, 1) & ((crowd[:, None] != crowd) | (crowd == NO_CROWD))
 
     clusters = tile["clusters"].flatten().to_numpy().reshape(len(tile), -1)
     for earlier in np.unique(clusters[clusters < tile["group"][0].as_py()]):
@@ -209,7 +251,7 @@ def _search_tile(tile: pa.RecordBatch, threshold: float, index: GraphIndex) -> p
         reached[np.ix_(met_there, met_there)] = False
 
     summaries = []
-    for queries in batches:
+    for queries in np.array_split(np.arange(len(tile)), len(tile) // ROWS_AT_ONCE + 1):
         rows, right = np.nonzero(reached[queries])
         wanted = links.belongs_to_tile(tile, queries[rows], right)
         left, right = queries[rows[wanted]], right[wanted]

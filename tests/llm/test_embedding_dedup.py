@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from brackish.llm.embedding_dedup import GraphIndex, label_similar_vectors
+from brackish.llm.vector_crowds import NO_CROWD, Crowds
 from brackish.llm.vector_graph import robust_edges
 from tests.compare import tuples
 from tests.llm.corpora import table, with_clashing_columns
@@ -24,6 +25,26 @@ def test_pruning_keeps_near_neighbours_and_skips_those_behind_them():
     assert targets[sources == 0].tolist() == [1, 4]
 
 
+def test_all_members_of_a_crowd_link_even_where_it_frays():
+    chance = np.random.default_rng(13)
+    angles = np.concatenate([chance.normal(0, 0.2, 600), chance.normal(2, 0.01, 300), [4, 4.01]])
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)])[chance.permutation(len(angles))]
+    ragged = np.append(3 * vectors, [1.0, 0.0, 0.0]), np.append(2 * np.arange(903), 1807)
+    numbers = Crowds.fit(*ragged, threshold=0.9, min_share=0.2).numbers(*ragged)
+    assert set(numbers) == {NO_CROWD, 0, 1} and numbers[-1] == NO_CROWD
+    assert 400 < (numbers == 0).sum() < 600 and (numbers == 1).sum() == 300
+    for crowd in (0, 1):
+        members = vectors[numbers[:-1] == crowd]
+        assert (members @ members.T).min() >= 0.9
+
+
+def test_a_table_that_is_one_crowd_gets_all_its_links(spark):
+    vectors = (1 + 0.05 * np.random.default_rng(14).normal(size=(300, 16))).tolist()
+    rows = table(spark, list(enumerate(vectors + vectors[:20])), EMBEDDINGS)
+    labelled = label_similar_vectors(rows, 0.9, GraphIndex(shard_rows=20))
+    assert set(tuples(labelled, "n_links", "component_id", "audited_recall")) == {(319, 0, 1.0)}
+
+
 def test_no_link_is_false_and_nearly_all_are_found_also_in_a_crowd(spark):
     chance = np.random.default_rng(12)
     spread = units(chance.normal(size=(2000, 64)))
@@ -40,6 +61,7 @@ def test_no_link_is_false_and_nearly_all_are_found_also_in_a_crowd(spark):
     assert (found <= truth).all()
     assert found[:600].sum() >= 0.93 * truth[:600].sum() and found.sum() >= 0.98 * truth.sum()
     assert set(result.component_id[2600:3800]) == {1999}
+    assert (found[2600:3800] == truth[2600:3800]).all()
     assert result.audited_recall[0] == pytest.approx(found[::100].sum() / truth[::100].sum())
 
 
