@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brackish.llm.arrays import bounded_batches, offsets_of, owners_of, ranges, run_offsets, unpack
+from brackish.llm.arrays import bounded_batches, offsets_of, ranges, run_offsets, unpack
 from brackish.llm.scratch import working_tables
 from brackish.llm.words import class_table, classes_within, hash_spans, split_words
 
@@ -68,13 +68,11 @@ class Vocabulary:
         """One token per word, ragged by text."""
         data, text_offsets = unpack(texts)
         starts, ends, offsets = split_words(data, text_offsets)
-        kinds, hashes = _KINDS.take(data), hash_spans(data, starts, ends)
-        shapes = classes_within(kinds, starts, ends) << 4 | kinds[ends - 1] << 1
-        shapes |= kinds[starts] == _CAPITAL
-        known = self._index.get_indexer(hashes.view(np.int64))
-        tokens = np.where(known < 0, _FIRST_SHAPE + shapes, _FIRST_WORD + known)
-        said_before = ranges(0, np.diff(run_offsets(hashes, owners_of(offsets))))
-        tokens[said_before >= _STUTTER_AFTER] = STUTTER
+        hashes = hash_spans(data, starts, ends)
+        tokens = _FIRST_WORD + self._index.get_indexer(hashes.view(np.int64))
+        unknown = np.flatnonzero(tokens < _FIRST_WORD)
+        tokens[unknown] = _FIRST_SHAPE + _shapes(data, starts[unknown], ends[unknown])
+        tokens[_stutters(hashes, offsets)] = STUTTER
         return tokens, offsets
 
     def ngrams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -130,6 +128,20 @@ def count_ngrams(texts: DataFrame, vocabulary: Vocabulary, order: int) -> DataFr
     return _count(texts, predictions).withColumnRenamed("key", "ngram")
 
 
+def _shapes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Twelve bits per word: the kinds of character in it, its last one's kind, and its capital."""
+    kinds, bounds = _KINDS.take(data[ranges(starts, ends - starts)]), offsets_of(ends - starts)
+    present = classes_within(kinds, bounds[:-1], bounds[1:])
+    return present << 4 | kinds[bounds[1:] - 1] << 1 | (kinds[bounds[:-1]] == _CAPITAL)
+
+
+def _stutters(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The places of the words that equal the ``_STUTTER_AFTER`` words before them in their text."""
+    repeats = np.setdiff1d(np.flatnonzero(hashes[1:] == hashes[:-1]) + 1, offsets)
+    later = repeats[_STUTTER_AFTER - 1 :]
+    return later[later - repeats[: len(later)] == _STUTTER_AFTER - 1]
+
+
 def _count(texts: DataFrame, find_keys: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "text", BATCH_BYTES):

@@ -5,13 +5,14 @@ import random
 from collections import Counter, defaultdict
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from brackish.llm import corpus
 from brackish.llm.kneser_ney import Sharding, discounts, perplexities, train
-from brackish.llm.ngrams import BEGIN, END
+from brackish.llm.ngrams import BEGIN, END, STUTTER, Vocabulary
 from brackish.llm.perplexity_filter import classify_by_perplexity
 from tests.compare import tuples
 from tests.llm.corpora import documents, odd_rows, prose, table, with_clashing_columns
@@ -48,6 +49,14 @@ class TextbookModel:
         return math.exp(-sum(logs) / len(logs))
 
 
+def test_unknown_words_go_by_shape_and_a_stutter_ends_with_its_text():
+    texts = pa.array(["no " * 7, "no " * 4, "", "yes Yes yes!"])
+    tokens, offsets = Vocabulary(np.empty(0, np.int64), 21).tokens(texts)
+    assert offsets.tolist() == [0, 7, 11, 11, 14]
+    assert np.flatnonzero(tokens == STUTTER).tolist() == [5, 6]
+    assert tokens[0] == tokens[11] and len(set(tokens[11:])) == 3
+
+
 def test_discounts_follow_the_counts_of_counts():
     assert discounts({1: 100, 2: 50, 3: 20, 4: 10}) == pytest.approx([0.5, 1.4, 2.0])
     assert discounts({1: 3}) == [0.5, 1.0, 1.5]
