@@ -1,6 +1,7 @@
 """Near duplicates among embeddings, found by range search on a robust-pruned flat graph.
 
-1. Equal vectors become one node, and every node joins its few nearest clusters.
+1. Equal vectors become one node. Every node joins as many of its nearest clusters as it takes for
+   pairs at the threshold to meet; that number grows with the table.
 2. Each cluster shard builds a pruned graph. A cluster that is too large has several shards.
 3. A node's adjacency lists from all its shards are united.
 4. Every node is searched for from the medoids of its clusters, along the united lists. Where a
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brackish.llm import links
-from brackish.llm.arrays import list_column, offsets_of, sorted_groups
+from brackish.llm.arrays import list_column, offsets_of, run_offsets, sorted_groups
 from brackish.llm.documents import add_findings, deal, named
 from brackish.llm.scratch import Store, store, working_tables
 from brackish.llm.vector_cells import Cells
@@ -42,6 +43,7 @@ from brackish.operators.joins import attach, broadcast_if_small
 log = logging.getLogger(__name__)
 
 _SAMPLE_PER_CENTRE = 8
+_PROBE_SHARE = 0.1
 _AUDIT_BLOCK_ROWS = 4096
 _MAX_ATTEMPTS = 3
 # Neighbours go by a 32-bit tag. Where two share one, that only adds or moves an edge.
@@ -53,9 +55,11 @@ class GraphIndex:
     """How the graph is built, searched and audited.
 
     Clusters are fitted to at most ``sample_rows`` vectors and aim at ``shard_rows`` members. Each
-    vector joins ``overlap`` of them and gets ``degree`` edges in each, pruned with ``alpha``. The
-    search keeps a ``beam`` and goes on through cosines up to ``slack`` below the threshold. The
-    audit takes the ids that are divisible by ``audit_every`` and asks for ``min_recall``.
+    vector joins at least ``overlap`` of them, and as many more as it takes for ``meeting_share`` of
+    the pairs right at the threshold to have one in common; closer pairs meet more often. It gets
+    ``degree`` edges in each, pruned with ``alpha``. The search keeps a ``beam`` and goes on through
+    cosines up to ``slack`` below the threshold. The audit takes the ids that are divisible by
+    ``audit_every`` and asks for ``min_recall``.
     """
 
     sample_rows: int = 20_000
@@ -67,6 +71,7 @@ class GraphIndex:
     slack: float = 0.1
     audit_every: int = 100
     min_recall: float = 0.9
+    meeting_share: float = 0.99
 
 
 def label_similar_vectors(
@@ -96,14 +101,15 @@ def label_similar_vectors(
         audited = (F.col("vec_id") % index.audit_every == 0) & F.col("content").isNotNull()
         true_links = _count_true_links(members.where(audited), nodes, threshold)
         for _ in range(_MAX_ATTEMPTS):
-            summaries = keep(_search(nodes, threshold, index, keep), "links")
+            summaries, overlap = _search(nodes, threshold, index, keep)
+            summaries = keep(summaries, "links")
             labelled = keep(links.label_members(members, "vec_id", summaries, keep), "labelled")
             found_links = labelled.where(audited).agg(F.sum("n_links")).first()[0]
             recall = found_links / true_links if true_links else None
             if recall is None or recall >= index.min_recall:
                 break
-            log.warning("recall is %.3f with an overlap of %d", recall, index.overlap)
-            index = replace(index, overlap=2 * index.overlap, beam=2 * index.beam)
+            log.warning("recall is %.3f with an overlap of %d", recall, overlap)
+            index = replace(index, overlap=2 * overlap, beam=2 * index.beam)
         classes = store(labelled.distinct(), "classes")
 
     return add_findings(
@@ -135,11 +141,13 @@ def _units(vectors: np.ndarray) -> np.ndarray:
     return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
 
 
-def _search(nodes: DataFrame, threshold: float, index: GraphIndex, keep: Store) -> DataFrame:
-    """Build the graph and search it; the result is what the tiles report about their links."""
+def _search(
+    nodes: DataFrame, threshold: float, index: GraphIndex, keep: Store
+) -> tuple[DataFrame, int]:
+    """Build the graph and search it: what the tiles report about their links, and the overlap."""
     n_nodes = nodes.count()
     if not n_nodes:
-        return nodes.sparkSession.createDataFrame([], links.SUMMARY_SCHEMA)
+        return nodes.sparkSession.createDataFrame([], links.SUMMARY_SCHEMA), index.overlap
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in sorted_groups(batches, ("group", "block")):
@@ -149,8 +157,8 @@ def _search(nodes: DataFrame, threshold: float, index: GraphIndex, keep: Store)
             yield shard.select(["node", *place]).append_column("neighbours", neighbours)
 
     place = ("group", "block", "n_blocks")
-    crowds, cells = _fit(nodes, n_nodes, threshold, index)
-    placed = keep(_place(nodes, crowds, cells, index.overlap), "placed")
+    crowds, cells, overlap = _fit(nodes, n_nodes, threshold, index)
+    placed = keep(_place(nodes, crowds, cells, overlap), "placed")
     grouped = placed.withColumn("group", F.explode("clusters"))
     if len(crowds.hubs):
         grouped = _settle_crowds(grouped, keep)
@@ -172,23 +180,39 @@ def _search(nodes: DataFrame, threshold: float, index: GraphIndex, keep: Store)
         lambda tile: _search_tile(tile, threshold, index),
         links.SUMMARY_SCHEMA,
     )
-    return summaries.union(_links_within_crowds(placed)) if len(crowds.hubs) else summaries
+    if len(crowds.hubs):
+        summaries = summaries.union(_links_within_crowds(placed))
+    return summaries, overlap
 
 
 def _fit(
     nodes: DataFrame, n_nodes: int, threshold: float, index: GraphIndex
-) -> tuple[Crowds, Cells]:
+) -> tuple[Crowds, Cells, int]:
     """From a sample, the crowds that outgrow a shard, and clusters in which each counts once."""
     sample = nodes.orderBy("node").limit(index.sample_rows).select("embedding").toArrow()
     crowds = Crowds.fit(*_scaled(sample), threshold, index.shard_rows / n_nodes)
     numbers = crowds.numbers(*_scaled(sample))
     counted = numbers == NO_CROWD
     counted[np.unique(numbers, return_index=True)[1]] = True
-    sample = sample.filter(counted)
-
-    per_half = math.ceil(math.sqrt(n_nodes * counted.mean() * index.overlap / index.shard_rows))
-    per_half = min(per_half, len(sample) // _SAMPLE_PER_CENTRE)
-    return crowds, Cells.fit(*_scaled(sample), per_half if per_half**2 > index.overlap else 1)
+    return crowds, *_fit_cells(sample.filter(counted), n_nodes * counted.mean(), threshold, index)
+
+
+def _fit_cells(
+    sample: pa.Table, n_nodes: float, threshold: float, index: GraphIndex
+) -> tuple[Cells, int]:
+    """Clusters and their overlap. More of either calls for more of the other, until both fit."""
+    n_probes = math.ceil(_PROBE_SHARE * len(sample))
+    probes = _scaled(sample.slice(len(sample) - n_probes))
+    fitted = sample.slice(0, max(len(sample) - n_probes, 1))
+    overlap = index.overlap
+    while True:
+        per_half = math.ceil(math.sqrt(n_nodes * overlap / index.shard_rows))
+        per_half = min(per_half, len(fitted) // _SAMPLE_PER_CENTRE)
+        cells = Cells.fit(*_scaled(fitted), per_half if per_half**2 > overlap else 1)
+        needed = cells.overlap_for(*probes, threshold, index.meeting_share)
+        if needed <= overlap:
+            return cells, overlap
+        overlap = needed
 
 
 def _place(nodes: DataFrame, crowds: Crowds, cells: Cells, overlap: int) -> DataFrame:
@@ -246,9 +270,13 @@ def _search_tile(tile: pa.RecordBatch, threshold: float, index: GraphIndex) -> p
     reached = np.triu(reached | reached.T, 1) & ((crowd[:, None] != crowd) | (crowd == NO_CROWD))
 
     clusters = tile["clusters"].flatten().to_numpy().reshape(len(tile), -1)
-    for earlier in np.unique(clusters[clusters < tile["group"][0].as_py()]):
-        met_there = np.flatnonzero((clusters == earlier).any(axis=1))
-        reached[np.ix_(met_there, met_there)] = False
+    paired = reached.any(axis=0) | reached.any(axis=1)
+    members, places = np.nonzero((clusters < tile["group"][0].as_py()) & paired[:, None])
+    earlier = clusters[members, places]
+    order = np.argsort(earlier)
+    for met_there in np.split(members[order], run_offsets(earlier[order])[1:-1]):
+        if len(met_there) > 1:
+            reached[np.ix_(met_there, met_there)] = False
 
     summaries = []
     for queries in np.array_split(np.arange(len(tile)), len(tile) // ROWS_AT_ONCE + 1):

@@ -2,18 +2,22 @@
 
 Each half of a rotated vector has a k-means codebook, and a cluster is a pair of their centres
 (Babenko and Lempitsky, "The Inverted Multi-Index", 2012). A few thousand centres fitted to a
-bounded sample thus give millions of clusters.
+bounded sample thus give millions of clusters. The more there are, the more of them a vector has to
+join to meet its neighbours, so that overlap is measured on pairs at the cosine that is searched for.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 
-from brackish.llm.arrays import owners_of, ranges
+from brackish.llm.arrays import bounded_spans, offsets_of, owners_of, ranges
 
 _ITERATIONS = 8
 _MAX_WIDTH = 1024
 _ROWS_AT_ONCE = 2048
+_PROBE_PAIRS = 2000
+_PROBE_VALUES_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -41,10 +45,57 @@ class Cells:
         gaps = [_gaps(half, centres) for half, centres in zip(halves, self.centres)]
         best = [np.argsort(gap, axis=1, kind="stable")[:, :overlap] for gap in gaps]
         near = [np.take_along_axis(gap, chosen, axis=1) for gap, chosen in zip(gaps, best)]
-        sums = (near[0][:, :, None] + near[1][:, None, :]).reshape(len(halves[0]), -1)
-        cells = best[0][:, :, None] * len(self.centres[0]) + best[1][:, None, :]
+        # The pair of the i-th and the j-th nearest centre is no nearer than i * j - 1 other pairs.
+        ranks = np.arange(1, best[0].shape[1] + 1)
+        first, second = np.nonzero(np.outer(ranks, ranks) <= overlap)
+        sums = near[0][:, first] + near[1][:, second]
+        cells = best[0][:, first] * len(self.centres[0]) + best[1][:, second]
         order = np.argsort(sums, axis=1, kind="stable")[:, :overlap]
-        return np.take_along_axis(cells.reshape(sums.shape), order, axis=1)
+        return np.take_along_axis(cells, order, axis=1)
+
+    def overlap_for(
+        self, values: np.ndarray, offsets: np.ndarray, cosine: float, share: float
+    ) -> int:
+        """The least overlap at which that ``share`` of pairs at this ``cosine`` meet in a cluster.
+
+        The pairs are made from ragged vectors, to which the centres should not have been fitted.
+        """
+        chance, needed = np.random.default_rng(1), []
+        for _ in range(math.ceil(_PROBE_PAIRS / (len(offsets) - 1))):
+            for low, high in bounded_spans(offsets, _PROBE_VALUES_AT_ONCE):
+                own = values[offsets[low] : offsets[high]]
+                bounds = offsets[low : high + 1] - offsets[low]
+                needed += self._overlaps_to_meet(own, _turned(own, bounds, cosine, chance), bounds)
+        return int(np.quantile(needed, share, method="higher"))
+
+    def _overlaps_to_meet(
+        self, left: np.ndarray, right: np.ndarray, offsets: np.ndarray, depth: int = 16
+    ) -> list[int]:
+        """The least overlap at which each pair shares a cluster, in no particular order."""
+        cells = np.hstack([self.nearest(side, offsets, depth) for side in (left, right)])
+        order = np.argsort(cells, axis=1)
+        shared = np.diff(np.take_along_axis(cells, order, axis=1)) == 0
+        ranks = order % (cells.shape[1] // 2) + 1
+        needed = np.where(shared, np.maximum(ranks[:, 1:], ranks[:, :-1]), depth + 1).min(axis=1)
+        apart, lengths = needed > depth, np.diff(offsets)
+        if not apart.any():
+            return needed.tolist()
+        rest, bounds = np.repeat(apart, lengths), offsets_of(lengths[apart])
+        deeper = self._overlaps_to_meet(left[rest], right[rest], bounds, 4 * depth)
+        return needed[~apart].tolist() + deeper
+
+
+def _turned(
+    values: np.ndarray, offsets: np.ndarray, cosine: float, chance: np.random.Generator
+) -> np.ndarray:
+    """For each ragged vector, a random one at that ``cosine``. A single number cannot be turned."""
+    rows, cosine = owners_of(offsets), min(max(cosine, -1), 1)
+    unit = values / np.sqrt(np.bincount(rows, values**2))[rows]
+    aside = chance.normal(size=len(values))
+    aside -= unit * np.bincount(rows, aside * unit)[rows]
+    turns = np.diff(offsets)[rows] > 1
+    aside /= np.where(turns, np.sqrt(np.bincount(rows, aside**2))[rows], 1)
+    return np.where(turns, cosine * unit + math.sqrt(1 - cosine**2) * aside, unit)
 
 
 def _directions(values: np.ndarray, offsets: np.ndarray, rotation: np.ndarray) -> np.ndarray:

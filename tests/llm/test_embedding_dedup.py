@@ -3,9 +3,10 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from brackish.llm.embedding_dedup import GraphIndex, label_similar_vectors
+from brackish.llm.embedding_dedup import GraphIndex, _fit_cells, label_similar_vectors
 from brackish.llm.vector_crowds import NO_CROWD, Crowds
 from brackish.llm.vector_graph import robust_edges
 from tests.compare import tuples
@@ -18,6 +19,32 @@ def units(vectors):
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def pairs_near_the_threshold(chance, count):
+    """Made-up pairs of unit vectors with cosines from just over 0.90 to 0.93."""
+    left, aside = units(chance.normal(size=(count, 64))), chance.normal(size=(count, 64))
+    aside = units(aside - left * np.vecdot(aside, left)[:, None])
+    cosines = chance.uniform(0.9001, 0.93, (count, 1))
+    return left, cosines * left + np.sqrt(1 - cosines**2) * aside
+
+
+def test_pairs_near_the_threshold_meet_among_thousands_of_clusters():
+    chance = np.random.default_rng(15)
+    sample = pa.table({"embedding": list(chance.normal(size=(20_000, 64)))})
+    cells, overlap = _fit_cells(sample, 1_000_000, 0.9, GraphIndex())
+    pairs, offsets = pairs_near_the_threshold(chance, 3000), 64 * np.arange(3001)
+    left, right = (cells.nearest(side.ravel(), offsets, overlap) for side in pairs)
+    assert cells.count > 3000
+    assert (left[:, :, None] == right[:, None, :]).any(axis=(1, 2)).mean() >= 0.985
+
+
+def test_links_near_the_threshold_are_found_among_many_clusters(spark):
+    vectors = np.vstack(pairs_near_the_threshold(np.random.default_rng(16), 1500))
+    # No odd id is audited, so the first search has to find them.
+    rows = table(spark, [(2 * i + 1, v) for i, v in enumerate(vectors.tolist())], EMBEDDINGS)
+    labelled = label_similar_vectors(rows, 0.9, GraphIndex(shard_rows=24))
+    assert labelled.where("n_links = 1").count() >= 0.985 * len(vectors)
+
+
 def test_pruning_keeps_near_neighbours_and_skips_those_behind_them():
     angles = np.array([0.0, 0.1, 0.2, 0.3, -0.15])
     points = np.column_stack([np.cos(angles), np.sin(angles)]).astype(np.float32)
