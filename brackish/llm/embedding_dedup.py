@@ -8,6 +8,7 @@
    cluster has several shards, each two of them are searched together, so none is left out.
 5. What the search reaches is verified in double precision, in the first cluster that both share.
 6. An audit compares some vectors with all others. If recall falls short, the overlap is doubled.
+   It counts only the links that have to be searched for, and every audited row weighs the same.
 
 A crowd of near copies would have links by the square of its size. Its members are verified against
 its hub, which proves that they all link. They stay in the graph, but only for others to find.
@@ -46,8 +47,10 @@ _SAMPLE_PER_CENTRE = 8
 _PROBE_SHARE = 0.1
 _AUDIT_BLOCK_ROWS = 4096
 _MAX_ATTEMPTS = 3
+_ROUNDING = 1e-12
 # Neighbours go by a 32-bit tag. Where two share one, that only adds or moves an edge.
 _EDGES_SCHEMA = "node binary, group long, block long, n_blocks long, neighbours array<int>"
+_TRUTH_SCHEMA = pa.schema({"node": pa.binary(), "count": pa.int64(), "links": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -80,8 +83,12 @@ def label_similar_vectors(
     """Link rows whose ``embedding`` have a cosine of ``threshold`` or more, and label the result.
 
     Adds ``n_links``; ``component_id``, the smallest ``vec_id`` that links lead to; ``kept``, true
-    for that one; and ``audited_recall``, which is null if the audited rows have no links at all.
-    No link is false, but the search may miss some.
+    for that one; and ``audited_recall``. No link is false, but the search may miss some.
+
+    ``audited_recall`` is the share of its links that an audited row was given, averaged over those
+    rows. Links among equal vectors or within a crowd cannot be missed and do not count. It is 1 if
+    the audited rows have only such links, and null if they have none at all. If it stays below the
+    index's ``min_recall`` in three ever wider searches, a ``RuntimeError`` is raised.
 
     Every row is returned. A vector that is null, empty or zero, or holds a null or non-finite
     number, links with nothing. Neither does a row without an id, whose component is null and which
@@ -99,18 +106,11 @@ def label_similar_vectors(
         members = keep(rows.drop("embedding"), "members")
         nodes = keep(links.distinct_nodes(rows, "vec_id", "embedding"), "nodes")
         audited = (F.col("vec_id") % index.audit_every == 0) & F.col("content").isNotNull()
-        true_links = _count_true_links(members.where(audited), nodes, threshold)
-        for _ in range(_MAX_ATTEMPTS):
-            summaries, overlap = _search(nodes, threshold, index, keep)
-            summaries = keep(summaries, "links")
-            labelled = keep(links.label_members(members, "vec_id", summaries, keep), "labelled")
-            found_links = labelled.where(audited).agg(F.sum("n_links")).first()[0]
-            recall = found_links / true_links if true_links else None
-            if recall is None or recall >= index.min_recall:
-                break
-            log.warning("recall is %.3f with an overlap of %d", recall, overlap)
-            index = replace(index, overlap=2 * overlap, beam=2 * index.beam)
+        summaries, recall = _audited_search(nodes, members.where(audited), threshold, index, keep)
+        labelled = links.label_members(members, "vec_id", summaries, keep)
         classes = store(labelled.distinct(), "classes")
+    if recall is None and not classes.where(audited & (F.col("n_links") > 0)).isEmpty():
+        recall = 1.0
 
     return add_findings(
         embeddings,
@@ -141,13 +141,44 @@ def _units(vectors: np.ndarray) -> np.ndarray:
     return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
 
 
-def _search(
-    nodes: DataFrame, threshold: float, index: GraphIndex, keep: Store
-) -> tuple[DataFrame, int]:
-    """Build the graph and search it: what the tiles report about their links, and the overlap."""
+def _audited_search(
+    nodes: DataFrame, audited: DataFrame, threshold: float, index: GraphIndex, keep: Store
+) -> tuple[DataFrame, float | None]:
+    """The summaries of all links, and the recall if the ``audited`` rows have any to search for."""
     n_nodes = nodes.count()
     if not n_nodes:
-        return nodes.sparkSession.createDataFrame([], links.SUMMARY_SCHEMA), index.overlap
+        return nodes.sparkSession.createDataFrame([], links.SUMMARY_SCHEMA), None
+
+    truth = None
+    for _ in range(_MAX_ATTEMPTS):
+        crowds, cells, overlap = _fit(nodes, n_nodes, threshold, index)
+        placed = keep(_place(nodes, crowds, cells, overlap), "placed")
+        if truth is None:
+            truth = keep(_count_true_links(audited, placed.drop("clusters"), threshold), "truth")
+        summaries = keep(_search(placed, crowds, threshold, index, keep), "links")
+        recall = _mean_recall(truth, summaries)
+        if recall is None or recall >= index.min_recall:
+            if len(crowds.hubs):
+                summaries = summaries.union(keep(_links_within_crowds(placed), "links"))
+            return summaries, recall
+        log.warning("recall is %.3f with an overlap of %d", recall, overlap)
+        index = replace(index, overlap=2 * overlap, beam=2 * index.beam)
+    raise RuntimeError(
+        f"recall is {recall:.3f} with an overlap of {overlap}, but {index.min_recall} is required;"
+        " raise the index's overlap, degree or slack"
+    )
+
+
+def _mean_recall(truth: DataFrame, summaries: DataFrame) -> float | None:
+    found = summaries.groupBy("node").agg(F.sum("links").alias("links"))
+    mean = "sum(count * coalesce(links, 0) / true_links) / sum(count)"
+    return truth.join(found, "node", "left").selectExpr(mean).first()[0]
+
+
+def _search(
+    placed: DataFrame, crowds: Crowds, threshold: float, index: GraphIndex, keep: Store
+) -> DataFrame:
+    """Build the graph and search it; the result is what the tiles report about their links."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in sorted_groups(batches, ("group", "block")):
@@ -157,8 +188,6 @@ def _search(
             yield shard.select(["node", *place]).append_column("neighbours", neighbours)
 
     place = ("group", "block", "n_blocks")
-    crowds, cells, overlap = _fit(nodes, n_nodes, threshold, index)
-    placed = keep(_place(nodes, crowds, cells, overlap), "placed")
     grouped = placed.withColumn("group", F.explode("clusters"))
     if len(crowds.hubs):
         grouped = _settle_crowds(grouped, keep)
@@ -175,14 +204,11 @@ def _search(
         )
     )
     graph = placed.join(keep(adjacency, "adjacency"), "node")
-    summaries = links.map_tiles(
+    return links.map_tiles(
         graph.select("*", F.inline("shards")).drop("shards"),
         lambda tile: _search_tile(tile, threshold, index),
         links.SUMMARY_SCHEMA,
     )
-    if len(crowds.hubs):
-        summaries = summaries.union(_links_within_crowds(placed))
-    return summaries, overlap
 
 
 def _fit(
@@ -289,20 +315,32 @@ def _search_tile(tile: pa.RecordBatch, threshold: float, index: GraphIndex) -> p
     return pa.concat_batches(summaries)
 
 
-def _count_true_links(audited: DataFrame, nodes: DataFrame, threshold: float) -> int:
-    """The links of the ``audited`` rows by brute force, block by block against all rows."""
+def _count_true_links(audited: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """Each ``node`` with its ``count`` of ``audited`` rows and its ``true_links``, if it has both.
+
+    They are its links to other nodes outside its crowd, by brute force, block by block.
+    """
 
     def count(queries: pa.Table, corpus: pa.Table) -> pa.Table:
-        total = 0
-        if len(queries) and len(corpus):
-            vectors, copies = _matrix(corpus), corpus["copies"].to_numpy()
-            for batch in queries.to_batches(ROWS_AT_ONCE):
-                asked = _matrix(batch)
-                squares = np.outer(np.vecdot(asked, asked), np.vecdot(vectors, vectors))
-                similar = asked @ vectors.T / np.sqrt(squares) >= threshold
-                similar &= batch["tag"].to_numpy()[:, None] != corpus["tag"].to_numpy()
-                total += int(batch["count"].to_numpy() @ (similar @ copies))
-        return pa.table({"links": [total]})
+        if not len(queries) or not len(corpus):
+            return _TRUTH_SCHEMA.empty_table()
+        vectors, copies, totals = _matrix(corpus), corpus["copies"].to_numpy(), []
+        for batch in queries.to_batches(ROWS_AT_ONCE):
+            asked, crowd = _matrix(batch), batch["crowd"].to_numpy()[:, None]
+            norms = np.sqrt(np.outer(np.vecdot(asked, asked), np.vecdot(vectors, vectors)))
+            cosines = asked @ vectors.T / norms
+            # A matrix product rounds in its own way, so close calls are made as in the search.
+            close = np.abs(cosines - threshold) < _ROUNDING
+            for row in np.flatnonzero(close.any(axis=1)):
+                near = close[row]
+                cosines[row, near] = np.vecdot(asked[row], vectors[near]) / norms[row, near]
+            similar = cosines >= threshold
+            similar &= batch["tag"].to_numpy()[:, None] != corpus["tag"].to_numpy()
+            similar &= (crowd != corpus["crowd"].to_numpy()) | (crowd == NO_CROWD)
+            totals.append(similar @ copies)
+        found = np.concatenate(totals)
+        counts = pa.table([queries["node"], queries["count"], found], schema=_TRUTH_SCHEMA)
+        return counts.filter(found > 0)
 
     def cells(rows: DataFrame, n_own: int, n_other: int, cell: str) -> DataFrame:
         spread_out = rows.withColumns(
@@ -313,15 +351,14 @@ def _count_true_links(audited: DataFrame, nodes: DataFrame, threshold: float) ->
                 "width": F.size("embedding"),
             }
         )
-        numbered = spread_out.withColumn("cell", F.expr(cell)).drop("node", "own", "other")
+        numbered = spread_out.withColumn("cell", F.expr(cell)).drop("own", "other")
         # Both sides come from the same table, so their columns need identities of their own.
         return deal(numbered.toDF(*numbered.columns), "cell", n_own * n_other)
 
     queries = nodes.join(audited.groupBy("node").count(), "node")
-    n_queries, among_copies = queries.selectExpr("count(*)", "sum(count * (copies - 1))").first()
-    n_rows, n_columns = (n // _AUDIT_BLOCK_ROWS + 1 for n in (n_queries, nodes.count()))
+    n_rows, n_columns = (n // _AUDIT_BLOCK_ROWS + 1 for n in (queries.count(), nodes.count()))
     asked = cells(queries, n_rows, n_columns, f"own * {n_columns} + other")
     corpus = cells(nodes, n_columns, n_rows, f"other * {n_columns} + own")
     blocks = asked.groupBy("cell", "width").cogroup(corpus.groupBy("cell", "width"))
-    between_nodes = blocks.applyInArrow(count, "links long").agg(F.sum("links")).first()[0]
-    return (among_copies or 0) + (between_nodes or 0)
+    counts = blocks.applyInArrow(count, "node binary, count long, links long")
+    return counts.groupBy("node", "count").agg(F.sum("links").alias("true_links"))

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from brackish.llm import embedding_dedup
 from brackish.llm.embedding_dedup import GraphIndex, _fit_cells, label_similar_vectors
 from brackish.llm.vector_crowds import NO_CROWD, Crowds
 from brackish.llm.vector_graph import robust_edges
@@ -92,6 +93,45 @@ def test_no_link_is_false_and_nearly_all_are_found_also_in_a_crowd(spark):
     assert result.audited_recall[0] == pytest.approx(found[::100].sum() / truth[::100].sum())
 
 
+def skewed_rows(spark):
+    """Made-up vectors: 20 pairs, 300 copies of one vector and a crowd of 300 near copies."""
+    chance = np.random.default_rng(17)
+    pairs = pairs_near_the_threshold(chance, 20)
+    crowd = 1 + 0.02 * chance.normal(size=(300, 64))
+    vectors = np.vstack([*pairs, np.full((300, 64), -1.0), crowd])
+    return table(spark, list(enumerate(vectors.tolist())), EMBEDDINGS)
+
+
+def test_copies_and_crowds_do_not_hide_a_search_that_finds_nothing(spark):
+    # A negative slack puts every pair out of the search's reach.
+    blind = GraphIndex(shard_rows=200, slack=-0.09, audit_every=10)
+    with pytest.raises(RuntimeError, match="recall is 0.000"):
+        label_similar_vectors(skewed_rows(spark), 0.9, blind)
+
+
+def test_a_search_that_falls_short_beside_copies_is_repeated(spark, monkeypatch):
+    search, beams = embedding_dedup._search, []
+
+    def failing_once(*arguments):
+        beams.append(arguments[-2].beam)
+        return search(*arguments).limit(0) if len(beams) == 1 else search(*arguments)
+
+    monkeypatch.setattr(embedding_dedup, "_search", failing_once)
+    index = GraphIndex(shard_rows=200, audit_every=10)
+    labelled = label_similar_vectors(skewed_rows(spark).where("vec_id < 340"), 0.9, index)
+    assert beams == [8, 16]
+    assert set(tuples(labelled, "n_links", "audited_recall")) == {(1, 1.0), (299, 1.0)}
+
+
+def test_every_audited_row_weighs_the_same_in_the_recall(spark):
+    # Row 0 has 98 links within reach of the search, and row 100 has one beyond it.
+    rows = [(0, [1.0, 0.0]), *((i, [1.0, 0.01]) for i in range(1, 99))]
+    rows += [(100, [-1.0, 0.0]), (101, [-1.0, 0.4])]
+    index = GraphIndex(slack=-0.09, min_recall=0.5)
+    labelled = label_similar_vectors(table(spark, rows, EMBEDDINGS), 0.9, index)
+    assert labelled.first().audited_recall == 0.5
+
+
 def test_odd_vectors_get_their_defined_results(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0], [0.0, 0.0]]
     rows = [
