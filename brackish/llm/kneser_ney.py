@@ -10,6 +10,11 @@ next token. Charging that one token early, as in Heafield, Koehn and Lavie, "Lan
 Costs and Space-Efficient Storage" (2012), lets each token be scored from the n-grams that end in
 it. So the model is sharded by the last two tokens of its n-grams and scoring is a single join, in
 which unseen n-grams simply find no partner. Only the entries of single tokens are gathered.
+
+A shape stands for many words, so an unknown word gets only a share of its shape's probability: that
+of one more among all the unknown words of the training text. The share is the same for all shapes,
+since a shape that training hardly saw does not hold fewer words for that. A stutter can be of any
+word too, and is charged alike.
 """
 
 from collections.abc import Iterator, Mapping
@@ -34,7 +39,16 @@ from brackish.llm.arrays import (
     unpack,
 )
 from brackish.llm.documents import deal, named, text_bytes
-from brackish.llm.ngrams import BATCH_BYTES, BEGIN, END, Vocabulary, count_ngrams, learn_vocabulary
+from brackish.llm.ngrams import (
+    BATCH_BYTES,
+    BEGIN,
+    END,
+    Vocabulary,
+    count_ngrams,
+    hides_word,
+    learn_vocabulary,
+    ngram_keys,
+)
 from brackish.llm.scratch import Store, store, working_tables
 from brackish.llm.words import WORD_PATTERN
 from brackish.operators.joins import attach, broadcast_if_small
@@ -64,10 +78,14 @@ class Sharding:
 
 
 class Unigrams(NamedTuple):
-    """By token id: its probability without a context, and the back-off that it imposes as one."""
+    """By token id: its probability without a context, and the back-off that it imposes as one.
+
+    ``unknown_share`` is the part of a shape's probability that falls to one unknown word.
+    """
 
     probabilities: np.ndarray
     back_offs: np.ndarray
+    unknown_share: float
 
 
 @dataclass(frozen=True)
@@ -92,11 +110,15 @@ def train(
         raise ValueError("the order must be 2, 3 or 4")
     with working_tables(docs.sparkSession) as keep:
         texts = keep(_with_words(docs).select(F.col("text").cast("binary")), "training")
-        vocabulary = learn_vocabulary(texts, order, vocabulary_size)
+        vocabulary = learn_vocabulary(texts, vocabulary_size)
         counts = [keep(count_ngrams(texts, vocabulary, order), "counts")]
         for length in range(order - 1, 0, -1):
-            suffix = F.col("ngram").bitwiseAND(vocabulary.last_tokens(length))
-            counts.append(keep(counts[-1].groupBy(suffix.alias("ngram")).count(), "counts"))
+            suffix = vocabulary.suffix(_parts(counts[-1]), length)
+            shorter = counts[-1].groupBy(*named(dict(zip(vocabulary.parts(length), suffix))))
+            counts.append(keep(shorter.count(), "counts"))
+        predicted = vocabulary.suffix(_parts(counts[0]), 1)[0]
+        unknown = counts[0].where(hides_word(predicted))
+        n_unknown = unknown.agg(F.sum("count")).first()[0] or 0
 
         # All but the longest n-grams have a second entry, as contexts.
         n_entries = counts[0].count() + 2 * reduce(DataFrame.union, counts[1:]).count()
@@ -104,7 +126,8 @@ def train(
         levels = (_estimate(level, vocabulary, keep) for level in counts)
         stored = (store(_into_blocks(level, vocabulary, n_shards), "model") for level in levels)
         blocks = reduce(DataFrame.union, stored)
-    return LanguageModel(order, vocabulary, _unigrams(blocks, vocabulary.n_ids), blocks, n_shards)
+    unigrams = _unigrams(blocks, vocabulary.n_ids, n_unknown)
+    return LanguageModel(order, vocabulary, unigrams, blocks, n_shards)
 
 
 def perplexities(
@@ -143,29 +166,35 @@ def _with_words(docs: DataFrame) -> DataFrame:
     return docs.where(F.col("text").rlike(WORD_PATTERN))
 
 
+def _parts(counts: DataFrame) -> list[Column]:
+    return [F.col(name) for name in counts.columns if name != "count"]
+
+
 def _estimate(counts: DataFrame, vocabulary: Vocabulary, keep: Store) -> DataFrame:
-    """Each ``ngram`` of one order with ``ratio`` and ``inherited``; one of a context is ``eldest``.
+    """Each n-gram of one order with ``ratio`` and ``inherited``; one of a context is ``eldest``.
 
     A window sums over an ordinary context. The sums of a crowded one are aggregated and joined on.
     """
     count = F.col("count")
     rare = dict(counts.where(count <= 4).groupBy(count.alias("times")).count().collect())
     discount = F.lit(discounts(rare))[F.least(count, F.lit(3)).cast("int") - 1]
-    sums = {"total": F.sum(count), "spare": F.sum(discount), "first": F.min("ngram")}
+    parts = _parts(counts)
+    sums = {"total": F.sum(count), "spare": F.sum(discount), "first": F.min(parts[0])}
 
-    ngrams = counts.withColumn("context", F.shiftright("ngram", vocabulary.token_bits))
-    contexts = ngrams.groupBy("context").agg(F.count("*").alias("followers"), *named(sums))
+    context = {f"context_{i}": part for i, part in enumerate(vocabulary.context(parts))}
+    ngrams = counts.withColumns(context)
+    contexts = ngrams.groupBy(*context).agg(F.count("*").alias("followers"), *named(sums))
     crowded = contexts.where(F.col("followers") > _CROWDED_FOLLOWERS).drop("followers")
     crowded = broadcast_if_small(keep(crowded, "crowded"))
-    siblings = Window.partitionBy("context")
-    ordinary = attach(ngrams, crowded, ["context"], "anti").withColumns(
+    siblings = Window.partitionBy(*context)
+    ordinary = attach(ngrams, crowded, list(context), "anti").withColumns(
         {name: value.over(siblings) for name, value in sums.items()}
     )
-    return ordinary.unionByName(attach(ngrams, crowded, ["context"], "inner")).select(
-        "ngram",
+    return ordinary.unionByName(attach(ngrams, crowded, list(context), "inner")).select(
+        *parts,
         ((count - discount) / F.col("spare")).cast("float").alias("ratio"),
         F.log(F.col("spare") / F.col("total")).cast("float").alias("inherited"),
-        (F.col("ngram") == F.col("first")).alias("eldest"),
+        (parts[0] == F.col("first")).alias("eldest"),
     )
 
 
@@ -175,17 +204,19 @@ def _shard_of(endings: np.ndarray, n_shards: int) -> np.ndarray:
 
 def _into_blocks(estimates: DataFrame, vocabulary: Vocabulary, n_shards: int) -> DataFrame:
     """Pack an entry for every n-gram, and one for every context, by shard."""
-    token_bits, last_one, last_two = vocabulary.token_bits, *map(vocabulary.last_tokens, (1, 2))
+    last_one, last_two = map(vocabulary.last_tokens, (1, 2))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ngrams, ratio, inherited, eldest = (np.asarray(column) for column in batch.columns)
-            keys = np.append(ngrams, ngrams[eldest] >> token_bits)
+            *parts, ratio, inherited, eldest = (np.asarray(column) for column in batch.columns)
+            contexts = vocabulary.context([part[eldest] for part in parts])
+            parts = [np.append(part, context) for part, context in zip(parts, contexts)]
+            keys, tails = ngram_keys(parts), parts[0]
             numbers = np.zeros((len(_NUMBERS), len(keys)), np.float32)
-            numbers[:2, : len(ngrams)] = ratio, inherited
-            numbers[2, len(ngrams) :] = inherited[eldest]
+            numbers[:2, : len(ratio)] = ratio, inherited
+            numbers[2, len(ratio) :] = inherited[eldest]
 
-            shards = np.where(keys > last_one, _shard_of(keys & last_two, n_shards), _TOKEN_SHARD)
+            shards = np.where(tails > last_one, _shard_of(tails & last_two, n_shards), _TOKEN_SHARD)
             order = stable_order(shards - _TOKEN_SHARD)
             bounds = run_offsets(shards[order])
             packed = (pack(column[order], bounds) for column in (keys, *numbers))
@@ -202,13 +233,13 @@ def _entries(blocks: pa.Table) -> tuple[np.ndarray, ...]:
     return ngrams, *(np.bincount(places, values, len(ngrams) + 1) for values in numbers)
 
 
-def _unigrams(blocks: DataFrame, n_ids: int) -> Unigrams:
+def _unigrams(blocks: DataFrame, n_ids: int, n_unknown: int) -> Unigrams:
     tokens, ratio, _, imposed = _entries(blocks.where(F.col("shard") == _TOKEN_SHARD).toArrow())
     back_offs = np.exp(np.bincount(tokens, imposed[:-1], n_ids))
     # Id zero is the empty context, which backs off to the uniform distribution.
     probabilities = back_offs[0] * (np.bincount(tokens, ratio[:-1], n_ids) + 1 / (n_ids - END))
     probabilities[BEGIN] = 1
-    return Unigrams(probabilities, back_offs)
+    return Unigrams(probabilities, back_offs, 1 / (n_unknown + 1))
 
 
 def _shard_loads(texts: DataFrame, model: LanguageModel) -> DataFrame:
@@ -217,7 +248,8 @@ def _shard_loads(texts: DataFrame, model: LanguageModel) -> DataFrame:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loads = np.zeros(n_shards, np.int64)
         for batch in bounded_batches(batches, "text", BATCH_BYTES):
-            shards = _shard_of(vocabulary.ngrams(batch["text"], 2)[0], n_shards)
+            (endings,), _ = vocabulary.ngrams(batch["text"], 2)
+            shards = _shard_of(endings, n_shards)
             loads += np.bincount(shards, minlength=n_shards)
         yield pa.record_batch({"shard": np.flatnonzero(loads), "load": loads[loads > 0]})
 
@@ -229,27 +261,30 @@ def _join_shards(
 ) -> DataFrame:
     """Per document and shard, the ``weight`` of its n-grams and the ``tokens`` they predict."""
     vocabulary, order, n_shards = model.vocabulary, model.order, model.n_shards
-    unigrams, masks = model.unigrams, [vocabulary.last_tokens(n + 1) for n in range(order)]
+    unigrams, last_two = model.unigrams, vocabulary.last_tokens(2)
+    # Answering needs the width of the ids, but not the words.
+    packing = Vocabulary(np.empty(0, np.int64), vocabulary.token_bits)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "text", BATCH_BYTES):
-            ngrams, offsets = vocabulary.ngrams(batch["text"], order)
-            homes, rows = _shard_of(ngrams & masks[1], n_shards), owners_of(offsets)
+            parts, offsets = vocabulary.ngrams(batch["text"], order)
+            homes, rows = _shard_of(parts[0] & last_two, n_shards), owners_of(offsets)
             wanted = np.flatnonzero((homes >= shards.start) & (homes < shards.stop))
             wanted = wanted[stable_order(homes[wanted])]
             bounds = run_offsets(homes[wanted], rows[wanted])
             firsts = wanted[bounds[:-1]]
+            ngrams = np.column_stack([part[wanted] for part in parts]).ravel()
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(rows[firsts]),
                     "text_hash": batch["text_hash"].take(rows[firsts]),
                     "shard": homes[firsts],
-                    "ngrams": pack(ngrams[wanted], bounds),
+                    "ngrams": pack(ngrams, bounds * len(parts)),
                 }
             )
 
     def answer(questions: pa.Table, blocks: pa.Table) -> pa.Table:
-        return _sum_weights(questions, blocks, unigrams, masks)
+        return _sum_weights(questions, blocks, unigrams, packing, order)
 
     lanes = lanes.where(F.col("shard").between(shards.start, shards.stop - 1))
     n_lanes, lanes = lanes.agg(F.sum("lanes")).first()[0] or 1, broadcast_if_small(lanes)
@@ -271,20 +306,23 @@ def _join_shards(
 
 
 def _sum_weights(
-    questions: pa.Table, blocks: pa.Table, unigrams: Unigrams, masks: list[int]
+    questions: pa.Table, blocks: pa.Table, unigrams: Unigrams, packing: Vocabulary, order: int
 ) -> pa.Table:
-    """Answer a shard's questions. ``masks`` keep the last token of an n-gram, its last two, ..."""
+    """Answer a shard's questions. They hold the parts of each n-gram side by side."""
     known, ratio, inherited, imposed = _entries(blocks)
     index, inherited, imposed = pd.Index(known), np.exp(inherited), np.exp(imposed)
+    n_parts = len(packing.parts(order))
     sums, tokens = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for batch in bounded_batches(questions.to_batches(), "ngrams", BATCH_BYTES):
         ngrams, offsets = unpack(batch["ngrams"], np.int64)
-        predicted = ngrams & masks[0]
+        parts, offsets = ngrams.reshape(-1, n_parts).T, offsets // n_parts
+        predicted = packing.suffix(parts, 1)[0]
         lower = unigrams.probabilities[predicted]
         charged = lower * unigrams.back_offs[predicted]
-        for mask in masks[1:]:
+        charged[hides_word(predicted)] *= unigrams.unknown_share
+        for length in range(2, order + 1):
             # An n-gram that is not found gets index -1, and so the spare entry at the end.
-            found = index.get_indexer(ngrams & mask)
+            found = index.get_indexer(ngram_keys(packing.suffix(parts, length)))
             raised = lower + ratio[found]
             charged *= raised / lower * imposed[found]
             lower = raised * inherited[found]

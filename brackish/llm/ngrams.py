@@ -2,22 +2,23 @@
 
 The vocabulary grows with the training text: every word that it has a few times stands for itself.
 A rarer word stands for its shape, that is its kinds of character, its capital and its last
-character. Unknown words of good prose thus stay likely, while words in shapes that good prose never
-has do not. An n-gram is its tokens in one integer, the last token lowest. No token is zero, so
-n-grams of different orders never coincide.
+character. Unknown words of good prose are thus more likely than words in shapes that good prose
+never has. An n-gram is its tokens packed into integers, its *parts*: the last token lowest in the
+first part, and those that do not fit there in a second. No token is zero, so n-grams of different
+orders never coincide.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brackish.llm.arrays import bounded_batches, offsets_of, ranges, run_offsets, unpack
+from brackish.llm.arrays import bounded_batches, mix, offsets_of, ranges, run_offsets, unpack
 from brackish.llm.scratch import working_tables
 from brackish.llm.words import class_table, classes_within, hash_spans, split_words
 
@@ -42,12 +43,13 @@ _KINDS = class_table(
 _CAPITAL = 1
 _FIRST_SHAPE = STUTTER + 1
 _FIRST_WORD = _FIRST_SHAPE + (1 << 12)
-_MAX_TOKEN_BITS = 21
+_MIN_TOKEN_BITS = 21
+_PARTS = ("tail", "head")
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashes of words, commonest first. Ids have ``token_bits``, so it takes 16 MB at most."""
+    """The hashes of words, commonest first. Ids have ``token_bits``, enough for all of them."""
 
     words: np.ndarray
     token_bits: int
@@ -60,9 +62,30 @@ class Vocabulary:
     def _index(self) -> pd.Index:
         return pd.Index(self.words)
 
+    @property
+    def _per_part(self) -> int:
+        return 63 // self.token_bits
+
+    def parts(self, length: int) -> tuple[str, ...]:
+        """The names of the parts of an n-gram of that length."""
+        return _PARTS[: 1 + (length > self._per_part)]
+
     def last_tokens(self, length: int) -> int:
-        """The mask that keeps the last ``length`` tokens of an n-gram."""
-        return (1 << self.token_bits * length) - 1
+        """The mask that keeps the last ``length`` tokens of a part."""
+        return (1 << self.token_bits * min(length, self._per_part)) - 1
+
+    def suffix[Part: (np.ndarray, Column)](self, parts: Sequence[Part], length: int) -> list[Part]:
+        """The parts of the last ``length`` tokens of n-grams."""
+        lengths = range(length, 0, -self._per_part)
+        return [_masked(part, self.last_tokens(n)) for part, n in zip(parts, lengths)]
+
+    def context[Part: (np.ndarray, Column)](self, parts: Sequence[Part]) -> list[Part]:
+        """The parts of n-grams without their last token."""
+        shifted = [_shifted(part, self.token_bits) for part in parts]
+        if len(parts) > 1:
+            highest = 1 << self.token_bits * (self._per_part - 1)
+            shifted[0] = shifted[0] + _masked(parts[1], self.last_tokens(1)) * highest
+        return shifted
 
     def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """One token per word, ragged by text."""
@@ -75,7 +98,7 @@ class Vocabulary:
         tokens[_stutters(hashes, offsets)] = STUTTER
         return tokens, offsets
 
-    def ngrams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    def ngrams(self, texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
         """Each text's n-grams, ragged: one of ``BEGIN`` alone, one per word, one for ``END``."""
         tokens, offsets = self.tokens(texts)
         lengths = np.diff(offsets)
@@ -83,49 +106,72 @@ class Vocabulary:
         framed = np.full(framed_offsets[-1], BEGIN, np.int64)
         framed[ranges(framed_offsets[:-1] + order, lengths)] = tokens
         framed[framed_offsets[1:] - 1] = END
-        ngrams = framed[: len(framed) - order + 1]
-        for shift in range(1, order):
-            ngrams = ngrams << self.token_bits | framed[shift : shift + len(ngrams)]
-        return ngrams[ranges(framed_offsets[:-1], lengths + 2)], offsets_of(lengths + 2)
+        n_ngrams, wanted = len(framed) - order + 1, ranges(framed_offsets[:-1], lengths + 2)
+        parts = []
+        for stop in range(order, 0, -self._per_part):
+            start = max(stop - self._per_part, 0)
+            part = framed[start : start + n_ngrams]
+            for shift in range(start + 1, stop):
+                part = part << self.token_bits | framed[shift : shift + n_ngrams]
+            parts.append(part[wanted])
+        return parts, offsets_of(lengths + 2)
+
+
+def hides_word[Tokens: (np.ndarray, Column)](tokens: Tokens) -> Tokens:
+    """Which tokens do not say what word they stand for: the shapes, and ``STUTTER``."""
+    return (tokens >= STUTTER) & (tokens < _FIRST_WORD)
+
 
+def ngram_keys(parts: Sequence[np.ndarray]) -> np.ndarray:
+    """One integer per n-gram: its first part if that holds all of it, and otherwise a hash."""
+    return parts[0] ^ mix(parts[1]).view(np.int64) if len(parts) > 1 else parts[0]
 
-def learn_vocabulary(
-    texts: DataFrame, order: int, size: int | None = None, min_count: int = 3
-) -> Vocabulary:
+
+def learn_vocabulary(texts: DataFrame, size: int | None = None, min_count: int = 3) -> Vocabulary:
     """All words that occur ``min_count`` times. Rarer ones stay out, so that shapes get trained.
 
-    The ids have room for two million words, or for 28,000 at order 4. Where more words qualify
-    than that, or than a given ``size``, the count is raised until they fit.
+    The ids widen with the number of words. Only for a given ``size`` is the count raised.
     """
-    token_bits = min(63 // order, _MAX_TOKEN_BITS)
-    room = (1 << token_bits) - _FIRST_WORD
-    size = room if size is None else size
-    if not 0 <= size <= room:
-        raise ValueError(f"a vocabulary of order {order} holds at most {room} words")
+    if size is not None and size < 0:
+        raise ValueError("the size of a vocabulary cannot be negative")
 
-    def word_hashes(column: pa.Array) -> np.ndarray:
+    def word_hashes(column: pa.Array) -> list[np.ndarray]:
         data, offsets = unpack(column)
-        return hash_spans(data, *split_words(data, offsets)[:2]).view(np.int64)
+        return [hash_spans(data, *split_words(data, offsets)[:2]).view(np.int64)]
 
     count = F.col("count")
     with working_tables(texts.sparkSession) as keep:
-        words = keep(_count(texts, word_hashes).where(count >= min_count), "words")
-        spectrum = words.groupBy(count.alias("times")).count().toPandas()
-        spectrum = spectrum.sort_values("times", ascending=False)
-        too_rare = max(spectrum["times"][spectrum["count"].cumsum() > size], default=0)
-        chosen = words.where(count > too_rare).toArrow()
+        words = keep(_count(texts, word_hashes, ["key"]).where(count >= min_count), "words")
+        if size is not None:
+            spectrum = words.groupBy(count.alias("times")).count().toPandas()
+            spectrum = spectrum.sort_values("times", ascending=False)
+            too_rare = max(spectrum["times"][spectrum["count"].cumsum() > size], default=0)
+            words = words.where(count > too_rare)
+        chosen = words.toArrow()
     chosen = chosen.sort_by([("count", "descending"), ("key", "ascending")])
+    token_bits = max((_FIRST_WORD + len(chosen)).bit_length(), _MIN_TOKEN_BITS)
+    if 2 * token_bits > 63:
+        raise OverflowError(f"the ids of {len(chosen)} words do not fit two to an integer")
     return Vocabulary(chosen["key"].to_numpy(), token_bits)
 
 
 def count_ngrams(texts: DataFrame, vocabulary: Vocabulary, order: int) -> DataFrame:
-    """The ``count`` of every ``ngram`` of that order which ends in a word or in ``END``."""
+    """The parts and ``count`` of every n-gram of that order which ends in a word or in ``END``."""
+
+    def predictions(column: pa.Array) -> list[np.ndarray]:
+        parts = vocabulary.ngrams(column, order)[0]
+        predicts = parts[0] & vocabulary.last_tokens(1) != BEGIN
+        return [part[predicts] for part in parts]
+
+    return _count(texts, predictions, vocabulary.parts(order))
 
-    def predictions(column: pa.Array) -> np.ndarray:
-        ngrams = vocabulary.ngrams(column, order)[0]
-        return ngrams[ngrams & vocabulary.last_tokens(1) != BEGIN]
 
-    return _count(texts, predictions).withColumnRenamed("key", "ngram")
+def _masked[Part: (np.ndarray, Column)](part: Part, mask: int) -> Part:
+    return part.bitwiseAND(mask) if isinstance(part, Column) else part & mask
+
+
+def _shifted[Part: (np.ndarray, Column)](part: Part, bits: int) -> Part:
+    return F.shiftright(part, bits) if isinstance(part, Column) else part >> bits
 
 
 def _shapes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -142,12 +188,17 @@ def _stutters(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return later[later - repeats[: len(later)] == _STUTTER_AFTER - 1]
 
 
-def _count(texts: DataFrame, find_keys: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+def _count(
+    texts: DataFrame, find_keys: Callable[[pa.Array], list[np.ndarray]], names: Sequence[str]
+) -> DataFrame:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "text", BATCH_BYTES):
-            keys = np.sort(find_keys(batch["text"]))
-            runs = run_offsets(keys)
-            yield pa.record_batch({"key": keys[runs[:-1]], "count": np.diff(runs)})
-
-    tallies = texts.select("text").mapInArrow(tally, "key long, count long")
-    return tallies.groupBy("key").agg(F.sum("count").alias("count"))
+            keys = np.array(find_keys(batch["text"]))
+            keys = np.sort(keys) if len(keys) == 1 else keys[:, np.lexsort(keys)]
+            runs = run_offsets(*keys)
+            distinct = {name: key[runs[:-1]] for name, key in zip(names, keys)}
+            yield pa.record_batch(distinct | {"count": np.diff(runs)})
+
+    schema = ", ".join(f"{name} long" for name in (*names, "count"))
+    tallies = texts.select("text").mapInArrow(tally, schema)
+    return tallies.groupBy(*names).agg(F.sum("count").alias("count"))

@@ -2,6 +2,7 @@
 
 import math
 import random
+import string
 from collections import Counter, defaultdict
 from itertools import pairwise
 
@@ -10,9 +11,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from brackish.llm import corpus
+from brackish.llm import corpus, ngrams
 from brackish.llm.kneser_ney import Sharding, discounts, perplexities, train
-from brackish.llm.ngrams import BEGIN, END, STUTTER, Vocabulary
+from brackish.llm.ngrams import BEGIN, END, STUTTER, Vocabulary, learn_vocabulary
 from brackish.llm.perplexity_filter import classify_by_perplexity
 from tests.compare import tuples
 from tests.llm.corpora import documents, odd_rows, prose, table, with_clashing_columns
@@ -22,6 +23,7 @@ class TextbookModel:
     def __init__(self, texts, vocabulary, order):
         self.vocabulary, self.order = vocabulary, order
         counts = Counter(ngram for text in texts for ngram in self.ngrams(text))
+        self.n_unknown = sum(count for ngram, count in counts.items() if self.is_unknown(ngram))
         self.followers, self.discounts = defaultdict(dict), {}
         for length in range(order, 0, -1):
             self.discounts[length] = [0, *discounts(Counter(counts.values()))]
@@ -34,6 +36,9 @@ class TextbookModel:
         tokens = [BEGIN] * (self.order - 1) + words + [END]
         return [tuple(tokens[i : i + self.order]) for i in range(len(words) + 1)]
 
+    def is_unknown(self, ngram):
+        return END < ngram[-1] < self.vocabulary.n_ids - len(self.vocabulary.words)
+
     def probability(self, ngram):
         if not ngram:
             return 1 / (self.vocabulary.n_ids - END)
@@ -46,7 +51,8 @@ class TextbookModel:
 
     def perplexity(self, text):
         logs = [math.log(self.probability(ngram)) for ngram in self.ngrams(text)]
-        return math.exp(-sum(logs) / len(logs))
+        choices = sum(map(self.is_unknown, self.ngrams(text))) * math.log(self.n_unknown + 1)
+        return math.exp((choices - sum(logs)) / len(logs))
 
 
 def test_unknown_words_go_by_shape_and_a_stutter_ends_with_its_text():
@@ -95,6 +101,38 @@ def test_a_large_vocabulary_is_kept_whole_and_crowded_contexts_are_exact(spark):
     ]
 
 
+def test_more_words_than_21_bits_can_number_are_all_kept(spark):
+    words = "transform(sequence(0, 2999), i -> concat('w', id * 1000 + i % 1000))"
+    texts = spark.range(2200).selectExpr(f"cast(array_join({words}, ' ') AS binary) AS text")
+    vocabulary = learn_vocabulary(texts)
+    assert len(vocabulary.words) == 2_200_000 and vocabulary.n_ids <= 1 << vocabulary.token_bits
+
+
+def test_wide_ids_change_no_perplexity(spark, monkeypatch):
+    monkeypatch.setattr(ngrams, "_MIN_TOKEN_BITS", 31)
+    chance = random.Random(11)
+    texts = [prose(chance, 60) for _ in range(50)]
+    docs = documents(spark, list(enumerate(texts)))
+    model = train(docs.where("doc_id < 40"))
+    assert len(model.vocabulary.parts(3)) == 2
+    textbook = TextbookModel(texts[:40], model.vocabulary, 3)
+    assert tuples(perplexities(docs, model, Sharding(passes=1)), "doc_id", "perplexity") == [
+        (i, pytest.approx(textbook.perplexity(text), rel=1e-6)) for i, text in enumerate(texts)
+    ]
+
+
+def test_gibberish_in_the_shape_of_prose_goes(spark):
+    chance = random.Random(12)
+    texts = [prose(chance, 80) for _ in range(400)]
+    # Made-up junk: prose whose small letters are each replaced by two random ones.
+    for text in texts[:10]:
+        noise = ("".join(chance.choices(string.ascii_lowercase, k=2)) for _ in text)
+        texts.append("".join(new if old.islower() else old for old, new in zip(text, noise)))
+    docs = documents(spark, list(enumerate(texts)))
+    judged = classify_by_perplexity(docs, docs.where("doc_id < 400"), sharding=Sharding(passes=1))
+    assert tuples(judged.where("NOT kept"), "doc_id") == [(i,) for i in range(400, 410)]
+
+
 def test_junk_goes_and_clean_text_stays_among_labels_that_it_has_not_seen(spark, data_root):
     folder = str(data_root / "sf0.01")
     shown = corpus.trusted_ids(spark, folder).where("doc_id % 2 = 0")
