@@ -1,8 +1,9 @@
 """A quality classifier: reject the documents that a model of trusted text finds too surprising.
 
 Half of the trusted documents train the model. The other half show what perplexity good text that
-the model has not seen reaches in each language, and so set that language's limit. The limit
-therefore rejects junk however much of it there is, and nothing from a corpus without any.
+the model has not seen reaches in each language, and so set that language's limit. A language that has
+none of them goes by those of all languages. Junk thus does not raise a limit until it fills three
+quarters of a language, or half of it if no trusted document is held out at all.
 """
 
 from dataclasses import dataclass
@@ -20,9 +21,10 @@ from brackish.operators.joins import attach, broadcast_if_small
 class Cutoff:
     """A language's limit is ``tolerance`` times the larger of two quantiles of its perplexities.
 
-    One is the ``trusted_quantile`` of its held-out trusted documents, or of all its documents if it
-    has none. The other is the ``corpus_quantile`` of all its documents: that share always stays,
-    even where the trusted text is unlike the rest.
+    One is the ``trusted_quantile`` of its held-out trusted documents, or of those of all languages
+    if it has none; if no language has any, it is the language's own median. The other is the
+    ``corpus_quantile`` of all its documents: that share always stays, even where the trusted text
+    is unlike the rest.
     """
 
     trusted_quantile: float = 0.99
@@ -55,7 +57,7 @@ def classify_by_perplexity(
     rows = docs.select(*named(keys), trains.alias("trains")).distinct()
     rows = rows.join(ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
     scored = store(attach(rows, scores, list(identity())), "scored")
-    limits = store(scored.groupBy("lang").agg(_limit(cutoff).alias("max_perplexity")), "limits")
+    limits = store(_limits(scored, cutoff), "limits")
 
     def verdict(found: Column) -> dict[str, Column]:
         perplexity, limit = found["perplexity"], found["max_perplexity"]
@@ -65,12 +67,13 @@ def classify_by_perplexity(
     return add_findings(docs, attach(scored, broadcast_if_small(limits), ["lang"]), verdict, keys)
 
 
-def _limit(cutoff: Cutoff) -> Column:
+def _limits(scored: DataFrame, cutoff: Cutoff) -> DataFrame:
     """Quantiles count all rows in steps of one percent, so their state stays small."""
     step = F.floor(100 * F.log("perplexity")) + 1
     held_out = F.when(F.col("trusted") & ~F.col("trains"), step)
-    of_good_text = F.coalesce(
-        F.percentile(held_out, cutoff.trusted_quantile), F.percentile(step, cutoff.trusted_quantile)
-    )
+    of_trusted = F.percentile(held_out, cutoff.trusted_quantile)
+    pooled = F.lit(scored.agg(of_trusted).first()[0]).cast("double")
+    of_good_text = F.coalesce(of_trusted, pooled, F.median(step))
     quantile = F.greatest(of_good_text, F.percentile(step, cutoff.corpus_quantile))
-    return cutoff.tolerance * F.exp(quantile / 100)
+    limit = cutoff.tolerance * F.exp(quantile / 100)
+    return scored.groupBy("lang").agg(limit.alias("max_perplexity"))

@@ -157,6 +157,21 @@ def test_odd_rows_get_their_defined_verdicts(spark):
     assert all(row.kept for row in judged if row.doc_id is None and row.text)
 
 
+@pytest.mark.parametrize("held_out", [True, False])
+def test_junk_does_not_set_the_limit_of_a_language_without_trusted_text(spark, held_out):
+    chance = random.Random(13)
+    rows = [(i, prose(chance, 80)) for i in range(60)]
+    for first, lang in ((100, "xx"), (200, None)):
+        rows += [(first + i, prose(chance, 80), lang) for i in range(20)]
+        # Made-up junk: most of the language, or a third where no trusted text is held out at all.
+        rows += [(-first - i, "BUY!! NOW!! " * 20, lang) for i in range(40 if held_out else 10)]
+    docs = documents(spark, rows)
+    trusted = docs.where("lang = 'en'").where(F.lit(held_out) | (F.xxhash64("text") < 0))
+    judged = classify_by_perplexity(docs, trusted, sharding=Sharding(passes=1))
+    verdicts = tuples(judged.where("lang IS DISTINCT FROM 'en'"), "doc_id", "kept")
+    assert [i for i, kept in verdicts if kept] == [*range(100, 120), *range(200, 220)]
+
+
 def test_without_trusted_text_everything_with_words_stays(spark):
     docs = documents(spark, [(1, "some words"), (2, "OTHER!! words here")])
     verdicts = tuples(classify_by_perplexity(docs, docs.limit(0)), "kept", "perplexity")
