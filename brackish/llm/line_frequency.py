@@ -34,14 +34,15 @@ class LineLimits:
     """When a line is boilerplate, and when a document fails.
 
     A line goes if more than ``host_share`` of its host's documents have it. That limit is at least
-    ``min_documents``, which spares small hosts, and at most ``max_documents``. A document fails if
-    it has, or is left with, fewer than ``min_words``; if it keeps less than ``min_kept_percent`` of
-    its words; or if more than ``max_repeat_percent`` of them lie in repeated five-word windows.
+    ``min_documents``, which spares small hosts, and at most ``max_documents``, since the footer of
+    one section or language is only a small share of a large host. A document fails if it has, or is
+    left with, fewer than ``min_words``; if it keeps less than ``min_kept_percent`` of its words; or
+    if more than ``max_repeat_percent`` of them lie in repeated five-word windows.
     """
 
     host_share: float = 0.005
     min_documents: int = 5
-    max_documents: int = 1000
+    max_documents: int = 36
     min_words: int = 10
     min_kept_percent: int = 25
     max_repeat_percent: int = 20

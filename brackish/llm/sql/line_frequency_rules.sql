@@ -13,7 +13,7 @@ boilerplate AS (
     SELECT doc_id, len(words) AS size
     FROM lines
     QUALIFY count(DISTINCT digest) OVER (PARTITION BY source, normalised)
-        > greatest(5, least(1000, 0.005 * count(DISTINCT digest) OVER (PARTITION BY source)))
+        > greatest(5, least(36, 0.005 * count(DISTINCT digest) OVER (PARTITION BY source)))
 ),
 removed AS (SELECT doc_id, count(*) AS lines, sum(size)::bigint AS words FROM boilerplate GROUP BY doc_id)
 SELECT

@@ -54,6 +54,14 @@ def test_frequent_lines_go_per_host_and_depleted_documents_fail(spark):
     ]
 
 
+def test_a_line_in_dozens_of_documents_goes_however_large_its_host(spark):
+    body = "translate(string(id), '0123456789', 'abcdefghij')"
+    footer = "CASE WHEN id < 250 THEN 'Home' WHEN id < 287 THEN 'Help' WHEN id < 323 THEN 'Bye' END"
+    text = f"concat_ws(char(10), {body}, {footer}) AS text"
+    judged = apply_quality_rules(spark.range(50_000).selectExpr("id doc_id", text, "'web' source"))
+    assert tuples(judged.where("n_removed_lines = 1"), "doc_id") == [(i,) for i in range(287)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert apply_quality_rules(documents(spark, [])).collect() == []
 
