@@ -1,9 +1,9 @@
 """A quality classifier: reject the documents that a model of trusted text finds too surprising.
 
 Half of the trusted documents train the model. The other half show what perplexity good text that
-the model has not seen reaches in each language, and so set that language's limit. A language that has
-none of them goes by those of all languages. Junk thus does not raise a limit until it fills three
-quarters of a language, or half of it if no trusted document is held out at all.
+the model has not seen reaches in each language, and so set that language's limit. A language
+that has none of them goes by those of all languages. Junk thus does not raise a limit until it
+fills three quarters of a language, or half of it if no trusted document is held out at all.
 """
 
 from dataclasses import dataclass

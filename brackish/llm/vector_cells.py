@@ -3,7 +3,7 @@
 Each half of a rotated vector has a k-means codebook, and a cluster is a pair of their centres
 (Babenko and Lempitsky, "The Inverted Multi-Index", 2012). A few thousand centres fitted to a
 bounded sample thus give millions of clusters. The more there are, the more of them a vector has to
-join to meet its neighbours, so that overlap is measured on pairs at the cosine that is searched for.
+join to meet its neighbours, so that overlap is measured on pairs at the cosine searched for.
 """
 
 import math
