@@ -9,8 +9,9 @@ from brackish.folders import Folder
 from brackish.functions import expressions, quote
 from brackish.jobs.feature_store import FeatureStore
 from brackish.jobs.revisions import Edition
-from brackish.operators.versions import newest
-from brackish.plans.observations import harmonise_observations
+from brackish.operators.sieve import Sieve
+from brackish.operators.versions import newest_reported
+from brackish.plans.observations import harmonise_observations, stored_coordinates
 from brackish.runtime import materialise
 from brackish.settings import Conventions, Scope
 from brackish.sinks.measurements import MeasurementTable
@@ -45,7 +46,7 @@ class Releases:
     def publish(self, measurements: DataFrame, revised: DataFrame) -> int:
         """Add a release and return its number. ``revised`` lists the features changed at source."""
         earlier, draft = self.current(), f"{self.folder}/draft-{uuid.uuid4().hex}"
-        stored = self._table(draft).write(measurements)
+        stored = self._table(draft).write(measurements, gather=False)
         if earlier:
             release_changes(self.read(earlier), stored, revised).write.parquet(f"{draft}/changes")
         Folder(self.spark, draft).move_to(f"{self.folder}/release={earlier + 1}")
@@ -72,17 +73,23 @@ def publish_update(
     store, releases = FeatureStore(spark, f"{folder}/store"), Releases(spark, folder)
 
     def harmonise(features: DataFrame) -> DataFrame:
-        # The plan reads its input three times, and the versions should be sorted out once.
-        current = materialise(features, "features")
         return harmonise_observations(
-            current, edition.lookup, edition.tissue_factors, scope, RELEASE_LAYOUT, conventions
+            features,
+            edition.lookup,
+            edition.tissue_factors,
+            scope,
+            RELEASE_LAYOUT,
+            conventions,
+            stored_coordinates(features, scope),
         )
 
-    if not store.exists():
-        store.initialise(observations)
-    if not releases.current():
-        first = harmonise(newest(observations, ["feature_id"], ["reported_at"]))
-        releases.publish(first, revised=first.limit(0))
+    if not (store.exists() and releases.current()):
+        reported = newest_reported(observations)
+        if not store.exists():
+            store.initialise(reported)
+        if not releases.current():
+            first = harmonise(reported)
+            releases.publish(first, revised=first.limit(0))
     merged = store.merge(downloaded, merge_no=releases.current())
     number = releases.publish(harmonise(store.read()), revised=merged.where("action = 'updated'"))
     return releases.changes(number)
@@ -93,8 +100,10 @@ def release_changes(before: DataFrame, after: DataFrame, revised: DataFrame) ->
 
     The last is ``revised`` if the feature itself was, and otherwise ``indirect``: other features
     moved its fractions or position. A feature can have several rows, so a column counts as changed
-    if its least or greatest value has.
+    if its least or greatest value has. Only features whose fingerprints differ are shuffled whole
+    and compared column by column.
     """
+    suspects = Sieve(materialise(_unlike_features(before, after), "suspects"))
 
     def extremes(rows: DataFrame, side: str) -> DataFrame:
         spans = [
@@ -102,7 +111,9 @@ def release_changes(before: DataFrame, after: DataFrame, revised: DataFrame) ->
             for name in schemas.MEASUREMENTS.names
         ]
         figures = {side: f"struct({', '.join(spans)})", f"rows_{side}": "count(*)"}
-        return rows.groupBy("feature_id").agg(*expressions(**figures))
+        # A feature has few rows, which take less room in the shuffle than their extremes.
+        gathered = suspects.candidates(rows).repartition("feature_id")
+        return gathered.groupBy("feature_id").agg(*expressions(**figures))
 
     def same(name: str, end: int) -> str:
         old, new = (f"{side}.{quote(name)}[{end}]" for side in ("before", "after"))
@@ -135,3 +146,30 @@ def release_changes(before: DataFrame, after: DataFrame, revised: DataFrame) ->
     return differences.join(flagged, "feature_id", "left").selectExpr(
         "feature_id", change, "rows_before", "rows_after", "changed_columns"
     )
+
+
+def _unlike_features(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The ids of all features but those whose rows have the same fingerprints in both releases.
+
+    Numbers enter a fingerprint in steps of half the tolerance, so that rounding seldom alters it
+    and a change always does. Nulls are marked, because the hash itself passes over them.
+    """
+
+    def parts(name: str) -> str:
+        column = quote(name)
+        if schemas.MEASUREMENTS[name].dataType != schemas.NUMBER:
+            return f"isnull({column}), {column}"
+        step = f"rint(ln(abs({column})) / {_RELATIVE_TOLERANCE / 2})"
+        return f"isnull({column}), signum({column}), {step}"
+
+    fingerprint = f"shiftright(xxhash64({', '.join(map(parts, schemas.MEASUREMENTS.names))}), 4)"
+    signed = before.selectExpr("feature_id", f"-{fingerprint} AS fingerprint").unionByName(
+        after.selectExpr("feature_id", f"{fingerprint} AS fingerprint")
+    )
+    return (
+        signed.repartition("feature_id")
+        .groupBy("feature_id")
+        .agg(*expressions(balance="try_sum(fingerprint)"))
+        .where("balance IS DISTINCT FROM 0 OR feature_id IS NULL")
+        .select("feature_id")
+    )

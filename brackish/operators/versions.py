@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from brackish import schemas
 from brackish.functions import expressions, quote
 from brackish.functions.numbers import nan_to_null
+from brackish.operators.sieve import Sieve
+from brackish.runtime import materialise
 
 
 def newest(
@@ -24,9 +26,20 @@ def newest(
     return grouped.select(*keys, *aggregates, "_newest.*")
 
 
+def newest_reported(observations: DataFrame) -> DataFrame:
+    """The last reported version of each feature. The result is as cheap to read as the input.
+
+    The ids alone show which features have several rows, and only those are shuffled whole.
+    """
+    repeated = observations.groupBy("feature_id").count().where("count > 1").drop("count")
+    sieve = Sieve(materialise(repeated, "repeated"))
+    winners = newest(sieve.candidates(observations), ["feature_id"], ["reported_at"])
+    return materialise(winners, "newest").unionByName(sieve.others(observations))
+
+
 def newest_stored(observations: DataFrame) -> DataFrame:
     """The last reported version of each feature, with NaN as null."""
-    return _source_form(newest(observations, ["feature_id"], ["reported_at"]))
+    return _source_form(newest_reported(observations))
 
 
 def newest_downloaded(features: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from brackish.functions.numbers import has_number
 from brackish.operators.columns import conform, require_columns, source_name
 from brackish.operators.conversions import convert_tissue
 from brackish.operators.enrichment import join_factors, join_lookup
-from brackish.operators.joins import attach
+from brackish.operators.joins import attach, broadcast_if_small
 from brackish.operators.samples import sample_fractions
 from brackish.operators.selection import (
     exclude_biological,
@@ -25,6 +25,7 @@ from brackish.operators.translation import (
     standardise_units_and_limits,
     translate_vocabulary,
 )
+from brackish.runtime import materialise
 from brackish.settings import Conventions, Scope
 
 
@@ -61,6 +62,15 @@ def standardise_results(
     )
 
 
+def stored_coordinates(observations: DataFrame, scope: Scope = Scope()) -> DataFrame:
+    """The positions of the stations in scope, computed now so that their size is known.
+
+    Otherwise Spark may shuffle all results by station before it finds that it can broadcast.
+    """
+    coordinates = station_coordinates(restrict_to_scope(observations, scope))
+    return broadcast_if_small(materialise(coordinates, "stations"))
+
+
 def harmonise_results(
     results: DataFrame,
     tissue_factors: DataFrame,
@@ -87,18 +97,19 @@ def harmonise_observations(
     scope: Scope = Scope(),
     layout: StructType = schemas.MEASUREMENTS,
     conventions: Conventions = Conventions(),
+    coordinates: DataFrame | None = None,
 ) -> DataFrame:
     """Regional results in standard terms, with PFAS as liver concentrations.
 
     Besides the default columns, a layout may ask for the untranslated ones and for the factor
     ``tc``. Sample fractions and station positions are only computed if it asks for them; without
-    both, the plan is a single scan with no shuffle.
+    both, the plan is a single scan with no shuffle. The positions may be given as ``coordinates``.
     """
     wanted = {source_name(field) for field in layout}
     results = identify_results(observations, lookup, scope)
-    fractions = coordinates = None
+    fractions = None
     if wanted.intersection(schemas.FRACTION_COLUMNS):
         fractions = sample_fractions(results)
-    if wanted.intersection(schemas.POSITION_COLUMNS):
+    if coordinates is None and wanted.intersection(schemas.POSITION_COLUMNS):
         coordinates = station_coordinates(restrict_to_scope(observations, scope))
     return harmonise_results(results, tissue_factors, fractions, coordinates, layout, conventions)

@@ -27,12 +27,15 @@ class MeasurementTable:
     def read(self) -> DataFrame:
         return read_parquet(self.spark, self.path, self.layout)
 
-    def write(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole table and return it."""
+    def write(self, rows: DataFrame, *, gather: bool = True) -> DataFrame:
+        """Replace the whole table and return it.
+
+        Without ``gather`` the rows are not shuffled, and every task writes a file for each year.
+        """
         require_layout(rows, self.layout, self.path)
         if not self.is_yearly:
             return write_parquet(rows, self.path)
-        return write_parquet(_in_full_files(rows), self.path, ["year"])
+        return write_parquet(_in_full_files(rows) if gather else rows, self.path, ["year"])
 
     def replace_years(self, rows: DataFrame, years: Collection[int]) -> None:
         """Make ``rows`` the content of ``years``, and leave the files of other years alone.
