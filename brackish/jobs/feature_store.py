@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brackish import schemas
+from brackish.operators.sieve import Sieve
 from brackish.operators.versions import newest, newest_downloaded, newest_stored
 from brackish.runtime import materialise
 from brackish.sinks.batches import KeyedTable
@@ -54,8 +55,8 @@ class FeatureStore:
             "downloaded features have no id",
         )
         stored = (
-            self.table.read(before=merge_no)
-            .join(features.select("feature_id").distinct(), "feature_id", "semi")
+            Sieve(features.select("feature_id").distinct())
+            .candidates(self.table.read(before=merge_no))
             .select("feature_id", F.struct(*_FIELDS).alias("stored"))
         )
         action = (

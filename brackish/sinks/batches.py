@@ -11,6 +11,7 @@ from brackish.folders import Folder
 from brackish.functions import expressions
 from brackish.operators.columns import conform, require_columns
 from brackish.operators.joins import attach
+from brackish.operators.sieve import Sieve
 from brackish.runtime import literal_rows
 
 # So many folders of one size are merged into one of the next size.
@@ -174,15 +175,23 @@ class KeyedTable(BatchTable):
         return self.write(self.merge(rows), batch)
 
     def _combine(self, folders: Sequence[str]) -> DataFrame:
-        """One row per key. Only the keys of later folders pass through ``merge`` again."""
+        """One row per key. Only the keys of later folders pass through ``merge`` again.
+
+        The rest of the oldest folder is not shuffled, even if those keys are too many to broadcast.
+        """
         oldest = self._scan(folders[:1])
         if len(folders) < 2:
             return oldest
         changes = self._scan(folders[1:])
         touched = changes.select(*self.keys)
+        sieve = Sieve(touched)
+        candidates = sieve.candidates(oldest)
         if not self.later_wins:
-            changes = changes.unionByName(attach(oldest, touched, self.keys, "semi"))
-        return attach(oldest, touched, self.keys, "anti").unionByName(self.merge(changes))
+            changes = changes.unionByName(attach(candidates, touched, self.keys, "semi"))
+        if not self.later_wins or len(folders) > 2:
+            changes = self.merge(changes)
+        untouched = sieve.others(oldest).unionByName(attach(candidates, touched, self.keys, "anti"))
+        return untouched.unionByName(changes)
 
 
 def summing_table(

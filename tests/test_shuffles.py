@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brackish import schemas
+from brackish.jobs.feature_store import FeatureStore
 from brackish.jobs.releases import release_changes
 from brackish.operators.sieve import Sieve
 from brackish.operators.versions import newest_stored
@@ -67,3 +68,25 @@ def test_only_changed_features_are_shuffled_to_compare_releases(spark):
         ("f2", "indirect", 1, 1, "value"),
     ]
     assert 0 < shuffled_rows(changes, "feature_id") < FEW
+
+
+@pytest.fixture
+def downloaded(spark):
+    features = builders.observations(spark, {}, {}, {"feature_id": "new"})
+    sighting = {"fetched_at": F.col("reported_at"), "page_id": F.lit(1), "feature_no": F.lit(0)}
+    return features.withColumns(sighting)
+
+
+def test_a_merge_does_not_shuffle_the_store(spark, tmp_path, stored, downloaded, monkeypatch):
+    store = FeatureStore(spark, str(tmp_path))
+    store.initialise(stored)
+    moved = watch_writes(monkeypatch, "analysmetod")
+    store.merge(downloaded)
+    merged = store.read()
+    assert 0 < sum(moved) + shuffled_rows(merged, "analysmetod") < FEW
+    assert merged.count() == MANY + 1
+    assert tuples(merged.where("action != 'untouched'"), "feature_id", "action") == [
+        ("f0", "updated"),
+        ("f1", "unchanged"),
+        ("new", "inserted"),
+    ]
