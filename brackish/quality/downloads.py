@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from brackish import schemas
 from brackish.functions import constant, expressions
 from brackish.functions.recode import recode
-from brackish.operators.joins import attach
+from brackish.operators.sieve import Sieve
 from brackish.operators.versions import newest_downloaded, newest_stored
 from brackish.runtime import materialise, spread
 from brackish.sources.page_json import feature_outlines, is_good_page
@@ -67,7 +67,8 @@ def changed_fields(observations: DataFrame, features: DataFrame) -> DataFrame:
     fields = F.struct(*schemas.SOURCE_FIELDS.names)
     downloaded = materialise(newest_downloaded(features), "downloaded")
     # A download covers little of the store, so only its features' versions are compared.
-    versions = attach(observations, downloaded.select("feature_id"), ["feature_id"], "semi")
+    sieve = Sieve(downloaded.select("feature_id"))
+    versions = materialise(sieve.candidates(observations), "versions")
     both = newest_stored(versions).select("feature_id", fields.alias("stored"))
     both = both.join(downloaded.select("feature_id", fields.alias("downloaded")), "feature_id")
 

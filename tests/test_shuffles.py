@@ -8,6 +8,7 @@ from brackish.jobs.feature_store import FeatureStore
 from brackish.jobs.releases import release_changes
 from brackish.operators.sieve import Sieve
 from brackish.operators.versions import newest_stored
+from brackish.quality.downloads import changed_fields
 from tests import builders
 from tests.compare import tuples
 from tests.shuffles import NO_AUTOMATIC_BROADCAST, shuffled_rows, watch_writes
@@ -90,3 +91,10 @@ def test_a_merge_does_not_shuffle_the_store(spark, tmp_path, stored, downloaded,
         ("f1", "unchanged"),
         ("new", "inserted"),
     ]
+
+
+def test_comparing_a_download_does_not_shuffle_the_store(stored, downloaded, monkeypatch):
+    moved = watch_writes(monkeypatch, "analysmetod")
+    changes = changed_fields(stored, downloaded)
+    assert 0 < sum(moved) + shuffled_rows(changes, "analysmetod") < FEW
+    assert tuples(changes) == [("f0", "matvardetal", None, None, 5.0, 2.0)]
