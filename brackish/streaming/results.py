@@ -12,9 +12,10 @@ from brackish.functions.numbers import has_number, is_positive
 from brackish.operators.enrichment import join_lookup
 from brackish.operators.joins import attach
 from brackish.operators.selection import WORKING_NAMES
+from brackish.operators.sieve import Sieve
 from brackish.operators.versions import newest
 from brackish.plans.observations import identify_results
-from brackish.runtime import setting
+from brackish.runtime import cached, setting
 from brackish.settings import Scope
 from brackish.sinks.batches import BatchTable, KeyedTable
 from brackish.streaming.base import StreamJob
@@ -69,10 +70,27 @@ class CurrentResults(StreamJob):
         versions = _with_day(rows.select(*_VERSION.names).distinct())
         nearby = _reported_around(rows, batch)
         unseen = self.versions.write_unseen(versions, _VERSION.names, batch, among=nearby)
-        added = unseen.groupBy("feature_id").agg(F.count("*").alias("versions"))
-        # A feature of which only copies have arrived drops out of this join.
-        latest = newest(rows, ["feature_id"], ["reported_at"]).join(added, "feature_id")
-        self.current.write(latest, batch)
+        with cached(self._needing_comparison(rows, unseen)) as features:
+            sieve = Sieve(features)
+            by_feature = sieve.candidates(unseen).groupBy("feature_id")
+            added = by_feature.agg(F.count("*").alias("versions"))
+            latest = newest(sieve.candidates(rows), ["feature_id"], ["reported_at"])
+            single = sieve.others(rows).withColumn("versions", F.lit(1).cast("long"))
+            # A feature of which only copies have arrived drops out of this join.
+            self.current.write(latest.join(added, "feature_id").unionByName(single), batch)
+
+    @staticmethod
+    def _needing_comparison(rows: DataFrame, unseen: DataFrame) -> DataFrame:
+        """All ids but those with a single row that is a new version, which is stored as it is."""
+        arrivals = rows.selectExpr("feature_id", "1 AS arrived", "0 AS added").unionByName(
+            unseen.selectExpr("feature_id", "0 AS arrived", "1 AS added")
+        )
+        return (
+            arrivals.groupBy("feature_id")
+            .agg(*expressions(is_single="sum(arrived) = 1 AND sum(added) = 1"))
+            .where("NOT is_single OR feature_id IS NULL")
+            .select("feature_id")
+        )
 
     def read(self) -> DataFrame:
         return self.current.read()

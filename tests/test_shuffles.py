@@ -9,6 +9,7 @@ from brackish.jobs.releases import release_changes
 from brackish.operators.sieve import Sieve
 from brackish.operators.versions import newest_stored
 from brackish.quality.downloads import changed_fields
+from brackish.streaming.results import CurrentResults
 from tests import builders
 from tests.compare import tuples
 from tests.shuffles import NO_AUTOMATIC_BROADCAST, shuffled_rows, watch_writes
@@ -98,3 +99,17 @@ def test_comparing_a_download_does_not_shuffle_the_store(stored, downloaded, mon
     changes = changed_fields(stored, downloaded)
     assert 0 < sum(moved) + shuffled_rows(changes, "analysmetod") < FEW
     assert tuples(changes) == [("f0", "matvardetal", None, None, 5.0, 2.0)]
+
+
+def test_a_result_that_arrives_once_is_stored_unshuffled(spark, tmp_path, stored, monkeypatch):
+    job = CurrentResults(spark, str(tmp_path))
+    moved = watch_writes(monkeypatch, "analysmetod")
+    job.absorb(stored, 0)
+    job.absorb(builders.observations(spark, {}, {}, {"reported_at": LATER, "matvardetal": 7.0}), 1)
+    current = job.read()
+    assert 0 < sum(moved) + shuffled_rows(current, "analysmetod") < FEW
+    assert current.count() == MANY
+    assert tuples(current.where("versions != 1"), "feature_id", "versions", "matvardetal") == [
+        ("f0", 2, 5.0),
+        ("f2", 2, 7.0),
+    ]
