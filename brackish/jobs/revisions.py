@@ -10,9 +10,12 @@ from brackish.operators.enrichment import substances, unpivot_factors
 from brackish.operators.joins import broadcast_if_small
 from brackish.operators.reshape import append_by_name
 from brackish.operators.samples import fraction_readings, sample_fractions
-from brackish.operators.selection import restrict_to_scope
-from brackish.operators.stations import station_coordinates
-from brackish.plans.observations import harmonise_observations, harmonise_results, identify_results
+from brackish.plans.observations import (
+    harmonise_observations,
+    harmonise_results,
+    identify_results,
+    stored_coordinates,
+)
 from brackish.runtime import materialise
 from brackish.settings import Conventions, Scope
 from brackish.sinks.measurements import MeasurementTable
@@ -91,23 +94,29 @@ def restate(
     results = identify_results(observations, new.lookup, scope)
     affected = results.join(changed, "contaminant_code", "semi")
 
-    touched = published.join(changed, "contaminant_code", "semi").select("year")
-    years = touched.union(affected.select("year")).agg(F.collect_set("year")).first()[0]
+    years = _years_of(published.join(changed, "contaminant_code", "semi"))
+    if not years.issuperset(scope.years):
+        years |= _years_of(affected)
     logger.info("restating the years %s of %s", sorted(years), table.path)
     if years:
         recomputed = harmonise_results(
             affected,
             new.tissue_factors,
             sample_fractions(results),
-            station_coordinates(restrict_to_scope(observations, scope)),
+            stored_coordinates(observations, scope),
             table.layout,
             conventions,
         )
         unaffected = published.join(changed, "contaminant_code", "anti")
-        table.replace_years(recomputed.unionByName(unaffected), years)
+        table.replace_years(recomputed, years, retained=unaffected)
     return changes
 
 
+def _years_of(rows: DataFrame) -> set[int]:
+    """The known years among ``rows``."""
+    return {year for (year,) in rows.select("year").dropna().distinct().collect()}
+
+
 def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows that two tables do not hold equally often."""
     signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))

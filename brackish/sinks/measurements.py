@@ -1,6 +1,7 @@
 """The published measurement tables: plain Parquet that any tool can read."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 from brackish import schemas
 from brackish.folders import Folder
 from brackish.operators.columns import require_layout
+from brackish.runtime import setting
 from brackish.sinks.files import read_parquet, require_replaceable, write_parquet
 
 
@@ -35,25 +37,34 @@ class MeasurementTable:
         require_layout(rows, self.layout, self.path)
         if not self.is_yearly:
             return write_parquet(rows, self.path)
-        return write_parquet(_in_full_files(rows) if gather else rows, self.path, ["year"])
+        with _without_sorting(self.spark):
+            return write_parquet(_in_full_files(rows) if gather else rows, self.path, ["year"])
 
-    def replace_years(self, rows: DataFrame, years: Collection[int]) -> None:
+    def replace_years(
+        self, rows: DataFrame, years: Collection[int], retained: DataFrame | None = None
+    ) -> None:
         """Make ``rows`` the content of ``years``, and leave the files of other years alone.
 
         ``rows`` may be derived from this table: Spark swaps the folders only after writing.
+        ``retained`` are rows of this table that stay beside them. Their files are by year already,
+        so they are not shuffled again.
         """
         if not self.is_yearly:
             raise ValueError(f"{self.path} is not divided by year")
         require_layout(rows, self.layout, self.path)
         require_replaceable(self.spark, self.path)
+        in_years = F.col("year").isin(*years)
+        content = _in_full_files(rows.where(in_years))
+        if retained is not None:
+            content = content.unionByName(retained.where(in_years))
         written = Observation()
-        (
-            _in_full_files(rows.where(F.col("year").isin(*years)))
-            .observe(written, F.collect_set("year").alias("years"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, partitionBy="year")
-        )
+        with _without_sorting(self.spark):
+            (
+                content.observe(written, F.collect_set("year").alias("years"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .parquet(self.path, partitionBy="year")
+            )
         # A dynamic overwrite passes over the years that have no rows any more.
         stored = Folder(self.spark, self.path).names()
         for year in set(years).difference(written.get["years"]):
@@ -84,3 +95,17 @@ class ResearchTable:
 def _in_full_files(rows: DataFrame) -> DataFrame:
     """Gather each year's rows into as many tasks as their size calls for, and so into few files."""
     return rows.hint("rebalance", "year")
+
+
+@contextmanager
+def _without_sorting(spark: SparkSession) -> Iterator[None]:
+    """Spare the wide rows that are written within the block two sorts.
+
+    A task keeps a file open for each year, and a join hashes its smaller side if that is measured
+    to fit a task. Beyond either limit, Spark goes back to sorting.
+    """
+    with (
+        setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "16"),
+        setting(spark, "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64m"),
+    ):
+        yield

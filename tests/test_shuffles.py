@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from brackish import schemas
 from brackish.jobs.feature_store import FeatureStore
 from brackish.jobs.releases import release_changes
+from brackish.jobs.revisions import Edition, restate
 from brackish.operators.sieve import Sieve
 from brackish.operators.versions import newest_stored
+from brackish.plans.observations import harmonise_observations
 from brackish.quality.downloads import changed_fields
+from brackish.sinks.measurements import MeasurementTable
 from brackish.streaming.results import CurrentResults
 from tests import builders
 from tests.compare import tuples
@@ -113,3 +116,15 @@ def test_a_result_that_arrives_once_is_stored_unshuffled(spark, tmp_path, stored
         ("f0", 2, 5.0),
         ("f2", 2, 7.0),
     ]
+
+
+def test_restating_does_not_shuffle_the_rows_that_stay(spark, tmp_path, monkeypatch):
+    history = builders.observations(spark, {"ntlkemiparameterid": "CH/pfos"}, *[{}] * MANY)
+    old = Edition(builders.lookup(spark), builders.factors(spark))
+    new = Edition(old.lookup, builders.factors(spark, [("PFOS", 10.0, 8.0)]))
+    table = MeasurementTable(spark, str(tmp_path))
+    table.write(harmonise_observations(history, old.lookup, old.tissue_factors))
+    moved = watch_writes(monkeypatch, "cas_number")
+    restate(table, history, old, new)
+    assert 0 < moved[-1] < FEW
+    assert tuples(table.read().groupBy("value").count()) == [(2.0, MANY), (20.0, 1)]
