@@ -19,6 +19,7 @@ from functools import partial
 from hashlib import blake2b
 from http import HTTPStatus
 from http.client import HTTPException
+from operator import methodcaller
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from brackish import schemas
-from brackish.runtime import literal_rows, materialise
+from brackish.runtime import literal_rows, materialise, setting
 from brackish.settings import Scope
 from brackish.sinks.batches import BatchTable
 from brackish.sinks.files import write_parquet
@@ -50,6 +51,9 @@ _RUNS = schemas.struct(
     download_id=schemas.LONG, cql=schemas.TEXT, start_index=schemas.INT, page_id=schemas.LONG
 )
 _WAVE_GROWTH = 8
+# Stored pages unpack to ten times their size. Spark's usual share would take a task a minute to
+# decode, and the last such task would leave all other cores idle.
+_STORED_BYTES_PER_TASK = "16m"
 
 
 class DownloadError(RuntimeError):
@@ -153,7 +157,8 @@ def download_features(
         runs_per_filter *= _WAVE_GROWTH
 
     features = complete_features(flatten_pages(pages), walk).select(*schemas.FEATURES.names)
-    return write_parquet(features, f"{folder}/snapshot")
+    with setting(spark, "spark.sql.files.maxPartitionBytes", _STORED_BYTES_PER_TASK):
+        return write_parquet(features, f"{folder}/snapshot")
 
 
 def _split_scope(scope: Scope) -> dict[int, str]:
@@ -221,11 +226,12 @@ def _feature_count(body: str | None) -> int | None:
     def refuse(constant: str):
         raise ValueError(f"{constant} is not JSON")
 
+    if not (body or "").lstrip().startswith("{"):
+        return None
+    # Every object is dropped as soon as it is parsed, so that no tree of the page is built.
+    only_features = methodcaller("get", "features")
     try:
-        page = json.loads(body or "", parse_constant=refuse)
+        features = json.loads(body, parse_constant=refuse, object_hook=only_features)
     except ValueError:
         return None
-    if not isinstance(page, dict):
-        return None
-    features = page.get("features")
     return len(features) if isinstance(features, list) else 0

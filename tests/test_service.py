@@ -80,6 +80,18 @@ def test_passing_faults_and_errors_past_the_end_do_no_harm(spark, tmp_path):
     assert tuples(features, "feature_id") == all_ids(totals)
 
 
+def test_only_a_whole_json_object_counts_as_a_page(spark, tmp_path):
+    totals = {2014: 25}
+    # Made-up bad bodies: objects inside an array, a bare null, a NaN and trailing text.
+    faults = {
+        "2014:0": [(200, '[{"features": []}]'), (200, "null")],
+        "2014:10": [(200, '{"features": [NaN]}'), (200, '{"features": []} {}')],
+    }
+    fetch = service(totals, tmp_path / "requests", faults)
+    features = download_features(spark, fetch, str(tmp_path), scope_of(totals), PAGING)
+    assert tuples(features, "feature_id") == all_ids(totals)
+
+
 def test_a_lasting_error_publishes_nothing_and_a_restart_resumes(spark, tmp_path):
     totals = {2014: 25, 2015: 25}
     failing = service(totals, tmp_path / "first", {"2015:10": [(500, "{}")] * PAGING.attempts})
