@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 
 from brackish.folders import Folder
 
+# A field may hold line breaks, so a reader cannot split a file and one task takes all of it.
+CSV_ROWS_PER_FILE = 100_000
+
 _CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -81,10 +84,11 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write UTF-8 CSV files, each with a header, and return them as read back.
 
     Nulls and empty text are empty fields. All other text survives as it is, spaces and line
-    breaks included, and numbers keep their full precision.
+    breaks included, and numbers keep their full precision. No file exceeds ``CSV_ROWS_PER_FILE``.
     """
     with replacing(rows.sparkSession, path) as incoming:
-        rows.write.options(**_CSV_DIALECT, nullValue="", emptyValue="").csv(incoming)
+        writer = rows.write.options(**_CSV_DIALECT, nullValue="", emptyValue="")
+        writer.option("maxRecordsPerFile", CSV_ROWS_PER_FILE).csv(incoming)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 

@@ -25,6 +25,14 @@ def files_in(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*"))
 
 
+def test_one_large_partition_is_exported_as_several_csv_files(spark, tmp_path):
+    stored = write_csv(spark.range(250_000, numPartitions=1), str(tmp_path))
+    files = [file.read_text().splitlines() for file in files_in(tmp_path)]
+    assert sorted(len(lines) - 1 for lines in files) == [50_000, 100_000, 100_000]
+    assert {lines[0] for lines in files} == {"id"}
+    assert tuples(stored.selectExpr("count(*)", "sum(id)")) == [(250_000, sum(range(250_000)))]
+
+
 def test_csv_keeps_everything_but_empty_text(spark, tmp_path):
     texts = [
         "NADONA ",
