@@ -20,6 +20,7 @@ word too, and is charged alike.
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -57,6 +58,8 @@ from brackish.runtime import spread
 # A token's weight is its log-probability as an integer, so that sums do not depend on row order.
 _UNITS_PER_NAT = 1 << 24
 _CROWDED_FOLLOWERS = 1024
+# An entry takes 20 bytes and a question 8, so copies of a shard add at most a third to a shuffle.
+_QUESTIONS_PER_COPIED_ENTRY = 8
 _TOKEN_SHARD = -1
 _NUMBERS = ("ratio", "inherited", "imposed")
 _BLOCKS_SCHEMA = "shard long, ngrams binary, ratio binary, inherited binary, imposed binary"
@@ -67,8 +70,9 @@ class Sharding:
     """How the work is cut up; none of this changes a score.
 
     A shard holds about ``shard_entries`` entries. One that more than ``lane_ngrams`` n-grams of
-    the corpus ask for is copied to several lanes. The shards are joined in ``passes`` turns, each
-    of which reads the whole corpus but needs only its part of the shuffle space.
+    the corpus ask for is copied to several lanes, as far as their questions outweigh the copies.
+    The shards are joined in ``passes`` turns, each of which reads the whole corpus but needs only
+    its part of the shuffle space. The longest n-grams are estimated in as many turns.
     """
 
     shard_entries: int = 1 << 21
@@ -97,6 +101,7 @@ class LanguageModel:
     unigrams: Unigrams
     blocks: DataFrame
     n_shards: int
+    n_entries: int
 
 
 def train(
@@ -109,9 +114,10 @@ def train(
     if not 2 <= order <= 4:
         raise ValueError("the order must be 2, 3 or 4")
     with working_tables(docs.sparkSession) as keep:
-        texts = keep(_with_words(docs).select(F.col("text").cast("binary")), "training")
-        vocabulary = learn_vocabulary(texts, vocabulary_size)
-        counts = [keep(count_ngrams(texts, vocabulary, order), "counts")]
+        with working_tables(docs.sparkSession) as keep_briefly:
+            texts = keep_briefly(_with_words(docs).select(F.col("text").cast("binary")), "training")
+            vocabulary = learn_vocabulary(texts, vocabulary_size)
+            counts = [keep(count_ngrams(texts, vocabulary, order), "counts")]
         for length in range(order - 1, 0, -1):
             suffix = vocabulary.suffix(_parts(counts[-1]), length)
             shorter = counts[-1].groupBy(*named(dict(zip(vocabulary.parts(length), suffix))))
@@ -123,11 +129,13 @@ def train(
         # All but the longest n-grams have a second entry, as contexts.
         n_entries = counts[0].count() + 2 * reduce(DataFrame.union, counts[1:]).count()
         n_shards = max(sharding.min_shards, n_entries // sharding.shard_entries + 1)
-        levels = (_estimate(level, vocabulary, keep) for level in counts)
+        # The longest n-grams come last: beside the growing model there is room for one turn only.
+        shorter = (_estimate(level, vocabulary, keep, 1) for level in counts[1:])
+        levels = chain(*shorter, _estimate(counts[0], vocabulary, keep, sharding.passes))
         stored = (store(_into_blocks(level, vocabulary, n_shards), "model") for level in levels)
         blocks = reduce(DataFrame.union, stored)
     unigrams = _unigrams(blocks, vocabulary.n_ids, n_unknown)
-    return LanguageModel(order, vocabulary, unigrams, blocks, n_shards)
+    return LanguageModel(order, vocabulary, unigrams, blocks, n_shards, n_entries)
 
 
 def perplexities(
@@ -137,7 +145,9 @@ def perplexities(
     texts = spread(text_bytes(_with_words(docs)))
     with working_tables(docs.sparkSession) as keep:
         loads = _shard_loads(texts, model).groupBy("shard").agg(F.sum("load").alias("load"))
-        lanes = loads.select("shard", F.ceil(F.col("load") / sharding.lane_ngrams).alias("lanes"))
+        worth_a_copy = _QUESTIONS_PER_COPIED_ENTRY * model.n_entries // model.n_shards
+        per_lane = max(sharding.lane_ngrams, worth_a_copy)
+        lanes = loads.select("shard", F.ceil(F.col("load") / per_lane).alias("lanes"))
         lanes = keep(lanes, "lanes")
         turns = np.array_split(np.arange(model.n_shards), min(sharding.passes, model.n_shards))
         sums = [
@@ -170,10 +180,13 @@ def _parts(counts: DataFrame) -> list[Column]:
     return [F.col(name) for name in counts.columns if name != "count"]
 
 
-def _estimate(counts: DataFrame, vocabulary: Vocabulary, keep: Store) -> DataFrame:
+def _estimate(
+    counts: DataFrame, vocabulary: Vocabulary, keep: Store, turns: int
+) -> Iterator[DataFrame]:
     """Each n-gram of one order with ``ratio`` and ``inherited``; one of a context is ``eldest``.
 
     A window sums over an ordinary context. The sums of a crowded one are aggregated and joined on.
+    The contexts are dealt over ``turns`` tables.
     """
     count = F.col("count")
     rare = dict(counts.where(count <= 4).groupBy(count.alias("times")).count().collect())
@@ -187,15 +200,17 @@ def _estimate(counts: DataFrame, vocabulary: Vocabulary, keep: Store) -> DataFra
     crowded = contexts.where(F.col("followers") > _CROWDED_FOLLOWERS).drop("followers")
     crowded = broadcast_if_small(keep(crowded, "crowded"))
     siblings = Window.partitionBy(*context)
-    ordinary = attach(ngrams, crowded, list(context), "anti").withColumns(
-        {name: value.over(siblings) for name, value in sums.items()}
-    )
-    return ordinary.unionByName(attach(ngrams, crowded, list(context), "inner")).select(
-        *parts,
-        ((count - discount) / F.col("spare")).cast("float").alias("ratio"),
-        F.log(F.col("spare") / F.col("total")).cast("float").alias("inherited"),
-        (parts[0] == F.col("first")).alias("eldest"),
-    )
+    for turn in range(turns):
+        share = ngrams.where(F.pmod(F.xxhash64(*context), F.lit(turns)) == turn)
+        ordinary = attach(share, crowded, list(context), "anti").withColumns(
+            {name: value.over(siblings) for name, value in sums.items()}
+        )
+        yield ordinary.unionByName(attach(share, crowded, list(context), "inner")).select(
+            *parts,
+            ((count - discount) / F.col("spare")).cast("float").alias("ratio"),
+            F.log(F.col("spare") / F.col("total")).cast("float").alias("inherited"),
+            (parts[0] == F.col("first")).alias("eldest"),
+        )
 
 
 def _shard_of(endings: np.ndarray, n_shards: int) -> np.ndarray:

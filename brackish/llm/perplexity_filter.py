@@ -15,6 +15,7 @@ from brackish.llm.documents import add_findings, identity, named
 from brackish.llm.kneser_ney import Sharding, perplexities, train
 from brackish.llm.scratch import store
 from brackish.operators.joins import attach, broadcast_if_small
+from brackish.operators.sieve import keep_listed
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,8 @@ def classify_by_perplexity(
     """
     ids = trusted_ids.select(identity()["doc_id"].alias("doc_id")).distinct()
     trains = F.xxhash64("text") < 0
-    training = docs.where(trains).select("doc_id", "text").join(ids, "doc_id", "semi")
+    texts = docs.select(identity()["doc_id"].alias("doc_id"), "text")
+    training = keep_listed(texts, ids).where(trains)
     scores = perplexities(docs, train(training, order, sharding=sharding), sharding)
 
     keys = identity() | {"lang": F.col("lang")}

@@ -45,3 +45,17 @@ class Sieve:
         passes = F.expr(" AND ".join([f"{self._block} = _block", *are_set]))
         hashed = rows.withColumn("_hash", self._hash)
         return hashed.join(F.broadcast(self._blocks), passes, how).drop("_hash")
+
+
+def keep_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """The semi-join of ``rows`` on the columns of ``listed``, with hardly a row shuffled whole.
+
+    The keys alone show which unlisted ones pass the sieve. A second sieve holds those, and only
+    the rows that pass both have to be joined.
+    """
+    keys = listed.columns
+    candidates = Sieve(listed).candidates(rows)
+    strays = Sieve(candidates.select(*keys).distinct().join(listed, keys, "anti"))
+    return strays.others(candidates).unionByName(
+        strays.candidates(candidates).join(listed, keys, "semi")
+    )

@@ -17,6 +17,7 @@ from brackish.llm.ngrams import BEGIN, END, STUTTER, Vocabulary, learn_vocabular
 from brackish.llm.perplexity_filter import classify_by_perplexity
 from tests.compare import tuples
 from tests.llm.corpora import documents, odd_rows, prose, table, with_clashing_columns
+from tests.shuffles import NO_AUTOMATIC_BROADCAST, shuffled_rows, watch_writes
 
 
 class TextbookModel:
@@ -121,6 +122,35 @@ def test_wide_ids_change_no_perplexity(spark, monkeypatch):
     ]
 
 
+def test_the_training_texts_are_chosen_without_being_shuffled(spark, configure, monkeypatch):
+    def stop_with(training, *_, **__):
+        raise InterruptedError(training)
+
+    configure(NO_AUTOMATIC_BROADCAST)
+    monkeypatch.setattr("brackish.llm.perplexity_filter.train", stop_with)
+    docs = spark.range(6000).selectExpr("nullif(id, 0) AS doc_id", "concat('w', id) AS text")
+    with pytest.raises(InterruptedError) as stopped:
+        classify_by_perplexity(docs, docs.where("doc_id % 3 = 0 OR doc_id IS NULL"))
+    (training,) = stopped.value.args
+    assert tuples(training) == tuples(docs.where("doc_id % 3 = 0 AND xxhash64(text) < 0"))
+    assert shuffled_rows(training, "text") < 100
+
+
+def test_a_shard_is_only_copied_for_questions_that_outweigh_it(spark, monkeypatch):
+    chance = random.Random(13)
+    texts = [prose(chance, 60) for _ in range(20)]
+    sharding = Sharding(min_shards=2, lane_ngrams=100, passes=1)
+    model = train(documents(spark, list(enumerate(texts))), sharding=sharding)
+    n_blocks = model.blocks.where("shard >= 0").count()
+    moved = watch_writes(monkeypatch, "imposed")
+
+    once = perplexities(documents(spark, list(enumerate(texts))), model, sharding)
+    assert sum(moved) == n_blocks
+    often = perplexities(documents(spark, list(enumerate(texts * 60))), model, sharding)
+    assert sum(moved) >= 3 * n_blocks
+    assert tuples(often, "perplexity") == sorted(tuples(once, "perplexity") * 60)
+
+
 def test_gibberish_in_the_shape_of_prose_goes(spark):
     chance = random.Random(12)
     texts = [prose(chance, 80) for _ in range(400)]
